@@ -12,8 +12,6 @@ from tallyhouse.functions.numbers import quotient
 
 SECONDS_PER_DAY = 86_400
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 class Shift(NamedTuple):
     """A work shift, which lasts until the next one begins."""
@@ -42,13 +40,13 @@ def add_seconds(moment: ColumnOrName, seconds: ColumnOrName) -> Column:
 
 
 def wall_seconds(moment: ColumnOrName) -> Column:
-    """A zoneless timestamp as whole seconds since 1970."""
-    return (as_column(moment) - timestamp_literal(_EPOCH)).cast("long")
+    """A zoneless timestamp as a count of whole seconds, for ordering and subtracting."""
+    return (as_column(moment) - timestamp_literal(datetime.min)).cast("long")
 
 
 def second_of_day(moment: ColumnOrName) -> Column:
     """The whole seconds that a zoneless timestamp lies after its midnight."""
-    return F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
+    return F.pmod(wall_seconds(moment), SECONDS_PER_DAY)
 
 
 def clock_parts(second: ColumnOrName) -> tuple[Column, Column, Column]:

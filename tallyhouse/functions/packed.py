@@ -1,13 +1,14 @@
-"""The scheduler's packed integers. A value that makes no sense decodes to null and never raises."""
+"""The scheduler's packed integers. A value that makes no sense decodes to null and never raises.
 
-from datetime import date
+Keep these expressions small. The optimizer copies them into every filter on a decoded column, and
+generated code that outgrows the JVM's limit for compiling a method runs ten times slower.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.clock import add_seconds
-from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.numbers import quotient
 
 # The first and last day that the scheduler's database can store.
@@ -15,34 +16,30 @@ EARLIEST_DATE = 1753_01_01
 LATEST_DATE = 9999_12_31
 
 
-def _digit_groups(packed: Column) -> tuple[Column, Column, Column]:
-    return quotient(packed, 10_000), quotient(packed, 100) % 100, packed % 100
+def _seconds(packed: Column) -> Column:
+    """Read as a number, each minute counts 100 instead of 60 and each hour 10,000."""
+    return packed - quotient(packed, 100) * 40 - quotient(packed, 10_000) * 2400
 
 
 def packed_date(value: ColumnOrName) -> Column:
     """``yyyyMMdd`` as a date; null for 0, which means never, and for days that don't exist."""
-    packed = as_column(value)
-    year, month, day = _digit_groups(packed)
-    # Adding months and days cannot fail: an impossible day spills over and changes its number.
-    month_start = F.add_months(date_literal(date.min), ((year - 1) * 12 + month - 1).cast("int"))
-    decoded = F.date_add(month_start, (day - 1).cast("int"))
-    in_range = packed.between(EARLIEST_DATE, LATEST_DATE) & month.between(1, 12)
-    return F.when(in_range & (F.day(decoded) == day), decoded)
+    packed, zero = as_column(value), F.lit(0)
+    year, month, day = quotient(packed, 10_000), quotient(packed, 100) % 100, packed % 100
+    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return F.when(packed.between(EARLIEST_DATE, LATEST_DATE), midnight.cast("date"))
 
 
 def packed_time(value: ColumnOrName) -> Column:
     """``HHmmss`` as the second of the day; 0 is midnight."""
     packed = as_column(value)
-    hours, minutes, seconds = _digit_groups(packed)
-    is_real = packed.between(0, 23_59_59) & (minutes < 60) & (seconds < 60)
-    return F.when(is_real, (hours * 3600 + minutes * 60 + seconds).cast("int"))
+    is_real = packed.between(0, 23_59_59) & (packed % 10_000 < 60_00) & (packed % 100 < 60)
+    return F.when(is_real, _seconds(packed))
 
 
 def packed_duration(value: ColumnOrName) -> Column:
     """``H...Hmmss`` as seconds; the hours may exceed 99, and a negative value gives null."""
     packed = as_column(value)
-    hours, minutes, seconds = _digit_groups(packed)
-    return F.when(packed >= 0, hours * 3600 + minutes * 60 + seconds)
+    return F.when(packed >= 0, _seconds(packed))
 
 
 def packed_timestamp(day: ColumnOrName, time: ColumnOrName) -> Column:

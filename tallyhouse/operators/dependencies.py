@@ -67,9 +67,13 @@ def hierarchy(nodes: DataFrame, keys: DataFrame, max_depth: int = MAX_HIERARCHY_
     return Hierarchy(rows.select("object_id", "object_name", "child_name", "walks"), too_deep)
 
 
-def upstream(nodes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every node with each other node that it depends on, and the fewest keys between them."""
-    distances = traversal.shortest_distances(_upward_arcs(nodes, keys))
+def upstream(nodes: DataFrame, keys: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """Each node, or each of ``seeds``, with all that it depends on and the fewest keys between."""
+    arcs = _upward_arcs(nodes, keys)
+    if seeds is None:
+        distances = traversal.shortest_distances(arcs)
+    else:
+        distances = traversal.distances_from(arcs, seeds.select("object_id"))
     names = nodes.select("object_id", "object_name")
     return (
         distances.withColumnsRenamed({"src": "object_id", "dst": "ancestor_id"})

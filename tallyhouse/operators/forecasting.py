@@ -82,11 +82,11 @@ def add_after_failure(runs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _calendar_features(history: DateRange) -> dict[str, Column]:
     day = F.col(CALENDAR_DATE)
-    features = {f"weekday_{n}": (F.dayofweek(day) == n).cast("double") for n in range(2, 8)}
+    features = {f"weekday_{n}": (F.dayofweek(day) == n).cast("double") for n in range(1, 8)}
     if history.days >= MIN_DAYS_FOR_SEASONS:
         years = F.datediff(day, date_literal(history.last)) / 365.25
         features |= {"trend": years, "sin": F.sin(years * math.tau), "cos": F.cos(years * math.tau)}
-        features |= {f"month_{n}": (F.month(day) == n).cast("double") for n in range(2, 13)}
+        features |= {f"month_{n}": (F.month(day) == n).cast("double") for n in range(1, 13)}
     return features
 
 
@@ -97,23 +97,26 @@ def _calendar_pattern(past: DataFrame, horizon: DateRange) -> DataFrame:
     """
     spark = past.sparkSession
     totals = past.groupBy(CALENDAR_DATE).agg(F.greatest(F.sum("value"), F.lit(0.0)).alias("label"))
-    first_day, highest = totals.agg(F.min(CALENDAR_DATE), F.max("label")).first()
+    first_day, total = totals.agg(F.min(CALENDAR_DATE), F.sum("label")).first()
     history = DateRange(first_day or horizon.first, horizon.first - timedelta(days=1))
     calendar = calendar_over(spark, DateRange(history.first, horizon.last))
-    if history.days < MIN_DAYS_FOR_WEEKDAYS or not highest:
+    if history.days < MIN_DAYS_FOR_WEEKDAYS or not total:
         return calendar.select(CALENDAR_DATE, F.lit(1.0).alias("pattern"))
 
     features = _calendar_features(history)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     described = assembler.transform(calendar.withColumns(features))
+    relative = F.coalesce("label", F.lit(0.0)) / (total / history.days)
     observed = (
         described.where(history.holds(F.col(CALENDAR_DATE)))
         .join(totals, CALENDAR_DATE, "left")
-        .select("features", (F.coalesce("label", F.lit(0.0)) / highest).alias("label"))
+        .select("features", relative.alias("label"))
     )
-    model = GeneralizedLinearRegression(family="poisson", regParam=0.01, tol=1e-4).fit(observed)
-    # Labels are scaled to at most 1; the limits only stop a degenerate fit from running away.
-    pattern = F.greatest(F.least("prediction", F.lit(10.0)), F.lit(1e-6))
+    # The penalty weighs as much as one day: it steadies a short history and fades in a long one.
+    regression = GeneralizedLinearRegression(family="poisson", regParam=1 / history.days, tol=1e-4)
+    model = regression.fit(observed)
+    # An average day is 1; these limits only stop a degenerate fit from running away.
+    pattern = F.greatest(F.least("prediction", F.lit(100.0)), F.lit(1e-6))
     return model.transform(described).select(CALENDAR_DATE, pattern.alias("pattern"))
 
 

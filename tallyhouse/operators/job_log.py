@@ -42,12 +42,13 @@ def decode_packed(
     the last two are null unless both parts are real. A ``_duration`` gives ``_seconds``.
     """
     decoded = {f"{name}_seconds": packed_duration(f"{name}_duration") for name in durations}
+    combined = {}
     for name in moments:
-        day, second = packed_date(f"{name}_date"), packed_time(f"{name}_time")
-        decoded[f"{name}_day"] = day
-        decoded[f"{name}_at"] = add_seconds(day, second)
-        decoded[f"{name}_clock"] = F.when(day.isNotNull(), clock_text(second))
-    return rows.withColumns(decoded)
+        day, second = f"{name}_day", f"_{name}_second"
+        decoded |= {day: packed_date(f"{name}_date"), second: packed_time(f"{name}_time")}
+        combined[f"{name}_at"] = add_seconds(day, second)
+        combined[f"{name}_clock"] = F.when(F.isnotnull(day), clock_text(second))
+    return rows.withColumns(decoded).withColumns(combined).drop(*(f"_{m}_second" for m in moments))
 
 
 def verdict() -> Column:
@@ -68,19 +69,19 @@ def rejected_entries(history: DataFrame) -> DataFrame:
 def log_entries(history: DataFrame, details: Sequence[str]) -> DataFrame:
     """The valid entries, once each: ``instance_id``, ``details``, day, start, end and seconds.
 
-    Copies are equal in every column, so they collapse before the shuffle and filters on the result
+    Copies are equal in every column, so they collapse before the shuffle and filters on the details
     still reach the scan. Name only the ``details`` you need: each one is shuffled.
     """
-    entries = history.where(F.col("run_duration") >= 0).select(
-        "instance_id",
-        *details,
+    decoded = F.struct(
         packed_date("run_date").alias("run_day"),
         packed_time("run_time").alias("start_second"),
         packed_duration("run_duration").alias("duration_seconds"),
     )
+    # A generator decodes each entry once; a projection would be copied into every later filter.
+    entries = history.select("instance_id", *details, F.inline(F.array(decoded)))
     start, seconds = F.col("start_second"), F.col("duration_seconds")
     return (
-        entries.where(F.col("run_day").isNotNull() & start.isNotNull())
+        entries.where(F.isnotnull("run_day") & start.isNotNull() & seconds.isNotNull())
         .distinct()
         .select(
             "instance_id",

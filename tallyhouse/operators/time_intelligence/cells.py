@@ -27,6 +27,7 @@ class Cells:
             raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(UNITS)}")
         self.calendar = calendar
         self.grain = grain
+        self.are_whole_months = grain in MONTHS_IN
         self._first_day = date_literal(calendar.first)
         self._last_day = date_literal(calendar.last)
         self.first = period_index(self._first_day, grain)
@@ -52,7 +53,8 @@ class Cells:
 
     def anchored_from(self, day: Column) -> Column:
         """The first cell whose anchor isn't before ``day``; ``end`` if there is none or no day."""
-        return F.when(day <= self._last_day, period_index(day, self.grain)).otherwise(self.end)
+        cell = F.greatest(period_index(day, self.grain), self.first)
+        return F.when(day <= self._last_day, cell).otherwise(self.end)
 
 
 class SelectedCells(Cells):
@@ -62,6 +64,7 @@ class SelectedCells(Cells):
         self, spark: SparkSession, calendar: DateRange, grain: str, selection: DateSelection
     ):
         super().__init__(calendar, grain)
+        self.are_whole_months = False
         self._spark = spark
         self._selection = selection
 

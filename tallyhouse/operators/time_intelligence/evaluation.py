@@ -106,20 +106,36 @@ def _as_changes(
     )
 
 
+def _coarsest_unit(tracks: Sequence[Track], cells: Cells) -> str:
+    """Whether facts can be added up by month before any of the tracks reads them, or only by day."""
+    by_month = cells.are_whole_months and all(t.span.keeps_months_whole for t in tracks)
+    return "month" if by_month else "day"
+
+
 def _changes_from_parts(
     facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
     """Sums and means that share a unit: one aggregation to a row per group and period."""
-    unit = tracks[0].measure.unit
-    parts = []
+    unit = next((t.measure.unit for t in tracks if t.measure.unit), _coarsest_unit(tracks, cells))
+    lead = {}
     for track in tracks:
-        total, count = track.measure.parts()
-        parts += [total.alias(track.total), count.alias(track.count)]
-    periods = facts.groupBy(*by, period_start(DAY, unit).alias(DAY)).agg(*parts)
+        lead.setdefault(track.measure.name, track)
+    parts = [
+        part.alias(name)
+        for track in lead.values()
+        for part, name in zip(track.measure.parts(), (track.total, track.count))
+    ]
+    if unit == "day":
+        periods = facts.groupBy(*by, DAY).agg(*parts)
+    else:
+        periods = facts.groupBy(*by, period_start(DAY, unit)).agg(F.min(DAY).alias(DAY), *parts)
     if by:
         # Everything that follows is per group, so shuffle while the rows are still few and narrow.
         periods = periods.repartition(*by)
-    contributions = [_Contribution(t, F.col(t.total), F.col(t.count)) for t in tracks]
+    contributions = [
+        _Contribution(t, F.col(lead[t.measure.name].total), F.col(lead[t.measure.name].count))
+        for t in tracks
+    ]
     return _as_changes(_with_readers(periods, tracks, cells), by, contributions, cells)
 
 
@@ -133,11 +149,11 @@ def _changes_from_keys(
 
     def first_new_cell(track: Track) -> Column:
         since, until = F.col(track.since), F.col(track.until)
+        reached = F.max(F.when(since < until, until)).over(earlier)
         if track.span.per_month:
             month = F.trunc(DAY, "month")
-            counted_month = F.max(F.when(since < until, month)).over(earlier)
-            return F.when(counted_month == month, until).otherwise(since)
-        return F.greatest(since, F.max(F.when(since < until, until)).over(earlier))
+            reached = F.when(F.max(F.when(since < until, month)).over(earlier) == month, reached)
+        return F.greatest(since, reached)
 
     trimmed = _with_readers(visits, tracks, cells).withColumns(
         {track.since: first_new_cell(track) for track in tracks}
@@ -175,10 +191,11 @@ def evaluate(
 
     Unless ``dense``, cells in which every track is empty are never produced.
     """
+    unit = _coarsest_unit([track for track in tracks if track.from_parts], cells)
     passes = defaultdict(list)
     for track in tracks:
         if track.from_parts:
-            passes[_changes_from_parts, track.measure.unit].append(track)
+            passes[_changes_from_parts, track.measure.unit or unit].append(track)
         elif isinstance(track.measure, DistinctCount):
             passes[_changes_from_keys, track.measure.name].append(track)
         else:

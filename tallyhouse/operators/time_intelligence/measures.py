@@ -21,9 +21,12 @@ class Measure(ABC):
 
 
 class Decomposable(Measure):
-    """A measure that follows from a total and a count, each added up over periods of ``unit``."""
+    """A measure that follows from a total and a count, each added up over periods.
 
-    unit = "day"
+    ``unit`` is set where the length of those periods matters.
+    """
+
+    unit: str | None = None
     is_mean = True
 
     @abstractmethod

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import fiscal_year_start, next_period_start
+from tallyhouse.functions.dates import MONTHS_IN, fiscal_year_start, next_period_start
 from tallyhouse.operators.time_intelligence.cells import Cells
 
 Anchors = tuple[Column, Column]
@@ -23,11 +23,13 @@ class Span:
     ``read_by`` maps a fact's day to the anchors that read it, as *since* and *until*. A null
     *since* means never and a null *until* for ever. If ``per_month``, the measure is evaluated for
     each month of the span and the results are added, even where they are counts of distinct keys.
+    ``keeps_months_whole`` promises that cells made of whole months read all days of a month alike.
     """
 
     name: str
     read_by: Callable[[Column, Cells], Anchors]
     per_month: bool = False
+    keeps_months_whole: bool = False
 
 
 def _cell_of(day: Column, cells: Cells, condition: Column) -> Anchors:
@@ -41,7 +43,7 @@ def own_days(days_back: int = 0) -> Span:
         reader = F.date_add(day, days_back)
         return _cell_of(reader, cells, cells.holds_day(reader))
 
-    return Span(f"own_days({days_back})", read_by)
+    return Span(f"own_days({days_back})", read_by, keeps_months_whole=days_back == 0)
 
 
 def prior_period(months: int) -> Span:
@@ -61,7 +63,11 @@ def prior_period(months: int) -> Span:
 
 def to_date(unit: str) -> Span:
     """From the start of the anchor's week, month, quarter or year through the anchor."""
-    return Span(f"to_date({unit})", lambda day, _: (day, next_period_start(day, unit)))
+    return Span(
+        f"to_date({unit})",
+        lambda day, _: (day, next_period_start(day, unit)),
+        keeps_months_whole=unit in MONTHS_IN,
+    )
 
 
 def fiscal_year_to_date(start_month: int) -> Span:
@@ -69,12 +75,15 @@ def fiscal_year_to_date(start_month: int) -> Span:
     return Span(
         f"fiscal_year_to_date({start_month})",
         lambda day, _: (day, F.add_months(fiscal_year_start(day, start_month), 12)),
+        keeps_months_whole=True,
     )
 
 
 def all_history() -> Span:
     """Every day through the anchor."""
-    return Span("all_history()", lambda day, _: (day, F.lit(None).cast("date")))
+    return Span(
+        "all_history()", lambda day, _: (day, F.lit(None).cast("date")), keeps_months_whole=True
+    )
 
 
 def last_days(days: int, days_back: int = 0) -> Span:
@@ -97,7 +106,7 @@ def whole_months(months: int) -> Span:
         month = F.trunc(day, "month")
         return month, F.add_months(month, months)
 
-    return Span(f"whole_months({months})", read_by)
+    return Span(f"whole_months({months})", read_by, keeps_months_whole=True)
 
 
 def previous_year() -> Span:
@@ -107,7 +116,7 @@ def previous_year() -> Span:
         next_year = next_period_start(day, "year")
         return next_year, F.add_months(next_year, 12)
 
-    return Span("previous_year()", read_by)
+    return Span("previous_year()", read_by, keeps_months_whole=True)
 
 
 def months_earlier(span: Span, months: int) -> Span:

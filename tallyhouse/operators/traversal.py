@@ -5,12 +5,13 @@ before, so a chain of a thousand tables takes tens of passes and not a thousand.
 stored, which keeps plans short and lets the job outlive its executors.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import repeat
+from collections.abc import Iterator
+from itertools import count, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.operators.joins import lookup, spread_join, stack
 from tallyhouse.sources.scratch import (
     Counted,
@@ -26,16 +27,12 @@ PAIR_ALLOWANCE = 10_000_000
 TRIM_WHILE_SHARE_LEFT = 0.75
 
 
-def _reversed(arcs: DataFrame) -> DataFrame:
-    return arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-
-
 def _simple(arcs: DataFrame) -> DataFrame:
     return arcs.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def _ends(arcs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return arcs.select(*by, F.explode(F.array("src", "dst")).alias("node")).distinct()
+def _ends(arcs: DataFrame) -> DataFrame:
+    return arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
 def shortest_distances(arcs: DataFrame) -> DataFrame:
@@ -58,6 +55,23 @@ def shortest_distances(arcs: DataFrame) -> DataFrame:
         reach *= 2
 
 
+def distances_from(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """:func:`shortest_distances` from just the nodes in ``seeds``, a frame of one column.
+
+    This goes hop by hop, since longer steps would need the distances from all other nodes too.
+    """
+    hops = materialize(_simple(arcs), "hops").toDF("via", "dst")
+    found = seeds.toDF("src").select("src", F.col("src").alias("dst"), F.lit(0).alias("depth"))
+    for reach in count():
+        known, seen = materialize_measuring(found, "distances", deepest=F.max("depth"))
+        if seen["deepest"] != reach:
+            break
+        frontier = known.where(F.col("depth") == reach).select("src", F.col("dst").alias("via"))
+        onward = spread_join(frontier, hops, ["via"]).select("src", "dst", F.lit(reach + 1))
+        found = known.union(onward).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+    return known.where(F.col("depth") > 0)
+
+
 def count_total(counts: str) -> Column:
     """A sum of counts in which null stands for "more than a bigint holds"."""
     return F.when(F.bool_and(F.isnotnull(counts)), F.try_sum(counts))
@@ -133,32 +147,57 @@ def walk_totals(arcs: DataFrame, max_hops: int | None = None) -> DataFrame:
     return state.select("node", *(F.when(is_final, F.col(c)).alias(c) for c in ("walks", "longest")))
 
 
-def _lowest_reachable(arcs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each ``node`` the lowest ``label`` among itself and all that it reaches, per graph.
+def _question(asker: ColumnOrName, asked: ColumnOrName, ahead: bool, behind: bool) -> Column:
+    """One node asking another for its label ahead, its label behind, or both."""
+    fields = {"key": asker, "asked": asked, "for_ahead": F.lit(ahead), "for_behind": F.lit(behind)}
+    return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
+
+
+def _lowest_keys(arcs: DataFrame, directed: bool) -> DataFrame:
+    """Label each ``node`` with the lowest key that it reaches and the lowest that reaches it.
 
-    A node's own label is the hash of its id, which is one-to-one on 64-bit integers. Besides asking
-    its neighbours, a node asks the owner of the label it holds; the scrambled order is what makes
-    those shortcuts long on a chain of consecutive ids.
+    The labels are ``ahead`` and ``behind``. A node's key is the hash of its id, which is one-to-one
+    on 64-bit integers. Besides its neighbours, a node asks the owners of its labels; the scrambled
+    order is what makes those shortcuts long on a chain of consecutive ids. A node whose two labels
+    agree shares a cycle with their owner, its ``mate``, which can therefore ask it in return.
     """
-    links = arcs.select(*by, F.col("src").alias("node"), F.xxhash64("dst").alias("asked"))
-    offers = stack(
-        [
-            links.withColumnRenamed("asked", "label"),
-            _ends(arcs, by).withColumns({c: F.xxhash64("node") for c in ("label", "previous")}),
-        ]
+    src, dst, both = F.xxhash64("src"), F.xxhash64("dst"), not directed
+    along_arcs = F.array(_question(src, dst, True, both), _question(dst, src, both, True))
+    shortcuts = F.array(
+        _question("key", "ahead", True, False),
+        _question("key", "behind", False, True),
+        _question("mate", "key", True, True),
     )
+    links = arcs.select(F.inline(along_arcs))
+    own_key = F.xxhash64("node")
+    labels = _ends(arcs).withColumns({"key": own_key, "ahead": own_key, "behind": own_key})
+    answered = links.withColumns({"ahead": F.col("asked"), "behind": F.col("asked")})
+    ahead, behind = F.least("ahead", "heard_ahead"), F.least("behind", "heard_behind")
     while True:
-        labels, seen = materialize_measuring(
-            offers.groupBy(*by, "node").agg(*(F.min(c).alias(c) for c in ("label", "previous"))),
-            "labels",
-            changed=F.count_if(F.col("label") < F.col("previous")),
+        heard = answered.select(
+            "key",
+            F.when(F.col("for_ahead"), F.col("ahead")).alias("heard_ahead"),
+            F.when(F.col("for_behind"), F.col("behind")).alias("heard_behind"),
+        )
+        gathered = stack([labels.select("key", "node", "ahead", "behind"), heard])
+        updated = (
+            gathered.groupBy("key")
+            .agg(*(F.min(name).alias(name) for name in gathered.drop("key").columns))
+            .select(
+                "key",
+                "node",
+                ahead.alias("ahead"),
+                behind.alias("behind"),
+                F.when(F.col("ahead") == F.col("behind"), F.col("ahead")).alias("mate"),
+                ((ahead < F.col("ahead")) | (behind < F.col("behind"))).alias("has_changed"),
+            )
         )
+        labels, seen = materialize_measuring(updated, "labels", changed=F.count_if("has_changed"))
         if not seen["changed"]:
-            return labels.drop("previous")
-        shortcuts = labels.select(*by, "node", F.col("label").alias("asked"))
-        answers = labels.select(*by, F.xxhash64("node").alias("asked"), "label")
-        heard = links.union(shortcuts).join(answers, [*by, "asked"]).drop("asked")
-        offers = stack([labels.withColumn("previous", F.col("label")), heard])
+            return labels.select("node", "ahead", "behind")
+        questions = links.union(labels.select(F.inline(shortcuts)))
+        answers = labels.select(F.col("key").alias("asked"), "ahead", "behind")
+        answered = questions.where(F.col("key") != F.col("asked")).join(answers, "asked")
 
 
 def _named_after_smallest(members: DataFrame) -> DataFrame:
@@ -171,15 +210,15 @@ def _named_after_smallest(members: DataFrame) -> DataFrame:
 
 def connected_components(arcs: DataFrame) -> DataFrame:
     """``component`` and ``component_size`` of each ``node`` linked to another, in any direction."""
-    both_ways = materialize(_simple(stack([arcs, _reversed(arcs)])), "links")
-    return _named_after_smallest(_lowest_reachable(both_ways))
+    labels = _lowest_keys(materialize(_simple(arcs), "links"), directed=False)
+    return _named_after_smallest(labels.select("node", F.col("ahead").alias("label")))
 
 
 def _trimmed(arcs: DataFrame) -> Counted:
     """Cheaply shed arcs that can't lie on a cycle: nothing leads into them, or nothing out."""
     current = materialize_counting(arcs, "arcs")
     while current.size:
-        back = _reversed(current.rows)
+        back = current.rows.select("dst", "src").toDF("src", "dst")
         inner = current.rows.join(back.select("src"), "src", "left_semi")
         inner = inner.join(back.select("dst"), "dst", "left_semi")
         before, current = current, materialize_counting(inner, "arcs")
@@ -197,24 +236,11 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     """
     remaining = _trimmed(_simple(arcs))
     found = [remaining.rows.toDF("node", "label").limit(0)]
-    is_ahead, settled = F.col("is_ahead"), F.col("ahead") == F.col("behind")
+    settled = F.col("ahead") == F.col("behind")
     while remaining.size:
-        directions = stack(
-            [
-                remaining.rows.withColumn("is_ahead", F.lit(True)),
-                _reversed(remaining.rows).withColumn("is_ahead", F.lit(False)),
-            ]
-        )
-        colours = (
-            _lowest_reachable(directions, ["is_ahead"])
-            .groupBy("node")
-            .agg(
-                F.min(F.when(is_ahead, F.col("label"))).alias("ahead"),
-                F.min(F.when(~is_ahead, F.col("label"))).alias("behind"),
-            )
-        )
-        found.append(colours.where(settled).select("node", F.col("ahead").alias("label")))
-        undecided = colours.where(~settled)
+        labels = _lowest_keys(remaining.rows, directed=True)
+        found.append(labels.where(settled).select("node", F.col("ahead").alias("label")))
+        undecided = labels.where(~settled)
         alike = lookup(remaining.rows, undecided.withColumnRenamed("node", "src"), ["src"], "inner")
         alike = lookup(
             alike, undecided.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"], "inner"

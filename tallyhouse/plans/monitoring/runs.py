@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import second_of_day, shift_number
+from tallyhouse.functions.dates import day_name
 from tallyhouse.operators import job_log, run_statistics
-from tallyhouse.operators.job_definitions import with_category_name
+from tallyhouse.operators.job_definitions import package_inventory, with_category_name
 from tallyhouse.operators.job_log import JOB_ON_SERVER, WHOLE_JOB, has_failed, job_runs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sketches import approx_percentiles
@@ -61,6 +63,24 @@ def step_run_stats(spark: SparkSession, source: str) -> DataFrame:
     return run_statistics.step_stats(attempts, steps)
 
 
+def package_run_stats(spark: SparkSession, source: str) -> DataFrame:
+    """The executions, failures and durations of each package, whichever steps run it."""
+    history, steps = load_tables(spark, source, "job_history", "job_steps")
+    attempts = job_log.step_attempts(history, details=["job_id", "run_status"])
+    executions = attempts.join(package_inventory(steps), ["job_id", "step_id"])
+    package = ["package_server", "package_folder", "package_name"]
+    return run_statistics.duration_stats(executions, by=package)
+
+
+def runs_by_weekday_shift(spark: SparkSession, source: str) -> DataFrame:
+    """Each server's runs, failures and durations by the weekday and shift in which they started."""
+    runs = job_runs(read_table(spark, source, "job_history"), details=["server_name", "run_status"])
+    placed = runs.withColumns(
+        {"day_name": day_name("run_day"), "shift_number": shift_number(second_of_day("started_at"))}
+    )
+    return run_statistics.duration_stats(placed, by=["server_name", "day_name", "shift_number"])
+
+
 def job_runtime_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each job's run time per day that it ran: month to date, a month before, and a 30-day mean."""
     runs = job_runs(read_table(spark, source, "job_history"), details=["job_id"])

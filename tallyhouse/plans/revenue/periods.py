@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY_TOTAL, ratio
 from tallyhouse.operators.calendars import add_fiscal, assign_local_day
-from tallyhouse.operators.time_intelligence import hierarchy_totals, measure_by_role
+from tallyhouse.operators.time_intelligence import (
+    CALCULATIONS,
+    Aggregate,
+    Mean,
+    hierarchy_totals,
+    measure_by_role,
+)
 from tallyhouse.plans.defaults import BASE_ZONE
 from tallyhouse.plans.revenue.order_lines import (
     CUSTOMERS,
@@ -113,6 +119,18 @@ def cumulative_totals(spark: SparkSession, source: str) -> DataFrame:
     return without_measure_name(report).withColumnRenamed("cumulative", "cumulative_revenue")
 
 
+def line_value_weekly(spark: SparkSession, source: str) -> DataFrame:
+    """Each channel's mean and largest line amount by week, quarter to date and 52 weeks earlier."""
+    measures = [Mean("mean_amount", "amount"), Aggregate("max_amount", F.max("amount"))]
+    calculations = ["value", "qtd", "same_weekday_py"]
+    return by_order_date(spark, source, calculations, grain="week", by=["channel"], measures=measures)
+
+
+def revenue_measure_template(spark: SparkSession, source: str, *, grain: str = "month") -> DataFrame:
+    """Every time calculation that there is, applied to each channel's revenue."""
+    return by_order_date(spark, source, list(CALCULATIONS), grain=grain, by=["channel"])
+
+
 def calendar_hierarchy_growth(spark: SparkSession, source: str) -> DataFrame:
     """Each channel's revenue by day, month, quarter, year and in total, with growth per level."""
     lines = read_table(spark, source, "order_facts")

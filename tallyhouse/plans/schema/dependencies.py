@@ -59,9 +59,16 @@ def dependency_hierarchy(
     return found.rows
 
 
-def upstream_tables(spark: SparkSession, source: str) -> DataFrame:
-    """Everything that each table depends on through any chain of keys, at its shortest distance."""
-    return dependencies.upstream(*_nodes_and_keys(spark, source))
+def upstream_tables(
+    spark: SparkSession, source: str, *, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Everything that each table depends on through any chain of keys, at its shortest distance.
+
+    With ``names``, only the tables of those names are followed.
+    """
+    nodes, keys = _nodes_and_keys(spark, source)
+    seeds = None if names is None else nodes.where(nodes["object_name"].isin(*names))
+    return dependencies.upstream(nodes, keys, seeds)
 
 
 def report_impact(spark: SparkSession, source: str) -> DataFrame:

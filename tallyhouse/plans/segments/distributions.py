@@ -36,3 +36,15 @@ def daily_revenue_statistics(spark: SparkSession, source: str) -> DataFrame:
         lines, "order_date", F.sum("amount"), by=["territory", "order_year"]
     )
     return found.withColumnsRenamed({"value_count": "day_count", "median": "median_daily"})
+
+
+def customer_revenue_statistics(spark: SparkSession, source: str) -> DataFrame:
+    """The median and dispersion of revenue per customer, in each channel and year."""
+    lines = read_table(spark, source, "order_facts").withColumn("order_year", F.year("order_date"))
+    by = ["channel", "order_year"]
+    customers = statistics.values_per_member(
+        lines.where(F.isnotnull("customer_key")), F.sum("amount"), ["customer_key"], by
+    )
+    spread = statistics.dispersion(customers, "value", by).drop("value_count")
+    found = statistics.median(customers, "value", by).join(spread, by)
+    return found.withColumnsRenamed({"value_count": "customer_count", "median": "median_revenue"})

@@ -50,3 +50,9 @@ def assert_matches_sql(result: DataFrame, sql: str, source: str | Path) -> None:
     """Require that ``result`` equals what ``sql`` gives over the tables of ``source``."""
     with duckdb_over(source) as connection:
         assert_same_rows(result.toArrow(), pa.table(connection.sql(sql)))
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result, or some of its columns, as plain tuples in ascending order with nulls first."""
+    rows = (result.select(*columns) if columns else result).collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
