@@ -196,6 +196,18 @@ def add_warehouse_keys(rows: DataFrame, date_col: str = CALENDAR_DATE) -> DataFr
     )
 
 
+def add_text_parts(rows: DataFrame, date_col: str = CALENDAR_DATE) -> DataFrame:
+    """Add the date's numbers as text, for reporting tools that would otherwise sum them."""
+    parts = {
+        "year": F.year(date_col),
+        "quarter": F.quarter(date_col),
+        "week": dates.week_since(date_col, F.trunc(date_col, "year")),
+        "day_of_year": F.dayofyear(date_col),
+        "day_of_month": F.day(date_col),
+    }
+    return rows.withColumns({f"{name}_text": part.cast("string") for name, part in parts.items()})
+
+
 def add_same_weekday_py(rows: DataFrame, date_col: str = CALENDAR_DATE) -> DataFrame:
     """Add the same weekday 52 weeks earlier, as a date and as a key."""
     earlier = F.date_sub(date_col, 52 * 7)

@@ -1,4 +1,4 @@
-"""Reports on catalog snapshots. Object ids are unique across the estate, so one job covers it all."""
+"""Reports on catalog snapshots. Object ids are unique in the estate, so one job covers it all."""
 
 from collections.abc import Sequence
 
@@ -65,7 +65,7 @@ def _rows_of_lowest_index() -> Column:
 
 def table_inventory(objects: DataFrame) -> DataFrame:
     """Each user table with its qualified name, name suffix, dates, row count and comment."""
-    comments = F.filter("property_list", lambda entry: _is_comment(entry) & (entry["minor_id"] == 0))
+    comments = F.filter("property_list", lambda item: _is_comment(item) & (item["minor_id"] == 0))
     return user_tables(objects).select(
         "object_id",
         *DATABASE,
@@ -234,7 +234,8 @@ def add_column_pairs(keys: DataFrame, fk_columns: DataFrame, columns: DataFrame)
     for side in KEY_SIDES:
         pairs = _with_column_name(pairs, columns, side)
     child, parent = (
-        phrase(quoted_name(f"{side}_name"), ".", quoted_name(f"{side}_column")) for side in KEY_SIDES
+        phrase(quoted_name(f"{side}_name"), ".", quoted_name(f"{side}_column"))
+        for side in KEY_SIDES
     )
     text = joined_in_order(phrase(child, " = ", parent), ", ", "key_position")
     return pairs.groupBy(*keys.columns).agg(text.alias("constraint_columns"))

@@ -80,7 +80,7 @@ def load_segments(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def load_per_second(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The runs ``running`` in each occupied second, which is given as the ``HHmmss`` ``time_key``."""
+    """The runs ``running`` in each occupied second, given as the ``HHmmss`` ``time_key``."""
     return (
         load_segments(pieces, by)
         .withColumn("second", F.explode(_slots_touched(1)))

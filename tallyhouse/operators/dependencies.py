@@ -90,7 +90,7 @@ def cycle_groups(nodes: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def linked_groups(nodes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every node with the ``group_id``, ``group_tables`` and ``group_edges`` of its linked group."""
+    """Every node with its linked group's ``group_id``, ``group_tables`` and ``group_edges``."""
     arcs = materialize(_upward_arcs(nodes, keys), "arcs")
     members = traversal.connected_components(arcs).toDF("object_id", "group_id", "group_tables")
 
@@ -137,8 +137,7 @@ def change_impact(nodes: DataFrame, keys: DataFrame, usage: DataFrame) -> DataFr
     graph = _condense(nodes, keys)
     placed = materialize(graph.nodes, "units")
     readers = materialize(
-        usage.select("object_id", "report_id").join(placed.select("object_id", "unit"), "object_id"),
-        "readers",
+        usage.join(placed, "object_id").select("object_id", "unit", "report_id"), "readers"
     )
     reach = traversal.shortest_distances(graph.arcs).select(F.col("src").alias("unit"), "dst")
 

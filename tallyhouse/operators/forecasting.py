@@ -28,7 +28,7 @@ FREAK_DAY_FACTOR = 5
 
 
 class Level(NamedTuple):
-    """A grouping, and the number of rows at which its own mean counts as much as the coarser one."""
+    """A grouping, and the number of rows at which its mean counts as much as the coarser one."""
 
     keys: Sequence[str]
     half_trust: float

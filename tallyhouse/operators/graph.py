@@ -117,7 +117,7 @@ def two_hop_paths(edges: DataFrame) -> DataFrame:
     )
     return spread_join(first, second, ["child_id"]).select(
         *(f"{hop}_constraint_{part}" for part in ("id", "name") for hop in ("first", "second")),
-        *(f"{node}_{part}" for part in ("id", "name") for node in ("parent", "child", "grandchild")),
+        *(f"{who}_{part}" for part in ("id", "name") for who in ("parent", "child", "grandchild")),
     )
 
 

@@ -98,7 +98,7 @@ def job_targets(jobs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
 
 
 def job_summary(jobs: DataFrame, scheduled: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the jobs, those among ``scheduled``, and the total of their last runs' durations."""
+    """Per group, the jobs, those among ``scheduled``, and the total length of their last runs."""
     on_schedule = scheduled.select("job_id").distinct().withColumn("_scheduled", F.lit(True))
     seconds = sum_or_zero(list_total(F.transform("targets.last_run_duration", packed_duration)))
     return (

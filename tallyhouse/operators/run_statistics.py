@@ -113,7 +113,8 @@ def step_stats(attempts: DataFrame, existing_steps: DataFrame) -> DataFrame:
 
 def slow_runs(runs: DataFrame, by: Sequence[str], factor: float = 2) -> DataFrame:
     """The runs longer than ``factor`` times their group's ``median_seconds``, with ``slowdown``."""
-    usual = median(runs, "duration_seconds", by).select(*by, F.col("median").alias("median_seconds"))
+    medians = median(runs, "duration_seconds", by)
+    usual = medians.select(*by, F.col("median").alias("median_seconds"))
     return (
         lookup(runs, usual, by, "inner")
         .where(F.col("duration_seconds") > factor * F.col("median_seconds"))

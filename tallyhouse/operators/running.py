@@ -31,7 +31,9 @@ def running_totals(
     """
     combine = {name: F.sum for name in sums} | {name: F.max for name in maxima}
     types = {name: points.schema[name].dataType for name in combine}
-    placed = points.withColumns({"_position": position, "_bucket": bucket, "_is_point": F.lit(True)})
+    placed = points.withColumns(
+        {"_position": position, "_bucket": bucket, "_is_point": F.lit(True)}
+    )
 
     across = Window.partitionBy(*by).orderBy("_bucket")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -78,7 +80,8 @@ def totals_as_of(
         .agg(*(F.sum(name).alias(name) for name in sums), *(F.max(n).alias(n) for n in maxima))
     )
     second = F.col("second")
-    levels = running_totals(timeline, by, second, F.floor(second / SECONDS_PER_BUCKET), sums, maxima)
+    bucket = F.floor(second / SECONDS_PER_BUCKET)
+    levels = running_totals(timeline, by, second, bucket, sums, maxima)
     figures = [f"running_{name}" for name in (*sums, *maxima)]
     return lookup(moments, levels.select(*by, second, *figures), [*by, "second"])
 
@@ -92,14 +95,15 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     sliced = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_serial", F.monotonically_increasing_id()),
         "slices",
     )
-    through = Window.partitionBy(*by).orderBy("_slice")
+    rows_so_far = F.sum("size").over(Window.partitionBy(*by).orderBy("_slice"))
     offsets = (
         sliced.groupBy(*by, "_slice")
         .agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-        .select(*by, "_slice", (F.sum("size").over(through) - F.col("last_serial")).alias("_offset"))
+        .select(*by, "_slice", (rows_so_far - F.col("last_serial")).alias("_offset"))
     )
     number = (F.col("_serial") + F.col("_offset")).alias(name)
     return lookup(sliced, offsets, [*by, "_slice"]).select(*rows.columns, number)

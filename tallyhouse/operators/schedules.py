@@ -32,7 +32,7 @@ def _weekdays(mask: Column) -> Column:
 
 
 def add_frequency_text(schedules: DataFrame) -> DataFrame:
-    """Add on which days a schedule fires, as ``frequency``, and how often then, as ``sub_frequency``.
+    """Add the days on which a schedule fires as ``frequency``, and how often as ``sub_frequency``.
 
     ``frequency`` is null where the codes are unknown or select nothing.
     """

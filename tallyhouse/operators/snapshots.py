@@ -1,10 +1,13 @@
-"""Snapshot facts whose rows can be restated by a later revision."""
+"""Snapshots: when they were taken, and rows that a later revision restates."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import timestamp_literal
+
 
 def latest_revisions(rows: DataFrame, key: Sequence[str], revision: str) -> DataFrame:
     """Each key's row of the highest revision, once, with its nulls left as they are."""
@@ -20,3 +23,11 @@ def newer_revisions(
     known = stored.select(*key, F.col(revision).alias("_stored_revision"))
     is_newer = F.col("_stored_revision").isNull() | (F.col(revision) > F.col("_stored_revision"))
     return rows.join(known, list(key), "left").where(is_newer).select(*rows.columns)
+
+
+def stamp_refresh(rows: DataFrame, as_of: datetime, offset_hours: int) -> DataFrame:
+    """Add the refresh time in UTC and at a fixed offset from it, without daylight saving."""
+    local = as_of + timedelta(hours=offset_hours)
+    return rows.withColumns(
+        {"refreshed_utc": timestamp_literal(as_of), "refreshed_local": timestamp_literal(local)}
+    )

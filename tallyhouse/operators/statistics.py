@@ -57,7 +57,7 @@ def median(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
 
 
 def mode(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the most frequent value as ``mode`` and its ``mode_count``; the smallest wins ties."""
+    """Per group, the most frequent value as ``mode``, the least among ties, and ``mode_count``."""
     best = F.min(F.struct((-F.col("frequency")).alias("rarity"), column))
     return (
         _histogram(rows, column, by)

@@ -20,7 +20,7 @@ DateSelection = Callable[[Column], Column]
 
 
 class Cells:
-    """The periods that a calendar touches at one grain, numbered from ``first`` to before ``end``."""
+    """A calendar's periods at one grain, numbered from ``first`` to before ``end``."""
 
     def __init__(self, calendar: DateRange, grain: str):
         if grain not in UNITS:

@@ -107,7 +107,7 @@ def _as_changes(
 
 
 def _coarsest_unit(tracks: Sequence[Track], cells: Cells) -> str:
-    """Whether facts can be added up by month before any of the tracks reads them, or only by day."""
+    """Whether facts can be added up by month before the tracks read them, or only by day."""
     by_month = cells.are_whole_months and all(t.span.keeps_months_whole for t in tracks)
     return "month" if by_month else "day"
 
@@ -145,7 +145,8 @@ def _changes_from_keys(
     """One distinct count: a key's day counts only in cells that none of its earlier days reach."""
     key = as_column(tracks[0].measure.key)
     visits = facts.select(*by, key.alias("_key"), DAY).distinct()
-    earlier = Window.partitionBy(*by, "_key").orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*by, "_key").orderBy(DAY)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def first_new_cell(track: Track) -> Column:
         since, until = F.col(track.since), F.col(track.until)

@@ -52,8 +52,8 @@ def measure_pack(
 ) -> DataFrame:
     """Apply each calculation to each base measure, for every period and group.
 
-    Returns ``period_start``, ``anchor_date``, the ``by`` columns and a ``<measure>_<suffix>`` column
-    per pair; the calculation ``value`` keeps the measure's bare name.
+    Returns ``period_start``, ``anchor_date``, the ``by`` columns and one ``<measure>_<suffix>``
+    column per pair; the calculation ``value`` keeps the measure's bare name.
 
     :param calculations: names from ``CALCULATIONS``, or calculations of your own by suffix.
     :param grain: ``day``, ``week``, ``month``, ``quarter`` or ``year``.

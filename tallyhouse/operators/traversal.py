@@ -5,9 +5,6 @@ before, so a chain of a thousand tables takes tens of passes and not a thousand.
 stored, which keeps plans short and lets the job outlive its executors.
 """
 
-from collections.abc import Iterator
-from itertools import count, repeat
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +17,10 @@ from tallyhouse.sources.scratch import (
     materialize_measuring,
 )
 
-# Jumps stop doubling where that would join more pairs than this many per arc, plus the allowance.
-PAIRS_PER_ARC = 8
-PAIR_ALLOWANCE = 10_000_000
+# Up to this many rows, one task can make all the pairs of even the worst self-join.
+SMALL_GRAPH = 10_000
+# Jumps stop doubling where that would make more pairs than this many per arc.
+PAIRS_PER_ARC = 16
 # Trimming goes on while a pass leaves at most this share of the arcs.
 TRIM_WHILE_SHARE_LEFT = 0.75
 
@@ -35,24 +33,42 @@ def _ends(arcs: DataFrame) -> DataFrame:
     return arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+def _chained(first: DataFrame, second: DataFrame, size: int) -> DataFrame:
+    """Each row of ``first`` followed by each row of ``second`` that starts where it ends.
+
+    ``size`` bounds the rows of either side that can meet at one node.
+    """
+    first, second = first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via")
+    return first.join(second, "via") if size <= SMALL_GRAPH else spread_join(first, second, ["via"])
+
+
+def _store_shortest(*routes: DataFrame) -> tuple[Counted, int | None]:
+    """Store the least ``depth`` of each pair, and tell the greatest of those."""
+    shortest = (
+        stack(route.select("src", "dst", "depth") for route in routes)
+        .where(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg(F.min("depth").alias("depth"))
+    )
+    stored, seen = materialize_measuring(
+        shortest, "distances", size=F.count("*"), deepest=F.max("depth")
+    )
+    return Counted(stored, seen["size"]), seen["deepest"]
+
+
 def shortest_distances(arcs: DataFrame) -> DataFrame:
     """Every ``src`` with each different ``dst`` that it reaches, and the fewest hops as ``depth``.
 
     With all distances up to ``k`` known, any up to ``2k`` is one of exactly ``k`` and a known one.
     """
-    found, reach = _simple(arcs).withColumn("depth", F.lit(1)), 1
-    while True:
-        known, seen = materialize_measuring(found, "distances", deepest=F.max("depth"))
-        if seen["deepest"] != reach:
-            return known
-        frontier = known.where(F.col("depth") == reach).select("src", F.col("dst").alias("via"))
-        onward = (
-            spread_join(frontier, known.withColumnRenamed("src", "via"), ["via"])
-            .where(F.col("src") != F.col("dst"))
-            .select("src", "dst", (F.col("depth") + reach).alias("depth"))
-        )
-        found = known.union(onward).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+    reach = 1
+    known, deepest = _store_shortest(arcs.withColumn("depth", F.lit(reach)))
+    while deepest == reach:
+        frontier = known.rows.where(F.col("depth") == reach).drop("depth")
+        onward = _chained(frontier, *known).withColumn("depth", F.col("depth") + reach)
+        known, deepest = _store_shortest(known.rows, onward)
         reach *= 2
+    return known.rows
 
 
 def distances_from(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -60,16 +76,15 @@ def distances_from(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
 
     This goes hop by hop, since longer steps would need the distances from all other nodes too.
     """
-    hops = materialize(_simple(arcs), "hops").toDF("via", "dst")
-    found = seeds.toDF("src").select("src", F.col("src").alias("dst"), F.lit(0).alias("depth"))
-    for reach in count():
-        known, seen = materialize_measuring(found, "distances", deepest=F.max("depth"))
-        if seen["deepest"] != reach:
-            break
-        frontier = known.where(F.col("depth") == reach).select("src", F.col("dst").alias("via"))
-        onward = spread_join(frontier, hops, ["via"]).select("src", "dst", F.lit(reach + 1))
-        found = known.union(onward).groupBy("src", "dst").agg(F.min("depth").alias("depth"))
-    return known.where(F.col("depth") > 0)
+    hops, reach = materialize_counting(_simple(arcs), "hops"), 1
+    first_hops = hops.rows.join(seeds.toDF("src"), "src", "left_semi")
+    known, deepest = _store_shortest(first_hops.withColumn("depth", F.lit(reach)))
+    while deepest == reach:
+        frontier = known.rows.where(F.col("depth") == reach)
+        onward = _chained(frontier, hops.rows, max(known.size, hops.size))
+        reach += 1
+        known, deepest = _store_shortest(known.rows, onward.withColumn("depth", F.lit(reach)))
+    return known.rows
 
 
 def count_total(counts: str) -> Column:
@@ -77,32 +92,31 @@ def count_total(counts: str) -> Column:
     return F.when(F.bool_and(F.isnotnull(counts)), F.try_sum(counts))
 
 
-def _doubling_cost(jumps: DataFrame) -> float:
+def _pairs_in_self_join(jumps: DataFrame) -> float:
     ends = jumps.select(F.posexplode(F.array("src", "dst")).alias("side", "node"))
     pairs = F.count_if(F.col("side") == 0).cast("double") * F.count_if(F.col("side") == 1)
-    return ends.groupBy("node").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0]
-
+    return ends.groupBy("node").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
 
-def _strides(hops: Counted) -> Iterator[tuple[int, DataFrame]]:
-    """Yield ``k`` with the ``ways`` of getting from ``src`` to ``dst`` in exactly ``k`` hops.
 
-    ``k`` doubles for as long as that is affordable and then stays, so a dense graph costs more
-    passes but never a table of all its pairs.
-    """
-    budget = PAIRS_PER_ARC * hops.size + PAIR_ALLOWANCE
-    stride, jumps = 1, hops
-    while True:
-        yield stride, jumps.rows
-        if jumps.size**2 > budget and _doubling_cost(jumps.rows) > budget:
-            yield from repeat((stride, jumps.rows))
-        first, second = jumps.rows.toDF("src", "via", "a"), jumps.rows.toDF("via", "dst", "b")
-        doubled = (
-            spread_join(first, second, ["via"])
-            .withColumn("ways", F.try_multiply("a", "b"))
-            .groupBy("src", "dst")
-            .agg(count_total("ways").alias("ways"))
+def _extend_walks(rows: DataFrame, jump_count: int, doubles: bool) -> DataFrame:
+    """One pass of :func:`walk_totals`: the newest walks take a jump, and so may the jumps."""
+    is_total = F.col("src").isNull()
+    totals, jumps = rows.where(is_total), rows.where(~is_total)
+    jump = jumps.select("src", "dst", "walks", "longest").toDF("src", "dst", "ways", "hops")
+    extended = F.try_multiply("newest", "ways")
+    arrivals = _chained(rows if doubles else totals, jump, jump_count).withColumns(
+        {"walks": extended, "newest": extended, "longest": F.col("longest") + F.col("hops")}
+    )
+    merged = (
+        stack([totals.withColumn("newest", F.lit(0)), arrivals])
+        .groupBy("src", "dst")
+        .agg(
+            count_total("walks").alias("walks"),
+            count_total("walks" if doubles else "newest").alias("newest"),
+            F.max("longest").alias("longest"),
         )
-        stride, jumps = 2 * stride, materialize_counting(doubled, "jumps")
+    )
+    return merged if doubles else merged.unionByName(jumps)
 
 
 def walk_totals(arcs: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -110,41 +124,37 @@ def walk_totals(arcs: DataFrame, max_hops: int | None = None) -> DataFrame:
 
     The walk of no hops counts, and repeated arcs make different walks. Both figures are null for a
     node that lies beyond a cycle or more than ``max_hops`` deep; ``walks`` also if it overflows.
+
+    One table holds two kinds of row. A *total* has no ``src`` and covers the walks to ``dst`` of
+    fewer than ``lengths`` hops; those within a stride of that bound are its ``newest``. A *jump*
+    covers the walks of exactly ``stride`` hops between two nodes. The stride doubles while that is
+    affordable and then stays, so a dense graph costs more passes but never a table of all pairs.
     """
-    hops = materialize_counting(arcs.groupBy("src", "dst").agg(F.count("*").alias("ways")), "hops")
-    one, longest = F.lit(1).cast("long"), F.col("longest")
-    state = _ends(hops.rows).withColumns({"walks": one, "newest": one, "longest": F.lit(0)})
-    lengths = 1
-    for stride, jumps in _strides(hops):
-        # The state covers walks of fewer than ``lengths`` hops. A jump extends the longest
-        # ``stride`` of those lengths: all of them while strides double, later only the newest.
-        extended = "walks" if stride == lengths else "newest"
-        arriving = F.try_multiply(extended, "ways")
-        arrivals = jumps.join(state.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"),
-            arriving.alias("walks"),
-            arriving.alias("newest"),
-            (longest + stride).alias("longest"),
-        )
+    jumps = arcs.groupBy("src", "dst").agg(F.count("*").alias("walks"), F.lit(1).alias("longest"))
+    totals = _ends(arcs).toDF("dst").withColumns({"walks": F.lit(1), "longest": F.lit(0)})
+    start = stack([jumps, totals]).withColumn("newest", F.col("walks"))
+    rows, seen = materialize_measuring(start, "walks", jumps=F.count("src"))
+    budget, longest = PAIRS_PER_ARC * max(seen["jumps"], SMALL_GRAPH), F.col("longest")
+    lengths, stride, doubles = 1, 1, True
+    while True:
+        if doubles and seen["jumps"] > SMALL_GRAPH:
+            doubles = _pairs_in_self_join(rows.dropna(subset="src")) <= budget
         lengths += stride
-        state, seen = materialize_measuring(
-            stack([state.withColumn("newest", F.lit(0)), arrivals])
-            .groupBy("node")
-            .agg(
-                count_total("walks").alias("walks"),
-                count_total("newest").alias("newest"),
-                F.max(longest).alias("longest"),
-            ),
+        stride *= 2 if doubles else 1
+        rows, seen = materialize_measuring(
+            _extend_walks(rows, seen["jumps"], doubles),
             "walks",
-            unfinished=F.count_if(longest == lengths - 1),
-            just_finished=F.count_if(longest == lengths - 2),
+            jumps=F.count("src"),
+            unfinished=F.count_if(F.isnull("src") & (longest == lengths - 1)),
+            just_finished=F.count_if(F.isnull("src") & (longest == lengths - 2)),
         )
         # Without a cycle no depth is skipped, so nodes beyond a skipped depth never finish.
         past_limit = max_hops is not None and lengths - 1 > max_hops
         if past_limit or not seen["unfinished"] or not seen["just_finished"]:
             break
     is_final = longest <= (max_hops if past_limit else lengths - 2)
-    return state.select("node", *(F.when(is_final, F.col(c)).alias(c) for c in ("walks", "longest")))
+    figures = (F.when(is_final, F.col(name)).alias(name) for name in ("walks", "longest"))
+    return rows.where(F.isnull("src")).select(F.col("dst").alias("node"), *figures)
 
 
 def _question(asker: ColumnOrName, asked: ColumnOrName, ahead: bool, behind: bool) -> Column:

@@ -69,7 +69,7 @@ def calendar_dst_utc_bounds(
     zone: str = BASE_ZONE,
     standard_hours: int = BASE_ZONE_STANDARD_HOURS,
 ) -> DataFrame:
-    """Each day's daylight saving in the base zone, and the UTC times at which it begins and ends."""
+    """Each day's daylight saving in the base zone, and when it begins and ends in UTC."""
     return (
         calendars.calendar_over(spark, _order_days(spark, source))
         .select(CALENDAR_DATE)
@@ -122,4 +122,5 @@ def time_of_day_dimension(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("runs_started"))
     )
     # There is at most one count per second of the day, so the broadcast can't grow.
-    return time_of_day(spark).join(F.broadcast(starts), "time_key", "left").fillna(0, "runs_started")
+    linked = time_of_day(spark).join(F.broadcast(starts), "time_key", "left")
+    return linked.fillna(0, "runs_started")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.operators.catalog import DATABASE, USER_TABLE, VIEW, stored_rows
+from tallyhouse.operators.catalog import DATABASE, KEY_SIDES, USER_TABLE, VIEW, stored_rows
 from tallyhouse.operators.job_log import WHOLE_JOB, has_failed, step_attempts
 from tallyhouse.operators.quality import Relationship, audit_relationships
 from tallyhouse.sources.schemas import CATALOG_TABLES, SCHEDULER_TABLES
@@ -27,8 +27,10 @@ def model_relationship_audit(spark: SparkSession, source: str) -> DataFrame:
             "job_category": Relationship(jobs, categories, ["category_id"]),
             "alert_category": Relationship(alerts, categories, ["category_id"]),
             "column_object": Relationship(columns, objects, ["object_id"]),
-            "key_referencing": Relationship(keys, objects, ["referencing_object_id"], ["object_id"]),
-            "key_referenced": Relationship(keys, objects, ["referenced_object_id"], ["object_id"]),
+            **{
+                f"key_{side}": Relationship(keys, objects, [f"{side}_object_id"], ["object_id"])
+                for side in KEY_SIDES
+            },
         }
     )
 
@@ -51,9 +53,10 @@ def _step_work(history: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def database_estate_overview(spark: SparkSession, source: str) -> DataFrame:
-    """One line per database: its size, its keys, the reports that read it and the work run on it."""
-    objects, fk_columns, registry, steps, history = load_tables(
-        spark, source, "catalog_objects", "fk_columns", "report_registry", "job_steps", "job_history"
+    """One line per database: its size, its keys, the reports that read it and the work it sees."""
+    objects, fk_columns = load_tables(spark, source, "catalog_objects", "fk_columns")
+    registry, steps, history = load_tables(
+        spark, source, "report_registry", "job_steps", "job_history"
     )
     is_table = F.col("type_desc") == USER_TABLE
     overview = objects.groupBy(*DATABASE).agg(

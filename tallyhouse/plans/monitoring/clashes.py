@@ -40,11 +40,12 @@ def job_clash_prior_day(
 def concurrency_by_hour_shift(spark: SparkSession, source: str) -> DataFrame:
     """Each server's busy seconds and total, peak and mean load per day, hour and shift."""
     runs = job_runs(read_table(spark, source, "job_history"), details=["server_name"])
-    load = concurrency.load_summary(concurrency.day_pieces(runs), ["server_name"], slot_seconds=3600)
+    pieces = concurrency.day_pieces(runs)
+    load = concurrency.load_summary(pieces, by=["server_name"], slot_seconds=3600)
     return load.withColumnRenamed("slot", "hour_number")
 
 
 def clashing_job_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """The pairs of jobs that have run at the same time on a server: how often, how long, when last."""
+    """The pairs of jobs that have run at once on a server: how often, how long and when last."""
     runs = job_runs(read_table(spark, source, "job_history"), details=JOB_ON_SERVER)
     return concurrency.clashing_pairs(concurrency.day_pieces(runs), by=["server_name"])

@@ -51,7 +51,8 @@ def schedule_windows_load(spark: SparkSession, source: str) -> DataFrame:
 def next_runs(spark: SparkSession, source: str) -> DataFrame:
     """Each job attached to a schedule, with the next run that the scheduler has stored for it."""
     defined, jobs = load_tables(spark, source, "agent_schedules", "agent_jobs")
-    named = schedules.job_schedules(defined).join(jobs.select("job_id", "job_name"), "job_id", "left")
+    names = jobs.select("job_id", "job_name")
+    named = schedules.job_schedules(defined).join(names, "job_id", "left")
     return named.select(
         "schedule_id",
         "entry_number",
@@ -91,7 +92,7 @@ def category_alert_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def job_family_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Each server's jobs by name prefix: how many, how many are scheduled, how long they last ran."""
+    """Each server's jobs by name prefix: how many, how many scheduled, how long they last ran."""
     jobs, categories, defined = load_tables(
         spark, source, "agent_jobs", "job_categories", "agent_schedules"
     )

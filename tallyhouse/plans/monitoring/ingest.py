@@ -12,7 +12,9 @@ from tallyhouse.operators.job_log import VALID, verdict
 from tallyhouse.sources.sinks import publish_all
 from tallyhouse.sources.tables import conform, read_extract
 
-IDENTITY_SCHEMA = "instance_id bigint, server_name string, job_id string, step_id int, run_status int"
+IDENTITY_SCHEMA = """
+    instance_id bigint, server_name string, job_id string, step_id int, run_status int
+"""
 PACKED_COLUMNS = ("run_date", "run_time", "run_duration")
 NUMBER_COLUMNS = ("instance_id", "step_id", "run_status", *PACKED_COLUMNS)
 
@@ -26,7 +28,8 @@ def _conformed(extract: DataFrame, taken_from: Mapping[str, str]) -> DataFrame:
         *(f"raw_{name} string" for name in NUMBER_COLUMNS),
     ]
     origins = {**taken_from, **{f"raw_{n}": taken_from.get(n, n) for n in NUMBER_COLUMNS}}
-    return conform(extract, StructType.fromDDL(", ".join(declared)), taken_from=origins, lenient=True)
+    schema = StructType.fromDDL(", ".join(declared))
+    return conform(extract, schema, taken_from=origins, lenient=True)
 
 
 def ingest_history_extract(

@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import timestamp_literal
 from tallyhouse.operators import job_definitions, job_log, schedules
 from tallyhouse.operators.calendars import date_range, standard_calendar
 from tallyhouse.operators.quality import require_unique
+from tallyhouse.operators.snapshots import stamp_refresh
 from tallyhouse.operators.time_of_day import time_of_day
 from tallyhouse.plans.defaults import BASE_ZONE_STANDARD_HOURS, EXTRACTED_AT
 from tallyhouse.plans.monitoring.clashes import clash_of_day
@@ -31,14 +31,6 @@ DIMENSION_KEYS = {
 FACT_PARTITIONS = {"job_runs": ["run_day"], "step_runs": ["run_day"]}
 
 
-def stamp_refresh(rows: DataFrame, as_of: datetime, offset_hours: int) -> DataFrame:
-    """Add the refresh time in UTC and at a fixed offset from it, without daylight saving."""
-    local = as_of + timedelta(hours=offset_hours)
-    return rows.withColumns(
-        {"refreshed_utc": timestamp_literal(as_of), "refreshed_local": timestamp_literal(local)}
-    )
-
-
 def _data_sets(
     spark: SparkSession, sources: Mapping[str, DataFrame], culture: str, local_time: datetime
 ) -> dict[str, DataFrame]:
@@ -105,7 +97,7 @@ def monitoring_model_refresh(
     as_of: datetime = EXTRACTED_AT,
     offset_hours: int = BASE_ZONE_STANDARD_HOURS,
 ) -> DataFrame:
-    """Replace every data set of the monitoring model under ``target``, and report each job's totals.
+    """Replace every stored data set of the monitoring model, and report each job's totals.
 
     ``as_of`` is the refresh time in UTC; it decides which day is today but excludes no run. A
     repeated dimension key stops the job before anything is replaced. ``refresh_time`` is written

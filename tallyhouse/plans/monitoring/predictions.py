@@ -1,4 +1,4 @@
-"""Predictions about job runs, trained on runs that ended before a cutoff and judged on later ones."""
+"""Predictions about job runs, trained on those before a cutoff and judged on later ones."""
 
 from datetime import date
 

@@ -1,11 +1,14 @@
 """Reports on the job log. Each counts a repeated entry once and ignores invalid ones."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import second_of_day, shift_number
 from tallyhouse.functions.dates import day_name
 from tallyhouse.operators import job_log, run_statistics
+from tallyhouse.operators.calendars import DateRange
 from tallyhouse.operators.job_definitions import package_inventory, with_category_name
 from tallyhouse.operators.job_log import JOB_ON_SERVER, WHOLE_JOB, has_failed, job_runs
 from tallyhouse.operators.joins import lookup
@@ -91,6 +94,8 @@ def job_runtime_trend(spark: SparkSession, source: str) -> DataFrame:
         ["value", "mtd", "pmtd", "average_30d"],
         grain="day",
         by=["job_id"],
+        # Only days with runs are reported, so the log needn't be scanned for its range first.
+        calendar=DateRange(date.min, date.max),
         dense=False,
     )
     return trend.where(F.col("seconds").isNotNull()).select(
@@ -132,7 +137,7 @@ def slow_runs(spark: SparkSession, source: str, *, factor: float = 2) -> DataFra
 
 
 def approx_duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
-    """Each server's estimated typical and worst-case durations, of job runs and of step attempts."""
+    """Each server's estimated typical and worst-case durations, of runs and of step attempts."""
     kind = F.when(F.col("step_id") == WHOLE_JOB, "job").otherwise("step")
     history = read_table(spark, source, "job_history").where(F.col("step_id") >= WHOLE_JOB)
     by = ["server_name", "row_kind"]

@@ -68,7 +68,8 @@ def upsert_balances(spark: SparkSession, source: str, target: str, batch: Batch)
             changes.rows, f"{target}/revisions", mode="append", partition_by=[BALANCE_MONTH]
         )
         touched = log.where(touched_partitions(changes.rows, BALANCE_MONTH))
-        replace_partitions(latest_revisions(touched, BALANCE_KEY, "revision"), path, [BALANCE_MONTH])
+        rebuilt = latest_revisions(touched, BALANCE_KEY, "revision")
+        replace_partitions(rebuilt, path, [BALANCE_MONTH])
     return read_stored(spark, path, arrived.schema).drop(BALANCE_MONTH)
 
 

@@ -16,7 +16,7 @@ from tallyhouse.sources.tables import read_table
 def daily_revenue_forecast(
     spark: SparkSession, source: str, *, held_out_days: int = 90, baseline_days: int = 30
 ) -> DataFrame:
-    """Forecast each channel's revenue for the last days, from trend, season and weekday before them.
+    """Forecast each channel's last days of revenue from the trend, seasons and weekdays before.
 
     Beside the prediction stand the actual revenue and the baseline to beat: the mean of the days
     just before the held-out ones.

@@ -35,8 +35,6 @@ def time_intelligence_model_refresh(
     calendar = standard_calendar(spark, days, today=days.last)
     require_gap_free(calendar, CALENDAR_DATE)
     pack = measure_pack(rows, date_col, measures, calculations, grain=grain, by=by, calendar=days)
-    model = {
-        "calendar": calendar,
-        "measures": pack.drop("anchor_date").withColumnRenamed("period_start", period_column(grain)),
-    }
+    table = pack.drop("anchor_date").withColumnRenamed("period_start", period_column(grain))
+    model = {"calendar": calendar, "measures": table}
     return publish_all(model, target or scratch_path(spark, "time-intelligence"))["measures"]

@@ -29,7 +29,7 @@ def trailing_calendar_totals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def moving_average_days(spark: SparkSession, source: str) -> DataFrame:
-    """The mean daily revenue over 30 and 90 days per territory and item group, empty days skipped."""
+    """Mean daily revenue over 30 and 90 days per territory and item group, empty days skipped."""
     calculations = ["value", "average_30d", "average_90d"]
     report = by_order_date(spark, source, calculations, grain="day", by=["territory", "item_group"])
     return report.withColumnsRenamed(

@@ -86,7 +86,8 @@ def prior_period_selected_dates(spark: SparkSession, source: str) -> DataFrame:
 
 def previous_year_total(spark: SparkSession, source: str) -> DataFrame:
     """How much of the entire previous year's revenue each item group has reached by each month."""
-    report = by_order_date(spark, source, ["ytd", "previous_year"], grain="month", by=["item_group"])
+    calculations = ["ytd", "previous_year"]
+    report = by_order_date(spark, source, calculations, grain="month", by=["item_group"])
     return report.withColumnRenamed("revenue_previous_year", "previous_year_revenue").withColumn(
         "attainment", ratio("revenue_ytd", "previous_year_revenue")
     )
@@ -123,10 +124,14 @@ def line_value_weekly(spark: SparkSession, source: str) -> DataFrame:
     """Each channel's mean and largest line amount by week, quarter to date and 52 weeks earlier."""
     measures = [Mean("mean_amount", "amount"), Aggregate("max_amount", F.max("amount"))]
     calculations = ["value", "qtd", "same_weekday_py"]
-    return by_order_date(spark, source, calculations, grain="week", by=["channel"], measures=measures)
+    return by_order_date(
+        spark, source, calculations, grain="week", by=["channel"], measures=measures
+    )
 
 
-def revenue_measure_template(spark: SparkSession, source: str, *, grain: str = "month") -> DataFrame:
+def revenue_measure_template(
+    spark: SparkSession, source: str, *, grain: str = "month"
+) -> DataFrame:
     """Every time calculation that there is, applied to each channel's revenue."""
     return by_order_date(spark, source, list(CALCULATIONS), grain=grain, by=["channel"])
 
@@ -153,7 +158,9 @@ def revenue_by_date_role(spark: SparkSession, source: str) -> DataFrame:
         "shipped_revenue": "ship_date",
     }
     lines = read_table(spark, source, "order_facts")
-    report = measure_by_role(lines, roles, "amount", ["value", "ytd"], grain="month", by=["channel"])
+    report = measure_by_role(
+        lines, roles, "amount", ["value", "ytd"], grain="month", by=["channel"]
+    )
     month_start = F.col("period_start").alias("month_start")
     return report.select(month_start, "channel", *roles, "due_revenue_ytd")
 
@@ -161,7 +168,7 @@ def revenue_by_date_role(spark: SparkSession, source: str) -> DataFrame:
 def fiscal_period_totals(
     spark: SparkSession, source: str, *, start_month: int = FISCAL_START_MONTH
 ) -> DataFrame:
-    """Each channel's revenue per fiscal year, month and week with orders, and fiscal year to date."""
+    """Each channel's revenue per fiscal year, month and week, with the fiscal year to date."""
     daily = (
         read_table(spark, source, "order_facts")
         .groupBy("channel", "order_date")
@@ -169,7 +176,8 @@ def fiscal_period_totals(
         .transform(add_fiscal, "order_date", start_month=start_month)
     )
     revenue = F.sum("revenue")
-    year_so_far = Window.partitionBy("channel", "fiscal_year").orderBy("fiscal_month", "fiscal_week")
+    weeks = ("fiscal_month", "fiscal_week")
+    year_so_far = Window.partitionBy("channel", "fiscal_year").orderBy(*weeks)
     return (
         daily.groupBy(*daily.drop("order_date", "revenue").columns)
         .agg(revenue.cast(MONEY_TOTAL).alias("revenue"))

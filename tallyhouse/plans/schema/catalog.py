@@ -92,7 +92,10 @@ def append_storage_snapshot(
     A snapshot is a partition of its own, so taking it again replaces it and adds no rows. Returns
     the whole history.
     """
-    stamp = {"snapshot_date_key": int(f"{as_of:%Y%m%d}"), "snapshot_time_key": int(f"{as_of:%H%M%S}")}
+    stamp = {
+        "snapshot_date_key": int(f"{as_of:%Y%m%d}"),
+        "snapshot_time_key": int(f"{as_of:%H%M%S}"),
+    }
     sizes = catalog.storage_snapshot(read_table(spark, source, "catalog_objects"))
     snapshot = sizes.select(
         "object_id",
@@ -111,7 +114,7 @@ def storage_snapshot_append(
     target: str | None = None,
     as_of: Sequence[datetime] = SNAPSHOT_TIMES,
 ) -> DataFrame:
-    """Take a storage snapshot at each of the given times, repeats allowed, and return the history."""
+    """Take a storage snapshot at each given time, repeats allowed, and return the history."""
     if not as_of:
         raise ValueError("name at least one time to take a snapshot at")
     target = target or scratch_path(spark, "storage")

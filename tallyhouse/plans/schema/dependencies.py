@@ -37,7 +37,8 @@ def reference_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def two_hop_paths(spark: SparkSession, source: str) -> DataFrame:
     """Every chain of parent, child and grandchild table, with the two keys that link them."""
-    return graph.two_hop_paths(materialize(graph.triplets(*_nodes_and_keys(spark, source)), "edges"))
+    edges = materialize(graph.triplets(*_nodes_and_keys(spark, source)), "edges")
+    return graph.two_hop_paths(edges)
 
 
 def dependency_hierarchy(
@@ -79,7 +80,7 @@ def report_impact(spark: SparkSession, source: str) -> DataFrame:
 
 
 def report_impact_transitive(spark: SparkSession, source: str) -> DataFrame:
-    """How many tables and reports a change to each table could affect, through any chain of keys."""
+    """How many tables and reports a change to each table could affect, through any keys."""
     nodes, keys = _nodes_and_keys(spark, source)
     usage = _usage(spark, source, nodes)
     return dependencies.change_impact(nodes.select("object_id", "object_name"), keys, usage)

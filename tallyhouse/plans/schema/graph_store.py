@@ -23,7 +23,8 @@ def store_graph(spark: SparkSession, source: str, target: str) -> tuple[DataFram
     The edges are built from the stored nodes, so every end of an edge is one of them.
     """
     objects, columns, fk_columns = load_tables(spark, source, *CATALOG_TABLES)
-    nodes = graph.object_nodes(objects).select(graph_id("object", "object_id").alias("node_id"), "*")
+    node_id = graph_id("object", "object_id").alias("node_id")
+    nodes = graph.object_nodes(objects).select(node_id, "*")
     require_unique({"nodes": nodes.select("object_id")})
     nodes = publish(nodes, f"{target}/nodes")
     linked = graph.triplets(nodes, catalog.foreign_keys(fk_columns)).select(
@@ -85,13 +86,13 @@ def graph_extracts_publish(
     )
     uses = materialize(graph.report_uses(registry, nodes).drop("report_name"), "uses")
     tree = hierarchy(nodes, edges.select("referencing_object_id", "referenced_object_id"))
-    node_columns = ["node_id", *DATABASE, "node_name", "node_type"]
+    kinds = ((nodes, "object_name", "type_desc"), (reports, "report_name", "report_type"))
     extracts = {
         "all_nodes": stack(
-            [
-                nodes.select("node_id", *DATABASE, "object_name", "type_desc").toDF(*node_columns),
-                reports.select("node_id", *DATABASE, "report_name", "report_type").toDF(*node_columns),
-            ]
+            rows.select("node_id", *DATABASE, name, kind).withColumnsRenamed(
+                {name: "node_name", kind: "node_type"}
+            )
+            for rows, name, kind in kinds
         ),
         "child_objects": nodes,
         "parent_objects": nodes.toDF(*(f"parent_{name}" for name in nodes.columns)),

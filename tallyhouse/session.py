@@ -25,8 +25,8 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session; without ``master`` the cluster's own configuration decides where it runs."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SETTINGS, **(settings or {})})
+    """Return a session; without ``master`` the cluster's configuration decides where it runs."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

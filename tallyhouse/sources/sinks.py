@@ -63,7 +63,7 @@ def publish_all(
     partition_by: Mapping[str, Sequence[str]] | None = None,
     view_prefix: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace ``<target>/<name>`` for each table, side by side so that small ones fill idle cores."""
+    """Replace ``<target>/<name>`` for each table, side by side, and return the stored tables."""
     spark = next(iter(tables.values())).sparkSession
 
     def write(name: str) -> DataFrame:

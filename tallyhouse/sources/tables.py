@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_files import read_csv_text
 from tallyhouse.sources.schemas import schema_of
 
@@ -46,7 +47,7 @@ def load_tables(
     spark: SparkSession, source: str, *tables: str, file_format: str = "parquet"
 ) -> list[DataFrame]:
     """Read several tables of one source, in the order named."""
-    return [read_table(spark, source, table, file_format) for table in tables]
+    return side_by_side(spark, lambda table: read_table(spark, source, table, file_format), tables)
 
 
 def conform(

@@ -3,6 +3,7 @@
 Values are drawn from short lists, so ties, repeats, nulls and boundary cases meet each other often.
 """
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -14,13 +15,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.sources.schemas import TABLES, schema_of
 
-TEXTS = ["", " padded ", "Zürich", "zürich", "～", "\U0001f600", 'a,"b"\\', "two\r\nlines", "null"]
-MESSAGES = [*TEXTS, None, '"', '""', "\\N", "\r", "end\n", "\n\n", "#x", "\t", "a\0b", "﻿x", ","]
+# The last two sort one way by code point and the other way in UTF-16.
+TEXTS = ["", " padded ", "Zürich", "zürich", 'a,"b"\\', "two\r\nlines", "null", "～", "😀"]
+MESSAGES = [
+    *TEXTS,
+    *(None, '"', '""', "\\N", "\r", "end\n", "\n\n", "#x", "\t", "a\0b", ","),
+    "\N{ZERO WIDTH NO-BREAK SPACE}x",
+]
 SERVERS = ["ALPHA\\OPS", "ALPHA\\OPS", "alpha\\ops", "", "Beta "]
 DATABASES = ["Sales", "sales", ""]
-JOB_IDS = [f"job-{n}" for n in range(10)] + ["", "JOB-1", "～", "\U0001f600"]
-NAMES = ["DimDay", "dimday", "FactShipments", "Cost]s", "Stage_", "a_b_c", "P&L", " DimDay", "", "Übel"]
-PRICES = [None, float("nan"), float("inf"), 1e17, -5.25, 0.0, 1.005, 0.125, 10.0, 10.0, 70.0, 999.99]
+JOB_IDS = [f"job-{n}" for n in range(10)] + ["", "JOB-1", "～", "😀"]
+NAMES = [
+    *("DimDay", "dimday", " DimDay", "FactShipments"),
+    *("Cost]s", "Stage_", "a_b_c", "P&L", "", "Übel"),
+]
+PRICES = [None, math.nan, math.inf, 1e17, -5.25, 0.0, 1.005, 0.125, 10.0, 10.0, 70.0, 999.99]
 
 BAD_DATES = [0, -20240101, 240311, 20230229, 20241301, 20240100, 20240431, 17521231, 2_147_483_647]
 BAD_TIMES = [-1, 60, 6000, 240000, 2_147_483_647]
@@ -110,7 +119,8 @@ def _scheduler(make: _Maker) -> dict[str, Rows]:
         ],
         "job_steps": [
             {"step_uid": f"{job_id}/{step}", "job_id": job_id, "step_id": step}
-            | make.row(step_name=TEXTS, subsystem=["SSIS", "SSIS", "ssis", "TSQL"], command=COMMANDS)
+            | make.row(step_name=TEXTS, command=COMMANDS)
+            | make.row(subsystem=["SSIS", "SSIS", "ssis", "TSQL"])
             | make.row(database_name=[*DATABASES, None], retry_attempts=[0, 3], **last_run)
             | {"retry_interval": 1, "os_run_priority": 0}
             for job_id in [*JOB_IDS, "deleted", "gone"]
@@ -141,8 +151,9 @@ def _scheduler(make: _Maker) -> dict[str, Rows]:
         ],
         "agent_alerts": [
             make.row(alert_id=[n], server_name=SERVERS, alert_name=TEXTS, event_source=["engine"])
-            | make.row(category_id=[0, 1, 2, 99], job_id=[*JOB_IDS, "deleted", "000"], severity=[17])
-            | make.row(enabled=[0, 1], occurrence_count=[0, 2_147_483_647], database_name=[None, ""])
+            | make.row(category_id=[0, 1, 2, 99], job_id=[*JOB_IDS, "deleted", "000"])
+            | make.row(enabled=[0, 1], occurrence_count=[0, 2_147_483_647])
+            | make.row(severity=[17], database_name=[None, ""])
             | {
                 f"{moment}_{part}": make.choice(values)
                 for moment in ("last_occurrence", "last_response", "count_reset")
@@ -185,7 +196,7 @@ def _catalog(make: _Maker) -> dict[str, Rows]:
         | make.row(column_name=NAMES, type_name=types, max_length=[-1, -3, 0, 1, 101])
         | make.row(is_nullable=[True, False, None], is_identity=[False], is_computed=[True, False])
         | make.row(is_ansi_padded=[True], default_name=[None, "DF"])
-        | make.row(default_text=[None, "", "(", "()", "((0))", "('\U0001f600\n')"])
+        | make.row(default_text=[None, "", "(", "()", "((0))", "('😀\n')"])
         for object_id in [*ids, 999]
         for column_id in make.sample([1, 2, 3, 10], make.choice([0, 1, 3, 4, 4]))
     ]
@@ -285,7 +296,7 @@ def _warehouse(make: _Maker) -> dict[str, Rows]:
 
 
 def write_tables(folder: Path, tables: dict[str, Rows]) -> str:
-    """Write every source table into ``folder``; missing tables are empty and missing fields null."""
+    """Write every source table into ``folder``; missing tables are empty, missing fields null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in TABLES:
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema_of(name)))

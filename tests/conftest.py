@@ -63,10 +63,10 @@ def awkward_rows():
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory, awkward_rows):
+def awkward(spark, tmp_path_factory, awkward_rows):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows)
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory):
+def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

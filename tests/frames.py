@@ -16,7 +16,7 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
 
 
 def runs_frame(spark: SparkSession, runs) -> DataFrame:
-    """Decoded runs on one server from ``(job, start as text, seconds, status)``, numbered from 0."""
+    """Decoded runs on one server from ``(job, start, seconds, status)``, numbered from 0."""
     rows = []
     for number, (job, start, seconds, status) in enumerate(runs):
         began = datetime.fromisoformat(start)

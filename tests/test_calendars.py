@@ -44,6 +44,11 @@ def test_week_one_holds_new_years_day(spark):
     assert weeks("Monday") == [53, 1, 1, 2]
 
 
+def test_parts_can_be_had_as_text(spark):
+    texts = calendars.add_text_parts(days(spark, "2019-05-14")).drop(CALENDAR_DATE)
+    assert rows_of(texts) == [("2019", "2", "20", "134", "14")]
+
+
 def test_days_of_a_clock_change_are_shorter_and_longer(spark):
     around = days(spark, "2015-03-07", "2015-03-08", "2015-11-01", "2015-11-02")
     described = calendars.add_utc_bounds(
@@ -58,7 +63,9 @@ def test_days_of_a_clock_change_are_shorter_and_longer(spark):
     ]
 
 
-@pytest.mark.parametrize(("start_month", "expected"), [(1, (2020, 7)), (7, (2021, 1)), (8, (2020, 12))])
+@pytest.mark.parametrize(
+    ("start_month", "expected"), [(1, (2020, 7)), (7, (2021, 1)), (8, (2020, 12))]
+)
 def test_a_fiscal_year_is_named_after_its_end(spark, start_month, expected):
     fiscal = calendars.add_fiscal(days(spark, "2020-07-31"), start_month=start_month)
     assert rows_of(fiscal, "fiscal_year", "fiscal_month") == [expected]

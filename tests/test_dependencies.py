@@ -26,7 +26,8 @@ DIAMOND = [(2, 1), (3, 1), (4, 2), (4, 3), (1, 1)]
 
 
 def test_a_diamond_is_walked_along_both_sides(spark):
-    found = dependencies.hierarchy(nodes_frame(spark, {"db": range(1, 5)}), keys_frame(spark, DIAMOND))
+    nodes, keys = nodes_frame(spark, {"db": range(1, 5)}), keys_frame(spark, DIAMOND)
+    found = dependencies.hierarchy(nodes, keys)
     arrivals = found.rows.where("child_name IS NOT NULL")
     assert rows_of(arrivals, "object_id", "child_name", "walks") == [
         (1, "t2", 2),

@@ -101,7 +101,8 @@ def test_the_revenue_forecast_beats_the_moving_average(spark, large):
 def test_trend_season_and_weekday_are_learnt(spark):
     def value(day):
         years = (day - date(2020, 1, 1)).days / 365.25
-        return 100 * 1.2**years * (1.5 if day.month == 11 else 1) * (0.4 if day.weekday() > 4 else 1)
+        season, weekday = 1.5 if day.month == 11 else 1, 0.4 if day.weekday() > 4 else 1
+        return 100 * 1.2**years * season * weekday
 
     horizon = DateRange(date(2023, 10, 1), date(2023, 12, 31))
     known = [(day, value(day)) for day in days_from(date(2020, 1, 1), date(2023, 9, 30))]
@@ -113,7 +114,10 @@ def test_trend_season_and_weekday_are_learnt(spark):
 def test_held_out_revenue_does_not_reach_the_forecast(spark, tmp_path, awkward, awkward_rows):
     lines = awkward_rows["order_facts"]
     first_held_out = max(line["order_date"] for line in lines) - timedelta(days=89)
-    inflated = [x | {"amount": Decimal(999)} if x["order_date"] >= first_held_out else x for x in lines]
+    inflated = [
+        line | {"amount": Decimal(999)} if line["order_date"] >= first_held_out else line
+        for line in lines
+    ]
     plain = daily_revenue_forecast(spark, awkward)
     other = daily_revenue_forecast(spark, write_tables(tmp_path, {"order_facts": inflated}))
     assert_same_rows(*(found.drop("actual_revenue").toArrow() for found in (plain, other)))

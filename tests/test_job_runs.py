@@ -40,7 +40,8 @@ def test_load_is_summed_by_minute_or_by_shift(spark):
 
 
 def test_overlapping_runs_clash_once_per_pair_however_many_days_they_share(spark):
-    many = [("a", "2019-05-14 23:00:00", 90_000)] * 300 + [("b", "2019-05-14 23:59:59", 86_401)] * 200
+    many = [("a", "2019-05-14 23:00:00", 90_000)] * 300
+    many += [("b", "2019-05-14 23:59:59", 86_401)] * 200
     found = concurrency.clashing_pairs(pieces(spark, *many), [])
     assert rows_of(found) == [("a", "b", 60_000, 60_000 * 86_402, datetime(2019, 5, 16))]
 

@@ -23,7 +23,12 @@ def final_plan(result):
 
 @pytest.mark.parametrize(
     "name",
-    ["to_date_growth", "distinct_customers_to_date", "moving_average_months", "revenue_by_date_role"],
+    [
+        "to_date_growth",
+        "distinct_customers_to_date",
+        "moving_average_months",
+        "revenue_by_date_role",
+    ],
 )
 def test_many_time_calculations_share_one_scan_and_need_no_join(spark, tiny, name):
     plan = final_plan(PLANS[name](spark, tiny))

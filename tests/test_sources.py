@@ -35,7 +35,8 @@ def test_a_missing_column_stops_the_read(spark, tmp_path, tiny, file_format):
     regions = read_table(spark, tiny, "region")
     regions.write.format(file_format).save(f"{tmp_path}/whole/region.{file_format}")
     regions.drop("r_name").write.format(file_format).save(f"{tmp_path}/cut/region.{file_format}")
-    assert rows_of(read_table(spark, f"{tmp_path}/whole", "region", file_format)) == rows_of(regions)
+    whole = read_table(spark, f"{tmp_path}/whole", "region", file_format)
+    assert rows_of(whole) == rows_of(regions)
     with pytest.raises(MissingColumnsError, match="r_name"):
         read_table(spark, f"{tmp_path}/cut", "region", file_format)
 
@@ -62,12 +63,12 @@ def test_a_named_partition_is_replaced_even_by_nothing(spark, tmp_path):
 
 def test_a_key_stays_with_the_batch_that_brought_it(spark, tmp_path):
     def insert(batch, rows):
-        arrived = frame(spark, "id int, day int", rows)
-        stored = sinks.insert_new(arrived, f"{tmp_path}/t", key=["id"], partition="day", batch=batch)
-        return rows_of(stored)
+        arrived, path = frame(spark, "id int, day int", rows), str(tmp_path / "table")
+        return rows_of(sinks.insert_new(arrived, path, key=["id"], partition="day", batch=batch))
 
     insert(1, [(1, 10), (2, 20)])
-    assert insert(2, [(2, 20), (3, 20)]) == insert(2, [(2, 20), (3, 20)]) == [(2, 20, 1), (3, 20, 2)]
+    for _ in range(2):
+        assert insert(2, [(2, 20), (3, 20)]) == [(2, 20, 1), (3, 20, 2)]
     assert insert(1, [(1, 10), (2, 20)]) == [(1, 10, 1), (2, 20, 1), (3, 20, 2)]
 
 

@@ -12,7 +12,8 @@ def test_percentiles_match_numpy_over_many_magnitudes(spark):
     draw = random.Random(5)
     values = [draw.choice([-1, 0, 1, 1]) * 10 ** draw.uniform(-6, 9) for _ in range(3000)]
     fractions = {f"p{n}": fraction for n, fraction in enumerate([0, 0.001, 0.25, 0.5, 0.99, 1])}
-    found = statistics.percentiles(frame(spark, "x double", [*values, None]), "x", fractions).first()
+    rows = frame(spark, "x double", [*values, None])
+    found = statistics.percentiles(rows, "x", fractions).first()
     assert list(found) == pytest.approx([3000, *np.quantile(values, list(fractions.values()))])
 
 

@@ -53,23 +53,25 @@ def test_a_refresh_replaces_the_whole_monitoring_model(spark, tiny, awkward, tar
     days = rows_of(stored("calendar"), "calendar_date", "month_name")
     assert (days[0], days[-1]) == ((date(2024, 1, 31), "Januar"), (date(2024, 3, 31), "März"))
     assert (stored("time_of_day").count(), stored("statuses").count()) == (86_400, 5)
-    assert rows_of(stored("refresh_time")) == [(datetime(2024, 3, 20, 12), datetime(2024, 3, 20, 6))]
+    refreshed = (datetime(2024, 3, 20, 12), datetime(2024, 3, 20, 6))
+    assert rows_of(stored("refresh_time")) == [refreshed]
     verdicts = rows_of(stored("quarantine").select("verdict").distinct())
     assert verdicts == [("bad_date",), ("bad_duration",), ("bad_time",)]
 
 
 def test_a_repeated_key_stops_the_refresh_before_it_writes(spark, tmp_path, awkward_rows, target):
-    source = write_tables(tmp_path / "source", {"agent_alerts": awkward_rows["agent_alerts"][:1] * 2})
+    one_alert_twice = awkward_rows["agent_alerts"][:1] * 2
+    source = write_tables(tmp_path / "source", {"agent_alerts": one_alert_twice})
     with pytest.raises(DataQualityError, match="1 in alerts"):
         monitoring_model_refresh(spark, source, target=target)
     assert not Path(target).exists()
 
 
 def test_the_clash_table_keeps_other_days(spark, awkward, target, stored):
-    sizes = {
-        day: job_clash_prior_day(spark, awkward, target=target, today=date(2024, 3, day + 1)).count()
-        for day in (18, 19, 18)
-    }
+    def run_after(day):
+        return job_clash_prior_day(spark, awkward, target=target, today=date(2024, 3, day + 1))
+
+    sizes = {day: run_after(day).count() for day in (18, 19, 18)}
     kept = rows_of(stored("job_clash").groupBy("clash_date").count())
     assert kept == [(date(2024, 3, day), size) for day, size in sizes.items()]
 
@@ -108,7 +110,8 @@ def test_balances_end_the_same_in_any_order_and_after_a_stop(spark, monkeypatch,
 
 
 # A deliberately damaged extract, made up for the test.
-RAW_EXTRACT = """Entry,server_name,job_id,step_id,run_status,run_date,run_time,run_duration,message,x
+RAW_EXTRACT = """\
+Entry,server_name,job_id,step_id,run_status,run_date,run_time,run_duration,message,unwanted
 1,s,j,0,1,20240229,0,130,"fine, really",
 1,s,j,0,1,20240229,0,130,"fine, really",
 2,s,j,0,1,yesterday,250000,-1,,

@@ -59,7 +59,7 @@ def revenue_to_date(order_facts):
         for day, own in grouped(lines, lambda line: line.order_date):
             starts = (day, day.replace(day=1), day.replace(month=1, day=1))
             spans = ([amount for d, amount in priced if start <= d <= day] for start in starts)
-            yield territory, day, len(own), *(sum(amounts) if amounts else None for amounts in spans)
+            yield territory, day, len(own), *(sum(span) if span else None for span in spans)
 
 
 def deliver(inbox, table, rows):
@@ -92,7 +92,8 @@ def test_a_stream_survives_stops_and_any_order(
     inbox, table = tmp_path / "inbox", job.source_table
     folders = (str(inbox), str(tmp_path / "target"))
     rows = random.Random(3).sample(awkward_rows[table], len(awkward_rows[table]))
-    for stopping, share in ((StopsBeforeTheResult, rows[::2]), (StopsBeforeTheCheckpoint, rows[1::2])):
+    shares = {StopsBeforeTheResult: rows[::2], StopsBeforeTheCheckpoint: rows[1::2]}
+    for stopping, share in shares.items():
         deliver(inbox, table, share)
         with pytest.raises(StreamingQueryException, match="stopped"):
             stopping(spark, *folders).catch_up()

@@ -87,7 +87,7 @@ def assert_cells(report, expected):
         ("max", "month", "all"),
     ],
 )
-def test_every_calculation_matches_brute_force(spark, awkward, awkward_rows, kind, grain, selection):
+def test_all_calculations_match_brute_force(spark, awkward, awkward_rows, kind, grain, selection):
     measure, aggregate = MEASURES[kind]
     dates, is_selected = SELECTIONS[selection]
     pack = measure_pack(
@@ -129,7 +129,8 @@ def test_a_month_back_has_two_meanings(one_a_day):
 
 def test_a_calculation_of_ones_own(one_a_day):
     calculations = {"fytd": over(spans.fiscal_year_to_date(7))}
-    found = by_period(measure_pack(one_a_day, "day", [Sum("n", "n")], calculations, grain="quarter"))
+    pack = measure_pack(one_a_day, "day", [Sum("n", "n")], calculations, grain="quarter")
+    found = by_period(pack)
     assert (found["2019-04-01"], found["2019-07-01"]) == ((365,), (92,))
 
 
@@ -159,7 +160,8 @@ def test_distinct_counts_are_not_added_up_the_hierarchy(one_a_day):
 def test_a_role_counts_by_its_own_date(spark):
     january, february = date(2020, 1, 5), date(2020, 2, 5)
     fact = frame(spark, "a date, b date, k int", [(january, february, 1), (january, None, 2)])
-    roles = measure_by_role(fact, {"by_a": "a", "by_b": "b"}, "k", grain="month", kind=DistinctCount)
+    date_cols = {"by_a": "a", "by_b": "b"}
+    roles = measure_by_role(fact, date_cols, "k", grain="month", kind=DistinctCount)
     assert by_period(roles) == {"2020-01-01": (2, None), "2020-02-01": (None, 1)}
 
 

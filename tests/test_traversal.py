@@ -17,7 +17,7 @@ def arcs_frame(spark, arcs):
 
 
 def random_arcs(seed):
-    """Short forward arcs, with repeats, self-references and enough backward ones to close cycles."""
+    """Short forward arcs, with repeats, self-references and backward ones that close cycles."""
     draw = random.Random(seed)
     starts = [draw.randrange(-10, 90) for _ in range(150)]
     return [(start, start + draw.choice([-2, -1, 0, 1, 1, 1, 2, 2, 3])) for start in starts]
@@ -32,7 +32,8 @@ def distances(arcs):
         depths, frontier, depth = {}, {start}, 0
         while frontier:
             depths |= dict.fromkeys(frontier, depth)
-            frontier, depth = {t for node in frontier for t in targets[node]} - set(depths), depth + 1
+            frontier = {target for node in frontier for target in targets[node]} - set(depths)
+            depth += 1
         found[start] = depths
     return found
 
@@ -40,7 +41,7 @@ def distances(arcs):
 def mutual_groups(arcs):
     reach = distances(arcs)
     groups = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
-    return sorted((node, min(group), len(group)) for node, group in groups.items() if len(group) > 1)
+    return sorted((n, min(group), len(group)) for n, group in groups.items() if len(group) > 1)
 
 
 def walk_totals(arcs):
@@ -59,7 +60,7 @@ def walk_totals(arcs):
 class TestRandomGraphs:
     def test_shortest_distances(self, spark, seed):
         arcs = random_arcs(seed)
-        expected = [(a, b, n) for a, depths in distances(arcs).items() for b, n in depths.items() if n]
+        expected = [(a, b, n) for a, ends in distances(arcs).items() for b, n in ends.items() if n]
         assert rows_of(traversal.shortest_distances(arcs_frame(spark, arcs))) == sorted(expected)
 
     def test_strong_components(self, spark, seed):
@@ -82,10 +83,10 @@ def test_distances_from_seeds_survive_a_cycle(spark):
     assert rows_of(found) == [(1, 2, 1), (1, 3, 1), (1, 4, 2)]
 
 
-@pytest.mark.parametrize("allowance", [0, 100])
-def test_walks_are_the_same_when_jumps_stop_doubling(spark, monkeypatch, allowance):
-    monkeypatch.setattr(traversal, "PAIRS_PER_ARC", 0)
-    monkeypatch.setattr(traversal, "PAIR_ALLOWANCE", allowance)
+@pytest.mark.parametrize("pairs_per_arc", [0, 3, 100])
+def test_walks_are_the_same_wherever_jumps_stop_doubling(spark, monkeypatch, pairs_per_arc):
+    monkeypatch.setattr(traversal, "SMALL_GRAPH", 0)
+    monkeypatch.setattr(traversal, "PAIRS_PER_ARC", pairs_per_arc)
     arcs = [(n, n + step) for n in range(8) for step in (1, 2)]
     arcs += [(-n, 0) for n in range(1, 12)] + [(4, 20 + n) for n in range(11)]
     assert rows_of(traversal.walk_totals(arcs_frame(spark, arcs))) == walk_totals(arcs)
