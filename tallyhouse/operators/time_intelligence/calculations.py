@@ -25,14 +25,11 @@ class Cell:
         self.last_fact_day = last_fact_day
         self._facts = facts
         self._cells = cells
-        self._tracks: dict[tuple[str, str], Track] = {}
+        self.tracks: list[Track] = []
+        self._readings: dict[tuple[str, str], Column] = {}
+        self._numbers: dict[str, int] = {}
         self._types: dict[str, DataType] = {}
 
-    @property
-    def tracks(self) -> list[Track]:
-        """Everything that has been read so far."""
-        return list(self._tracks.values())
-
     @property
     def first_day(self) -> Column:
         """The cell's first day."""
@@ -51,11 +48,19 @@ class Cell:
 
     def read(self, measure: Measure, span: Span) -> Column:
         """The measure over the span; null if the span holds nothing to measure."""
-        fresh = Track(len(self._tracks), measure, span)
-        track = self._tracks.setdefault((measure.name, span.name), fresh)
+        key = (measure.name, span.name)
+        if key not in self._readings:
+            self.tracks.append(Track(measure, self._number(measure), span, self._number(span)))
+            self._readings[key] = self._value_of(self.tracks[-1])
+        return self._readings[key]
+
+    def _number(self, named: Measure | Span) -> int:
+        return self._numbers.setdefault(named.name, len(self._numbers))
+
+    def _value_of(self, track: Track) -> Column:
         if track.is_mean:
             return ratio(track.total, track.count)
-        return F.when(F.col(track.count) > 0, F.col(track.total)).cast(self.type_of(measure))
+        return F.when(F.col(track.count) > 0, F.col(track.total)).cast(self.type_of(track.measure))
 
 
 Calculation = Callable[[Measure, Cell], Column]

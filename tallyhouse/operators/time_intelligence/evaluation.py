@@ -10,8 +10,6 @@ calendar has days, however hot it is. Cells without changes are filled in last.
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,29 +25,20 @@ CELL = "_cell"
 DAY = "_day"
 
 
-@dataclass(frozen=True)
 class Track:
-    """One measure over one span, and the names of its working columns."""
+    """One measure over one span, and the names of its working columns.
 
-    number: int
-    measure: Measure
-    span: Span
-
-    @property
-    def total(self) -> str:
-        return f"_total_{self.number}"
-
-    @property
-    def count(self) -> str:
-        return f"_count_{self.number}"
-
-    @property
-    def since(self) -> str:
-        return f"_since_{self.number}"
+    Tracks of one measure share its ``parts``, and tracks of one span its ``since`` and ``until``.
+    """
 
-    @property
-    def until(self) -> str:
-        return f"_until_{self.number}"
+    def __init__(self, measure: Measure, measure_number: int, span: Span, span_number: int):
+        self.measure = measure
+        self.span = span
+        self.parts = (f"_part_total_{measure_number}", f"_part_count_{measure_number}")
+        self.since = f"_since_{span_number}"
+        self.until = f"_until_{span_number}"
+        self.total = f"_total_{measure_number}_{span_number}"
+        self.count = f"_count_{measure_number}_{span_number}"
 
     @property
     def from_parts(self) -> bool:
@@ -63,42 +52,39 @@ class Track:
         return self.from_parts and self.measure.is_mean
 
 
-class _Contribution(NamedTuple):
-    """What a row adds to a track in the cells from its ``since`` to before its ``until``."""
-
-    track: Track
-    total: Column
-    count: Column
+def _one_per_span(tracks: Sequence[Track]) -> list[Track]:
+    return list({track.span.name: track for track in tracks}.values())
 
 
 def _with_readers(rows: DataFrame, tracks: Sequence[Track], cells: Cells) -> DataFrame:
-    """Add, per track, the cells that read each row's day."""
-    readers = {
-        span.name: [cells.anchored_from(bound) for bound in span.read_by(F.col(DAY), cells)]
-        for span in {track.span.name: track.span for track in tracks}.values()
-    }
-    bounds = {}
-    for track in tracks:
-        bounds[track.since], bounds[track.until] = readers[track.span.name]
-    return rows.withColumns(bounds)
+    """Add, per span, the cells that read each row's day: from ``since`` to before ``until``."""
+    return rows.withColumns(
+        {
+            name: cells.anchored_from(day)
+            for track in _one_per_span(tracks)
+            for name, day in zip((track.since, track.until), track.span.read_by(F.col(DAY), cells))
+        }
+    )
 
 
 def _as_changes(
-    rows: DataFrame, by: Sequence[str], contributions: Sequence[_Contribution], cells: Cells
+    rows: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
-    """Spread each row over the cells at which it enters or leaves a track.
+    """Spread each row's parts over the cells at which they enter or leave a span.
 
     Every row also marks the first cell, so that its group's result starts there.
     """
     cell = F.col(CELL)
-    bounds, changes = [cells.first], []
-    for track, total, count in contributions:
+    bounds, moves = [cells.first], {}
+    for track in _one_per_span(tracks):
         since, until = F.col(track.since), F.col(track.until)
-        is_read = since < until
-        enters, leaves = is_read & (cell == since), is_read & (cell == until)
         bounds += [since, until]
-        changes.append(F.when(enters, total).when(leaves, -total).alias(track.total))
-        changes.append(F.when(enters, count).when(leaves, -count).alias(track.count))
+        moves[track.span.name] = [(since < until) & (cell == bound) for bound in (since, until)]
+    changes = []
+    for track in tracks:
+        enters, leaves = moves[track.span.name]
+        for name, part in zip((track.total, track.count), map(F.col, track.parts)):
+            changes.append(F.when(enters, part).when(leaves, -part).alias(name))
     return (
         rows.withColumn(CELL, F.explode(F.array_distinct(F.array(*bounds))))
         .where(cell < cells.end)
@@ -117,13 +103,10 @@ def _changes_from_parts(
 ) -> DataFrame:
     """Sums and means that share a unit: one aggregation to a row per group and period."""
     unit = next((t.measure.unit for t in tracks if t.measure.unit), _coarsest_unit(tracks, cells))
-    lead = {}
-    for track in tracks:
-        lead.setdefault(track.measure.name, track)
     parts = [
         part.alias(name)
-        for track in lead.values()
-        for part, name in zip(track.measure.parts(), (track.total, track.count))
+        for names, measure in {track.parts: track.measure for track in tracks}.items()
+        for name, part in zip(names, measure.parts())
     ]
     if unit == "day":
         periods = facts.groupBy(*by, DAY).agg(*parts)
@@ -132,11 +115,7 @@ def _changes_from_parts(
     if by:
         # Everything that follows is per group, so shuffle while the rows are still few and narrow.
         periods = periods.repartition(*by)
-    contributions = [
-        _Contribution(t, F.col(lead[t.measure.name].total), F.col(lead[t.measure.name].count))
-        for t in tracks
-    ]
-    return _as_changes(_with_readers(periods, tracks, cells), by, contributions, cells)
+    return _as_changes(_with_readers(periods, tracks, cells), by, tracks, cells)
 
 
 def _changes_from_keys(
@@ -144,7 +123,12 @@ def _changes_from_keys(
 ) -> DataFrame:
     """One distinct count: a key's day counts only in cells that none of its earlier days reach."""
     key = as_column(tracks[0].measure.key)
-    visits = facts.select(*by, key.alias("_key"), DAY).distinct()
+    # Gathering a key's days, which the calendar bounds, leaves them partitioned for the window.
+    visits = (
+        facts.groupBy(*by, key.alias("_key"))
+        .agg(F.collect_set(DAY).alias(DAY))
+        .withColumn(DAY, F.explode(DAY))
+    )
     in_order = Window.partitionBy(*by, "_key").orderBy(DAY)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -161,28 +145,28 @@ def _changes_from_keys(
     )
     # A null key counts for nothing, but keeps a group that has no other in the result.
     one = F.isnotnull("_key").cast("int")
-    return _as_changes(trimmed, by, [_Contribution(t, one, one) for t in tracks], cells)
+    return _as_changes(trimmed.withColumns(dict.fromkeys(tracks[0].parts, one)), by, tracks, cells)
 
 
 def _changes_from_rows(
     facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
-    """Any measures that share a span: each fact row is aggregated for each cell that reads it."""
-    shared = tracks[0]
-    since, until = F.col(shared.since), F.col(shared.until)
-    reader = F.col("_reader")
-    months = [F.trunc(DAY, "month")] if shared.span.per_month else []
+    """One measure that can't be subtracted, over one span: each cell aggregates all it reads."""
+    (track,) = tracks
+    total, count = track.parts
+    value = track.measure.aggregate()
+    if track.measure.merge:
+        facts, value = facts.groupBy(*by, DAY).agg(value.alias(total)), track.measure.merge(total)
+    since, until, reader = F.col(track.since), F.col(track.until), F.col("_reader")
+    months = [F.trunc(DAY, "month")] if track.span.per_month else []
     values = (
-        _with_readers(facts, [shared], cells)
+        _with_readers(facts, tracks, cells)
         .withColumn("_reader", F.explode_outer(F.when(since < until, F.sequence(since, until - 1))))
         .groupBy(*by, reader, *months)
-        .agg(*(track.measure.aggregate().alias(track.total) for track in tracks))
-        .withColumns({t.since: reader for t in tracks} | {t.until: reader + 1 for t in tracks})
+        .agg(value.alias(total), value.isNotNull().cast("int").alias(count))
+        .withColumns({track.since: reader, track.until: reader + 1})
     )
-    contributions = [
-        _Contribution(t, F.col(t.total), F.isnotnull(t.total).cast("int")) for t in tracks
-    ]
-    return _as_changes(values, by, contributions, cells)
+    return _as_changes(values, by, tracks, cells)
 
 
 def evaluate(
@@ -200,7 +184,7 @@ def evaluate(
         elif isinstance(track.measure, DistinctCount):
             passes[_changes_from_keys, track.measure.name].append(track)
         else:
-            passes[_changes_from_rows, track.span.name].append(track)
+            passes[_changes_from_rows, track.total].append(track)
     changes = stack(method(facts, by, shared, cells) for (method, _), shared in passes.items())
 
     figures = [name for track in tracks for name in (track.total, track.count)]

@@ -1,6 +1,7 @@
 """Base measures. Their kind says how a span's value follows from the days in it."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -14,6 +15,7 @@ class Measure(ABC):
     """A named aggregate of fact rows."""
 
     name: str
+    merge = None
 
     @abstractmethod
     def aggregate(self) -> Column:
@@ -89,13 +91,15 @@ class DistinctCount(Measure):
 
 @dataclass(frozen=True, eq=False)
 class Aggregate(Measure):
-    """Any other numeric aggregate, such as a maximum.
+    """Any other numeric aggregate.
 
-    It can't be built up from days, so each fact row is aggregated once for every cell that reads
-    it: twelve times for a moving year by month, 365 times by day.
+    Give ``merge`` where a span's value follows from its days' values, as ``F.max`` does for a
+    maximum. Without it, each fact row is aggregated once for every cell that reads it: twelve
+    times for a moving year by month, 365 times by day.
     """
 
     expression: Column
+    merge: Callable[[ColumnOrName], Column] | None = None
 
     def aggregate(self) -> Column:
         return self.expression

@@ -26,12 +26,12 @@ def job_clash_prior_day(
 ) -> DataFrame:
     """Store how many jobs ran on each server in each second of yesterday, the last complete day.
 
-    That day is replaced in ``<target>/job_clash`` and returned; other days are kept.
+    That day is replaced in ``<target>/job_clash_by_day`` and returned; other days are kept.
     """
     yesterday = today - timedelta(days=1)
     runs = job_runs(read_table(spark, source, "job_history"), details=["server_name"])
     clash = clash_of_day(runs, yesterday)
-    path = f"{target or scratch_path(spark, 'clash')}/job_clash"
+    path = f"{target or scratch_path(spark, 'clash')}/job_clash_by_day"
     replace_partition(clash, path, {"clash_date": yesterday})
     stored = read_stored(spark, path, clash.schema)
     return stored.where(stored["clash_date"] == yesterday)

@@ -42,22 +42,23 @@ def ingest_history_extract(
 ) -> DataFrame:
     """Check and decode the job-log files in ``source``, and store the good and the bad entries.
 
-    Replaces ``<target>/accepted`` and ``<target>/quarantine``, which also keeps the numbers as they
-    were written. Returns both: each entry once, with its ``copies`` and its ``verdict``. That is
-    ``bad_identity`` for an entry whose id, server, job, step or status can't be read.
+    Replaces ``accepted_entries`` and ``quarantined_entries`` under ``target``; the latter also keep
+    their numbers as written. Returns both: each entry once, with its ``copies`` and ``verdict``.
+    That is ``bad_identity`` for an entry whose id, server, job, step or status can't be read.
     ``taken_from`` names the files' columns where they are called something else.
     """
     entries = _conformed(read_extract(spark, source, file_format), taken_from or {})
     instance_id, *identity = StructType.fromDDL(IDENTITY_SCHEMA).names
     is_unreadable = F.array_contains(F.array(*map(F.isnull, [instance_id, *identity])), True)
     raw = [f"raw_{name}" for name in NUMBER_COLUMNS]
+    judgement = F.when(is_unreadable, "bad_identity").otherwise(verdict()).alias("verdict")
     judged = (
-        entries.groupBy(*entries.columns)
+        entries.groupBy(*entries.columns, judgement)
         .count()
         .select(
             instance_id,
             F.col("count").alias("copies"),
-            F.when(is_unreadable, "bad_identity").otherwise(verdict()).alias("verdict"),
+            "verdict",
             *identity,
             packed_date("run_date").alias("run_day"),
             clock_text(packed_time("run_time")).alias("start_time"),
@@ -68,8 +69,9 @@ def ingest_history_extract(
         )
     )
     is_valid = F.col("verdict") == VALID
-    stored = publish_all(
-        {"accepted": judged.where(is_valid).drop(*raw), "quarantine": judged.where(~is_valid)},
-        target,
-    )
-    return stored["accepted"].unionByName(stored["quarantine"].drop(*raw))
+    tables = {
+        "accepted_entries": judged.where(is_valid).drop(*raw),
+        "quarantined_entries": judged.where(~is_valid),
+    }
+    accepted, quarantined = publish_all(tables, target).values()
+    return accepted.unionByName(quarantined.drop(*raw))

@@ -32,20 +32,20 @@ def _is_loaded(spark: SparkSession, progress_path: str, batch: Batch) -> bool:
 
 
 def load_run_batch(spark: SparkSession, source: str, target: str, batch: Batch) -> None:
-    """Merge the runs collected in one batch into ``<target>/runs``, which is stored by run day.
+    """Merge the runs collected in one batch into ``<target>/loaded_runs``, kept by run day.
 
-    Invalid entries go to ``<target>/quarantine``. The batch is noted in ``<target>/progress`` last:
-    one that was interrupted is done again without harm, and one that was finished is skipped.
+    Invalid entries go to ``load_quarantine``. The batch is noted in ``load_progress`` last: one
+    that was interrupted is done again without harm, and one that was finished is skipped.
     """
-    progress_path = f"{target}/progress"
+    progress_path = f"{target}/load_progress"
     if _is_loaded(spark, progress_path, batch):
         return
     arrived = read_table(spark, source, "job_history").where(batch.holds("collected_at"))
     own_partition = {BATCH: batch.number}
-    replace_partition(rejected_entries(arrived), f"{target}/quarantine", own_partition)
+    replace_partition(rejected_entries(arrived), f"{target}/load_quarantine", own_partition)
     insert_new(
         job_runs(arrived),
-        f"{target}/runs",
+        f"{target}/loaded_runs",
         key=["instance_id"],
         partition="run_day",
         batch=batch.number,
@@ -70,4 +70,4 @@ def job_history_incremental_load(
     target = target or scratch_path(spark, "run-load")
     for batch in batches_between(cuts, deliveries):
         load_run_batch(spark, source, target, batch)
-    return read_stored(spark, f"{target}/runs", StructType.fromDDL(RUNS_SCHEMA))
+    return read_stored(spark, f"{target}/loaded_runs", StructType.fromDDL(RUNS_SCHEMA))

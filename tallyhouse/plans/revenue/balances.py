@@ -60,8 +60,9 @@ def upsert_balances(spark: SparkSession, source: str, target: str, batch: Batch)
     )
     stored = read_stored(spark, path, arrived.schema)
     stored = stored.where(touched_partitions(arrived, BALANCE_MONTH))
+    offered = latest_revisions(arrived, BALANCE_KEY, "revision")
     changes = materialize_counting(
-        newer_revisions(arrived, stored, BALANCE_KEY, "revision"), "balance-changes"
+        newer_revisions(offered, stored, BALANCE_KEY, "revision"), "balance-changes"
     )
     if changes.size:
         log = publish(

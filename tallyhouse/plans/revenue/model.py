@@ -27,8 +27,8 @@ def time_intelligence_model_refresh(
 ) -> DataFrame:
     """Apply the time calculations to several base measures, and store them with their calendar.
 
-    Replaces ``<target>/calendar`` and ``<target>/measures`` and returns the latter, whose columns
-    are named ``<measure>_<calculation>``. The calendar takes the fact's last day as today.
+    Replaces ``fact_calendar`` and ``measures`` under ``target`` and returns the latter, whose
+    columns are named ``<measure>_<calculation>``. The calendar takes the fact's last day as today.
     """
     rows = read_table(spark, source, fact)
     days = date_range(rows, date_col)
@@ -36,5 +36,5 @@ def time_intelligence_model_refresh(
     require_gap_free(calendar, CALENDAR_DATE)
     pack = measure_pack(rows, date_col, measures, calculations, grain=grain, by=by, calendar=days)
     table = pack.drop("anchor_date").withColumnRenamed("period_start", period_column(grain))
-    model = {"calendar": calendar, "measures": table}
+    model = {"fact_calendar": calendar, "measures": table}
     return publish_all(model, target or scratch_path(spark, "time-intelligence"))["measures"]

@@ -122,7 +122,7 @@ def cumulative_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def line_value_weekly(spark: SparkSession, source: str) -> DataFrame:
     """Each channel's mean and largest line amount by week, quarter to date and 52 weeks earlier."""
-    measures = [Mean("mean_amount", "amount"), Aggregate("max_amount", F.max("amount"))]
+    measures = [Mean("mean_amount", "amount"), Aggregate("max_amount", F.max("amount"), F.max)]
     calculations = ["value", "qtd", "same_weekday_py"]
     return by_order_date(
         spark, source, calculations, grain="week", by=["channel"], measures=measures

@@ -54,8 +54,8 @@ def schema_report_refresh(
 ) -> DataFrame:
     """Replace the stored schema report and return its inventory of tables.
 
-    Writes ``tables``, ``child_tables``, ``columns`` and ``relationships`` under ``target``, for the
-    whole estate or for just one ``server`` or ``database``.
+    Writes ``tables``, ``child_tables``, ``columns`` and ``table_relationships`` under ``target``,
+    for the whole estate or for just one ``server`` or ``database``.
     """
     objects, columns, fk_columns = load_tables(spark, source, *CATALOG_TABLES)
     keys = catalog.foreign_keys(fk_columns)
@@ -79,7 +79,7 @@ def schema_report_refresh(
             F.col("row_count").alias("child_rows"),
         ),
         "columns": catalog.column_dictionary(columns, objects),
-        "relationships": catalog.add_column_pairs(relationships, fk_columns, columns),
+        "table_relationships": catalog.add_column_pairs(relationships, fk_columns, columns),
     }
     return publish_all(report, target or scratch_path(spark, "schema-report"))["tables"]
 

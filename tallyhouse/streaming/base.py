@@ -42,7 +42,7 @@ class FileStreamJob(ABC):
             .option("maxFileAge", "36500d")
             .parquet(self.inbox)
             .writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", f"{self.target}/checkpoint")
+            .option("checkpointLocation", f"{self.target}/{self.result_table}_checkpoint")
             .trigger(**trigger)
             .start()
         )

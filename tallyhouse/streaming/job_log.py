@@ -15,8 +15,8 @@ JOB_BUCKETS = 16
 class HourlyRunHealth(FileStreamJob):
     """Runs, failures and run time per server and hour.
 
-    New runs are added to ``runs``, kept by day, and the days that a batch touches are totalled
-    again. Invalid entries go to ``quarantine``.
+    New runs are added to ``counted_runs``, kept by day, and the days that a batch touches are
+    totalled again. Invalid entries go to ``hourly_quarantine``.
     """
 
     source_table = "job_history"
@@ -28,11 +28,11 @@ class HourlyRunHealth(FileStreamJob):
     """
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        quarantine = f"{self.target}/quarantine"
+        quarantine = f"{self.target}/hourly_quarantine"
         sinks.replace_partition(rejected_entries(rows), quarantine, {sinks.BATCH: batch})
         touched_days = sinks.insert_new(
             job_runs(rows, details=["server_name", "run_status"]).drop("ended_at"),
-            f"{self.target}/runs",
+            f"{self.target}/counted_runs",
             key=["instance_id"],
             partition="run_day",
             batch=batch,

@@ -46,6 +46,7 @@ def stored(spark, target):
 
 
 def test_a_refresh_replaces_the_whole_monitoring_model(spark, tiny, awkward, target, stored):
+    clash_history = job_clash_prior_day(spark, tiny, target=target, today=date(2024, 3, 1)).count()
     monitoring_model_refresh(spark, tiny, target=target)
     totals = monitoring_model_refresh(spark, awkward, target=target, culture="de-DE")
     assert_matches_sql(totals, equivalent_sql(monitoring_model_refresh), awkward)
@@ -57,6 +58,7 @@ def test_a_refresh_replaces_the_whole_monitoring_model(spark, tiny, awkward, tar
     assert rows_of(stored("refresh_time")) == [refreshed]
     verdicts = rows_of(stored("quarantine").select("verdict").distinct())
     assert verdicts == [("bad_date",), ("bad_duration",), ("bad_time",)]
+    assert stored("job_clash_by_day").count() == clash_history > 0
 
 
 def test_a_repeated_key_stops_the_refresh_before_it_writes(spark, tmp_path, awkward_rows, target):
@@ -72,7 +74,7 @@ def test_the_clash_table_keeps_other_days(spark, awkward, target, stored):
         return job_clash_prior_day(spark, awkward, target=target, today=date(2024, 3, day + 1))
 
     sizes = {day: run_after(day).count() for day in (18, 19, 18)}
-    kept = rows_of(stored("job_clash").groupBy("clash_date").count())
+    kept = rows_of(stored("job_clash_by_day").groupBy("clash_date").count())
     assert kept == [(date(2024, 3, day), size) for day, size in sizes.items()]
 
 
@@ -82,10 +84,10 @@ def test_the_run_load_resumes_after_a_stop(spark, monkeypatch, awkward, target,
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(loads, "constant_table", stop)
         load(spark, awkward, target=target, deliveries=[2])
-    assert rows_of(stored("progress"), "load_batch") == [(1,)]
+    assert rows_of(stored("load_progress"), "load_batch") == [(1,)]
 
     assert_matches_sql(load(spark, awkward, target=target), equivalent_sql(load), awkward)
-    quarantined = rows_of(stored("quarantine"), "instance_id")
+    quarantined = rows_of(stored("load_quarantine"), "instance_id")
     assert len(quarantined) == len(set(quarantined)) > 0
 
     finished = files_under(target)
@@ -136,8 +138,9 @@ def test_ingest_parts_good_entries_from_bad(spark, tmp_path, target, stored):
         (3, 1, "bad_time", None, None),
         (4, 1, "bad_duration", "00:00:01", None),
     ]
-    assert rows_of(stored("accepted"), "message") == [("fine, really",)]
-    assert rows_of(stored("quarantine"), "raw_instance_id", "raw_run_date")[0] == ("2", "yesterday")
+    assert rows_of(stored("accepted_entries"), "message") == [("fine, really",)]
+    as_written = rows_of(stored("quarantined_entries"), "raw_instance_id", "raw_run_date")
+    assert as_written[0] == ("2", "yesterday")
 
 
 def test_the_measure_table_follows_its_arguments(spark, tiny, target, stored):
@@ -146,7 +149,8 @@ def test_the_measure_table_follows_its_arguments(spark, tiny, target, stored):
     options = {"date_col": "due_date", "grain": "year", "by": [], "calculations": ["value", "py"]}
     refresh(spark, tiny, target=target, measures=[UNITS], **options)
     assert stored("measures").columns == ["year_start", "units", "units_py"]
-    assert stored("measures").count() == stored("calendar").select("year_number").distinct().count()
+    years = stored("fact_calendar").select("year_number").distinct()
+    assert stored("measures").count() == years.count()
 
 
 def test_the_warehouse_calendar_is_replaced_and_has_a_view(spark, tiny, awkward, target):
@@ -165,7 +169,7 @@ def test_the_schema_report_can_cover_one_database(spark, awkward, target, stored
     assert set(rows_of(stored("child_tables"), "object_id")) == ids
     assert set() < set(rows_of(stored("columns"), "object_id")) <= ids
     assert "column_definition" in stored("columns").columns
-    assert not stored("relationships").where("constraint_columns LIKE '[%] = [%]'").isEmpty()
+    assert not stored("table_relationships").where("constraint_columns LIKE '[%] = [%]'").isEmpty()
 
 
 def test_graph_extracts_link_up_through_their_ids(spark, awkward, target, stored):

@@ -103,8 +103,8 @@ def test_a_stream_survives_stops_and_any_order(
     source = read_table(spark, awkward, table)
     assert Counter(rows_of(result)) == Counter(brute_force(source))
     if job is HourlyRunHealth:
-        quarantine = spark.read.parquet(f"{folders[1]}/quarantine").drop("load_batch").distinct()
-        assert rows_of(quarantine) == rows_of(rejected_entries(source))
+        quarantine = spark.read.parquet(f"{folders[1]}/hourly_quarantine").drop("load_batch")
+        assert rows_of(quarantine.distinct()) == rows_of(rejected_entries(source))
 
 
 def test_a_late_run_shortens_or_lengthens_the_streak(spark, tmp_path):

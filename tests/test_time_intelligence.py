@@ -37,6 +37,7 @@ MEASURES = {
     "sum": (lambda: Sum("m", "amount"), python_aggregate("amount", sum)),
     "mean": (lambda: Mean("m", "amount"), python_aggregate("amount", fmean)),
     "max": (lambda: Aggregate("m", F.max("amount")), python_aggregate("amount", max)),
+    "min": (lambda: Aggregate("m", F.min("amount"), F.min), python_aggregate("amount", min)),
     "distinct": (
         lambda: DistinctCount("m", "customer_key"),
         python_aggregate("customer_key", lambda keys: len(set(keys))),
@@ -85,6 +86,7 @@ def assert_cells(report, expected):
         ("distinct", "quarter", "all"),
         ("mean", "quarter", "all"),
         ("max", "month", "all"),
+        ("min", "quarter", "ragged"),
     ],
 )
 def test_all_calculations_match_brute_force(spark, awkward, awkward_rows, kind, grain, selection):
