@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import traversal
@@ -42,7 +42,7 @@ def hierarchy(nodes: DataFrame, keys: DataFrame, max_depth: int = MAX_HIERARCHY_
     hops, as any cycle causes, fails alone. ``walks`` is null if a bigint can't hold it.
     """
 
-    def same(part: str):
+    def same(part: str) -> Column:
         return F.col(f"referencing_{part}") == F.col(f"referenced_{part}")
 
     hops = materialize(

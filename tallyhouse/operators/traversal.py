@@ -5,6 +5,8 @@ before, so a chain of a thousand tables takes tens of passes and not a thousand.
 stored, which keeps plans short and lets the job outlive its executors.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from tallyhouse.sources.scratch import (
     materialize_measuring,
 )
 
-# Up to this many rows, one task can make all the pairs of even the worst self-join.
+# A join of this many rows with as many needs no precautions: one task could make all its pairs.
 SMALL_GRAPH = 10_000
-# Jumps stop doubling where that would make more pairs than this many per arc.
-PAIRS_PER_ARC = 16
+# Up to this many arcs, all pairs of nodes that reach each other can be listed.
+FEW_ARCS = 2_000
+# A pass takes shorter steps where long ones would make more pairs than this many per row.
+PAIRS_PER_ROW = 16
 # Trimming goes on while a pass leaves at most this share of the arcs.
 TRIM_WHILE_SHARE_LEFT = 0.75
 
@@ -33,41 +37,65 @@ def _ends(arcs: DataFrame) -> DataFrame:
     return arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _chained(first: DataFrame, second: DataFrame, size: int) -> DataFrame:
-    """Each row of ``first`` followed by each row of ``second`` that starts where it ends.
+def _is_small(first_rows: int, second_rows: int) -> bool:
+    return first_rows * second_rows <= SMALL_GRAPH**2
 
-    ``size`` bounds the rows of either side that can meet at one node.
-    """
+
+def _chained(first: DataFrame, second: DataFrame, is_small: bool) -> DataFrame:
+    """Each row of ``first`` followed by each row of ``second`` that starts where it ends."""
     first, second = first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via")
-    return first.join(second, "via") if size <= SMALL_GRAPH else spread_join(first, second, ["via"])
+    return first.join(second, "via") if is_small else spread_join(first, second, ["via"])
 
 
-def _store_shortest(*routes: DataFrame) -> tuple[Counted, int | None]:
-    """Store the least ``depth`` of each pair, and tell the greatest of those."""
+def _store_shortest(routes: Sequence[DataFrame], reach: int) -> tuple[Counted, Counted]:
+    """Store each pair's least ``depth``. Returns all pairs, and the frontier at ``reach``."""
     shortest = (
         stack(route.select("src", "dst", "depth") for route in routes)
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.min("depth").alias("depth"))
     )
-    stored, seen = materialize_measuring(
-        shortest, "distances", size=F.count("*"), deepest=F.max("depth")
+    is_frontier = F.col("depth") == reach
+    known, seen = materialize_measuring(
+        shortest, "distances", known=F.count("*"), frontier=F.count_if(is_frontier)
     )
-    return Counted(stored, seen["size"]), seen["deepest"]
+    frontier = known.where(is_frontier).drop("depth")
+    return Counted(known, seen["known"]), Counted(frontier, seen["frontier"])
+
+
+def _affordable_step(frontier: DataFrame, known: Counted, reach: int) -> int:
+    """The most hops, from 1 to ``reach``, by which the frontier can go on within the budget."""
+    arriving = frontier.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("arriving"))
+    pairs_per_depth = (
+        known.rows.groupBy("src", "depth")
+        .count()
+        .join(arriving, "src")
+        .groupBy("depth")
+        .agg(F.sum(F.col("count").cast("double") * F.col("arriving")))
+    )
+    budget = PAIRS_PER_ROW * known.size
+    for depth, pairs in sorted(pairs_per_depth.collect()):
+        budget -= pairs
+        if budget < 0:
+            return max(depth - 1, 1)
+    return reach
 
 
 def shortest_distances(arcs: DataFrame) -> DataFrame:
     """Every ``src`` with each different ``dst`` that it reaches, and the fewest hops as ``depth``.
 
     With all distances up to ``k`` known, any up to ``2k`` is one of exactly ``k`` and a known one.
+    A dense graph would find each of those many times over, so there the steps are shorter.
     """
     reach = 1
-    known, deepest = _store_shortest(arcs.withColumn("depth", F.lit(reach)))
-    while deepest == reach:
-        frontier = known.rows.where(F.col("depth") == reach).drop("depth")
-        onward = _chained(frontier, *known).withColumn("depth", F.col("depth") + reach)
-        known, deepest = _store_shortest(known.rows, onward)
-        reach *= 2
+    known, frontier = _store_shortest([arcs.withColumn("depth", F.lit(1))], reach)
+    while frontier.size:
+        is_small = _is_small(frontier.size, known.size)
+        step = reach if is_small or reach == 1 else _affordable_step(frontier.rows, known, reach)
+        onward = _chained(frontier.rows, known.rows.where(F.col("depth") <= step), is_small)
+        onward = onward.withColumn("depth", F.col("depth") + reach)
+        reach += step
+        known, frontier = _store_shortest([known.rows, onward], reach)
     return known.rows
 
 
@@ -78,12 +106,12 @@ def distances_from(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     hops, reach = materialize_counting(_simple(arcs), "hops"), 1
     first_hops = hops.rows.join(seeds.toDF("src"), "src", "left_semi")
-    known, deepest = _store_shortest(first_hops.withColumn("depth", F.lit(reach)))
-    while deepest == reach:
-        frontier = known.rows.where(F.col("depth") == reach)
-        onward = _chained(frontier, hops.rows, max(known.size, hops.size))
+    known, frontier = _store_shortest([first_hops.withColumn("depth", F.lit(1))], reach)
+    while frontier.size:
         reach += 1
-        known, deepest = _store_shortest(known.rows, onward.withColumn("depth", F.lit(reach)))
+        onward = _chained(frontier.rows, hops.rows, _is_small(frontier.size, hops.size))
+        onward = onward.withColumn("depth", F.lit(reach))
+        known, frontier = _store_shortest([known.rows, onward], reach)
     return known.rows
 
 
@@ -98,13 +126,13 @@ def _pairs_in_self_join(jumps: DataFrame) -> float:
     return ends.groupBy("node").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
 
 
-def _extend_walks(rows: DataFrame, jump_count: int, doubles: bool) -> DataFrame:
+def _extend_walks(rows: DataFrame, doubles: bool, is_small: bool) -> DataFrame:
     """One pass of :func:`walk_totals`: the newest walks take a jump, and so may the jumps."""
     is_total = F.col("src").isNull()
     totals, jumps = rows.where(is_total), rows.where(~is_total)
     jump = jumps.select("src", "dst", "walks", "longest").toDF("src", "dst", "ways", "hops")
     extended = F.try_multiply("newest", "ways")
-    arrivals = _chained(rows if doubles else totals, jump, jump_count).withColumns(
+    arrivals = _chained(rows if doubles else totals, jump, is_small).withColumns(
         {"walks": extended, "newest": extended, "longest": F.col("longest") + F.col("hops")}
     )
     merged = (
@@ -134,15 +162,16 @@ def walk_totals(arcs: DataFrame, max_hops: int | None = None) -> DataFrame:
     totals = _ends(arcs).toDF("dst").withColumns({"walks": F.lit(1), "longest": F.lit(0)})
     start = stack([jumps, totals]).withColumn("newest", F.col("walks"))
     rows, seen = materialize_measuring(start, "walks", jumps=F.count("src"))
-    budget, longest = PAIRS_PER_ARC * max(seen["jumps"], SMALL_GRAPH), F.col("longest")
+    budget, longest = PAIRS_PER_ROW * max(seen["jumps"], SMALL_GRAPH), F.col("longest")
     lengths, stride, doubles = 1, 1, True
     while True:
-        if doubles and seen["jumps"] > SMALL_GRAPH:
+        is_small = _is_small(seen["jumps"], seen["jumps"])
+        if doubles and not is_small:
             doubles = _pairs_in_self_join(rows.dropna(subset="src")) <= budget
         lengths += stride
         stride *= 2 if doubles else 1
         rows, seen = materialize_measuring(
-            _extend_walks(rows, seen["jumps"], doubles),
+            _extend_walks(rows, doubles, is_small),
             "walks",
             jumps=F.count("src"),
             unfinished=F.count_if(F.isnull("src") & (longest == lengths - 1)),
@@ -237,17 +266,25 @@ def _trimmed(arcs: DataFrame) -> Counted:
     return current
 
 
+def _mutually_reachable(arcs: DataFrame) -> DataFrame:
+    """Label each ``node`` on a cycle with the lowest key in its component, by listing all pairs."""
+    there = shortest_distances(arcs).select("src", "dst")
+    and_back = there.join(there.toDF("dst", "src"), ["src", "dst"], "left_semi")
+    label = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst")))
+    return and_back.groupBy(F.col("src").alias("node")).agg(label.alias("label"))
+
+
 def strong_components(arcs: DataFrame) -> DataFrame:
     """``component`` and ``component_size`` of each ``node`` that shares a cycle with another.
 
     Nodes that reach each other see the same lowest label ahead and the same behind. Where the two
     are equal, their component is found. Arcs between nodes that disagree lie on no cycle, and
-    without them the rest falls apart into pieces that the next pass treats alike.
+    without them the rest falls apart into pieces that are treated alike, until so few arcs are
+    left that listing what reaches what is quicker.
     """
-    remaining = _trimmed(_simple(arcs))
-    found = [remaining.rows.toDF("node", "label").limit(0)]
+    remaining, found = _trimmed(_simple(arcs)), []
     settled = F.col("ahead") == F.col("behind")
-    while remaining.size:
+    while remaining.size > FEW_ARCS:
         labels = _lowest_keys(remaining.rows, directed=True)
         found.append(labels.where(settled).select("node", F.col("ahead").alias("label")))
         undecided = labels.where(~settled)
@@ -256,4 +293,5 @@ def strong_components(arcs: DataFrame) -> DataFrame:
             alike, undecided.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"], "inner"
         )
         remaining = _trimmed(alike.select("src", "dst"))
+    found.append(_mutually_reachable(remaining.rows))
     return _named_after_smallest(stack(found)).where(F.col("component_size") > 1)

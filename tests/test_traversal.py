@@ -56,14 +56,23 @@ def walk_totals(arcs):
     return [(node, *((None, None) if node in endless else totals(node))) for node in sorted(reach)]
 
 
+@pytest.fixture(params=["by pairs", "by labels"])
+def either_way_to_cycles(request, monkeypatch):
+    if request.param == "by labels":
+        monkeypatch.setattr(traversal, "FEW_ARCS", 0)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 class TestRandomGraphs:
-    def test_shortest_distances(self, spark, seed):
+    @pytest.mark.parametrize("small_graph", [traversal.SMALL_GRAPH, 0])
+    def test_shortest_distances(self, spark, monkeypatch, seed, small_graph):
+        monkeypatch.setattr(traversal, "SMALL_GRAPH", small_graph)
+        monkeypatch.setattr(traversal, "PAIRS_PER_ROW", 0.5)
         arcs = random_arcs(seed)
         expected = [(a, b, n) for a, ends in distances(arcs).items() for b, n in ends.items() if n]
         assert rows_of(traversal.shortest_distances(arcs_frame(spark, arcs))) == sorted(expected)
 
-    def test_strong_components(self, spark, seed):
+    def test_strong_components(self, spark, seed, either_way_to_cycles):
         arcs = random_arcs(seed)
         assert rows_of(traversal.strong_components(arcs_frame(spark, arcs))) == mutual_groups(arcs)
 
@@ -83,10 +92,10 @@ def test_distances_from_seeds_survive_a_cycle(spark):
     assert rows_of(found) == [(1, 2, 1), (1, 3, 1), (1, 4, 2)]
 
 
-@pytest.mark.parametrize("pairs_per_arc", [0, 3, 100])
-def test_walks_are_the_same_wherever_jumps_stop_doubling(spark, monkeypatch, pairs_per_arc):
+@pytest.mark.parametrize("pairs_per_row", [0, 3, 100])
+def test_walks_are_the_same_wherever_jumps_stop_doubling(spark, monkeypatch, pairs_per_row):
     monkeypatch.setattr(traversal, "SMALL_GRAPH", 0)
-    monkeypatch.setattr(traversal, "PAIRS_PER_ARC", pairs_per_arc)
+    monkeypatch.setattr(traversal, "PAIRS_PER_ROW", pairs_per_row)
     arcs = [(n, n + step) for n in range(8) for step in (1, 2)]
     arcs += [(-n, 0) for n in range(1, 12)] + [(4, 20 + n) for n in range(11)]
     assert rows_of(traversal.walk_totals(arcs_frame(spark, arcs))) == walk_totals(arcs)
@@ -122,12 +131,12 @@ class TestLongChains:
         found = traversal.connected_components(arcs_frame(spark, pairwise(range(self.LENGTH))))
         assert rows_of(found) == [(n, 0, self.LENGTH) for n in range(self.LENGTH)]
 
-    def test_ring(self, spark):
+    def test_ring(self, spark, either_way_to_cycles):
         ring = pairwise([-1, *range(self.LENGTH), 0, -2])
         found = traversal.strong_components(arcs_frame(spark, ring))
         assert rows_of(found) == [(n, 0, self.LENGTH) for n in range(self.LENGTH)]
 
-    def test_two_way_chain(self, spark):
+    def test_two_way_chain(self, spark, either_way_to_cycles):
         there_and_back = pairwise([*range(self.LENGTH), *reversed(range(self.LENGTH))])
         found = traversal.strong_components(arcs_frame(spark, there_and_back))
         assert rows_of(found) == [(n, 0, self.LENGTH) for n in range(self.LENGTH)]
