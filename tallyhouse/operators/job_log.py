@@ -5,6 +5,7 @@ step. An entry may be fetched twice, and counts only if its start and duration m
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,17 @@ def rejected_entries(history: DataFrame) -> DataFrame:
     return history.withColumn("verdict", verdict()).where(F.col("verdict") != VALID).distinct()
 
 
+def could_reach(day: date) -> Column:
+    """A filter on raw entries that keeps at least those under way on ``day``.
+
+    It compares the packed values themselves, so a scan can skip old files without a long run.
+    """
+    eve, last = (int(f"{d:%Y%m%d}") for d in (day - timedelta(days=1), day))
+    # Even with 99 minutes and seconds, 22 hours are less than a day.
+    is_long = F.col("run_duration") >= 23_00_00
+    return (F.col("run_date") <= last) & ((F.col("run_date") >= eve) | is_long)
+
+
 def log_entries(history: DataFrame, details: Sequence[str]) -> DataFrame:
     """The valid entries, once each: ``instance_id``, ``details``, day, start, end and seconds.
 

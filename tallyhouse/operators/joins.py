@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import Counted, materialize_counting
+
 ROWS_PER_BLOCK = 1_000
-MAX_SPREAD_KEYS = 100_000
+MAX_BROADCAST_KEYS = 100_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +29,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> Counted:
+    """The matching keys that fill more than one block, with the number of blocks on each side."""
+    sides = {"_left_blocks": left, "_right_blocks": right}
+    blocks = (
+        stack(side.select(*keys, F.lit(1).alias(name)) for name, side in sides.items())
+        .groupBy(*keys)
+        .agg(*(F.ceil(F.count(name) / block_rows).alias(name) for name in sides))
+    )
+    return materialize_counting(blocks.where("_left_blocks * _right_blocks > 1"), "hot-keys")
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
@@ -34,35 +47,26 @@ def spread_join(
 
     Adaptive execution judges skew by input size and misses a key whose *output* is huge. Here each
     side of a hot key is cut into blocks, and each pair of blocks is a join key of its own. The
-    heaviest ``MAX_SPREAD_KEYS`` keys are cut, which bounds the broadcast; all others are joined
-    whole. Each side is read twice, so materialize one that is costly to compute.
+    keys are counted when this is called, so materialize a side that is costly to compute.
     """
-    sides = stack(
-        side.select(*keys, F.lit(1).alias(name))
-        for side, name in ((left, "_left_blocks"), (right, "_right_blocks"))
-    )
-    left_blocks, right_blocks = F.col("_left_blocks"), F.col("_right_blocks")
-    hot_keys = F.broadcast(
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count(left_blocks) / rows_per_block).alias("_left_blocks"),
-            F.ceil(F.count(right_blocks) / rows_per_block).alias("_right_blocks"),
-        )
-        .where(left_blocks * right_blocks > 1)
-        .orderBy((left_blocks * right_blocks).desc(), *keys)
-        .limit(MAX_SPREAD_KEYS)
-    )
+    hot = _hot_keys(left, right, keys, rows_per_block)
+    if not hot.size:
+        return left.hint("merge").join(right, list(keys))
+    block_counts = F.broadcast(hot.rows) if hot.size <= MAX_BROADCAST_KEYS else hot.rows
+    block_pair = ["_left_block", "_right_block"]
+    # A set number of tasks keeps adaptive execution from packing the small blocks together again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
-        def blocks(name: str) -> Column:
-            return F.coalesce(f"_{name}_blocks", F.lit(1))
+    def blocks(name: str) -> Column:
+        return F.coalesce(f"_{name}_blocks", F.lit(1))
 
-        return side.join(hot_keys, list(keys), "left").select(
+    def cut(side: DataFrame, own: str, other: str) -> DataFrame:
+        in_blocks = side.join(block_counts, list(keys), "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), blocks(own)).alias(f"_{own}_block"),
             F.explode(F.sequence(F.lit(0), blocks(other) - 1)).alias(f"_{other}_block"),
         )
+        return in_blocks.repartition(tasks, *keys, *block_pair).hint("merge")
 
-    block_pair = ["_left_block", "_right_block"]
     joined = cut(left, "left", "right").join(cut(right, "right", "left"), [*keys, *block_pair])
     return joined.drop(*block_pair)

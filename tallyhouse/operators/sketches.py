@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.calendars import CALENDAR_DATE, date_range
-from tallyhouse.operators.joins import stack
 
 # 2**14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -31,6 +30,13 @@ def approx_percentiles(
     )
 
 
+def _estimate_of_union(first: str, second: str) -> Column:
+    """An empty sketch has Spark's default size, to which a merge would coarsen the other one."""
+    alone = [F.hll_sketch_estimate(sketch) for sketch in (first, second)]
+    together = F.hll_sketch_estimate(F.hll_union(first, second))
+    return F.when(F.least(*alone) == 0, F.greatest(*alone)).otherwise(together)
+
+
 def approx_trailing_distinct(
     fact: DataFrame,
     date_col: str,
@@ -48,48 +54,42 @@ def approx_trailing_distinct(
     is then the tail of one block and the head of the next, and both are running unions: a day
     costs the same few merges however long the span is.
     """
-    days = date_range(fact, date_col)
-    first, last = date_literal(days.first), date_literal(days.last)
-    day, length = F.col(CALENDAR_DATE), F.col("length")
-    daily = fact.groupBy(*by, F.col(date_col).alias(CALENDAR_DATE)).agg(
+    first, last = map(date_literal, date_range(fact, date_col))
+    day = F.col(CALENDAR_DATE)
+    sketches = fact.groupBy(*by, F.col(date_col).cast("date").alias("fact_day")).agg(
         F.hll_sketch_agg(key, register_bits).alias("sketch")
     )
-    every_day = fact.select(*by).distinct() if by else fact.select().limit(1)
-    every_day = every_day.withColumn(CALENDAR_DATE, F.explode(F.sequence(first, last)))
-
-    each_span = F.posexplode(F.lit([*spans.values()]).cast("array<int>")).alias("span", "length")
-    roles = F.array(
-        F.struct(day, F.col("sketch").alias("entering"), F.lit(None).alias("leaving")),
-        F.struct(
-            F.date_add(day, length).alias(CALENDAR_DATE),
-            F.lit(None).alias("entering"),
-            F.col("sketch").alias("leaving"),
-        ),
+    # Each day with facts also brings the empty days after it, and the first one those before.
+    in_order = Window.partitionBy(*by).orderBy("fact_day")
+    stretch = F.sequence(
+        F.when(F.row_number().over(in_order) == 1, first).otherwise(F.col("fact_day")),
+        F.coalesce(F.date_sub(F.lead("fact_day").over(in_order), 1), last),
     )
-    events = stack(
-        [
-            daily.select("*", each_span).select(*by, "span", "length", F.inline(roles)),
-            every_day.select("*", each_span, F.lit(True).alias("is_reported")),
-        ]
-    ).where(day <= last)
+    every_day = (
+        sketches.where(F.isnotnull("fact_day"))
+        .withColumn("stretch", stretch)
+        .withColumn(CALENDAR_DATE, F.explode("stretch"))
+        .withColumn("entering", F.when(day == F.col("fact_day"), F.col("sketch")))
+    )
+
+    def place_in(length: int | None) -> Column:
+        """The day's block, and the sketch that leaves the span on that day."""
+        if length is None:
+            return F.struct(F.year(day).alias("block"), F.lit(None).alias("leaving"))
+        # Blocks are counted back from the last day, so that each one with a tail is complete.
+        block = F.floor(F.datediff(last, day) / length)
+        leaving = F.lag("entering", length).over(Window.partitionBy(*by).orderBy(day))
+        return F.struct(block.alias("block"), leaving.alias("leaving"))
 
-    # Blocks are counted back from the last day, so that each one with a tail is complete.
-    block = F.coalesce(F.floor(F.datediff(last, day) / length), F.year(day))
     in_block = Window.partitionBy(*by, "span", "block")
-    entered = in_block.orderBy(day)
-    yet_to_leave = in_block.orderBy(day.desc(), F.desc("is_reported"))
-    head = F.hll_union_agg("entering", True).over(entered)
-    tail = F.hll_union_agg("leaving", True).over(yet_to_leave)
-    heads, tails = F.hll_sketch_estimate("head"), F.hll_sketch_estimate("tail")
-    # An empty union has Spark's default size, to which a merge would coarsen the other side.
-    estimate = F.when(F.least(heads, tails) == 0, heads + tails).otherwise(
-        F.hll_sketch_estimate(F.hll_union("head", "tail"))
-    )
+    later_days = in_block.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
     estimates = (
-        events.withColumn("block", block)
-        .withColumns({"head": head, "tail": tail})
-        .where("is_reported")
-        .select(*by, day, "span", estimate.alias("estimate"))
+        every_day.withColumn("places", F.array(*map(place_in, spans.values())))
+        .select(*by, day, "entering", F.posexplode("places").alias("span", "place"))
+        .select(*by, day, "entering", "span", "place.*")
+        .withColumn("head", F.hll_union_agg("entering", True).over(in_block.orderBy(day)))
+        .withColumn("tail", F.hll_union_agg("leaving", True).over(later_days))
+        .select(*by, day, "span", _estimate_of_union("head", "tail").alias("estimate"))
     )
     found = F.nullifzero("estimate")
     return estimates.groupBy(day, *by).agg(

@@ -56,21 +56,26 @@ def snowflake_totals(facts: Sequence[Fact], links: Sequence[Link], by: Sequence[
     hop, so a join sees totals per key and not a hot key's rows. A measure is null in a group that
     its fact doesn't reach.
     """
-    waiting, flow, types = list(facts), [], {}
+    keys = [link.key for link in links]
+    types = {}
+
+    def first_hop(fact: Fact) -> int:
+        return next((hop for hop, key in enumerate(keys) if key in fact.rows.columns), len(keys))
+
+    def totals(rows: DataFrame, measures: Mapping[str, Column], hop: int) -> DataFrame:
+        """Aggregate by whatever the result or a later hop still needs."""
+        needed = [name for name in dict.fromkeys([*by, *keys[hop:]]) if name in rows.columns]
+        return star_query(rows, [], measures, needed)
+
+    flow = []
     for hop in range(len(links) + 1):
-        ahead = links[hop:]
-        wanted = dict.fromkeys([*by, *(link.key for link in ahead)])
-        is_due = [not ahead or ahead[0].key in fact.rows.columns for fact in waiting]
-        for fact in (fact for fact, due in zip(waiting, is_due) if due):
-            keys = [name for name in wanted if name in fact.rows.columns]
-            flow.append(star_query(fact.rows, [], fact.measures, keys))
-            types |= {name: flow[-1].schema[name].dataType for name in fact.measures}
-        waiting = [fact for fact, due in zip(waiting, is_due) if not due]
-
-        rows = stack(flow)
+        for fact in facts:
+            if first_hop(fact) == hop:
+                entering = totals(fact.rows, fact.measures, hop)
+                types |= {name: entering.schema[name].dataType for name in fact.measures}
+                flow.append(entering)
         sums = {name: F.sum(name).cast(kind) for name, kind in types.items()}
-        totals = star_query(rows, [], sums, [name for name in wanted if name in rows.columns])
-        flow = [with_dimensions(totals, ahead[:1])]
+        flow = [with_dimensions(totals(stack(flow), sums, hop), links[hop : hop + 1])]
     return flow[0]
 
 

@@ -5,15 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import concurrency
-from tallyhouse.operators.job_log import JOB_ON_SERVER, job_runs
+from tallyhouse.operators.job_log import JOB_ON_SERVER, could_reach, job_runs
 from tallyhouse.plans.defaults import EXTRACTED_AT
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import read_stored, replace_partition
 from tallyhouse.sources.tables import read_table
 
 
-def clash_of_day(runs: DataFrame, day: date) -> DataFrame:
+def clash_of_day(history: DataFrame, day: date) -> DataFrame:
     """The runs under way on each server in each busy second of a day, whenever they began."""
+    runs = job_runs(history.where(could_reach(day)), details=["server_name"])
     return concurrency.load_per_second(concurrency.day_pieces(runs, day), by=["server_name"])
 
 
@@ -29,8 +30,7 @@ def job_clash_prior_day(
     That day is replaced in ``<target>/job_clash_by_day`` and returned; other days are kept.
     """
     yesterday = today - timedelta(days=1)
-    runs = job_runs(read_table(spark, source, "job_history"), details=["server_name"])
-    clash = clash_of_day(runs, yesterday)
+    clash = clash_of_day(read_table(spark, source, "job_history"), yesterday)
     path = f"{target or scratch_path(spark, 'clash')}/job_clash_by_day"
     replace_partition(clash, path, {"clash_date": yesterday})
     stored = read_stored(spark, path, clash.schema)

@@ -42,7 +42,7 @@ def _data_sets(
     return {
         "step_runs": job_log.step_runs(history, steps),
         "job_runs": runs,
-        "job_clash": clash_of_day(runs, today - timedelta(days=1)),
+        "job_clash": clash_of_day(history, today - timedelta(days=1)),
         "quarantine": job_log.rejected_entries(history),
         "jobs": job_definitions.describe_jobs(jobs, sources["job_categories"]),
         "job_targets": job_definitions.job_targets(sources["agent_jobs"]),

@@ -24,8 +24,8 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns and rows: doubles to nine digits, everything else exactly."""
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    shapes = [(table.num_rows, table.column_names) for table in (actual, expected)]
+    assert shapes[0] == shapes[1], f"got {shapes[0]}, expected {shapes[1]}"
     schema = pa.schema(field.with_nullable(True) for field in actual.schema)
     actual, expected = _sorted(actual.cast(schema)), _sorted(expected.cast(schema))
     for field in schema:

@@ -1,8 +1,9 @@
 from datetime import date, datetime
 
 from tallyhouse.operators import concurrency, run_statistics
+from tallyhouse.plans.monitoring.clashes import clash_of_day
 from tests.comparing import rows_of
-from tests.frames import runs_frame
+from tests.frames import frame, runs_frame
 
 MAY_14, MAY_15 = date(2019, 5, 14), date(2019, 5, 15)
 
@@ -25,6 +26,17 @@ def test_a_run_is_cut_at_midnight(spark):
     assert rows_of(found) == [(MAY_14, 235959, 1), (MAY_15, 0, 1), (MAY_15, 1, 1)]
 
 
+def test_a_days_clash_includes_runs_that_only_just_reach_it(spark):
+    entries = [(20190514, 235959, 1), (20190513, 235959, 235961), (20190501, 0, 3360000)]
+    entries += [(20190514, 235959, 0), (20190513, 235959, 235960), (20190516, 0, 5)]
+    history = frame(
+        spark,
+        "instance_id int, run_date int, run_time int, run_duration int",
+        [(number, *entry) for number, entry in enumerate(entries)],
+    ).selectExpr("*", "0 AS step_id", "'server' AS server_name")
+    assert rows_of(clash_of_day(history, MAY_15)) == [("server", MAY_15, 0, 3)]
+
+
 def test_load_is_summed_by_minute_or_by_shift(spark):
     runs = pieces(spark, ("a", "2019-05-14 15:28:50", 79), ("b", "2019-05-14 15:30:00", 4))
     figures = ("slot", "shift_number", "busy_seconds", "job_seconds", "peak_running")

@@ -65,8 +65,7 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, configure):
     assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
-def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, configure):
-    configure({**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark):
     left = spark.range(300).select((F.col("id") < 0).alias("key"), "id")
     pairs = spread_join(left, left.toDF("key", "other"), ["key"], rows_per_block=30)
     per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]

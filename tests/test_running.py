@@ -44,9 +44,9 @@ def test_totals_reach_across_buckets(spark):
     assert [total for _, total in found] == [None, 1, 7, 7, 15]
 
 
-@pytest.mark.parametrize("spread_keys", [2, 100])
-def test_spreading_neither_loses_nor_repeats_a_pair(skewed, monkeypatch, spread_keys):
-    monkeypatch.setattr(joins, "MAX_SPREAD_KEYS", spread_keys)
+@pytest.mark.parametrize("broadcast_keys", [2, 100])
+def test_spreading_neither_loses_nor_repeats_a_pair(skewed, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
     left = skewed.where("id < 700").select("group", "place")
     right = skewed.where("id > 1500 AND group != 4").select("group", "id")
     spread = joins.spread_join(left, right, ["group"], rows_per_block=9)
