@@ -17,7 +17,7 @@ from tallyhouse.functions import clock
 from tallyhouse.functions.clock import SECONDS_PER_DAY, SHIFTS, Shift
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.numbers import quotient, ratio
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import fan_out, spread_join
 from tallyhouse.sources.scratch import materialize
 
 PAIRING_SLOT_SECONDS = 300
@@ -67,6 +67,7 @@ def load_segments(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
         pieces.select(*by, "clash_date", F.inline(changes))
         .groupBy(*by, "clash_date", "second")
         .agg(F.sum("step").alias("step"), F.count_if("starting").alias("starting"))
+        .transform(fan_out, [*by, "clash_date"])
         .select(
             *by,
             "clash_date",

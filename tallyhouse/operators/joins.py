@@ -17,6 +17,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that makes far more rows, or work, than it is given.
+
+    Adaptive execution would pack the small partitions into a few tasks; a set number prevents it.
+    """
+    settings = rows.sparkSession.conf
+    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = tasks or settings.get("spark.sql.shuffle.partitions")
+    return rows.repartition(int(tasks), *keys) if keys else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``table``, which has one row per key; a null key matches a null key.
 
@@ -54,8 +65,6 @@ def spread_join(
         return left.hint("merge").join(right, list(keys))
     block_counts = F.broadcast(hot.rows) if hot.size <= MAX_BROADCAST_KEYS else hot.rows
     block_pair = ["_left_block", "_right_block"]
-    # A set number of tasks keeps adaptive execution from packing the small blocks together again.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(name: str) -> Column:
         return F.coalesce(f"_{name}_blocks", F.lit(1))
@@ -66,7 +75,7 @@ def spread_join(
             F.pmod(F.xxhash64(*side.columns), blocks(own)).alias(f"_{own}_block"),
             F.explode(F.sequence(F.lit(0), blocks(other) - 1)).alias(f"_{other}_block"),
         )
-        return in_blocks.repartition(tasks, *keys, *block_pair).hint("merge")
+        return fan_out(in_blocks, [*keys, *block_pair]).hint("merge")
 
     joined = cut(left, "left", "right").join(cut(right, "right", "left"), [*keys, *block_pair])
     return joined.drop(*block_pair)

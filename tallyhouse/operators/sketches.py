@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.calendars import CALENDAR_DATE, date_range
+from tallyhouse.operators.joins import fan_out
 
 # 2**14 registers give a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -66,7 +67,7 @@ def approx_trailing_distinct(
         F.coalesce(F.date_sub(F.lead("fact_day").over(in_order), 1), last),
     )
     every_day = (
-        sketches.where(F.isnotnull("fact_day"))
+        fan_out(sketches.where(F.isnotnull("fact_day")), by)
         .withColumn("stretch", stretch)
         .withColumn(CALENDAR_DATE, F.explode("stretch"))
         .withColumn("entering", F.when(day == F.col("fact_day"), F.col("sketch")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import as_column
 from tallyhouse.functions.dates import period_start
-from tallyhouse.operators.joins import stack
+from tallyhouse.operators.joins import fan_out, stack
 from tallyhouse.operators.time_intelligence.cells import Cells
 from tallyhouse.operators.time_intelligence.measures import Decomposable, DistinctCount, Measure
 from tallyhouse.operators.time_intelligence.spans import Span
@@ -112,10 +112,8 @@ def _changes_from_parts(
         periods = facts.groupBy(*by, DAY).agg(*parts)
     else:
         periods = facts.groupBy(*by, period_start(DAY, unit)).agg(F.min(DAY).alias(DAY), *parts)
-    if by:
-        # Everything that follows is per group, so shuffle while the rows are still few and narrow.
-        periods = periods.repartition(*by)
-    return _as_changes(_with_readers(periods, tracks, cells), by, tracks, cells)
+    # Everything that follows is per group, so shuffle while the rows are still few and narrow.
+    return _as_changes(_with_readers(fan_out(periods, by), tracks, cells), by, tracks, cells)
 
 
 def _changes_from_keys(

@@ -12,7 +12,7 @@ from tallyhouse.functions import ColumnOrName
 
 @dataclass(frozen=True, eq=False)
 class Measure(ABC):
-    """A named aggregate of fact rows."""
+    """A named aggregate of fact rows; :class:`Aggregate` explains ``merge``."""
 
     name: str
     merge = None

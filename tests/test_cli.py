@@ -10,7 +10,8 @@ from tests.comparing import rows_of
 
 
 def test_help_lists_every_plan():
-    assert all(name in build_parser().format_help() for name in [*PLANS, "stream", "pull"])
+    overview = build_parser().format_help()
+    assert all(name in overview for name in [*PLANS, "stream", "pull"])
 
 
 def test_keywords_become_options_and_an_output_is_never_replaced(spark, tmp_path, tiny):
