@@ -1,35 +1,52 @@
 """Taking in raw file extracts of the job log: conform, validate, decode, and part good from bad."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.clock import clock_text
 from tallyhouse.functions.packed import packed_date, packed_duration, packed_time, packed_timestamp
 from tallyhouse.operators.job_log import VALID, verdict
+from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.sinks import publish_all
 from tallyhouse.sources.tables import conform, read_extract
 
-IDENTITY_SCHEMA = """
-    instance_id bigint, server_name string, job_id string, step_id int, run_status int
-"""
-PACKED_COLUMNS = ("run_date", "run_time", "run_duration")
-NUMBER_COLUMNS = ("instance_id", "step_id", "run_status", *PACKED_COLUMNS)
+IDENTITY_COLUMNS = ("instance_id", "server_name", "job_id", "step_id", "run_status")
+NUMBER_COLUMNS = ("instance_id", "step_id", "run_status", "run_date", "run_time", "run_duration")
+RAW_COLUMNS = {f"raw_{name}": name for name in NUMBER_COLUMNS}
 
 
-def _conformed(extract: DataFrame, taken_from: Mapping[str, str]) -> DataFrame:
-    """The log's columns in their declared types, and each number also as its ``raw_`` text."""
-    declared = [
-        IDENTITY_SCHEMA,
-        "message string",
-        *(f"{name} int" for name in PACKED_COLUMNS),
-        *(f"raw_{name} string" for name in NUMBER_COLUMNS),
-    ]
-    origins = {**taken_from, **{f"raw_{n}": taken_from.get(n, n) for n in NUMBER_COLUMNS}}
-    schema = StructType.fromDDL(", ".join(declared))
-    return conform(extract, schema, taken_from=origins, lenient=True)
+def _judged(extract: DataFrame, taken_from: Mapping[str, str]) -> DataFrame:
+    """The log's columns in their declared types, each number also as written, and the verdict."""
+    declared = [field for field in schema_of("job_history") if field.name != "collected_at"]
+    schema = StructType([*declared, *(StructField(raw, StringType()) for raw in RAW_COLUMNS)])
+    raw_origins = {raw: taken_from.get(name, name) for raw, name in RAW_COLUMNS.items()}
+    entries = conform(extract, schema, taken_from={**taken_from, **raw_origins}, lenient=True)
+    is_unreadable = F.array_contains(F.array(*map(F.isnull, IDENTITY_COLUMNS)), True)
+    return entries.withColumn("verdict", F.when(is_unreadable, "bad_identity").otherwise(verdict()))
+
+
+def _counted_and_decoded(entries: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Each entry once, with whichever of its packed values can be decoded."""
+    instance_id, *identity = IDENTITY_COLUMNS
+    return (
+        entries.groupBy(*entries.columns)
+        .count()
+        .select(
+            instance_id,
+            F.col("count").alias("copies"),
+            "verdict",
+            *identity,
+            packed_date("run_date").alias("run_day"),
+            clock_text(packed_time("run_time")).alias("start_time"),
+            packed_timestamp("run_date", "run_time").alias("started_at"),
+            packed_duration("run_duration").alias("duration_seconds"),
+            "message",
+            *carried,
+        )
+    )
 
 
 def ingest_history_extract(
@@ -47,31 +64,11 @@ def ingest_history_extract(
     That is ``bad_identity`` for an entry whose id, server, job, step or status can't be read.
     ``taken_from`` names the files' columns where they are called something else.
     """
-    entries = _conformed(read_extract(spark, source, file_format), taken_from or {})
-    instance_id, *identity = StructType.fromDDL(IDENTITY_SCHEMA).names
-    is_unreadable = F.array_contains(F.array(*map(F.isnull, [instance_id, *identity])), True)
-    raw = [f"raw_{name}" for name in NUMBER_COLUMNS]
-    judgement = F.when(is_unreadable, "bad_identity").otherwise(verdict()).alias("verdict")
-    judged = (
-        entries.groupBy(*entries.columns, judgement)
-        .count()
-        .select(
-            instance_id,
-            F.col("count").alias("copies"),
-            "verdict",
-            *identity,
-            packed_date("run_date").alias("run_day"),
-            clock_text(packed_time("run_time")).alias("start_time"),
-            packed_timestamp("run_date", "run_time").alias("started_at"),
-            packed_duration("run_duration").alias("duration_seconds"),
-            "message",
-            *raw,
-        )
-    )
+    entries = _judged(read_extract(spark, source, file_format), taken_from or {})
     is_valid = F.col("verdict") == VALID
     tables = {
-        "accepted_entries": judged.where(is_valid).drop(*raw),
-        "quarantined_entries": judged.where(~is_valid),
+        "accepted_entries": _counted_and_decoded(entries.where(is_valid).drop(*RAW_COLUMNS)),
+        "quarantined_entries": _counted_and_decoded(entries.where(~is_valid), list(RAW_COLUMNS)),
     }
     accepted, quarantined = publish_all(tables, target).values()
-    return accepted.unionByName(quarantined.drop(*raw))
+    return accepted.unionByName(quarantined.drop(*RAW_COLUMNS))

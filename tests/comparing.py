@@ -22,10 +22,20 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.sort_by([(name, "ascending") for name in exact])
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type without its width, in which the two systems may differ."""
+    if pa.types.is_integer(data_type):
+        return "integer"
+    return f"decimal to {data_type.scale}" if pa.types.is_decimal(data_type) else str(data_type)
+
+
+def _shape(table: pa.Table) -> tuple:
+    return table.num_rows, [(field.name, _kind(field.type)) for field in table.schema]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns and rows: doubles to nine digits, everything else exactly."""
-    shapes = [(table.num_rows, table.column_names) for table in (actual, expected)]
-    assert shapes[0] == shapes[1], f"got {shapes[0]}, expected {shapes[1]}"
+    assert _shape(actual) == _shape(expected), f"got {_shape(actual)}, expected {_shape(expected)}"
     schema = pa.schema(field.with_nullable(True) for field in actual.schema)
     actual, expected = _sorted(actual.cast(schema)), _sorted(expected.cast(schema))
     for field in schema:

@@ -11,7 +11,6 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     # A zone with daylight saving that isn't the base zone: no result may depend on it.
     "spark.sql.session.timeZone": "America/New_York",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
 }

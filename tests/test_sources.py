@@ -30,6 +30,13 @@ def test_csv_may_end_its_lines_the_windows_way(spark, tmp_path):
     assert rows_of(found, "id", "note") == [("1", "a\r\nb\nc"), ("2", None), ("3", "")]
 
 
+def test_csv_files_whose_headers_disagree_stop_the_read(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("id,note\n1,a\n")
+    (tmp_path / "second.csv").write_text("note,id\nb,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv_text(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_a_missing_column_stops_the_read(spark, tmp_path, tiny, file_format):
     regions = read_table(spark, tiny, "region")

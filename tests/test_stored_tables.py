@@ -116,6 +116,7 @@ RAW_EXTRACT = """\
 Entry,server_name,job_id,step_id,run_status,run_date,run_time,run_duration,message,unwanted
 1,s,j,0,1,20240229,0,130,"fine, really",
 1,s,j,0,1,20240229,0,130,"fine, really",
+1,s,j,0,1,20240229,000000,000130,"fine, really",
 2,s,j,0,1,yesterday,250000,-1,,
 3,s,j,0,1,20240229,250000,-1,,
 4,s,j,0,1,20240229,1,-1,,
@@ -133,7 +134,7 @@ def test_ingest_parts_good_entries_from_bad(spark, tmp_path, target, stored):
     )
     assert rows_of(found, "instance_id", "copies", "verdict", "start_time", "duration_seconds") == [
         (None, 1, "bad_identity", "00:00:00", 0),
-        (1, 2, "ok", "00:00:00", 90),
+        (1, 3, "ok", "00:00:00", 90),
         (2, 1, "bad_date", None, None),
         (3, 1, "bad_time", None, None),
         (4, 1, "bad_duration", "00:00:01", None),
