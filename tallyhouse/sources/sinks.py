@@ -82,7 +82,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     (
         _laid_out(rows, partition_by)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "DYNAMIC")
         .partitionBy(*partition_by)
         .parquet(path)
     )
