@@ -35,7 +35,8 @@ def test_counts_ranks_and_first_places_hold_across_chunks(spark):
     assert Counter(row[:2] for row in found) == counts
     assert all(row.n == counts[row[:2]] for row in found)
     repeated = {row for row in found if row.n > 1}
-    assert len({row.rank for row in repeated}) == len(repeated) == sum(n > 1 for n in counts.values())
+    assert len({row.rank for row in repeated}) == len(repeated)
+    assert len(repeated) == sum(n > 1 for n in counts.values())
     assert all(row[4:] == min(r[2:] for r in rows if r[:2] == row[:2]) for row in repeated)
 
 
