@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import wall_seconds
@@ -17,14 +17,11 @@ from tallyhouse.operators.calendars import CALENDAR_DATE, DateRange, calendar_ov
 from tallyhouse.operators.job_log import has_failed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import totals_as_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measuring
 
-# A weekly pattern is learnt from eight weeks of history on; trend and seasons from 400 days.
-MIN_DAYS_FOR_WEEKDAYS = 56
-MIN_DAYS_FOR_SEASONS = 400
 LEVEL_HALF_LIFE_DAYS = 180
-# In training, a day counts for at most this many times its group's 95th percentile.
-FREAK_DAY_FACTOR = 5
+# How strong a weekday, a month or a year's trend is expected to be, on a logarithmic scale.
+USUAL_EFFECT = 0.25
 
 
 class Level(NamedTuple):
@@ -82,60 +79,65 @@ def add_after_failure(runs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _calendar_features(history: DateRange) -> dict[str, Column]:
     day = F.col(CALENDAR_DATE)
-    features = {f"weekday_{n}": (F.dayofweek(day) == n).cast("double") for n in range(1, 8)}
-    if history.days >= MIN_DAYS_FOR_SEASONS:
-        years = F.datediff(day, date_literal(history.last)) / 365.25
-        features |= {"trend": years, "sin": F.sin(years * math.tau), "cos": F.cos(years * math.tau)}
-        features |= {f"month_{n}": (F.month(day) == n).cast("double") for n in range(1, 13)}
-    return features
+    years = F.datediff(day, date_literal(history.last)) / 365.25
+    return {
+        **{f"weekday_{n}": (F.dayofweek(day) == n).cast("double") for n in range(1, 8)},
+        **{f"month_{n}": (F.month(day) == n).cast("double") for n in range(1, 13)},
+        "trend": years,
+        "sin": F.sin(years * math.tau),
+        "cos": F.cos(years * math.tau),
+    }
 
 
-def _calendar_pattern(past: DataFrame, horizon: DateRange) -> DataFrame:
+def _calendar_pattern(past: DataFrame, horizon: DateRange, usual_effect: float) -> DataFrame:
     """The expected ``pattern`` of the total of all groups, for each past and each forecast day.
 
     A Poisson regression makes trend, season and weekday multiply, and keeps the pattern positive.
+    A day on which returns exceed sales counts as a day without sales.
     """
-    spark = past.sparkSession
     totals = past.groupBy(CALENDAR_DATE).agg(F.greatest(F.sum("value"), F.lit(0.0)).alias("label"))
-    first_day, total = totals.agg(F.min(CALENDAR_DATE), F.sum("label")).first()
-    history = DateRange(first_day or horizon.first, horizon.first - timedelta(days=1))
-    calendar = calendar_over(spark, DateRange(history.first, horizon.last))
-    if history.days < MIN_DAYS_FOR_WEEKDAYS or not total:
-        return calendar.select(CALENDAR_DATE, F.lit(1.0).alias("pattern"))
+    first_day, total = totals.agg(F.min(CALENDAR_DATE), sum_or_zero("label")).first()
+    last_day = horizon.first - timedelta(days=1)
+    history = DateRange(first_day or last_day, last_day)
+    calendar = calendar_over(past.sparkSession, DateRange(history.first, horizon.last))
 
     features = _calendar_features(history)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     described = assembler.transform(calendar.withColumns(features))
-    relative = F.coalesce("label", F.lit(0.0)) / (total / history.days)
-    observed = (
+    relative = F.try_divide(F.coalesce("label", F.lit(0.0)), F.lit(total / history.days))
+    observed, seen = materialize_measuring(
         described.where(history.holds(F.col(CALENDAR_DATE)))
         .join(totals, CALENDAR_DATE, "left")
-        .select("features", relative.alias("label"))
+        .select("features", F.coalesce(relative, F.lit(1.0)).alias("label")),
+        "daily-totals",
+        noise=F.var_pop("label"),
     )
-    # The penalty weighs as much as one day: it steadies a short history and fades in a long one.
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1 / history.days, tol=1e-4)
-    model = regression.fit(observed)
-    # An average day is 1; these limits only stop a degenerate fit from running away.
-    pattern = F.greatest(F.least("prediction", F.lit(100.0)), F.lit(1e-6))
-    return model.transform(described).select(CALENDAR_DATE, pattern.alias("pattern"))
-
-
-def forecast_daily(daily: DataFrame, by: Sequence[str], horizon: DateRange) -> DataFrame:
+    # The shorter or noisier the history, the more the penalty draws every effect towards none.
+    penalty = (seen["noise"] + 1 / history.days) / (usual_effect**2 * history.days)
+    model = GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=1e-4).fit(observed)
+    return model.transform(described).select(CALENDAR_DATE, F.col("prediction").alias("pattern"))
+
+
+def forecast_daily(
+    daily: DataFrame,
+    by: Sequence[str],
+    horizon: DateRange,
+    *,
+    usual_effect: float = USUAL_EFFECT,
+    half_life_days: float = LEVEL_HALF_LIFE_DAYS,
+) -> DataFrame:
     """Each group's ``prediction`` for every day of ``horizon``, from the days before it only.
 
     ``daily`` has a ``value`` per group and ``calendar_date``. Trend, season and weekday are learnt
     from all groups together, where there is least noise; each group scales that pattern to its own
-    recent level.
+    recent level. One and the same model serves a history of any length, and no day is clipped.
     """
     day, value = F.col(CALENDAR_DATE), F.col("value").cast("double")
     first = date_literal(horizon.first)
-    limit = FREAK_DAY_FACTOR * F.percentile(F.abs(value), 0.95).over(Window.partitionBy(*by))
-    past = daily.where((day < first) & value.isNotNull()).withColumn(
-        "value", F.greatest(-limit, F.least(value, limit))
-    )
-    pattern = materialize(_calendar_pattern(past, horizon), "pattern")
+    past = daily.where((day < first) & value.isNotNull()).withColumn("value", value)
+    pattern = materialize(_calendar_pattern(past, horizon, usual_effect), "pattern")
 
-    weight = recency_weight(F.datediff(first, day), LEVEL_HALF_LIFE_DAYS)
+    weight = recency_weight(F.datediff(first, day), half_life_days)
     expected = pattern.where(day < first).agg(F.sum(weight * F.col("pattern"))).scalar()
     observed = past.groupBy(*by).agg(sum_or_zero(weight * value).alias("observed"))
     groups = daily.select(*by).distinct()

@@ -4,8 +4,11 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.operators.calendars import CALENDAR_DATE, DateRange
 from tallyhouse.operators.forecasting import add_after_failure, forecast_daily
@@ -15,6 +18,7 @@ from tallyhouse.plans.monitoring.predictions import run_duration_forecast, run_f
 from tallyhouse.plans.monitoring.runs import DURATION_PERCENTILES, approx_duration_percentiles
 from tallyhouse.plans.revenue.forecast import daily_revenue_forecast
 from tallyhouse.plans.revenue.moving import approx_trailing_customers
+from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.tables import read_table
 from tests.awkward_tables import write_tables
 from tests.brute_force_time import days_from
@@ -87,15 +91,62 @@ def test_estimated_percentiles_have_nearly_the_right_rank(spark, request, tables
             assert (seconds < row[name]).mean() <= share + 0.002
 
 
-def test_the_revenue_forecast_beats_the_moving_average(spark, large):
-    found = pandas_of(daily_revenue_forecast(spark, large))
+def error_over_the_baselines(spark, source):
+    found = pandas_of(daily_revenue_forecast(spark, source))
     actual = found.actual_revenue.astype(float)
     error, baseline_error = (
         np.sqrt(((found[name] - actual) ** 2).mean())
         for name in ("predicted_revenue", "baseline_revenue")
     )
     assert len(found) == 90 * found.channel.nunique()
-    assert error < 0.92 * baseline_error
+    return error / baseline_error
+
+
+def test_the_revenue_forecast_beats_the_moving_average(spark, ordinary, large):
+    assert error_over_the_baselines(spark, ordinary) < 1.1
+    assert error_over_the_baselines(spark, large) < 0.92
+
+
+def write_a_million_lines(folder):
+    """Made-up independent order lines: 12% growth a year, a 20% season and slow weekends."""
+    rng, lines = np.random.default_rng(1), 1_000_000
+    days = np.arange("2019-08-19", "2024-03-20", dtype="datetime64[D]")
+    years = np.arange(len(days)) / 365.25
+    season, weekday = 1 + 0.2 * np.sin(2 * np.pi * years), np.where(np.is_busday(days), 1, 0.6)
+    rate = 1.12**years * season * weekday
+    columns = {
+        "order_date": rng.choice(days, lines, p=rate / rate.sum()),
+        "channel": rng.choice(["shop", "web", "phone"], lines, p=[0.6, 0.3, 0.1]),
+        "amount": pa.array(rng.lognormal(4, 1, lines).round(2)).cast(pa.decimal128(18, 2)),
+    }
+    unused = to_arrow_schema(schema_of("order_facts"))
+    columns = {field.name: pa.nulls(lines, field.type) for field in unused} | columns
+    pq.write_table(pa.table(columns), folder / "order_facts.parquet")
+    return str(folder)
+
+
+def test_a_million_lines_are_forecast_clearly_better_than_by_the_moving_average(spark, tmp_path):
+    assert error_over_the_baselines(spark, write_a_million_lines(tmp_path)) <= 0.85
+
+
+def forecast_after(spark, values):
+    """The 60 predictions that follow a history of the given daily values."""
+    horizon = DateRange(date(2024, 1, 1), date(2024, 2, 29))
+    known = [(horizon.first - timedelta(days=n), v) for n, v in enumerate(reversed(values), 1)]
+    daily = frame(spark, f"{CALENDAR_DATE} date, value double", known)
+    return np.array([prediction for _, prediction in rows_of(forecast_daily(daily, [], horizon))])
+
+
+def test_rare_large_days_are_forecast_near_their_mean(spark):
+    assert forecast_after(spark, [3000.0, *[0.0] * 29] * 24).mean() == pytest.approx(100, rel=0.1)
+
+
+@pytest.mark.parametrize("days", [56, 400])
+def test_one_more_day_of_history_hardly_changes_the_forecast(spark, days):
+    values = [(100 + n / 4) * (0.5 if n % 7 < 2 else 1) for n in range(days)]
+    shorter, longer = forecast_after(spark, values[1:]), forecast_after(spark, values)
+    assert shorter == pytest.approx(longer, rel=0.03)
+    assert shorter.min() < 0.7 * shorter.max()
 
 
 def test_trend_season_and_weekday_are_learnt(spark):
