@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import traversal
 from tallyhouse.operators.catalog import DATABASE
 from tallyhouse.operators.graph import fk_edges, triplets
-from tallyhouse.operators.joins import lookup, spread_join, stack
+from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.running import number_rows
 from tallyhouse.sources.scratch import materialize
 
 MAX_HIERARCHY_DEPTH = 500
 
 
 class Hierarchy(NamedTuple):
-    """The hierarchy's rows, and the databases that have none because they are too deep."""
+    """The hierarchy's rows, the databases too deep to have any, and the nodes with a null count."""
 
     rows: DataFrame
     too_deep: DataFrame
+    overflowed: DataFrame
 
 
 class _Condensed(NamedTuple):
@@ -64,7 +66,9 @@ def hierarchy(nodes: DataFrame, keys: DataFrame, max_depth: int = MAX_HIERARCHY_
     starts = nodes.select("object_id", F.lit(1).cast("long").alias("walks"))
     sound = lookup(nodes, too_deep, DATABASE, "left_anti")
     rows = stack([arrivals, starts]).join(sound, "object_id")
-    return Hierarchy(rows.select("object_id", "object_name", "child_name", "walks"), too_deep)
+    rows = materialize(rows.select("object_id", "object_name", "child_name", "walks"), "hierarchy")
+    overflowed = rows.where(F.isnull("walks")).select("object_id", "object_name").distinct()
+    return Hierarchy(rows, too_deep, overflowed)
 
 
 def upstream(nodes: DataFrame, keys: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
@@ -131,31 +135,39 @@ def load_waves(nodes: DataFrame, keys: DataFrame) -> DataFrame:
 def change_impact(nodes: DataFrame, keys: DataFrame, usage: DataFrame) -> DataFrame:
     """Every node with its ``dependent_tables``, ``direct_reports`` and ``affected_reports``.
 
-    The members of a cycle group all have the same reach, so it is worked out once for the group
-    and never for each pair of members.
+    Tables and reports are numbered, and each node gathers the numbers below it as a bitmap. The
+    members of a cycle group share one. Numbering by database keeps the bitmaps dense, since few
+    keys leave theirs; the counts are exact whatever the numbering.
     """
     graph = _condense(nodes, keys)
     placed = materialize(graph.nodes, "units")
-    readers = materialize(
-        usage.join(placed, "object_id").select("object_id", "unit", "report_id"), "readers"
+    homes = placed.select("object_id", "unit", F.struct(*DATABASE, "object_id").alias("home"))
+    readers = usage.select("object_id", "report_id").join(homes, "object_id")
+    readers = materialize(readers, "readers")
+    reports = readers.groupBy("report_id").agg(F.min("home").alias("home"))
+    items = stack([homes, reports]).withColumn("is_report", F.isnull("unit"))
+    numbered = number_rows(items, ["is_report"], ["home", "report_id"], "number").select(
+        "unit",
+        "report_id",
+        F.struct("is_report", F.shiftright("number", 6).alias("word")).alias("block"),
+        F.expr("shiftleft(1L, int(number % 64))").alias("bits"),
+    )
+    read_at = readers.select("unit", "report_id").join(numbered.drop("unit"), "report_id")
+    own_bits = stack([numbered.dropna(subset="unit"), read_at]).withColumnRenamed("unit", "node")
+
+    members, is_report = F.bit_count("bits"), F.col("block.is_report")
+    reached = (
+        traversal.gather_bitmaps(graph.arcs, own_bits)
+        .groupBy(F.col("node").alias("unit"))
+        .agg(
+            (F.sum(F.when(~is_report, members)) - 1).alias("dependent_tables"),
+            F.sum(F.when(is_report, members)).alias("affected_reports"),
+        )
     )
-    reach = traversal.shortest_distances(graph.arcs).select(F.col("src").alias("unit"), "dst")
-
-    def passed_upward(rows: DataFrame, joined: DataFrame) -> DataFrame:
-        return stack([rows, joined.drop("unit").withColumnRenamed("dst", "unit")])
-
-    sizes = placed.groupBy("unit").count()
-    tables = passed_upward(sizes, lookup(reach, sizes, ["unit"]))
-    tables = tables.groupBy("unit").agg((F.sum("count") - 1).alias("dependent_tables"))
-
-    unit_readers = readers.select("unit", "report_id").distinct()
-    reports = passed_upward(unit_readers, spread_join(reach, unit_readers, ["unit"]))
-    reports = reports.groupBy("unit").agg(F.count_distinct("report_id").alias("affected_reports"))
-
     direct = readers.groupBy("object_id").agg(F.count_distinct("report_id").alias("direct_reports"))
     counts = ["dependent_tables", "direct_reports", "affected_reports"]
     return (
-        lookup(placed, tables.join(reports, "unit", "left"), ["unit"])
+        lookup(placed, reached, ["unit"])
         .join(direct, "object_id", "left")
         .select(*nodes.columns, *counts)
         .fillna(0, counts)

@@ -47,37 +47,34 @@ def neighbours(nodes: DataFrame, keys: DataFrame, names: Sequence[str]) -> DataF
     ``direction`` is ``references`` towards the target's parents, ``referenced_by`` towards its
     dependents.
     """
+    return parents_of(nodes, keys, names).union(dependents_of(nodes, keys, names))
 
-    def seen_from(own: str, other: str, direction: str) -> Column:
-        return F.struct(
-            F.lit(direction).alias("direction"),
-            F.col(f"{own}_object_id").alias("target_id"),
-            F.col(f"{own}_name").alias("target_name"),
-            F.col(f"{own}_server").alias("server_name"),
-            F.col(f"{own}_database").alias("database_name"),
-            F.col(f"{other}_object_id").alias("neighbour_id"),
-            F.col(f"{other}_name").alias("neighbour_name"),
-        )
-
-    both_ends = F.array(
-        seen_from("referencing", "referenced", "references"),
-        seen_from("referenced", "referencing", "referenced_by"),
-    )
+
+def _next_to(
+    nodes: DataFrame, keys: DataFrame, names: Sequence[str], own: str, other: str, direction: str
+) -> DataFrame:
+    """Find the named nodes first, so that only their keys go on to fetch the other end."""
+    targets = nodes.where(F.col("object_name").isin(*names))
+    targets = targets.selectExpr("object_id AS target_id", "object_name AS target_name", *DATABASE)
+    others = nodes.selectExpr("object_id AS neighbour_id", "object_name AS neighbour_name")
+    ends = {f"{own}_object_id": "target_id", f"{other}_object_id": "neighbour_id"}
     return (
-        triplets(nodes, keys)
-        .select("constraint_id", F.inline(both_ends), "constraint_name")
-        .where(F.col("target_name").isin(*names))
+        keys.withColumnsRenamed(ends)
+        .join(targets, "target_id")
+        .join(others, "neighbour_id")
+        .withColumn("direction", F.lit(direction))
+        .select("constraint_id", "direction", *targets.columns, *others.columns, "constraint_name")
     )
 
 
 def parents_of(nodes: DataFrame, keys: DataFrame, names: Sequence[str]) -> DataFrame:
     """The tables that the named tables reference."""
-    return neighbours(nodes, keys, names).where(F.col("direction") == "references")
+    return _next_to(nodes, keys, names, "referencing", "referenced", "references")
 
 
 def dependents_of(nodes: DataFrame, keys: DataFrame, names: Sequence[str]) -> DataFrame:
     """The tables that reference the named tables."""
-    return neighbours(nodes, keys, names).where(F.col("direction") == "referenced_by")
+    return _next_to(nodes, keys, names, "referenced", "referencing", "referenced_by")
 
 
 def reference_counts(nodes: DataFrame, keys: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import Counted, materialize_counting
@@ -40,27 +41,44 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int) -> Counted:
-    """The matching keys that fill more than one block, with the number of blocks on each side."""
+class Matches(NamedTuple):
+    """The keys of a join that fill more than one block, and the rows that the join would make."""
+
+    hot_keys: Counted
+    pairs: float
+
+
+def count_matches(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+) -> Matches:
+    """Size up a many-to-many join from the number of rows that each side has per key."""
     sides = {"_left_blocks": left, "_right_blocks": right}
+    seen, pairs = Observation(), F.col("_left_blocks").cast("double") * F.col("_right_blocks")
     blocks = (
         stack(side.select(*keys, F.lit(1).alias(name)) for name, side in sides.items())
         .groupBy(*keys)
-        .agg(*(F.ceil(F.count(name) / block_rows).alias(name) for name in sides))
+        .agg(*(F.count(name).alias(name) for name in sides))
+        .observe(seen, F.sum(pairs).alias("pairs"))
+        .withColumns({name: F.ceil(F.col(name) / rows_per_block) for name in sides})
     )
-    return materialize_counting(blocks.where("_left_blocks * _right_blocks > 1"), "hot-keys")
+    hot_keys = materialize_counting(blocks.where("_left_blocks * _right_blocks > 1"), "hot-keys")
+    return Matches(hot_keys, seen.get["pairs"] or 0)
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_block: int = ROWS_PER_BLOCK,
+    matches: Matches | None = None,
 ) -> DataFrame:
     """An inner many-to-many join in which the matches of a hot key are spread over many tasks.
 
     Adaptive execution judges skew by input size and misses a key whose *output* is huge. Here each
-    side of a hot key is cut into blocks, and each pair of blocks is a join key of its own. The
-    keys are counted when this is called, so materialize a side that is costly to compute.
+    side of a hot key is cut into blocks, and each pair of blocks is a join key of its own. Without
+    ``matches``, the keys are counted when this is called, so materialize a side that is costly.
     """
-    hot = _hot_keys(left, right, keys, rows_per_block)
+    hot = (matches or count_matches(left, right, keys, rows_per_block)).hot_keys
     if not hot.size:
         return left.hint("merge").join(right, list(keys))
     block_counts = F.broadcast(hot.rows) if hot.size <= MAX_BROADCAST_KEYS else hot.rows

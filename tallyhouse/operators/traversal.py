@@ -5,26 +5,24 @@ before, so a chain of a thousand tables takes tens of passes and not a thousand.
 stored, which keeps plans short and lets the job outlive its executors.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
-from tallyhouse.operators.joins import lookup, spread_join, stack
+from tallyhouse.operators.joins import count_matches, lookup, spread_join, stack
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import (
     Counted,
+    GrowingTable,
     materialize,
     materialize_counting,
     materialize_measuring,
 )
 
-# A join of this many rows with as many needs no precautions: one task could make all its pairs.
-SMALL_GRAPH = 10_000
-# Up to this many arcs, all pairs of nodes that reach each other can be listed.
-FEW_ARCS = 2_000
-# A pass takes shorter steps where long ones would make more pairs than this many per row.
+# A pass takes shorter steps where long ones would make more pairs than this many per row, plus
+# about as many as take the time that any pass takes. That sets the stride, never the result.
 PAIRS_PER_ROW = 16
+PAIRS_PER_PASS = 1_000_000
 # Trimming goes on while a pass leaves at most this share of the arcs.
 TRIM_WHILE_SHARE_LEFT = 0.75
 
@@ -37,33 +35,36 @@ def _ends(arcs: DataFrame) -> DataFrame:
     return arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _is_small(first_rows: int, second_rows: int) -> bool:
-    return first_rows * second_rows <= SMALL_GRAPH**2
+def _budget(rows: int) -> float:
+    return PAIRS_PER_PASS + PAIRS_PER_ROW * rows
+
+
+def _end_to_start(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The sides and key that join each row of ``first`` to the rows that start where it ends."""
+    return first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), ["via"]
 
 
-def _chained(first: DataFrame, second: DataFrame, is_small: bool) -> DataFrame:
-    """Each row of ``first`` followed by each row of ``second`` that starts where it ends."""
-    first, second = first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via")
-    return first.join(second, "via") if is_small else spread_join(first, second, ["via"])
+def _chained_within(budget: float, first: DataFrame, second: DataFrame) -> DataFrame | None:
+    """``first`` followed by ``second``, or ``None`` if that makes more pairs than ``budget``."""
+    join = _end_to_start(first, second)
+    matches = count_matches(*join)
+    return spread_join(*join, matches=matches) if matches.pairs <= budget else None
 
 
-def _store_shortest(routes: Sequence[DataFrame], reach: int) -> tuple[Counted, Counted]:
-    """Store each pair's least ``depth``. Returns all pairs, and the frontier at ``reach``."""
-    shortest = (
-        stack(route.select("src", "dst", "depth") for route in routes)
-        .where(F.col("src") != F.col("dst"))
+def _add_shortest(known: GrowingTable, routes: DataFrame, reach: int) -> Counted:
+    """Add the pairs not yet known, at their least ``depth``. Returns the frontier at ``reach``."""
+    new_pairs = (
+        routes.where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(F.min("depth").alias("depth"))
+        .join(known.rows, ["src", "dst"], "left_anti")
     )
     is_frontier = F.col("depth") == reach
-    known, seen = materialize_measuring(
-        shortest, "distances", known=F.count("*"), frontier=F.count_if(is_frontier)
-    )
-    frontier = known.where(is_frontier).drop("depth")
-    return Counted(known, seen["known"]), Counted(frontier, seen["frontier"])
+    added, seen = known.add(new_pairs, frontier=F.count_if(is_frontier))
+    return Counted(added.where(is_frontier).drop("depth"), seen["frontier"])
 
 
-def _affordable_step(frontier: DataFrame, known: Counted, reach: int) -> int:
+def _affordable_step(frontier: DataFrame, known: GrowingTable, reach: int) -> int:
     """The most hops, from 1 to ``reach``, by which the frontier can go on within the budget."""
     arriving = frontier.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("arriving"))
     pairs_per_depth = (
@@ -73,7 +74,7 @@ def _affordable_step(frontier: DataFrame, known: Counted, reach: int) -> int:
         .groupBy("depth")
         .agg(F.sum(F.col("count").cast("double") * F.col("arriving")))
     )
-    budget = PAIRS_PER_ROW * known.size
+    budget = _budget(known.size)
     for depth, pairs in sorted(pairs_per_depth.collect()):
         budget -= pairs
         if budget < 0:
@@ -87,15 +88,14 @@ def shortest_distances(arcs: DataFrame) -> DataFrame:
     With all distances up to ``k`` known, any up to ``2k`` is one of exactly ``k`` and a known one.
     A dense graph would find each of those many times over, so there the steps are shorter.
     """
-    reach = 1
-    known, frontier = _store_shortest([arcs.withColumn("depth", F.lit(1))], reach)
+    first_hops, reach = arcs.withColumn("depth", F.lit(1)), 1
+    known = GrowingTable(first_hops, "distances")
+    frontier = _add_shortest(known, first_hops, reach)
     while frontier.size:
-        is_small = _is_small(frontier.size, known.size)
-        step = reach if is_small or reach == 1 else _affordable_step(frontier.rows, known, reach)
-        onward = _chained(frontier.rows, known.rows.where(F.col("depth") <= step), is_small)
-        onward = onward.withColumn("depth", F.col("depth") + reach)
+        step = reach if reach == 1 else _affordable_step(frontier.rows, known, reach)
+        steps = known.rows.where(F.col("depth") <= step).withColumn("depth", F.col("depth") + reach)
         reach += step
-        known, frontier = _store_shortest([known.rows, onward], reach)
+        frontier = _add_shortest(known, spread_join(*_end_to_start(frontier.rows, steps)), reach)
     return known.rows
 
 
@@ -104,38 +104,62 @@ def distances_from(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
 
     This goes hop by hop, since longer steps would need the distances from all other nodes too.
     """
-    hops, reach = materialize_counting(_simple(arcs), "hops"), 1
-    first_hops = hops.rows.join(seeds.toDF("src"), "src", "left_semi")
-    known, frontier = _store_shortest([first_hops.withColumn("depth", F.lit(1))], reach)
+    hops, reach = materialize(_simple(arcs), "hops"), 1
+    first_hops = hops.join(seeds.toDF("src"), "src", "left_semi").withColumn("depth", F.lit(1))
+    known = GrowingTable(first_hops, "distances")
+    frontier = _add_shortest(known, first_hops, reach)
     while frontier.size:
         reach += 1
-        onward = _chained(frontier.rows, hops.rows, _is_small(frontier.size, hops.size))
-        onward = onward.withColumn("depth", F.lit(reach))
-        known, frontier = _store_shortest([known.rows, onward], reach)
+        onward = spread_join(*_end_to_start(frontier.rows, hops)).withColumn("depth", F.lit(reach))
+        frontier = _add_shortest(known, onward, reach)
     return known.rows
 
 
+def _store_bitmaps(bitmaps: DataFrame) -> Counted:
+    """Merge and store the bitmaps of each node and block; the size is the number of set bits."""
+    merged = bitmaps.groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
+    stored, seen = materialize_measuring(merged, "bitmaps", bits=F.sum(F.bit_count("bits")))
+    return Counted(stored, seen["bits"])
+
+
+def gather_bitmaps(arcs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Give each ``node`` the OR of its own ``bits`` and those of all nodes that reach it.
+
+    A set is a 64-bit word per ``block``, so it takes up to 64 times fewer rows than its pairs. Each
+    pass hands the sets on along *jumps* of a fixed number of hops, which doubles while that is
+    affordable. Once a pass sets no new bit, no later one could.
+    """
+    sets, jumps = _store_bitmaps(bitmaps), materialize_counting(_simple(arcs), "jumps")
+    budget, doubles = _budget(jumps.size), True
+
+    def hand_on() -> Counted:
+        handed = jumps.rows.join(sets.rows.withColumnRenamed("node", "src"), "src")
+        return _store_bitmaps(sets.rows.union(handed.select("dst", "block", "bits")))
+
+    def double() -> Counted | None:
+        twice = _chained_within(budget, jumps.rows, jumps.rows) if doubles else None
+        return None if twice is None else materialize_counting(_simple(twice), "jumps")
+
+    while jumps.size:
+        grown, longer = side_by_side(arcs.sparkSession, lambda job: job(), [hand_on, double])
+        if grown.size == sets.size:
+            break
+        sets, jumps, doubles = grown, longer or jumps, longer is not None
+    return sets.rows
+
+
 def count_total(counts: str) -> Column:
     """A sum of counts in which null stands for "more than a bigint holds"."""
     return F.when(F.bool_and(F.isnotnull(counts)), F.try_sum(counts))
 
 
-def _pairs_in_self_join(jumps: DataFrame) -> float:
-    ends = jumps.select(F.posexplode(F.array("src", "dst")).alias("side", "node"))
-    pairs = F.count_if(F.col("side") == 0).cast("double") * F.count_if(F.col("side") == 1)
-    return ends.groupBy("node").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
-
-
-def _extend_walks(rows: DataFrame, doubles: bool, is_small: bool) -> DataFrame:
-    """One pass of :func:`walk_totals`: the newest walks take a jump, and so may the jumps."""
-    is_total = F.col("src").isNull()
-    totals, jumps = rows.where(is_total), rows.where(~is_total)
-    jump = jumps.select("src", "dst", "walks", "longest").toDF("src", "dst", "ways", "hops")
+def _merge_walks(totals: DataFrame, arrivals: DataFrame, doubles: bool) -> DataFrame:
+    """One pass of :func:`walk_totals`: the walks that took a jump are added to the totals."""
     extended = F.try_multiply("newest", "ways")
-    arrivals = _chained(rows if doubles else totals, jump, is_small).withColumns(
+    arrivals = arrivals.withColumns(
         {"walks": extended, "newest": extended, "longest": F.col("longest") + F.col("hops")}
     )
-    merged = (
+    return (
         stack([totals.withColumn("newest", F.lit(0)), arrivals])
         .groupBy("src", "dst")
         .agg(
@@ -144,7 +168,6 @@ def _extend_walks(rows: DataFrame, doubles: bool, is_small: bool) -> DataFrame:
             F.max("longest").alias("longest"),
         )
     )
-    return merged if doubles else merged.unionByName(jumps)
 
 
 def walk_totals(arcs: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -161,19 +184,23 @@ def walk_totals(arcs: DataFrame, max_hops: int | None = None) -> DataFrame:
     jumps = arcs.groupBy("src", "dst").agg(F.count("*").alias("walks"), F.lit(1).alias("longest"))
     totals = _ends(arcs).toDF("dst").withColumns({"walks": F.lit(1), "longest": F.lit(0)})
     start = stack([jumps, totals]).withColumn("newest", F.col("walks"))
-    rows, seen = materialize_measuring(start, "walks", jumps=F.count("src"))
-    budget, longest = PAIRS_PER_ROW * max(seen["jumps"], SMALL_GRAPH), F.col("longest")
+    rows, size = materialize_counting(start, "walks")
+    budget, longest = _budget(size), F.col("longest")
     lengths, stride, doubles = 1, 1, True
     while True:
-        is_small = _is_small(seen["jumps"], seen["jumps"])
-        if doubles and not is_small:
-            doubles = _pairs_in_self_join(rows.dropna(subset="src")) <= budget
+        totals = rows.where(F.isnull("src"))
+        if doubles:
+            jumps = rows.dropna(subset="src").select("src", "dst", "walks", "longest")
+            jumps = jumps.toDF("src", "dst", "ways", "hops")
+            arrivals = _chained_within(budget, rows, jumps)
+            doubles = arrivals is not None
+        if not doubles:
+            arrivals = lookup(*_end_to_start(totals, jumps), "inner")
         lengths += stride
         stride *= 2 if doubles else 1
         rows, seen = materialize_measuring(
-            _extend_walks(rows, doubles, is_small),
+            _merge_walks(totals, arrivals, doubles),
             "walks",
-            jumps=F.count("src"),
             unfinished=F.count_if(F.isnull("src") & (longest == lengths - 1)),
             just_finished=F.count_if(F.isnull("src") & (longest == lengths - 2)),
         )
@@ -266,25 +293,17 @@ def _trimmed(arcs: DataFrame) -> Counted:
     return current
 
 
-def _mutually_reachable(arcs: DataFrame) -> DataFrame:
-    """Label each ``node`` on a cycle with the lowest key in its component, by listing all pairs."""
-    there = shortest_distances(arcs).select("src", "dst")
-    and_back = there.join(there.toDF("dst", "src"), ["src", "dst"], "left_semi")
-    label = F.min(F.least(F.xxhash64("src"), F.xxhash64("dst")))
-    return and_back.groupBy(F.col("src").alias("node")).agg(label.alias("label"))
-
-
 def strong_components(arcs: DataFrame) -> DataFrame:
     """``component`` and ``component_size`` of each ``node`` that shares a cycle with another.
 
     Nodes that reach each other see the same lowest label ahead and the same behind. Where the two
     are equal, their component is found. Arcs between nodes that disagree lie on no cycle, and
-    without them the rest falls apart into pieces that are treated alike, until so few arcs are
-    left that listing what reaches what is quicker.
+    without them the rest falls apart into pieces that are treated alike.
     """
-    remaining, found = _trimmed(_simple(arcs)), []
+    remaining = _trimmed(_simple(arcs))
+    found = [remaining.rows.limit(0).select("src", "dst").toDF("node", "label")]
     settled = F.col("ahead") == F.col("behind")
-    while remaining.size > FEW_ARCS:
+    while remaining.size:
         labels = _lowest_keys(remaining.rows, directed=True)
         found.append(labels.where(settled).select("node", F.col("ahead").alias("label")))
         undecided = labels.where(~settled)
@@ -293,5 +312,4 @@ def strong_components(arcs: DataFrame) -> DataFrame:
             alike, undecided.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"], "inner"
         )
         remaining = _trimmed(alike.select("src", "dst"))
-    found.append(_mutually_reachable(remaining.rows))
     return _named_after_smallest(stack(found)).where(F.col("component_size") > 1)

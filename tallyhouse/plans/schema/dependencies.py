@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import dependencies, graph
 from tallyhouse.operators.catalog import DATABASE, foreign_keys
 from tallyhouse.sources.scratch import materialize, scratch_path
-from tallyhouse.sources.sinks import publish
+from tallyhouse.sources.sinks import publish_all
 from tallyhouse.sources.tables import load_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -51,12 +51,15 @@ def dependency_hierarchy(
     """The parent-child hierarchy of all tables, with the number of upward walks through each link.
 
     A database with a cycle, or deeper than ``max_depth``, has no rows. Such databases are listed in
-    ``<target>/databases_too_deep``, and a warning says how many there are.
+    ``<target>/databases_too_deep``. A count beyond a bigint is null, and its table is listed in
+    ``<target>/tables_with_too_many_walks``. A warning says how many there are of either.
     """
     found = dependencies.hierarchy(*_nodes_and_keys(spark, source), max_depth)
-    path = f"{target or scratch_path(spark, 'hierarchy')}/databases_too_deep"
-    if left_out := publish(found.too_deep, path).count():
-        log.warning("%d databases exceed %d levels and are left out: %s", left_out, max_depth, path)
+    target = target or scratch_path(spark, "hierarchy")
+    reports = {"databases_too_deep": found.too_deep, "tables_with_too_many_walks": found.overflowed}
+    for name, stored in publish_all(reports, target).items():
+        if count := stored.count():
+            log.warning("%d %s are listed in %s/%s", count, name.replace("_", " "), target, name)
     return found.rows
 
 
@@ -82,8 +85,8 @@ def report_impact(spark: SparkSession, source: str) -> DataFrame:
 def report_impact_transitive(spark: SparkSession, source: str) -> DataFrame:
     """How many tables and reports a change to each table could affect, through any keys."""
     nodes, keys = _nodes_and_keys(spark, source)
-    usage = _usage(spark, source, nodes)
-    return dependencies.change_impact(nodes.select("object_id", "object_name"), keys, usage)
+    named = nodes.select("object_id", "object_name", *DATABASE)
+    return dependencies.change_impact(named, keys, _usage(spark, source, nodes)).drop(*DATABASE)
 
 
 def dependency_cycles(spark: SparkSession, source: str) -> DataFrame:

@@ -40,24 +40,41 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    seen, named = Observation(), [value.alias(name) for name, value in measures.items()]
+    (rows.observe(seen, *named) if named else rows).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), seen.get if named else {}
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, now, and return the stored copy."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return materialize_measuring(rows, purpose)[0]
 
 
 def materialize_measuring(
     rows: DataFrame, purpose: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and take aggregates of the rows in the same job."""
-    seen = Observation()
-    observed = rows.observe(seen, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, purpose), seen.get
+    return _write(rows, scratch_path(rows.sparkSession, purpose), **measures)
 
 
 def materialize_counting(rows: DataFrame, purpose: str) -> Counted:
     """Like :func:`materialize`, and count the rows in the same job."""
     stored, seen = materialize_measuring(rows, purpose, size=F.count("*"))
     return Counted(stored, seen["size"])
+
+
+class GrowingTable:
+    """A stored intermediate table to which each pass adds rows, leaving the earlier ones alone."""
+
+    def __init__(self, empty_like: DataFrame, purpose: str):
+        self._folder, self._parts = scratch_path(empty_like.sparkSession, purpose), 0
+        self.rows, self.size = empty_like.limit(0), 0
+
+    def add(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Store more rows, and return them as :func:`materialize_measuring` does."""
+        added, seen = _write(rows, f"{self._folder}/{self._parts}", size=F.count("*"), **measures)
+        self._parts, self.size = self._parts + 1, self.size + seen["size"]
+        reader = rows.sparkSession.read.schema(rows.schema)
+        self.rows = reader.parquet(self._folder, recursiveFileLookup=True)
+        return added, seen

@@ -1,7 +1,11 @@
 from itertools import pairwise
 
+import pytest
+
 from tallyhouse.operators import dependencies, graph
-from tallyhouse.plans.schema.dependencies import upstream_tables
+from tallyhouse.plans.schema.dependencies import dependency_hierarchy, upstream_tables
+from tallyhouse.sources import scratch
+from tests.awkward_tables import write_tables
 from tests.comparing import rows_of
 from tests.frames import frame
 
@@ -57,3 +61,49 @@ def test_parents_and_dependents_look_opposite_ways(spark):
 def test_following_named_tables_gives_their_part_of_the_whole(spark, awkward):
     whole = upstream_tables(spark, awkward).where("object_name = 'DimDay'")
     assert rows_of(upstream_tables(spark, awkward, names=["DimDay"])) == rows_of(whole) != []
+
+
+def test_counts_beyond_a_bigint_are_stored_and_reported(spark, tmp_path, caplog):
+    tables = nodes_frame(spark, {"db": range(65)}).toArrow().to_pylist()
+    keys = keys_frame(spark, list(pairwise(range(65))) * 2).toArrow().to_pylist()
+    extracts = {
+        "catalog_objects": [table | {"type_desc": "USER_TABLE"} for table in tables],
+        "fk_columns": [key | {"key_position": 1} for key in keys],
+    }
+    source = write_tables(tmp_path / "source", extracts)
+    rows = dependency_hierarchy(spark, source, target=str(tmp_path))
+    assert rows.count() == 65 + 64
+    listed = spark.read.parquet(f"{tmp_path}/tables_with_too_many_walks")
+    assert rows_of(listed) == [(63, "t63"), (64, "t64")]
+    assert rows_of(rows.where("walks IS NULL"), "object_id", "object_name") == rows_of(listed)
+    assert "2 tables with too many walks" in caplog.text
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The path and the number of rows of each intermediate table that is written."""
+    sizes, write = {}, scratch._write
+
+    def counted(rows, path, **measures):
+        stored, seen = write(rows, path, **measures)
+        sizes[path] = stored.count()
+        return stored, seen
+
+    monkeypatch.setattr(scratch, "_write", counted)
+    return sizes
+
+
+def test_the_impact_of_a_hub_is_counted_without_its_four_million_pairs(spark, stored_sizes):
+    children, parents = range(1, 4001, 2), range(2, 4001, 2)
+    keys = keys_frame(spark, [*((n, 0) for n in children), *((0, n) for n in parents)])
+    usage = frame(spark, "object_id bigint, report_id bigint", [(n, n % 200) for n in children])
+    found = dependencies.change_impact(nodes_frame(spark, {"db": range(4001)}), keys, usage)
+    counts = found.groupBy("dependent_tables", "direct_reports", "affected_reports").count()
+    assert rows_of(counts) == [(0, 1, 1, 2000), (2000, 0, 100, 1), (2001, 0, 100, 2000)]
+    assert max(stored_sizes.values()) < 150_000
+
+
+def test_each_upstream_pair_is_stored_once(spark, stored_sizes):
+    nodes, keys = nodes_frame(spark, {"db": range(20)}), keys_frame(spark, pairwise(range(20)))
+    assert dependencies.upstream(nodes, keys).count() == 190
+    assert sum(size for path, size in stored_sizes.items() if "/distances-" in path) == 190

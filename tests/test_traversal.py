@@ -56,23 +56,30 @@ def walk_totals(arcs):
     return [(node, *((None, None) if node in endless else totals(node))) for node in sorted(reach)]
 
 
-@pytest.fixture(params=["by pairs", "by labels"])
-def either_way_to_cycles(request, monkeypatch):
-    if request.param == "by labels":
-        monkeypatch.setattr(traversal, "FEW_ARCS", 0)
-
-
 @pytest.mark.parametrize("seed", [1, 2])
 class TestRandomGraphs:
-    @pytest.mark.parametrize("small_graph", [traversal.SMALL_GRAPH, 0])
-    def test_shortest_distances(self, spark, monkeypatch, seed, small_graph):
-        monkeypatch.setattr(traversal, "SMALL_GRAPH", small_graph)
+    @pytest.mark.parametrize("pairs_per_pass", [traversal.PAIRS_PER_PASS, 200])
+    def test_gathered_bitmaps(self, spark, monkeypatch, seed, pairs_per_pass):
+        monkeypatch.setattr(traversal, "PAIRS_PER_PASS", pairs_per_pass)
+        monkeypatch.setattr(traversal, "PAIRS_PER_ROW", 0)
+        arcs, expected = random_arcs(seed), defaultdict(int)
+        own = [(node, node // 60, 1 << node % 60) for node in distances(arcs)]
+        for (_, block, bit), ends in zip(own, distances(arcs).values()):
+            for end in ends:
+                expected[end, block] |= bit
+        bitmaps = frame(spark, "node bigint, block int, bits bigint", own)
+        found = traversal.gather_bitmaps(arcs_frame(spark, arcs), bitmaps)
+        assert rows_of(found) == sorted((*key, bits) for key, bits in expected.items())
+
+    @pytest.mark.parametrize("pairs_per_pass", [traversal.PAIRS_PER_PASS, 0])
+    def test_shortest_distances(self, spark, monkeypatch, seed, pairs_per_pass):
+        monkeypatch.setattr(traversal, "PAIRS_PER_PASS", pairs_per_pass)
         monkeypatch.setattr(traversal, "PAIRS_PER_ROW", 0.5)
         arcs = random_arcs(seed)
         expected = [(a, b, n) for a, ends in distances(arcs).items() for b, n in ends.items() if n]
         assert rows_of(traversal.shortest_distances(arcs_frame(spark, arcs))) == sorted(expected)
 
-    def test_strong_components(self, spark, seed, either_way_to_cycles):
+    def test_strong_components(self, spark, seed):
         arcs = random_arcs(seed)
         assert rows_of(traversal.strong_components(arcs_frame(spark, arcs))) == mutual_groups(arcs)
 
@@ -94,7 +101,7 @@ def test_distances_from_seeds_survive_a_cycle(spark):
 
 @pytest.mark.parametrize("pairs_per_row", [0, 3, 100])
 def test_walks_are_the_same_wherever_jumps_stop_doubling(spark, monkeypatch, pairs_per_row):
-    monkeypatch.setattr(traversal, "SMALL_GRAPH", 0)
+    monkeypatch.setattr(traversal, "PAIRS_PER_PASS", 0)
     monkeypatch.setattr(traversal, "PAIRS_PER_ROW", pairs_per_row)
     arcs = [(n, n + step) for n in range(8) for step in (1, 2)]
     arcs += [(-n, 0) for n in range(1, 12)] + [(4, 20 + n) for n in range(11)]
@@ -131,12 +138,12 @@ class TestLongChains:
         found = traversal.connected_components(arcs_frame(spark, pairwise(range(self.LENGTH))))
         assert rows_of(found) == [(n, 0, self.LENGTH) for n in range(self.LENGTH)]
 
-    def test_ring(self, spark, either_way_to_cycles):
+    def test_ring(self, spark):
         ring = pairwise([-1, *range(self.LENGTH), 0, -2])
         found = traversal.strong_components(arcs_frame(spark, ring))
         assert rows_of(found) == [(n, 0, self.LENGTH) for n in range(self.LENGTH)]
 
-    def test_two_way_chain(self, spark, either_way_to_cycles):
+    def test_two_way_chain(self, spark):
         there_and_back = pairwise([*range(self.LENGTH), *reversed(range(self.LENGTH))])
         found = traversal.strong_components(arcs_frame(spark, there_and_back))
         assert rows_of(found) == [(n, 0, self.LENGTH) for n in range(self.LENGTH)]
