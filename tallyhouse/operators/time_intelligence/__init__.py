@@ -12,7 +12,11 @@ The base measure is evaluated afresh over each span, and an empty span gives nul
     )
 """
 
-from tallyhouse.operators.time_intelligence.calculations import CALCULATIONS, Calculation
+from tallyhouse.operators.time_intelligence.calculations import (
+    CALCULATIONS,
+    Calculation,
+    fiscal_calculations,
+)
 from tallyhouse.operators.time_intelligence.measures import (
     Aggregate,
     DistinctCount,
@@ -35,6 +39,7 @@ __all__ = [
     "Mean",
     "Measure",
     "Sum",
+    "fiscal_calculations",
     "guarded_moving_average",
     "hierarchy_totals",
     "measure_by_role",

@@ -5,14 +5,19 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from tallyhouse.functions.dates import MONTHS_IN, date_literal, period_index
 from tallyhouse.functions.numbers import difference, ratio
 from tallyhouse.operators.time_intelligence import spans
 from tallyhouse.operators.time_intelligence.cells import Cells
 from tallyhouse.operators.time_intelligence.evaluation import CELL, DAY, Track
-from tallyhouse.operators.time_intelligence.measures import DistinctCount, Measure, PeriodMean
+from tallyhouse.operators.time_intelligence.measures import (
+    Decomposable,
+    DistinctCount,
+    Measure,
+    PeriodMean,
+)
 from tallyhouse.operators.time_intelligence.spans import Span
 
 
@@ -42,15 +47,25 @@ class Cell:
 
     def type_of(self, measure: Measure) -> DataType:
         """The type that the measure has as a plain aggregate."""
-        if measure.name not in self._types:
-            self._types[measure.name] = self._facts.agg(measure.aggregate()).schema[0].dataType
-        return self._types[measure.name]
+        return self._type(measure.name, measure.aggregate)
+
+    def _type(self, name: str, aggregate: Callable[[], Column]) -> DataType:
+        if name not in self._types:
+            self._types[name] = self._facts.agg(aggregate()).schema[0].dataType
+        return self._types[name]
+
+    def _has_exact_parts(self, measure: Measure) -> bool:
+        if not isinstance(measure, Decomposable):
+            return False
+        total = self._type(f"{measure.name}/total", lambda: measure.parts()[0])
+        return not isinstance(total, FloatType | DoubleType)
 
     def read(self, measure: Measure, span: Span) -> Column:
         """The measure over the span; null if the span holds nothing to measure."""
         key = (measure.name, span.name)
         if key not in self._readings:
-            self.tracks.append(Track(measure, self._number(measure), span, self._number(span)))
+            numbered = measure, self._number(measure), span, self._number(span)
+            self.tracks.append(Track(*numbered, self._has_exact_parts(measure)))
             self._readings[key] = self._value_of(self.tracks[-1])
         return self._readings[key]
 
@@ -193,3 +208,16 @@ def _template() -> dict[str, Calculation]:
 
 
 CALCULATIONS = _template()
+
+
+def fiscal_calculations(start_month: int) -> dict[str, Calculation]:
+    """The fiscal year to date, the same stretch and the whole of the year before, and growth."""
+    year_to_date = spans.fiscal_year_to_date(start_month)
+    now, before = over(year_to_date), over(spans.months_earlier(year_to_date, 12))
+    return {
+        "fytd": now,
+        "pfytd": before,
+        "pfy": over(spans.previous_year(start_month)),
+        "growth": growth(now, before),
+        "growth_ratio": share(growth(now, before), before),
+    }

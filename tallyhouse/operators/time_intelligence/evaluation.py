@@ -4,6 +4,10 @@ A day's value is added at the first cell that reads it and taken away after the
 sum over these changes gives every cell's value. Beside each total runs a count of what it
 contains, which tells an empty span from one that adds up to 0.
 
+Only exact numbers can be taken away again: a huge, infinite or undefined floating-point value would
+linger in the running sum. Such measures, and aggregates that aren't sums, are instead worked out in
+each cell from just what it reads, which does cost in proportion to the span.
+
 Facts are aggregated to days before any shuffle by group, so a group never holds more rows than the
 calendar has days, however hot it is. Cells without changes are filled in last.
 """
@@ -29,11 +33,15 @@ class Track:
     """One measure over one span, and the names of its working columns.
 
     Tracks of one measure share its ``parts``, and tracks of one span its ``since`` and ``until``.
+    A track ``is_running`` if its values are a running sum of changes, which needs ``exact_parts``.
     """
 
-    def __init__(self, measure: Measure, measure_number: int, span: Span, span_number: int):
+    def __init__(
+        self, measure: Measure, measure_number: int, span: Span, span_number: int, exact_parts: bool
+    ):
         self.measure = measure
         self.span = span
+        self.is_running = isinstance(measure, DistinctCount) or (self.from_parts and exact_parts)
         self.parts = (f"_part_total_{measure_number}", f"_part_count_{measure_number}")
         self.since = f"_since_{span_number}"
         self.until = f"_until_{span_number}"
@@ -84,7 +92,8 @@ def _as_changes(
     for track in tracks:
         enters, leaves = moves[track.span.name]
         for name, part in zip((track.total, track.count), map(F.col, track.parts)):
-            changes.append(F.when(enters, part).when(leaves, -part).alias(name))
+            change = F.when(enters, part)
+            changes.append((change.when(leaves, -part) if track.is_running else change).alias(name))
     return (
         rows.withColumn(CELL, F.explode(F.array_distinct(F.array(*bounds))))
         .where(cell < cells.end)
@@ -98,10 +107,10 @@ def _coarsest_unit(tracks: Sequence[Track], cells: Cells) -> str:
     return "month" if by_month else "day"
 
 
-def _changes_from_parts(
+def _period_parts(
     facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
-    """Sums and means that share a unit: one aggregation to a row per group and period."""
+    """The totals and counts of tracks that share a unit, per group and period, with readers."""
     unit = next((t.measure.unit for t in tracks if t.measure.unit), _coarsest_unit(tracks, cells))
     parts = [
         part.alias(name)
@@ -113,7 +122,34 @@ def _changes_from_parts(
     else:
         periods = facts.groupBy(*by, period_start(DAY, unit)).agg(F.min(DAY).alias(DAY), *parts)
     # Everything that follows is per group, so shuffle while the rows are still few and narrow.
-    return _as_changes(_with_readers(fan_out(periods, by), tracks, cells), by, tracks, cells)
+    return _with_readers(fan_out(periods, by), tracks, cells)
+
+
+def _per_reader(rows: DataFrame, track: Track) -> DataFrame:
+    """Each row once for every cell that reads it, as the only one from ``since`` to ``until``."""
+    since, until = F.col(track.since), F.col(track.until)
+    readers = F.explode_outer(F.when(since < until, F.sequence(since, until - 1)))
+    return rows.withColumn(track.since, readers).withColumn(track.until, since + 1)
+
+
+def _changes_from_parts(
+    facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
+) -> DataFrame:
+    """Exact sums and means that share a unit: a period enters each span once and leaves it once."""
+    return _as_changes(_period_parts(facts, by, tracks, cells), by, tracks, cells)
+
+
+def _values_from_parts(
+    facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
+) -> DataFrame:
+    """Floating-point sums and means over one span: each cell adds up the periods that it reads."""
+    span, parts = tracks[0], dict.fromkeys(name for track in tracks for name in track.parts)
+    values = (
+        _per_reader(_period_parts(facts, by, tracks, cells), span)
+        .groupBy(*by, span.since, span.until)
+        .agg(*(F.sum(name).alias(name) for name in parts))
+    )
+    return _as_changes(values, by, tracks, cells)
 
 
 def _changes_from_keys(
@@ -146,7 +182,7 @@ def _changes_from_keys(
     return _as_changes(trimmed.withColumns(dict.fromkeys(tracks[0].parts, one)), by, tracks, cells)
 
 
-def _changes_from_rows(
+def _values_from_rows(
     facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
     """One measure that can't be subtracted, over one span: each cell aggregates all it reads."""
@@ -155,14 +191,11 @@ def _changes_from_rows(
     value = track.measure.aggregate()
     if track.measure.merge:
         facts, value = facts.groupBy(*by, DAY).agg(value.alias(total)), track.measure.merge(total)
-    since, until, reader = F.col(track.since), F.col(track.until), F.col("_reader")
     months = [F.trunc(DAY, "month")] if track.span.per_month else []
     values = (
-        _with_readers(facts, tracks, cells)
-        .withColumn("_reader", F.explode_outer(F.when(since < until, F.sequence(since, until - 1))))
-        .groupBy(*by, reader, *months)
+        _per_reader(_with_readers(facts, tracks, cells), track)
+        .groupBy(*by, track.since, track.until, *months)
         .agg(value.alias(total), value.isNotNull().cast("int").alias(count))
-        .withColumns({track.since: reader, track.until: reader + 1})
     )
     return _as_changes(values, by, tracks, cells)
 
@@ -177,15 +210,18 @@ def evaluate(
     unit = _coarsest_unit([track for track in tracks if track.from_parts], cells)
     passes = defaultdict(list)
     for track in tracks:
-        if track.from_parts:
+        if track.from_parts and track.is_running:
             passes[_changes_from_parts, track.measure.unit or unit].append(track)
+        elif track.from_parts:
+            passes[_values_from_parts, (track.measure.unit, track.span.name)].append(track)
         elif isinstance(track.measure, DistinctCount):
             passes[_changes_from_keys, track.measure.name].append(track)
         else:
-            passes[_changes_from_rows, track.total].append(track)
+            passes[_values_from_rows, track.total].append(track)
     changes = stack(method(facts, by, shared, cells) for (method, _), shared in passes.items())
 
     figures = [name for track in tracks for name in (track.total, track.count)]
+    running = {name for track in tracks if track.is_running for name in (track.total, track.count)}
     in_order = Window.partitionBy(*by).orderBy(CELL)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = (
@@ -195,7 +231,7 @@ def evaluate(
             *by,
             CELL,
             F.coalesce(F.lead(CELL).over(in_order), cells.end).alias("_next_change"),
-            *(F.sum(name).over(so_far).alias(name) for name in figures),
+            *(F.sum(n).over(so_far).alias(n) if n in running else n for n in figures),
         )
     )
     if not dense:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import MONTHS_IN, fiscal_year_start, next_period_start
+from tallyhouse.functions.dates import MONTHS_IN, fiscal_year_start, next_period_start, period_index
 from tallyhouse.operators.time_intelligence.cells import Cells
 
 Anchors = tuple[Column, Column]
@@ -109,14 +109,21 @@ def whole_months(months: int) -> Span:
     return Span(f"whole_months({months})", read_by, keeps_months_whole=True)
 
 
-def previous_year() -> Span:
-    """The entire year before the anchor's."""
+def previous_year(start_month: int = 1) -> Span:
+    """The entire year before that of the cell's first day; years begin with ``start_month``."""
 
-    def read_by(day: Column, _: Cells) -> Anchors:
-        next_year = next_period_start(day, "year")
-        return next_year, F.add_months(next_year, 12)
+    def read_by(day: Column, cells: Cells) -> Anchors:
+        def first_reader(new_year: Column) -> Column:
+            if cells.grain == "day":
+                return new_year
+            began_before = cells.first_day(period_index(new_year, cells.grain)) < new_year
+            next_cell = next_period_start(new_year, cells.grain)
+            return F.when(began_before, next_cell).otherwise(new_year)
+
+        year = fiscal_year_start(day, start_month)
+        return first_reader(F.add_months(year, 12)), first_reader(F.add_months(year, 24))
 
-    return Span("previous_year()", read_by, keeps_months_whole=True)
+    return Span(f"previous_year({start_month})", read_by, keeps_months_whole=True)
 
 
 def months_earlier(span: Span, months: int) -> Span:

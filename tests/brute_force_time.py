@@ -82,7 +82,7 @@ def calculate_cell(cell, grain, rows_by_day, aggregate, first_day, last_fact_day
         **{f"p{unit[0]}": prior(back) for unit, back in MONTHS_IN.items()},
         "pp": prior(MONTHS_IN.get(grain, 1)),
         "same_weekday_py": over(day - timedelta(weeks=52) for day in cell),
-        "previous_year": over(day for day in rows_by_day if day.year == anchor.year - 1),
+        "previous_year": over(day for day in rows_by_day if day.year == cell[0].year - 1),
         "mat": over(last(365)),
         "pmat": over(last(365, back=365)),
         "mmt": over(trailing(1)),

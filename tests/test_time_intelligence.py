@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 from datetime import date
 from statistics import fmean
@@ -35,6 +36,10 @@ def python_aggregate(column, combine):
 
 MEASURES = {
     "sum": (lambda: Sum("m", "amount"), python_aggregate("amount", sum)),
+    "float sum": (
+        lambda: Sum("m", F.col("quantity") / 4),
+        python_aggregate("quantity", lambda values: sum(values) / 4),
+    ),
     "mean": (lambda: Mean("m", "amount"), python_aggregate("amount", fmean)),
     "max": (lambda: Aggregate("m", F.max("amount")), python_aggregate("amount", max)),
     "min": (lambda: Aggregate("m", F.min("amount"), F.min), python_aggregate("amount", min)),
@@ -85,6 +90,7 @@ def assert_cells(report, expected):
         ("distinct", "month", "ragged"),
         ("distinct", "quarter", "all"),
         ("mean", "quarter", "all"),
+        ("float sum", "month", "ragged"),
         ("max", "month", "all"),
         ("min", "quarter", "ragged"),
     ],
@@ -179,3 +185,34 @@ def test_a_role_counts_by_its_own_date(spark):
 def test_mistakes_are_named(one_a_day, measures, calculations, grain, complaint):
     with pytest.raises(ValueError, match=complaint):
         measure_pack(one_a_day, "day", measures, calculations, grain=grain)
+
+
+def test_a_floating_point_value_reaches_only_the_cells_whose_span_holds_it(spark):
+    extremes = {"nan": math.nan, "infinite": math.inf, "huge": 1e17}
+    rows = [
+        (name, date(2024, 1, day), value)
+        for name, extreme in extremes.items()
+        for day, value in ((1, extreme), (2, 1.0), (3, 2.0), (6, 4.0))
+    ]
+    measures = [Sum("sum", "x"), Mean("mean", "x"), Aggregate("max", F.max("x"))]
+    calculations = {"value": CALCULATIONS["value"], "2d": over(spans.last_days(2))}
+    facts = frame(spark, "name string, day date, x double", rows)
+    pack = measure_pack(facts, "day", measures, calculations, grain="day", by=["name"])
+    found = pack.toArrow().sort_by("period_start")
+    for name, extreme in extremes.items():
+        columns = found.filter([each == name for each in found["name"].to_pylist()]).to_pydict()
+        expected = {
+            **dict.fromkeys(("sum", "mean", "max"), [extreme, 1.0, 2.0, None, None, 4.0]),
+            "sum_2d": [extreme, extreme + 1, 3.0, 2.0, None, 4.0],
+            "mean_2d": [extreme, (extreme + 1) / 2, 1.5, 2.0, None, 4.0],
+            "max_2d": [extreme, extreme, 2.0, 2.0, None, 4.0],
+        }
+        assert repr({column: columns[column] for column in expected}) == repr(expected)
+
+
+def test_a_week_across_new_year_looks_back_from_its_first_day(spark):
+    rows = [(date(2022, 6, 1), 22), (date(2023, 6, 1), 23), (date(2024, 1, 9), 24)]
+    facts = frame(spark, "day date, x int", rows)
+    pack = measure_pack(facts, "day", [Sum("x", "x")], ["previous_year"], grain="week")
+    last_weeks = rows_of(pack, "period_start", "x_previous_year")[-2:]
+    assert last_weeks == [(date(2023, 12, 31), 22), (date(2024, 1, 7), 23)]
