@@ -17,7 +17,8 @@ from tallyhouse.functions import clock
 from tallyhouse.functions.clock import SECONDS_PER_DAY, SHIFTS, Shift
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.numbers import quotient, ratio
-from tallyhouse.operators.joins import fan_out, spread_join
+from tallyhouse.operators.joins import fan_out, lookup, spread_join
+from tallyhouse.operators.running import SECONDS_PER_BUCKET, range_maxima, running_totals
 from tallyhouse.sources.scratch import materialize
 
 PAIRING_SLOT_SECONDS = 300
@@ -48,11 +49,8 @@ def day_pieces(runs: DataFrame, only_on: date | None = None) -> DataFrame:
     ).drop("run_day", "started_at", "ended_at", "duration_seconds")
 
 
-def load_segments(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The stretches in which a group has the same runs ``running``; idle ones have no row.
-
-    ``starting`` counts the runs that begin in the stretch's first second.
-    """
+def load_changes(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The net ``step`` of a group's load in each ``second``, and the runs ``starting`` in it."""
 
     def change(second: str, step: int, starting: Column) -> Column:
         return F.struct(
@@ -62,24 +60,37 @@ def load_segments(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
     changes = F.array(
         change("from_second", 1, F.col("is_start")), change("until_second", -1, F.lit(False))
     )
-    through_day = Window.partitionBy(*by, "clash_date").orderBy("second")
     return (
         pieces.select(*by, "clash_date", F.inline(changes))
         .groupBy(*by, "clash_date", "second")
         .agg(F.sum("step").alias("step"), F.count_if("starting").alias("starting"))
-        .transform(fan_out, [*by, "clash_date"])
+    )
+
+
+def _sweep(changes: DataFrame, by: Sequence[str], *carried: str) -> DataFrame:
+    through_day = Window.partitionBy(*by, "clash_date").orderBy("second")
+    return (
+        fan_out(changes, [*by, "clash_date"])
         .select(
             *by,
             "clash_date",
             F.col("second").alias("from_second"),
             F.lead("second").over(through_day).alias("until_second"),
             F.sum("step").over(through_day).alias("running"),
-            "starting",
+            *carried,
         )
         .where(F.col("running") > 0)
     )
 
 
+def load_segments(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The stretches in which a group has the same runs ``running``; idle ones have no row.
+
+    ``starting`` counts the runs that begin in the stretch's first second.
+    """
+    return _sweep(load_changes(pieces, by), by, "starting")
+
+
 def load_per_second(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
     """The runs ``running`` in each occupied second, given as the ``HHmmss`` ``time_key``."""
     return (
@@ -117,12 +128,12 @@ def load_summary(
     )
 
 
-def daily_peaks(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and day, the highest load, the first second it was reached and the busy seconds."""
+def daily_peaks(changes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """From :func:`load_changes`: each day's highest load, its first second and the busy seconds."""
     highest_then_earliest = F.col("running") * SECONDS_PER_DAY - F.col("from_second")
     peak_second = F.max_by("from_second", highest_then_earliest)
     return (
-        load_segments(pieces, by)
+        _sweep(changes, by)
         .groupBy(*by, "clash_date")
         .agg(
             F.max("running").alias("peak_running"),
@@ -173,3 +184,35 @@ def clashing_pairs(pieces: DataFrame, by: Sequence[str], job: str = "job_id") ->
             F.max(clock.add_seconds("clash_date", until - 1)).alias("last_clash_at"),
         )
     )
+
+
+def add_crowding(runs: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
+    """Add the group's other runs ``overlapping`` each run, and the ``peak_running`` during it.
+
+    The overlaps are the runs begun before its end less those over by its start, so runs that
+    overlap heavily are never paired.
+    """
+    bounds = {"first_second": clock.wall_seconds(start), "end_second": clock.wall_seconds(end) + 1}
+    timed, second = materialize(runs.withColumns(bounds), "timed-runs"), F.col("second")
+    events = (
+        timed.select(*by, F.posexplode(F.array(*bounds)).alias("is_end", "second"))
+        .groupBy(*by, second)
+        .agg(F.sum(1 - F.col("is_end")).alias("begun"), F.sum("is_end").alias("over"))
+    )
+    bucket = F.floor(second / SECONDS_PER_BUCKET)
+    timeline = running_totals(events, by, second, bucket, sums=["begun", "over"]).select(
+        *by,
+        second,
+        (F.col("running_begun") - F.col("begun")).alias("begun_before"),
+        F.col("running_over").alias("over_by"),
+        (F.col("running_begun") - F.col("running_over")).alias("running"),
+    )
+    timeline = materialize(timeline, "timeline")
+    spans = range_maxima(timed.select(*by, *bounds).distinct(), timeline, by, "running")
+    for bound, figure in zip(bounds, ("over_by", "begun_before")):
+        spans = lookup(spans, timeline.select(*by, second.alias(bound), figure), [*by, bound])
+    return lookup(timed, spans, [*by, *bounds]).select(
+        *runs.columns,
+        (F.col("begun_before") - F.col("over_by") - 1).alias("overlapping"),
+        F.col("highest").alias("peak_running"),
+    )

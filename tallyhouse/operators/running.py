@@ -107,3 +107,33 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     )
     number = (F.col("_serial") + F.col("_offset")).alias(name)
     return lookup(sliced, offsets, [*by, "_slice"]).select(*rows.columns, number)
+
+
+def range_maxima(ranges: DataFrame, points: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Add to each distinct range the ``highest`` ``value`` among its group's points in it.
+
+    A range lasts from ``first_second`` until before ``end_second``, and a point has a ``second``.
+    Maxima are kept for aligned blocks of 1, 2, 4 ... seconds, and a range is made of at most two
+    blocks of each length. So ranges that overlap heavily are never paired with their points.
+    """
+    level, first, end = F.col("level"), F.col("first_second"), F.col("end_second")
+    top_level = F.ceil(F.log2(end - first)).cast("int")
+
+    def block_of(second: Column) -> Column:
+        return F.call_function("shiftright", second, level)
+
+    maxima = (
+        points.withColumn("top_level", ranges.agg(F.max(top_level)).scalar())
+        .withColumn("level", F.explode(F.sequence(F.lit(0), "top_level")))
+        .groupBy(*by, level, block_of(F.col("second")).alias("block"))
+        .agg(F.max(value).alias("highest"))
+    )
+    low, high = block_of(first - 1) + 1, block_of(end)
+    unpaired = F.array(F.when(low % 2 != 0, low), F.when(high % 2 != 0, high - 1))
+    blocks = (
+        ranges.withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
+        .where(low < high)
+        .withColumn("block", F.explode(F.array_compact(unpaired)))
+    )
+    found = lookup(blocks, maxima, [*by, "level", "block"])
+    return found.groupBy(*ranges.columns).agg(F.max("highest").alias("highest"))

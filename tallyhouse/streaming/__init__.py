@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep a stored table current while files arrive in a folder.
 
 Rows may come in any order and however late, so no watermark could bound a state store. What a job
-must remember lies in tables instead, and a batch restates only the partitions that it touches.
+must remember lies in tables instead, and a batch works out and writes only the keys it touches.
 """
 
 from tallyhouse.streaming.job_log import DailyJobClash, HourlyRunHealth, LatestJobState

@@ -1,14 +1,27 @@
 """What the streaming jobs share: following a folder, checkpointing, and reading the result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.schemas import schema_of
-from tallyhouse.sources.sinks import read_stored, replace_partitions
+from tallyhouse.sources.sinks import BATCH, read_stored
+from tallyhouse.streaming.deltas import DeltaTable
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch reads several times, for the length of that batch."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 class FileStreamJob(ABC):
@@ -16,17 +29,22 @@ class FileStreamJob(ABC):
 
     After a stop, Spark delivers the unfinished batch again with the same number and files.
     :meth:`apply_batch` must then arrive at the same tables, however far it got the first time.
+
+    Spark remembers each file's name for ``max_file_age`` and passes over files older than that. A
+    file that is moved in keeps its date, so by default no age is too old; where files always come
+    fresh, a limit such as ``30d`` keeps that list from growing.
     """
 
     source_table: ClassVar[str]
     result_table: ClassVar[str]
     result_schema: ClassVar[str]
-    result_partition: ClassVar[str]
+    result_key: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, inbox: str, target: str):
+    def __init__(self, spark: SparkSession, inbox: str, target: str, max_file_age: str = "36500d"):
         self.spark = spark
         self.inbox = inbox
         self.target = target
+        self.max_file_age = max_file_age
 
     @abstractmethod
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
@@ -38,8 +56,7 @@ class FileStreamJob(ABC):
         return (
             self.spark.readStream.schema(schema_of(self.source_table))
             .option("maxFilesPerTrigger", files_per_batch)
-            # A file that is moved in keeps its old date and must not be passed over for it.
-            .option("maxFileAge", "36500d")
+            .option("maxFileAge", self.max_file_age)
             .parquet(self.inbox)
             .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.target}/{self.result_table}_checkpoint")
@@ -52,11 +69,24 @@ class FileStreamJob(ABC):
         self.start(files_per_batch).awaitTermination()
         return self.result()
 
-    def result(self) -> DataFrame:
-        """The table that the job maintains, as it stands now."""
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*versions.columns), BATCH).alias("latest")
+        return versions.groupBy(*self.result_key).agg(latest).select("latest.*")
+
+    def _result_deltas(self, *key: str) -> DeltaTable:
         path = f"{self.target}/{self.result_table}"
-        return read_stored(self.spark, path, StructType.fromDDL(self.result_schema))
+        return DeltaTable(path, key or self.result_key, self._latest)
+
+    def result(self) -> DataFrame:
+        """The table that the job maintains: for each key, its row from the latest batch."""
+        schema = StructType.fromDDL(self.result_schema).add(BATCH, "long")
+        return self._latest(read_stored(self.spark, self._result_deltas().path, schema)).drop(BATCH)
+
+    def earlier_results(self, rows: DataFrame, batch: int, *key: str) -> DataFrame:
+        """The result before ``batch``, for the keys and in the columns of ``rows``."""
+        versioned = rows.withColumn(BATCH, F.lit(batch).cast("long"))
+        return self._latest(self._result_deltas(*key).matching(versioned, batch)).drop(BATCH)
 
-    def restate(self, rows: DataFrame) -> None:
-        """Replace the result's partitions that occur in ``rows``."""
-        replace_partitions(rows, f"{self.target}/{self.result_table}", [self.result_partition])
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Replace the result's rows that have the keys of ``rows``, and write no others."""
+        self._result_deltas().add(rows.withColumn(BATCH, F.lit(batch).cast("long")), batch)

@@ -1,27 +1,38 @@
 """Streams over the job log, whose entries come late, out of order and sometimes twice."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import concurrency, run_statistics
 from tallyhouse.operators.job_log import JOB_ON_SERVER, job_runs, rejected_entries
 from tallyhouse.sources import sinks
-from tallyhouse.streaming.base import FileStreamJob
+from tallyhouse.streaming.base import FileStreamJob, cached
+from tallyhouse.streaming.deltas import DeltaTable
+
 
-# Part of the state table's layout: it can't change once a table has been written.
-JOB_BUCKETS = 16
+@contextmanager
+def _unseen(runs: DataFrame, path: str, batch: int) -> Iterator[DataFrame]:
+    """The runs that no earlier batch had; their ids are added to the table at ``path``."""
+    counted = DeltaTable(path, ["run_day", "instance_id"])
+    known = counted.matching(runs.select(*counted.key), batch)
+    with cached(runs.join(known, counted.key, "left_anti")) as unseen:
+        counted.add(unseen.select(*counted.key), batch)
+        yield unseen
 
 
 class HourlyRunHealth(FileStreamJob):
     """Runs, failures and run time per server and hour.
 
-    New runs are added to ``counted_runs``, kept by day, and the days that a batch touches are
-    totalled again. Invalid entries go to ``hourly_quarantine``.
+    The figures of a batch's unseen runs are added to the stored figures of their hours, so no run
+    is aggregated twice. Invalid entries go to ``hourly_quarantine``.
     """
 
     source_table = "job_history"
     result_table = "hourly_health"
-    result_partition = "run_day"
+    result_key = ("hour_start", "server_name")
     result_schema = """
         server_name string, hour_start timestamp_ntz, run_count bigint, failed_runs bigint,
         run_seconds bigint, max_seconds bigint
@@ -30,66 +41,69 @@ class HourlyRunHealth(FileStreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         quarantine = f"{self.target}/hourly_quarantine"
         sinks.replace_partition(rejected_entries(rows), quarantine, {sinks.BATCH: batch})
-        touched_days = sinks.insert_new(
-            job_runs(rows, details=["server_name", "run_status"]).drop("ended_at"),
-            f"{self.target}/counted_runs",
-            key=["instance_id"],
-            partition="run_day",
-            batch=batch,
-        )
-        self.restate(run_statistics.hourly_health(touched_days, by=["run_day", "server_name"]))
+        runs = job_runs(rows, details=["server_name", "run_status"])
+        hour = ("run_day", *self.result_key)
+        sums = (F.sum(name).alias(name) for name in ("run_count", "failed_runs", "run_seconds"))
+        with _unseen(runs, f"{self.target}/hourly_counted_runs", batch) as unseen:
+            added = run_statistics.hourly_health(unseen, by=["run_day", "server_name"])
+            parts = added.unionByName(self.earlier_results(added, batch, *hour))
+            totals = parts.groupBy(*hour).agg(*sums, F.max("max_seconds").alias("max_seconds"))
+            self.upsert(totals, batch)
+
+
+def _net_changes(changes: DataFrame) -> DataFrame:
+    second = ("clash_date", "server_name", "second")
+    return changes.groupBy(*second).agg(F.sum("step").alias("step")).where("step != 0")
 
 
 class DailyJobClash(FileStreamJob):
     """Each server's daily peak of concurrent jobs, the unfinished day included.
 
-    A run is stored in ``run_pieces`` under every day that it touches, so the peak of a day is
-    found again from that day's partition alone, however long ago a run began.
+    ``load_changes`` holds by how much a server's load changes in each second. A batch adds its own
+    changes and sweeps only the days of the servers on which it has any.
     """
 
     source_table = "job_history"
     result_table = "daily_peaks"
-    result_partition = "clash_date"
+    result_key = ("clash_date", "server_name")
     result_schema = """
         server_name string, clash_date date, peak_running bigint, peak_at timestamp_ntz,
         busy_seconds bigint
     """
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        touched_days = sinks.insert_new(
-            concurrency.day_pieces(job_runs(rows, details=["server_name"])),
-            f"{self.target}/run_pieces",
-            key=["instance_id"],
-            partition="clash_date",
-            batch=batch,
-        )
-        self.restate(concurrency.daily_peaks(touched_days, by=["server_name"]))
+        server = ["server_name"]
+        changes = DeltaTable(f"{self.target}/load_changes", self.result_key, _net_changes)
+        with _unseen(job_runs(rows, server), f"{self.target}/clash_counted_runs", batch) as unseen:
+            pieces = concurrency.day_pieces(unseen)
+            added = concurrency.load_changes(pieces, server).drop("starting")
+            changes.add(added, batch)
+            touched_days = _net_changes(added.unionByName(changes.matching(added, batch)))
+            self.upsert(concurrency.daily_peaks(touched_days, server), batch)
+
+
+def _still_relevant(runs: DataFrame) -> DataFrame:
+    return run_statistics.since_last_success(runs, JOB_ON_SERVER).distinct()
 
 
 class LatestJobState(FileStreamJob):
     """Each job's last outcome on a server, and its current streak of failures.
 
-    Only a job's last success and the failures after it can still matter, so only those are kept.
-    They alternate between two folders: a batch reads what the one before left and writes the
-    other, and so finds its input unchanged if it has to run again.
+    Only a job's last success and the failures after it can still matter, so ``recent_runs`` keeps
+    only those. A batch reads them for the jobs that it has runs of, and upserts just those jobs.
     """
 
     source_table = "job_history"
     result_table = "job_state"
-    result_partition = "job_bucket"
+    result_key = JOB_ON_SERVER
     result_schema = """
         server_name string, job_id string, last_instance_id bigint, last_started_at timestamp_ntz,
         last_status int, last_seconds bigint, last_success_at timestamp_ntz, failure_streak bigint
     """
 
-    def _recent_runs_after(self, batch: int) -> str:
-        return f"{self.target}/recent_runs_{batch % 2}"
-
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        bucket = F.pmod(F.xxhash64(*JOB_ON_SERVER), JOB_BUCKETS)
-        arrived = job_runs(rows).drop("run_day", "ended_at").withColumn("job_bucket", bucket)
-        known = sinks.read_stored(self.spark, self._recent_runs_after(batch - 1), arrived.schema)
-        recent = run_statistics.since_last_success(arrived.unionByName(known), JOB_ON_SERVER)
-        stored = sinks.publish(recent.distinct(), self._recent_runs_after(batch))
-        changed = stored.where(sinks.touched_partitions(arrived, "job_bucket"))
-        self.restate(run_statistics.latest_state(changed, by=["job_bucket", *JOB_ON_SERVER]))
+        recent = DeltaTable(f"{self.target}/recent_runs", JOB_ON_SERVER, _still_relevant)
+        with cached(_still_relevant(job_runs(rows).drop("run_day", "ended_at"))) as arrived:
+            recent.add(arrived, batch)
+            relevant = _still_relevant(arrived.unionByName(recent.matching(arrived, batch)))
+            self.upsert(run_statistics.latest_state(relevant, JOB_ON_SERVER), batch)

@@ -1,54 +1,58 @@
 """A stream over order lines, some of which arrive months after their order date."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY_TOTAL
-from tallyhouse.sources import sinks
-from tallyhouse.streaming.base import FileStreamJob
+from tallyhouse.operators.joins import stack
+from tallyhouse.streaming.base import FileStreamJob, cached
+
+_YEAR = ("order_year", "territory")
+
+
+def _days_so_far(*period: Column) -> WindowSpec:
+    return Window.partitionBy(*_YEAR, *period).orderBy("order_date")
 
 
 def _revenue_to_date(*period: Column) -> Column:
-    days = Window.partitionBy("territory", "order_year", *period).orderBy("order_date")
-    return F.sum("revenue").over(days).cast(MONEY_TOTAL)
+    return F.sum("revenue").over(_days_so_far(*period)).cast(MONEY_TOTAL)
 
 
 class RevenueToDate(FileStreamJob):
     """Each territory's daily, month-to-date and year-to-date revenue.
 
-    A batch stores its own totals per day in ``batch_totals``, and no line is read twice. A late
-    line changes the rest of its year, so the years that a batch touches are restated from those.
+    A batch adds its own totals to the stored days, and no line is read twice. A late line changes
+    the rest of its year, so its territory's days are upserted from that line's day on.
     """
 
     source_table = "order_facts"
     result_table = "revenue_to_date"
-    result_partition = "order_year"
+    result_key = ("order_date", "territory")
     result_schema = f"""
         territory string, order_date date, line_count bigint, revenue {MONEY_TOTAL},
         revenue_mtd {MONEY_TOTAL}, revenue_ytd {MONEY_TOTAL}
     """
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        path = f"{self.target}/batch_totals"
-        day = ["order_year", "territory", "order_date"]
         totals = (
             rows.withColumn("order_year", F.year("order_date"))
-            .groupBy(*day)
+            .groupBy(*_YEAR, "order_date")
             .agg(F.count("*").alias("line_count"), F.sum("amount").alias("revenue"))
-            .withColumn(sinks.BATCH, F.lit(batch))
         )
-        sinks.replace_partitions(totals, path, ["order_year", sinks.BATCH])
-        daily = (
-            sinks.read_stored(self.spark, path, totals.schema)
-            .where(sinks.touched_partitions(totals, "order_year"))
-            .groupBy(*day)
-            .agg(
-                F.sum("line_count").alias("line_count"),
-                F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+        with cached(totals) as added:
+            earlier = self.earlier_results(added, batch, *_YEAR)
+            daily = (
+                stack([added.withColumn("has_changed", F.lit(True)), earlier])
+                .groupBy(*_YEAR, "order_date")
+                .agg(
+                    F.sum("line_count").alias("line_count"),
+                    F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
+                    F.max("has_changed").alias("has_changed"),
+                )
             )
-        )
-        self.restate(
-            daily.withColumn("revenue_ytd", _revenue_to_date()).withColumn(
-                "revenue_mtd", _revenue_to_date(F.month("order_date"))
-            )
-        )
+            to_date = {
+                "revenue_mtd": _revenue_to_date(F.month("order_date")),
+                "revenue_ytd": _revenue_to_date(),
+                "has_changed": F.max("has_changed").over(_days_so_far()),
+            }
+            self.upsert(daily.withColumns(to_date).where("has_changed").drop("has_changed"), batch)

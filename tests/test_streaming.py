@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +14,9 @@ from tallyhouse.operators.job_log import job_runs, rejected_entries
 from tallyhouse.sources.schemas import schema_of
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import DailyJobClash, HourlyRunHealth, LatestJobState, RevenueToDate
+from tallyhouse.streaming.deltas import DeltaTable, live_folders
 from tests.comparing import rows_of
+from tests.frames import frame
 
 
 def grouped(rows, key):
@@ -78,15 +80,18 @@ def deliver(inbox, table, rows):
     ],
 )
 def test_a_stream_survives_stops_and_any_order(
-    spark, tmp_path, awkward, awkward_rows, job, brute_force
+    spark, tmp_path, monkeypatch, awkward, awkward_rows, job, brute_force
 ):
+    # The second stop then falls on a batch that merges those before it.
+    monkeypatch.setattr("tallyhouse.streaming.deltas.DELTAS_PER_MERGE", 3)
+
     class StopsBeforeTheResult(job):
-        def restate(self, rows):
+        def upsert(self, rows, batch):
             raise RuntimeError("stopped")
 
     class StopsBeforeTheCheckpoint(job):
-        def restate(self, rows):
-            super().restate(rows)
+        def upsert(self, rows, batch):
+            super().upsert(rows, batch)
             raise RuntimeError("stopped")
 
     inbox, table = tmp_path / "inbox", job.source_table
@@ -122,3 +127,37 @@ def test_a_late_run_shortens_or_lengthens_the_streak(spark, tmp_path):
     assert streak_after((10, 0), (30, 0), (50, 0)) == 3
     assert streak_after((20, 1)) == 2
     assert streak_after((40, 0), (30, 0), (10, 0), (5, 1)) == 3
+
+
+@pytest.mark.parametrize("job", [HourlyRunHealth, DailyJobClash, LatestJobState, RevenueToDate])
+def test_a_batch_of_one_row_writes_only_its_own_key(spark, tmp_path, job):
+    def made_up_row(n):
+        run = {"instance_id": n, "server_name": f"s{n % 50}", "job_id": "j", "step_id": 0}
+        run |= {"run_date": 20240101, "run_time": n // 50, "run_duration": 9, "run_status": 0}
+        return run | {"territory": f"t{n % 50}", "order_date": date(2024, 1, 1 + n // 50)}
+
+    inbox, target = tmp_path / "inbox", tmp_path / "target"
+    for rows in (range(200), [200]):
+        deliver(inbox, job.source_table, list(map(made_up_row, rows)))
+        before = set(target.rglob("*.parquet"))
+        job(spark, str(inbox), str(target)).catch_up()
+    after, written = set(target.rglob("*.parquet")), Counter()
+    for file in after - before:
+        written[file.relative_to(target).parts[0]] += pq.read_metadata(file).num_rows
+    assert before < after and written[job.result_table] == 1 and max(written.values()) <= 2
+
+
+def test_the_folders_that_a_batch_reads_stay_few_and_are_never_the_one_it_writes():
+    for batch in [*range(5_000), 8**6 - 1, 10**6]:
+        before, after = live_folders(batch), live_folders(batch + 1)
+        assert len(before) <= 49 and len(after - before) == 1
+
+
+def test_deltas_keep_every_row_through_merges_and_reused_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.deltas.DELTAS_PER_MERGE", 2)
+    table = DeltaTable(str(tmp_path), ["key"])
+    for batch in range(11):
+        table.add(frame(spark, "key int, batch int", [(batch % 2, batch)]), batch)
+    found = table.matching(frame(spark, "key int, batch int", [(0, None)]), 11)
+    assert rows_of(found, "batch") == [(n,) for n in range(0, 11, 2)]
+    assert len(list(tmp_path.glob("level=*/slot=*"))) == 4
