@@ -6,6 +6,7 @@ step. An entry may be fetched twice, and counts only if its start and duration m
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import add_seconds, clock_text
 from tallyhouse.functions.packed import packed_date, packed_duration, packed_time
 from tallyhouse.sources.constants import constant_table
+from tallyhouse.sources.scratch import materialize
 
 # The scheduler's codes for how a run ended.
 STATUS_LABELS = {0: "Failed", 1: "Succeeded", 2: "Retry", 3: "Canceled", 4: "Running"}
@@ -78,31 +80,66 @@ def could_reach(day: date) -> Column:
     return (F.col("run_date") <= last) & ((F.col("run_date") >= eve) | is_long)
 
 
-def log_entries(history: DataFrame, details: Sequence[str]) -> DataFrame:
-    """The valid entries, once each: ``instance_id``, ``details``, day, start, end and seconds.
-
-    Copies are equal in every column, so they collapse before the shuffle and filters on the details
-    still reach the scan. Name only the ``details`` you need: each one is shuffled.
-    """
+def _decoded(history: DataFrame, *columns: str) -> DataFrame:
     decoded = F.struct(
         packed_date("run_date").alias("run_day"),
         packed_time("run_time").alias("start_second"),
         packed_duration("run_duration").alias("duration_seconds"),
     )
     # A generator decodes each entry once; a projection would be copied into every later filter.
-    entries = history.select("instance_id", *details, F.inline(F.array(decoded)))
+    return history.select(*columns, F.inline(F.array(decoded)))
+
+
+def _is_valid() -> Column:
+    return F.isnotnull("run_day") & F.isnotnull("start_second") & F.isnotnull("duration_seconds")
+
+
+def _timed(entries: DataFrame, details: Sequence[str]) -> DataFrame:
     start, seconds = F.col("start_second"), F.col("duration_seconds")
-    return (
-        entries.where(F.isnotnull("run_day") & start.isNotNull() & seconds.isNotNull())
-        .distinct()
-        .select(
-            "instance_id",
-            *details,
-            "run_day",
-            add_seconds("run_day", start).alias("started_at"),
-            add_seconds("run_day", start + seconds).alias("ended_at"),
-            seconds,
-        )
+    return entries.select(
+        "instance_id",
+        *details,
+        "run_day",
+        add_seconds("run_day", start).alias("started_at"),
+        add_seconds("run_day", start + seconds).alias("ended_at"),
+        seconds,
+    )
+
+
+def log_entries(history: DataFrame, details: Sequence[str]) -> DataFrame:
+    """The valid entries, once each: ``instance_id``, ``details``, day, start, end and seconds.
+
+    Copies are equal in every column, so they collapse before the shuffle and filters on the details
+    still reach the scan. Name only the ``details`` you need: each one is shuffled.
+    """
+    return _timed(_decoded(history, "instance_id", *details).where(_is_valid()).distinct(), details)
+
+
+class SplitLog(NamedTuple):
+    """What :func:`job_runs`, :func:`step_attempts` and :func:`rejected_entries` return."""
+
+    runs: DataFrame
+    attempts: DataFrame
+    rejected: DataFrame
+
+
+def split_log(history: DataFrame) -> SplitLog:
+    """Read, decode and deduplicate the log once, now, for a job that needs all of its parts."""
+    details = [*RUN_DETAILS, "step_id"]
+    entries = _decoded(history, "*").select(
+        "instance_id",
+        *details,
+        "run_day",
+        "start_second",
+        "duration_seconds",
+        F.when(~_is_valid(), F.struct(*history.columns)).alias("rejected"),
+    )
+    entries = materialize(entries.distinct(), "log-entries")
+    valid = entries.where(_is_valid())
+    return SplitLog(
+        _timed(valid.where(F.col("step_id") == WHOLE_JOB), RUN_DETAILS),
+        _timed(valid.where(F.col("step_id") > WHOLE_JOB), details),
+        entries.where(~_is_valid()).select("rejected.*").withColumn("verdict", verdict()),
     )
 
 
@@ -116,9 +153,14 @@ def step_attempts(history: DataFrame, details: Sequence[str] = RUN_DETAILS) -> D
     return log_entries(history.where(F.col("step_id") > WHOLE_JOB), [*details, "step_id"])
 
 
+def at_existing_steps(attempts: DataFrame, steps: DataFrame) -> DataFrame:
+    """The attempts at steps that still exist, with their ``step_uid`` and ``step_name``."""
+    identities = steps.select("job_id", "step_id", "step_uid", "step_name")
+    return attempts.join(identities, ["job_id", "step_id"])
+
+
 def step_runs(
     history: DataFrame, steps: DataFrame, details: Sequence[str] = RUN_DETAILS
 ) -> DataFrame:
-    """The attempts at steps that still exist, with their ``step_uid`` and ``step_name``."""
-    identities = steps.select("job_id", "step_id", "step_uid", "step_name")
-    return step_attempts(history, details).join(identities, ["job_id", "step_id"])
+    """The log's attempts :func:`at_existing_steps`."""
+    return at_existing_steps(step_attempts(history, details), steps)

@@ -1,6 +1,6 @@
 """Taking in raw file extracts of the job log: conform, validate, decode, and part good from bad."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tallyhouse.functions.clock import clock_text
 from tallyhouse.functions.packed import packed_date, packed_duration, packed_time, packed_timestamp
 from tallyhouse.operators.job_log import VALID, verdict
 from tallyhouse.sources.schemas import schema_of
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sinks import publish_all
 from tallyhouse.sources.tables import conform, read_extract
 
@@ -18,17 +19,26 @@ NUMBER_COLUMNS = ("instance_id", "step_id", "run_status", "run_date", "run_time"
 RAW_COLUMNS = {f"raw_{name}": name for name in NUMBER_COLUMNS}
 
 
+def _log_fields() -> list[StructField]:
+    return [field for field in schema_of("job_history") if field.name != "collected_at"]
+
+
+def _extract_schema(taken_from: Mapping[str, str]) -> StructType:
+    """What the files must hold. Numbers are declared as text, so that a bad one can be kept."""
+    names = (taken_from.get(field.name, field.name) for field in _log_fields())
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _judged(extract: DataFrame, taken_from: Mapping[str, str]) -> DataFrame:
     """The log's columns in their declared types, each number also as written, and the verdict."""
-    declared = [field for field in schema_of("job_history") if field.name != "collected_at"]
-    schema = StructType([*declared, *(StructField(raw, StringType()) for raw in RAW_COLUMNS)])
+    schema = StructType([*_log_fields(), *(StructField(raw, StringType()) for raw in RAW_COLUMNS)])
     raw_origins = {raw: taken_from.get(name, name) for raw, name in RAW_COLUMNS.items()}
     entries = conform(extract, schema, taken_from={**taken_from, **raw_origins}, lenient=True)
     is_unreadable = F.array_contains(F.array(*map(F.isnull, IDENTITY_COLUMNS)), True)
     return entries.withColumn("verdict", F.when(is_unreadable, "bad_identity").otherwise(verdict()))
 
 
-def _counted_and_decoded(entries: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def _counted_and_decoded(entries: DataFrame) -> DataFrame:
     """Each entry once, with whichever of its packed values can be decoded."""
     instance_id, *identity = IDENTITY_COLUMNS
     return (
@@ -44,7 +54,7 @@ def _counted_and_decoded(entries: DataFrame, carried: Sequence[str] = ()) -> Dat
             packed_timestamp("run_date", "run_time").alias("started_at"),
             packed_duration("run_duration").alias("duration_seconds"),
             "message",
-            *carried,
+            *RAW_COLUMNS,
         )
     )
 
@@ -64,11 +74,14 @@ def ingest_history_extract(
     That is ``bad_identity`` for an entry whose id, server, job, step or status can't be read.
     ``taken_from`` names the files' columns where they are called something else.
     """
-    entries = _judged(read_extract(spark, source, file_format), taken_from or {})
-    is_valid = F.col("verdict") == VALID
+    taken_from, is_valid = taken_from or {}, F.col("verdict") == VALID
+    extract = read_extract(spark, source, file_format, _extract_schema(taken_from))
+    raw_if_bad = {raw: F.when(~is_valid, F.col(raw)) for raw in RAW_COLUMNS}
+    entries = _counted_and_decoded(_judged(extract, taken_from).withColumns(raw_if_bad))
+    entries = materialize(entries, "extract")
     tables = {
-        "accepted_entries": _counted_and_decoded(entries.where(is_valid).drop(*RAW_COLUMNS)),
-        "quarantined_entries": _counted_and_decoded(entries.where(~is_valid), list(RAW_COLUMNS)),
+        "accepted_entries": entries.where(is_valid).drop(*RAW_COLUMNS),
+        "quarantined_entries": entries.where(~is_valid),
     }
     accepted, quarantined = publish_all(tables, target).values()
     return accepted.unionByName(quarantined.drop(*RAW_COLUMNS))

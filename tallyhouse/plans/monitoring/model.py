@@ -6,13 +6,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import job_definitions, job_log, schedules
+from tallyhouse.operators import concurrency, job_definitions, job_log, schedules
 from tallyhouse.operators.calendars import date_range, standard_calendar
 from tallyhouse.operators.quality import require_unique
 from tallyhouse.operators.snapshots import stamp_refresh
 from tallyhouse.operators.time_of_day import time_of_day
 from tallyhouse.plans.defaults import BASE_ZONE_STANDARD_HOURS, EXTRACTED_AT
-from tallyhouse.plans.monitoring.clashes import clash_of_day
 from tallyhouse.sources.schemas import SCHEDULER_TABLES
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import publish_all
@@ -34,16 +33,16 @@ FACT_PARTITIONS = {"job_runs": ["run_day"], "step_runs": ["run_day"]}
 def _data_sets(
     spark: SparkSession, sources: Mapping[str, DataFrame], culture: str, local_time: datetime
 ) -> dict[str, DataFrame]:
-    history, steps = sources["job_history"], sources["job_steps"]
+    log, steps = job_log.split_log(sources["job_history"]), sources["job_steps"]
     jobs = job_definitions.order_jobs(sources["agent_jobs"].drop("targets"))
-    runs = job_log.job_runs(history)
     today = local_time.date()
-    run_days = date_range(runs, "run_day")
+    run_days = date_range(log.runs, "run_day")
+    yesterday = concurrency.day_pieces(log.runs, only_on=today - timedelta(days=1))
     return {
-        "step_runs": job_log.step_runs(history, steps),
-        "job_runs": runs,
-        "job_clash": clash_of_day(history, today - timedelta(days=1)),
-        "quarantine": job_log.rejected_entries(history),
+        "step_runs": job_log.at_existing_steps(log.attempts, steps),
+        "job_runs": log.runs,
+        "job_clash": concurrency.load_per_second(yesterday, by=["server_name"]),
+        "quarantine": log.rejected,
         "jobs": job_definitions.describe_jobs(jobs, sources["job_categories"]),
         "job_targets": job_definitions.job_targets(sources["agent_jobs"]),
         "categories": job_definitions.label_categories(sources["job_categories"]),

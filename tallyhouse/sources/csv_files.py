@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # RFC 4180 quoting. A null is an empty field and an empty text is a pair of quotes.
 DIALECT = {
@@ -29,9 +29,10 @@ def write_csv(rows: DataFrame, location: str) -> None:
     lists_as_json(rows).write.options(**DIALECT, lineSep="\n").csv(location)
 
 
-def read_csv_text(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files with every column as text; files whose headers disagree stop the read.
+def read_csv(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
+    """Read CSV files with the ``declared`` types; lists and undeclared columns come as text.
 
+    The first header only tells the order of the columns, and a file with another stops the read.
     A record may span lines, so a file is never split: the files are the unit of parallelism.
     """
     reader = spark.read.options(
@@ -43,7 +44,12 @@ def read_csv_text(spark: SparkSession, location: str) -> DataFrame:
         nullValue=uuid.uuid4().hex,
     )
     # Left to detect the line end itself, the parser would also rewrite those inside quotes.
-    rows = reader.csv(location, lineSep="\n")
-    if rows.columns and rows.columns[-1].endswith("\r"):
-        return reader.csv(location, lineSep="\r\n")
-    return rows
+    line_end = "\n"
+    header = reader.csv(location, lineSep=line_end).columns
+    if header and header[-1].endswith("\r"):
+        line_end = "\r\n"
+        header = reader.csv(location, lineSep=line_end).columns
+    flat = (field for field in declared if not isinstance(field.dataType, ArrayType))
+    types = {field.name.lower(): field.dataType for field in flat}
+    fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
+    return reader.csv(location, StructType(fields), lineSep=line_end)

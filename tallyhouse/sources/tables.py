@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.csv_files import read_csv_text
+from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.schemas import schema_of
 
 
@@ -23,11 +23,16 @@ def require_columns(found: Iterable[str], wanted: Iterable[str], origin: str) ->
         raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
 
 
-def read_extract(spark: SparkSession, location: str, file_format: str) -> DataFrame:
-    """Read files as they are, for :func:`conform` to shape; every CSV column comes as text."""
+def read_extract(
+    spark: SparkSession, location: str, file_format: str, declared: StructType
+) -> DataFrame:
+    """Read files that must hold the ``declared`` columns, for :func:`conform` to shape."""
     if file_format == "csv":
-        return read_csv_text(spark, location)
-    return spark.read.format(file_format).load(location)
+        extract = read_csv(spark, location, declared)
+    else:
+        extract = spark.read.format(file_format).load(location)
+    require_columns(extract.columns, declared.names, location)
+    return extract
 
 
 def read_table(
@@ -36,8 +41,7 @@ def read_table(
     """Read ``<source>/<table>.<file_format>``, a file or a folder, with its declared schema."""
     location = f"{source}/{table}.{file_format}"
     schema = schema_of(table)
-    found = read_extract(spark, location, file_format)
-    require_columns(found.columns, schema.names, location)
+    found = read_extract(spark, location, file_format, schema)
     if file_format == "csv":
         return conform(found, schema)
     return spark.read.format(file_format).schema(schema).load(location).select(*schema.names)

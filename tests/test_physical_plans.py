@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, spread_join
 from tallyhouse.plans.directory import PLANS
+from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.tables import read_table
 
 JIT_METHOD_LIMIT = 8_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -71,3 +73,37 @@ def test_the_pairs_of_one_key_are_made_by_many_tasks(spark):
     per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 300 * 300
     assert max(per_task) < sum(per_task) / 4
+
+
+def test_neighbours_are_looked_up_by_a_filter_at_the_scan(spark, tiny, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(PLANS["table_neighbours"](spark, tiny))
+    assert re.search(r"PushedFilters: .*In\(object_name", plan)
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The optimized plan of every frame that is written or collected."""
+    plans, frames = [], type(spark.range(0))
+
+    def noting(action):
+        def noted(rows):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return action(rows)
+
+        return noted
+
+    monkeypatch.setattr(frames, "write", property(noting(frames.write.fget)))
+    monkeypatch.setattr(frames, "collect", noting(frames.collect))
+    return plans
+
+
+def test_the_monitoring_model_scans_the_log_once(spark, tiny, plans_run):
+    PLANS["monitoring_model_refresh"](spark, tiny).collect()
+    assert len(re.findall("Relation .*collected_at", "\n".join(plans_run))) == 1
+
+
+def test_an_extract_is_parsed_once(spark, tiny, tmp_path, plans_run):
+    write_csv(read_table(spark, tiny, "job_history"), f"{tmp_path}/files")
+    PLANS["ingest_history_extract"](spark, f"{tmp_path}/files", target=str(tmp_path)).collect()
+    assert len(re.findall("Relation .* csv", "\n".join(plans_run))) == 1

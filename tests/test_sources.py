@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.quality import DataQualityError, require_gap_free, require_unique
 from tallyhouse.sources import scratch, sinks
 from tallyhouse.sources.arrivals import batches_between
-from tallyhouse.sources.csv_files import read_csv_text, write_csv
+from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.tables import MissingColumnsError, conform, read_table
 from tests.comparing import rows_of
 from tests.frames import frame
@@ -26,15 +26,15 @@ def test_csv_keeps_every_value(spark, tmp_path, awkward, table):
 
 def test_csv_may_end_its_lines_the_windows_way(spark, tmp_path):
     (tmp_path / "extract.csv").write_bytes(b'id,note\r\n1,"a\r\nb\nc"\r\n2,\r\n3,""\r\n')
-    found = read_csv_text(spark, str(tmp_path))
-    assert rows_of(found, "id", "note") == [("1", "a\r\nb\nc"), ("2", None), ("3", "")]
+    found = read_csv(spark, str(tmp_path), StructType.fromDDL("id int"))
+    assert rows_of(found, "id", "note") == [(1, "a\r\nb\nc"), (2, None), (3, "")]
 
 
 def test_csv_files_whose_headers_disagree_stop_the_read(spark, tmp_path):
     (tmp_path / "first.csv").write_text("id,note\n1,a\n")
     (tmp_path / "second.csv").write_text("note,id\nb,2\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv_text(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path), StructType.fromDDL("id int")).collect()
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
