@@ -55,7 +55,7 @@ def select_in_lists(offsets: np.ndarray, is_kept: np.ndarray) -> np.ndarray:
 
 
 def distinct_in_lists(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each list's distinct values in ascending order, with new offsets. Sorts ``values`` in place."""
+    """Each list's distinct values, ascending, with new offsets. Sorts ``values`` in place."""
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:end].sort()
     is_new = np.ones(len(values) + 1, bool)

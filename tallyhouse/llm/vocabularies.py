@@ -15,7 +15,7 @@ MEMO_BYTES = 64 << 20
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
-    """The text of a tokenizer's JSON file. A relative path starts in ``folder`` or $TOKENIZER_DIR."""
+    """A tokenizer's JSON file as text. A relative path starts in ``folder`` or $TOKENIZER_DIR."""
     return Path(folder or os.environ.get(FOLDER_VARIABLE, ""), file).read_text(encoding="utf-8")
 
 
@@ -57,7 +57,8 @@ class WordMemo:
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        computed = pa.array(map(self._compute, new.to_numpy(zero_copy_only=False)), self._lists.type)
+        new_words = new.to_numpy(zero_copy_only=False)
+        computed = pa.array(map(self._compute, new_words), self._lists.type)
         self._words = pa.concat_arrays([self._words, new])
         self._lists = pa.concat_arrays([self._lists, computed])
         return places

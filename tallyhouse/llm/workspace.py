@@ -37,7 +37,8 @@ def store(rows: DataFrame, purpose: str, **measures: Column) -> Stored:
     named = (value.alias(name) for name, value in measures.items())
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.observe(seen, F.count("*").alias("size"), *named).write.parquet(path, compression="zstd")
+        observed = rows.observe(seen, F.count("*").alias("size"), *named)
+        observed.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
     figures = seen.get

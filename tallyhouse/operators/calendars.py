@@ -175,6 +175,18 @@ def add_prior_dates(rows: DataFrame, date_col: str = CALENDAR_DATE, *, start: da
     return rows.withColumns({f"prior_{u}_date": prior(n) for u, n in dates.MONTHS_IN.items()})
 
 
+def add_year_navigation(rows: DataFrame, date_col: str = CALENDAR_DATE) -> DataFrame:
+    """Add the year's first day, the year before it, and the key of the quarter before."""
+    earlier = F.add_months(date_col, -3)
+    return rows.withColumns(
+        {
+            "year_start": period_start(date_col, "year"),
+            "prior_year": F.year(date_col) - 1,
+            "prior_quarter_key": F.year(earlier) * 10 + F.quarter(earlier),
+        }
+    )
+
+
 def add_warehouse_keys(rows: DataFrame, date_col: str = CALENDAR_DATE) -> DataFrame:
     """Add an integer key for each level of the date hierarchy, and the short text forms."""
     day = F.col(date_col)

@@ -63,6 +63,11 @@ def _rows_of_lowest_index() -> Column:
     return F.aggregate("partition_list", nothing, add)["row_count"]
 
 
+def qualified_name() -> Column:
+    """An object's name as ``[schema].[name]``."""
+    return phrase("[", F.col("schema_name"), "].[", F.col("object_name"), "]")
+
+
 def table_inventory(objects: DataFrame) -> DataFrame:
     """Each user table with its qualified name, name suffix, dates, row count and comment."""
     comments = F.filter("property_list", lambda item: _is_comment(item) & (item["minor_id"] == 0))
@@ -71,7 +76,7 @@ def table_inventory(objects: DataFrame) -> DataFrame:
         *DATABASE,
         "schema_name",
         "object_name",
-        phrase("[", F.col("schema_name"), "].[", F.col("object_name"), "]").alias("qualified_name"),
+        qualified_name().alias("qualified_name"),
         after_last("object_name", "_").alias("table_suffix"),
         "create_date",
         "modify_date",
@@ -100,7 +105,7 @@ def add_usage_counts(inventory: DataFrame, columns: DataFrame, fk_columns: DataF
     )
 
 
-def storage_snapshot(objects: DataFrame) -> DataFrame:
+def storage_snapshot(objects: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """The rows, storage type and index count of each user table that isn't part of the server."""
     index_types = F.col("index_list.index_type")
     table_type = F.when(F.array_contains(index_types, HEAP), "Heap").when(
@@ -118,6 +123,7 @@ def storage_snapshot(objects: DataFrame) -> DataFrame:
             stored_rows().alias("row_count"),
             table_type.alias("table_type"),
             F.when(F.array_size(index_types) > 0, indexes).alias("index_count"),
+            *carried,
         )
     )
 

@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import second_of_day, time_key
+from tallyhouse.functions.dates import UNITS
 from tallyhouse.operators import calendars
 from tallyhouse.operators.calendars import CALENDAR_DATE, DateRange
 from tallyhouse.operators.job_log import job_runs
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.quality import require_gap_free
 from tallyhouse.operators.time_of_day import time_of_day
-from tallyhouse.plans.defaults import BASE_ZONE, BASE_ZONE_STANDARD_HOURS, REPORTING_DAY
+from tallyhouse.plans.defaults import (
+    BASE_ZONE,
+    BASE_ZONE_STANDARD_HOURS,
+    FISCAL_START_MONTH,
+    REPORTING_DAY,
+)
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import publish
 from tallyhouse.sources.tables import read_table
@@ -78,6 +85,19 @@ def calendar_dst_utc_bounds(
     )
 
 
+def _warehouse_days(today: date) -> DateRange:
+    last_year = min(today.year + WAREHOUSE_YEARS_AHEAD, date.max.year)
+    return DateRange(WAREHOUSE_FIRST_DAY, date(last_year, 12, 31))
+
+
+def _add_warehouse_columns(calendar: DataFrame) -> DataFrame:
+    return (
+        calendar.transform(calendars.add_same_weekday_py)
+        .transform(calendars.add_warehouse_keys)
+        .transform(calendars.add_period_bounds)
+    )
+
+
 def warehouse_calendar_publish(
     spark: SparkSession, source: str, *, target: str | None = None, view: str = "warehouse_calendar"
 ) -> DataFrame:
@@ -85,23 +105,54 @@ def warehouse_calendar_publish(
 
     It replaces ``<target>/warehouse_calendar`` and can be queried as ``view``.
     """
-    days = _order_days(spark, source)
-    if days.days:
-        last_year = min(days.last.year + WAREHOUSE_YEARS_AHEAD, date.max.year)
-        days = DateRange(WAREHOUSE_FIRST_DAY, date(last_year, 12, 31))
-    calendar = (
-        calendars.calendar_over(spark, days)
-        .select(CALENDAR_DATE)
-        .transform(calendars.add_same_weekday_py)
-        .transform(calendars.add_warehouse_keys)
-        .transform(calendars.add_period_bounds)
-    )
+    ordered = _order_days(spark, source)
+    days = _warehouse_days(ordered.last) if ordered.days else ordered
+    calendar = _add_warehouse_columns(calendars.calendar_over(spark, days).select(CALENDAR_DATE))
     keys = ["date_key", CALENDAR_DATE, "month_key", "quarter_key", "week_key", "week_of_month"]
     keys_first = calendar.select(*keys, *calendar.drop(*keys).columns)
     target = target or scratch_path(spark, "warehouse")
     return publish(keys_first, f"{target}/warehouse_calendar", view=view)
 
 
+def full_calendar_publish(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    today: date | None = None,
+    zone: str = BASE_ZONE,
+    standard_hours: int = BASE_ZONE_STANDARD_HOURS,
+    fiscal_start_month: int = FISCAL_START_MONTH,
+) -> DataFrame:
+    """Store one calendar with every attribute: keys, texts, daylight saving, fiscal and offsets.
+
+    It replaces ``<target>/full_calendar``, once its days are known to be unique and without gaps.
+    ``today`` defaults to the day of the latest order. Returns the most used columns.
+    """
+    known = DateRange(today, today) if today else _order_days(spark, source)
+    today, days = known.last, _warehouse_days(known.last) if known.days else known
+    calendar = (
+        calendars.standard_calendar(spark, days, today=today)
+        .transform(_add_warehouse_columns)
+        .transform(calendars.add_text_parts)
+        .transform(calendars.add_year_navigation)
+        .transform(calendars.add_dst, standard_hours=standard_hours)
+        .transform(calendars.add_utc_bounds, zone=zone)
+        .transform(calendars.add_fiscal, start_month=fiscal_start_month)
+        .transform(calendars.add_offsets, today=today)
+        .transform(calendars.add_age_buckets, today=today)
+    )
+    require_gap_free(calendar, CALENDAR_DATE)
+    return publish(calendar, f"{target or scratch_path(spark, 'calendar')}/full_calendar").select(
+        *("date_key", CALENDAR_DATE),
+        *(f"{part}_text" for part in ("year", "quarter", "week", "day_of_year", "day_of_month")),
+        *("month_name", "day_name", "dst_flag", "utc_lower", "utc_upper"),
+        *("fiscal_year", "fiscal_month", "fiscal_week"),
+        *(f"{unit}_offset" for unit in UNITS),
+        "age_bucket",
+    )
+
+
 def order_date_offsets(
     spark: SparkSession, source: str, *, today: date = REPORTING_DAY
 ) -> DataFrame:

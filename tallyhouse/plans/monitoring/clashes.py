@@ -3,13 +3,17 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import add_seconds, clock_text
+from tallyhouse.functions.numbers import quotient
 from tallyhouse.operators import concurrency
 from tallyhouse.operators.job_log import JOB_ON_SERVER, could_reach, job_runs
+from tallyhouse.operators.schedules import job_schedules
 from tallyhouse.plans.defaults import EXTRACTED_AT
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import read_stored, replace_partition
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import load_tables, read_table
 
 
 def clash_of_day(history: DataFrame, day: date) -> DataFrame:
@@ -37,15 +41,54 @@ def job_clash_prior_day(
     return stored.where(stored["clash_date"] == yesterday)
 
 
+def _server_load(spark: SparkSession, source: str, slot_seconds: int) -> DataFrame:
+    runs = job_runs(read_table(spark, source, "job_history"), details=["server_name"])
+    return concurrency.load_summary(concurrency.day_pieces(runs), ["server_name"], slot_seconds)
+
+
 def concurrency_by_hour_shift(spark: SparkSession, source: str) -> DataFrame:
     """Each server's busy seconds and total, peak and mean load per day, hour and shift."""
-    runs = job_runs(read_table(spark, source, "job_history"), details=["server_name"])
-    pieces = concurrency.day_pieces(runs)
-    load = concurrency.load_summary(pieces, by=["server_name"], slot_seconds=3600)
-    return load.withColumnRenamed("slot", "hour_number")
+    return _server_load(spark, source, slot_seconds=3600).withColumnRenamed("slot", "hour_number")
+
+
+def concurrency_by_minute(spark: SparkSession, source: str) -> DataFrame:
+    """Each server's busy seconds and total, peak and mean load in every minute that had any."""
+    load, day = _server_load(spark, source, slot_seconds=60), ("server_name", "clash_date")
+    return load.select(
+        *day,
+        F.col("slot").alias("minute_key"),
+        clock_text(F.col("slot") * 60).alias("military_minute"),
+        *load.drop(*day, "slot").columns,
+    )
 
 
 def clashing_job_pairs(spark: SparkSession, source: str) -> DataFrame:
     """The pairs of jobs that have run at once on a server: how often, how long and when last."""
     runs = job_runs(read_table(spark, source, "job_history"), details=JOB_ON_SERVER)
     return concurrency.clashing_pairs(concurrency.day_pieces(runs), by=["server_name"])
+
+
+def next_run_outlook(spark: SparkSession, source: str) -> DataFrame:
+    """When each stored next run should end, and how crowded its server will be meanwhile.
+
+    A run is expected to take its job's mean duration, and no time if the job has never run.
+    Disabled jobs and schedules book nothing.
+    """
+    tables = "agent_schedules", "agent_jobs", "job_history"
+    schedules, jobs, history = load_tables(spark, source, *tables)
+    mean_rounded_up = quotient(F.sum("duration_seconds") + F.count("*") - 1, F.count("*"))
+    runs = job_runs(history, details=["job_id"])
+    expected = runs.groupBy("job_id").agg(mean_rounded_up.alias("expected_seconds"))
+    booking, is_enabled = (*JOB_ON_SERVER, "next_run_at"), F.col("enabled") != 0
+    end = add_seconds("next_run_at", F.coalesce("expected_seconds", F.lit(0)))
+    bookings = (
+        job_schedules(schedules.where(is_enabled))
+        .select(*booking)
+        .dropna(subset="next_run_at")
+        .distinct()
+        .join(jobs.where(is_enabled).select("job_id", "job_name"), "job_id")
+        .join(expected, "job_id", "left")
+        .select(*booking, "job_name", "expected_seconds", end.alias("expected_end"))
+    )
+    crowded = concurrency.add_crowding(bookings, ["server_name"], "next_run_at", "expected_end")
+    return crowded.withColumnRenamed("overlapping", "overlapping_bookings")

@@ -4,12 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.job_log import job_runs, rejected_entries
-from tallyhouse.sources.arrivals import Batch, batches_between
-from tallyhouse.sources.constants import constant_table
+from tallyhouse.sources.arrivals import Batch, batches_between, load_once
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sinks import BATCH, insert_new, read_stored, replace_partition
 from tallyhouse.sources.tables import read_table
@@ -20,15 +18,6 @@ RUNS_SCHEMA = f"""
     instance_id bigint, server_name string, job_id string, run_status int, run_day date,
     started_at timestamp_ntz, ended_at timestamp_ntz, duration_seconds bigint, {BATCH} int
 """
-PROGRESS_SCHEMA = f"since string, until string, {BATCH} int"
-
-
-def _is_loaded(spark: SparkSession, progress_path: str, batch: Batch) -> bool:
-    progress = read_stored(spark, progress_path, StructType.fromDDL(PROGRESS_SCHEMA))
-    recorded = progress.where(F.col(BATCH) == batch.number).select("since", "until").first()
-    if recorded and tuple(recorded) != batch.bounds_as_text:
-        raise ValueError(f"batch {batch.number} was loaded with other bounds: {tuple(recorded)}")
-    return recorded is not None
 
 
 def load_run_batch(spark: SparkSession, source: str, target: str, batch: Batch) -> None:
@@ -37,21 +26,20 @@ def load_run_batch(spark: SparkSession, source: str, target: str, batch: Batch)
     Invalid entries go to ``load_quarantine``. The batch is noted in ``load_progress`` last: one
     that was interrupted is done again without harm, and one that was finished is skipped.
     """
-    progress_path = f"{target}/load_progress"
-    if _is_loaded(spark, progress_path, batch):
-        return
-    arrived = read_table(spark, source, "job_history").where(batch.holds("collected_at"))
-    own_partition = {BATCH: batch.number}
-    replace_partition(rejected_entries(arrived), f"{target}/load_quarantine", own_partition)
-    insert_new(
-        job_runs(arrived),
-        f"{target}/loaded_runs",
-        key=["instance_id"],
-        partition="run_day",
-        batch=batch.number,
-    )
-    note = constant_table(spark, [(*batch.bounds_as_text, batch.number)], PROGRESS_SCHEMA)
-    replace_partition(note, progress_path, own_partition)
+
+    def load() -> None:
+        arrived = read_table(spark, source, "job_history").where(batch.holds("collected_at"))
+        own_partition = {BATCH: batch.number}
+        replace_partition(rejected_entries(arrived), f"{target}/load_quarantine", own_partition)
+        insert_new(
+            job_runs(arrived),
+            f"{target}/loaded_runs",
+            key=["instance_id"],
+            partition="run_day",
+            batch=batch.number,
+        )
+
+    load_once(spark, f"{target}/load_progress", batch, load)
 
 
 def job_history_incremental_load(

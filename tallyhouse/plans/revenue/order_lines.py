@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.time_intelligence import DistinctCount, Measure, Sum, measure_pack
+from tallyhouse.operators.time_intelligence.reports import Calculations
 from tallyhouse.sources.tables import read_table
 
 REVENUE = Sum("revenue", "amount")
@@ -22,7 +23,7 @@ def period_column(grain: str) -> str:
 def by_order_date(
     spark: SparkSession,
     source: str,
-    calculations: Sequence[str],
+    calculations: Calculations,
     *,
     grain: str,
     by: Sequence[str],

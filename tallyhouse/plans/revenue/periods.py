@@ -14,10 +14,11 @@ from tallyhouse.operators.time_intelligence import (
     CALCULATIONS,
     Aggregate,
     Mean,
+    fiscal_calculations,
     hierarchy_totals,
     measure_by_role,
 )
-from tallyhouse.plans.defaults import BASE_ZONE
+from tallyhouse.plans.defaults import BASE_ZONE, FISCAL_START_MONTH
 from tallyhouse.plans.revenue.order_lines import (
     CUSTOMERS,
     REVENUE,
@@ -26,8 +27,6 @@ from tallyhouse.plans.revenue.order_lines import (
 )
 from tallyhouse.sources.tables import read_table
 
-FISCAL_START_MONTH = 7
-
 
 def period_to_date_daily(spark: SparkSession, source: str) -> DataFrame:
     """Each day's revenue and month, quarter and year to date, per territory and channel."""
@@ -185,6 +184,24 @@ def fiscal_period_totals(
     )
 
 
+def fiscal_year_report(
+    spark: SparkSession, source: str, *, start_month: int = FISCAL_START_MONTH
+) -> DataFrame:
+    """Each territory's fiscal year to date in revenue and customers, against the year before."""
+    report = by_order_date(
+        spark,
+        source,
+        fiscal_calculations(start_month),
+        grain="month",
+        by=["territory"],
+        measures=[REVENUE, CUSTOMERS],
+    )
+    cell = ("month_start", "territory")
+    return add_fiscal(report, "month_start", start_month=start_month).select(
+        *cell, "fiscal_year", "fiscal_month", *report.drop(*cell).columns
+    )
+
+
 def revenue_by_base_zone_day(
     spark: SparkSession, source: str, *, zone: str = BASE_ZONE
 ) -> DataFrame:

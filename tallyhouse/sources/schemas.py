@@ -68,6 +68,16 @@ CATALOG_TABLES = {
     """,
 }
 
+HISTORY_TABLES = {
+    "catalog_snapshots": """
+        object_id bigint, snapshot_at timestamp_ntz, server_name string, database_name string,
+        schema_name string, object_name string, type_desc string, create_date timestamp_ntz,
+        modify_date timestamp_ntz, is_system boolean,
+        partition_list array<struct<index_id int, partition_number int, row_count bigint>>,
+        index_list array<struct<index_id int, index_type int>>
+    """,
+}
+
 REGISTER_TABLES = {
     "report_registry": """
         report_id bigint, report_name string, report_type string, server_name string,
@@ -106,7 +116,7 @@ WAREHOUSE_TABLES = {
     "region": "r_regionkey int, r_name string",
 }
 
-TABLES = {**SCHEDULER_TABLES, **CATALOG_TABLES, **REGISTER_TABLES, **WAREHOUSE_TABLES}
+TABLES = SCHEDULER_TABLES | CATALOG_TABLES | HISTORY_TABLES | REGISTER_TABLES | WAREHOUSE_TABLES
 
 
 def schema_of(table: str) -> StructType:

@@ -230,6 +230,23 @@ def _catalog(make: _Maker) -> dict[str, Rows]:
     }
 
 
+def _snapshots(make: _Maker) -> dict[str, Rows]:
+    days = [(2023, 2, 28), (2023, 3, 30), (2023, 11, 30), (2024, 1, 29), (2024, 1, 31)]
+    days += [(2024, 2, 10), (2024, 2, 29), (2024, 3, 10), (2024, 3, 30)]
+    times = [datetime(*day, hour, 30) for day in days for hour in (2, 23)]
+    rows = [
+        {"object_id": 10 * home + n, "snapshot_at": at, "server_name": server, "database_name": ""}
+        | make.row(schema_name=["dbo", "dbo", "x].[y"], object_name=[*NAMES[:2], "y].[DimDay"])
+        | make.row(type_desc=[*["USER_TABLE"] * 8, "VIEW"], is_system=[*[False] * 8, True])
+        | {"partition_list": make.entries(index_id=[0, 1, 2], row_count=[0, 7, 2**40])}
+        | {"index_list": make.entries(index_id=[1], index_type=[1])}
+        for home, server in enumerate(SERVERS[1:])
+        for at in make.sample(times, [1, 4, 14, 18][home])
+        for n in make.sample(range(8), 6)
+    ]
+    return {"catalog_snapshots": rows + rows[::9]}
+
+
 def _warehouse(make: _Maker) -> dict[str, Rows]:
     days = make.days(date(2019, 11, 17), date(2022, 3, 30), 120)
     moments = [datetime.combine(day, datetime.max.time()) for day in days]
@@ -307,4 +324,4 @@ def write_tables(folder: Path, tables: dict[str, Rows]) -> str:
 def awkward_tables(seed: int) -> dict[str, Rows]:
     """The rows of every source table."""
     make = _Maker(seed)
-    return _scheduler(make) | _catalog(make) | _warehouse(make)
+    return _scheduler(make) | _catalog(make) | _warehouse(make) | _snapshots(make)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.schemas import TABLES, schema_of
+
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """Rows given as tuples, or as bare values for a single column."""
@@ -15,6 +17,12 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def source_rows(spark: SparkSession, table: str, columns: str, rows) -> DataFrame:
+    """Rows of a source table from the values of the named ``columns``; all others are null."""
+    given, names = (dict(zip(columns.split(), row)) for row in rows), schema_of(table).names
+    return frame(spark, TABLES[table], [tuple(map(values.get, names)) for values in given])
+
+
 def runs_frame(spark: SparkSession, runs) -> DataFrame:
     """Decoded runs on one server from ``(job, start, seconds, status)``, numbered from 0."""
     rows = []

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.operators import calendars
 from tallyhouse.operators.calendars import CALENDAR_DATE, DateRange
 from tallyhouse.plans.calendars.dimensions import calendar_local_names
+from tallyhouse.plans.directory import PLANS
 from tests.comparing import rows_of
 from tests.frames import frame
 
@@ -83,3 +84,15 @@ def test_names_follow_the_culture(spark, tiny):
         forms = rows_of(names.select("culture", f"{unit}_name", f"{unit}_abbr").distinct())
         assert len(forms) == len({(c, short) for c, _, short in forms if short}) == 3 * members
         assert all(short == full[:3] for culture, full, short in forms if culture == "en-US")
+
+
+def test_the_full_calendar_holds_all_other_calendars_and_is_replaced(spark, tiny, tmp_path):
+    for today in (date(2024, 3, 1), date(2010, 5, 5)):
+        PLANS["full_calendar_publish"](spark, tiny, target=str(tmp_path), today=today)
+    stored = spark.read.parquet(f"{tmp_path}/full_calendar")
+    for name in ("warehouse_calendar_publish", "calendar_dst_utc_bounds", "calendar_dimension"):
+        assert set(PLANS[name](spark, tiny).columns) <= set(stored.columns)
+    assert stored.count() == (date(2020, 1, 1) - date(2007, 1, 1)).days
+    navigation = ("year_start", "prior_year", "prior_quarter_key", "fiscal_year_start")
+    today = rows_of(stored.where("day_offset = 0"), *navigation)
+    assert today == [(date(2010, 1, 1), 2009, 20101, date(2009, 7, 1))]

@@ -82,7 +82,7 @@ def test_the_run_load_resumes_after_a_stop(spark, monkeypatch, awkward, target,
     load = loads.job_history_incremental_load
     load(spark, awkward, target=target, deliveries=[1])
     with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(loads, "constant_table", stop)
+        patched.setattr("tallyhouse.sources.arrivals.constant_table", stop)
         load(spark, awkward, target=target, deliveries=[2])
     assert rows_of(stored("load_progress"), "load_batch") == [(1,)]
 
