@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays
 from tallyhouse.llm.census import Tally, census
+from tallyhouse.llm.components import relabel, smallest_connected
 from tallyhouse.llm.meetings import block_meetings
 from tallyhouse.llm.signature_trees import Member, connect, surplus
 from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.workspace import store
 from tallyhouse.operators.joins import fan_out, lookup
-from tallyhouse.operators.traversal import connected_components
 
 BYTES_PER_CHUNK = 4 << 20
 TOKENS_PER_CHUNK = 1 << 20
@@ -187,13 +187,6 @@ def _links_between_groups(members: DataFrame, percent: int, block_tokens: int) -
     return _links(seated, ["hub", "host", "guest"], percent)
 
 
-def _regrouped(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each ``group`` with the smallest that it is connected to."""
-    labels = components.select(F.col("node").alias("group"), "component")
-    joined = rows.join(labels, "group", "left")
-    return joined.withColumn("group", F.coalesce("component", "group")).drop("component")
-
-
 def jaccard_groups(
     docs: DataFrame,
     *,
@@ -228,14 +221,12 @@ def jaccard_groups(
     large = store(large, "large-buckets")
 
     links = store(_links_within_blocks(members, large.rows, percent), "links")
-    known = store(connected_components(links.rows), "groups").rows
-    grouped = _regrouped(sets.rows.withColumn("group", F.col("doc_id")), known)
+    known = store(smallest_connected(links), "groups").rows
+    grouped = relabel(sets.rows.withColumn("group", F.col("doc_id")), "group", known)
     if large.size:
         crowded = members.join(large.rows, "hub", "left_semi").withColumn("group", F.col("doc_id"))
-        missing = _links_between_groups(_regrouped(crowded, known), percent, block_tokens)
-        links = store(missing, "links")
-        if links.size:
-            grouped = _regrouped(grouped, connected_components(links.rows))
+        missing = _links_between_groups(relabel(crowded, "group", known), percent, block_tokens)
+        grouped = relabel(grouped, "group", smallest_connected(store(missing, "links")))
     named = grouped.select("doc_id", "size", "group").toDF("doc_id", "n_shingles", "component_id")
     result = store(named, "jaccard-groups")
     sets.discard()
