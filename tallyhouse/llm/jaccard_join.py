@@ -34,8 +34,7 @@ from tallyhouse.operators.joins import fan_out, lookup
 BYTES_PER_CHUNK = 4 << 20
 TOKENS_PER_CHUNK = 1 << 20
 TOKENS_PER_BLOCK = 1 << 18
-# A document weighs this many tokens besides its own, which bounds the documents in a block too.
-_WEIGHT_OF_DOCUMENT = 128
+DOCUMENTS_PER_BLOCK = 256
 _LINKS_PER_BATCH = 10_000
 _WORDS = arrays.folding_table(arrays.WHITE_SPACE)
 
@@ -130,7 +129,8 @@ def _links(members: DataFrame, meeting: list[str], percent: int) -> DataFrame:
 
 
 def _blocks_needed(block_tokens: int) -> Column:
-    return F.ceil(F.sum(F.col("size") + _WEIGHT_OF_DOCUMENT) / block_tokens).alias("blocks")
+    by_tokens, by_documents = F.sum("size") / block_tokens, F.count("*") / DOCUMENTS_PER_BLOCK
+    return F.ceil(F.greatest(by_tokens, by_documents)).alias("blocks")
 
 
 def _block(deal: int) -> Column:
