@@ -12,9 +12,10 @@
 No pair that could connect two groups goes unchecked, and no group is expanded into its pairs.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -25,17 +26,17 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import arrays
 from tallyhouse.llm.census import Tally, census
 from tallyhouse.llm.components import relabel, smallest_connected
-from tallyhouse.llm.meetings import block_meetings
-from tallyhouse.llm.signature_trees import Member, connect, surplus
+from tallyhouse.llm.meetings import block_meetings, deal_blocks
+from tallyhouse.llm.signature_trees import Member, connect, linked_pairs, surplus
 from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.workspace import store
-from tallyhouse.operators.joins import fan_out, lookup
+from tallyhouse.operators.joins import fan_out, stack
 
 BYTES_PER_CHUNK = 4 << 20
 TOKENS_PER_CHUNK = 1 << 20
 TOKENS_PER_BLOCK = 1 << 18
 DOCUMENTS_PER_BLOCK = 256
-_LINKS_PER_BATCH = 10_000
+_PAIRS_PER_BATCH = 10_000
 _WORDS = arrays.folding_table(arrays.WHITE_SPACE)
 
 _SETS = "doc_id bigint, size bigint, tokens binary"
@@ -105,27 +106,30 @@ class _Prefixes:
         return self._sets.append_column("buckets", buckets).filter(np.diff(offsets) > 0)
 
 
-def _traverse(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the members of each meeting; a meeting's rows are adjacent."""
+def _meet(
+    members: DataFrame, meeting: list[str], hold: Callable[[list[dict]], Iterable[tuple[int, int]]]
+) -> DataFrame:
+    """Call ``hold`` on the rows of each meeting; the pairs it returns are ``src`` and ``dst``."""
 
-    def members() -> Iterator[tuple[str, Member]]:
-        for batch in batches:
-            for meeting, group, size, reach, tokens, is_host in zip(*batch.to_pydict().values()):
-                yield meeting, Member(group, size, reach, np.frombuffer(tokens, np.uint64), is_host)
+    def hold_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        meetings = (list(present) for _, present in groupby(rows, key=itemgetter("meeting")))
+        for some in batched(chain.from_iterable(map(hold, meetings)), _PAIRS_PER_BATCH):
+            yield pa.record_batch(list(np.array(some).T), ["src", "dst"])
+
+    named = members.withColumn("meeting", F.to_json(F.struct(*meeting))).drop(*meeting)
+    together = fan_out(named, ["meeting"]).sortWithinPartitions("meeting")
+    return together.mapInArrow(hold_all, "src bigint, dst bigint")
 
-    links = (
-        link
-        for _, present in groupby(members(), key=itemgetter(0))
-        for link in connect([member for _, member in present], percent)
-    )
-    for some in batched(links, _LINKS_PER_BATCH):
-        yield pa.record_batch(list(np.array(some).T), ["src", "dst"])
+
+def _member(row: dict) -> Member:
+    tokens = np.frombuffer(row["tokens"], np.uint64)
+    return Member(row["group"], row["size"], row["reach"], tokens, row["is_host"])
 
 
 def _links(members: DataFrame, meeting: list[str], percent: int) -> DataFrame:
-    named = members.select(F.to_json(F.struct(*meeting)).alias("meeting"), *Member._fields)
-    together = fan_out(named, ["meeting"]).sortWithinPartitions("meeting")
-    return together.mapInArrow(partial(_traverse, percent), "src bigint, dst bigint")
+    present = members.select(*meeting, *Member._fields)
+    return _meet(present, meeting, lambda rows: connect(list(map(_member, rows)), percent))
 
 
 def _blocks_needed(block_tokens: int) -> Column:
@@ -182,16 +186,56 @@ def _links_between_groups(members: DataFrame, percent: int, block_tokens: int) -
         fits = (100 + percent) * F.least(a.reach, b.reach) >= percent * (a.smallest + b.smallest)
         return are_apart & fits & (a.surplus + b.surplus >= 0)
 
-    counted = lookup(placed, sections.select("hub", "section", "blocks"), ["hub", "section"])
-    seated = block_meetings(counted.withColumn("block", _block(0)), sections, "hub", may_link)
+    dealt = deal_blocks(placed, sections, "hub", "doc_id")
+    seated = block_meetings(dealt, sections, "hub", may_link)
     return _links(seated, ["hub", "host", "guest"], percent)
 
 
+def _count_links(percent: int, rows: list[dict]) -> Iterable[tuple[int, int]]:
+    """Each group's links in one meeting. A pair counts in the lowest bucket that it shares."""
+    counts, by_group = Counter(), {row["group"]: row for row in rows}
+    if rows[0]["is_alone"] or len({row["is_host"] for row in rows}) == 2:
+        for a, b in linked_pairs(list(map(_member, rows)), percent):
+            if set(by_group[a]["lower_hubs"]).isdisjoint(by_group[b]["lower_hubs"]):
+                counts[a] += by_group[b]["copies"]
+                counts[b] += by_group[a]["copies"]
+    return counts.items()
+
+
+def _with_link_counts(
+    sets: DataFrame, bucketed: DataFrame, percent: int, block_tokens: int
+) -> DataFrame:
+    """Add ``n_links``. Sets of one size with the same shared shingles are compared as one."""
+    kinds = bucketed.groupBy("size", "tokens").agg(
+        F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+    )
+    kinds = store(kinds.withColumn("group", F.monotonically_increasing_id()), "kinds").rows
+    members = kinds.select("*", F.explode("buckets.hub").alias("hub")).withColumns(
+        {
+            "section": F.lit(0),
+            "reach": F.shiftright(F.length("tokens"), 3),
+            "lower_hubs": F.filter("buckets.hub", lambda hub: hub < F.col("hub")),
+        }
+    )
+    sections = members.groupBy("hub", "section").agg(_blocks_needed(block_tokens))
+    seated = block_meetings(deal_blocks(members, sections, "hub", "group"), sections, "hub")
+    meeting = ["hub", "host", "guest"]
+    seated = seated.select(*meeting, *Member._fields, "copies", "lower_hubs", "is_alone")
+    found = _meet(seated, meeting, partial(_count_links, percent)).toDF("group", "links")
+    copies_link = surplus(F.length("tokens") / 8, F.col("size"), percent) >= 0
+    own = kinds.where(copies_link).select("group", F.col("copies") - 1)
+    counts = found.union(own).groupBy("group").agg(F.sum("links").alias("n_links"))
+    counted = kinds.join(counts, "group").select("size", "tokens", "n_links")
+    candidates = sets.dropna(subset="tokens").join(counted, ["size", "tokens"], "left")
+    return stack([candidates, sets.where(F.isnull("tokens"))]).fillna(0, "n_links")
+
+
 def jaccard_groups(
     docs: DataFrame,
     *,
     shingle_words: int = 5,
     percent: int = 75,
+    count_links: bool = False,
     block_tokens: int = TOKENS_PER_BLOCK,
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
@@ -199,6 +243,8 @@ def jaccard_groups(
     Words lie between ASCII white space, with A to Z lower-cased. A set holds a text's distinct runs
     of ``shingle_words`` words, as 64-bit hashes; a shorter text is one shingle. Returns, for each
     row, ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable through links.
+    ``count_links`` adds ``n_links``, the other rows linked directly; that visits every linked pair
+    of different texts, spread over many tasks, and so costs the square of a group's size.
     ``block_tokens`` bounds a task's memory and has no effect on the result.
 
     A null, empty or blank text has no shingles and links with nothing; a text of any length is read
@@ -227,8 +273,10 @@ def jaccard_groups(
         crowded = members.join(large.rows, "hub", "left_semi").withColumn("group", F.col("doc_id"))
         missing = _links_between_groups(relabel(crowded, "group", known), percent, block_tokens)
         grouped = relabel(grouped, "group", smallest_connected(store(missing, "links")))
-    named = grouped.select("doc_id", "size", "group").toDF("doc_id", "n_shingles", "component_id")
-    result = store(named, "jaccard-groups")
+    if count_links:
+        grouped = _with_link_counts(grouped, bucketed.rows, percent, block_tokens)
+    named = grouped.withColumnsRenamed({"size": "n_shingles", "group": "component_id"})
+    result = store(named.drop("tokens"), "jaccard-groups")
     sets.discard()
     bucketed.discard()
     return result.rows

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 
 
+def deal_blocks(members: DataFrame, sections: DataFrame, group: str, member: str) -> DataFrame:
+    """Add each member's ``block``, by hash among the ``blocks`` of its ``section``."""
+    counted = lookup(members, sections.select(group, "section", "blocks"), [group, "section"])
+    return counted.withColumn("block", F.pmod(F.xxhash64(group, member), "blocks")).drop("blocks")
+
+
 def block_meetings(
     members: DataFrame,
     sections: DataFrame,
     group: str,
-    may_link: Callable[[Column, Column], Column],
+    may_link: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
 ) -> DataFrame:
     """Copy each member to every meeting of its block with a block that could hold a partner.
 
@@ -20,7 +26,7 @@ def block_meetings(
     and ``block`` of each row. ``sections`` has one row per section with its number of ``blocks``
     and any summaries; ``may_link`` judges two such rows and must be symmetric, so whole sections
     are ruled out before their blocks are paired. A meeting is named by its group, ``host`` and
-    ``guest``, which are equal where a block meets itself. ``is_host`` tells a member's side.
+    ``guest``; it ``is_alone`` where a block meets itself. ``is_host`` tells a member's side.
     """
     summary = F.struct(*sections.columns)
     own, other = F.col("own"), F.col("other")
@@ -30,12 +36,12 @@ def block_meetings(
         .where(may_link(own, other))
         .select(group, "own.section", F.struct("other.section", "other.blocks").alias("other"))
     )
-    mine = F.struct("section", F.col("block").cast("bigint").alias("block"))
-    theirs = F.struct("other.section", F.col("other_block").cast("bigint").alias("block"))
+    mine = F.struct("section", "block")
+    theirs = F.struct("other.section", F.col("other_block").alias("block"))
     return (
         lookup(members, partners, [group, "section"], "inner")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), other.blocks - 1)))
         .withColumns({"host": F.least(mine, theirs), "guest": F.greatest(mine, theirs)})
-        .withColumn("is_host", mine == F.col("host"))
+        .withColumns({"is_host": mine == F.col("host"), "is_alone": mine == theirs})
         .drop("other", "other_block")
     )

@@ -7,6 +7,7 @@ own, so no bitmap saturates by hash collisions, and the bound for two leaves is
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -86,6 +87,23 @@ def _tree(leaves: list[_Node]) -> _Node:
     return level[0]
 
 
+def _trees(members: Sequence[Member], percent: int) -> list[_Node]:
+    """The tree of the hosts and that of the guests, as far as there are any."""
+    sides: dict[bool, list[_Node]] = {}
+    for member, bits in zip(members, _bitmaps(members)):
+        sides.setdefault(member.is_host, []).append(_leaf(member, bits, percent))
+    return [_tree(leaves) for leaves in sides.values()]
+
+
+def _may_link(a: _Node, b: _Node, percent: int) -> bool:
+    """Whether the greatest overlap that two nodes allow is enough; exact for two leaves."""
+    if a.surplus + b.surplus < 0:
+        return False
+    overlap = min((a.bits & b.bits).bit_count(), a.largest, b.largest)
+    union = max(a.smallest, overlap) + max(b.smallest, overlap) - overlap
+    return 100 * overlap >= percent * union
+
+
 class _Traversal:
     """Finds links between groups, skipping node pairs that can't link or are connected already."""
 
@@ -103,15 +121,8 @@ class _Traversal:
         both_whole = a.is_connected and b.is_connected
         return both_whole and self._root(a.some_group) == self._root(b.some_group)
 
-    def _may_link(self, a: _Node, b: _Node) -> bool:
-        if a.surplus + b.surplus < 0:
-            return False
-        overlap = min((a.bits & b.bits).bit_count(), a.largest, b.largest)
-        union = max(a.smallest, overlap) + max(b.smallest, overlap) - overlap
-        return 100 * overlap >= self._percent * union
-
     def between(self, a: _Node, b: _Node) -> None:
-        if self._are_connected(a, b) or not self._may_link(a, b):
+        if self._are_connected(a, b) or not _may_link(a, b, self._percent):
             return
         if not a.children and not b.children:
             low, high = sorted((self._root(a.some_group), self._root(b.some_group)))
@@ -140,12 +151,25 @@ def connect(members: Sequence[Member], percent: int) -> list[tuple[int, int]]:
 
     Hosts are compared with guests, or among themselves if there is no guest.
     """
-    sides: dict[bool, list[_Node]] = {}
-    for member, bits in zip(members, _bitmaps(members)):
-        sides.setdefault(member.is_host, []).append(_leaf(member, bits, percent))
-    trees, traversal = [_tree(leaves) for leaves in sides.values()], _Traversal(percent)
+    trees, traversal = _trees(members, percent), _Traversal(percent)
     if len(trees) == 1:
         traversal.within(*trees)
     else:
         traversal.between(*trees)
     return traversal.stars()
+
+
+def linked_pairs(members: Sequence[Member], percent: int) -> Iterator[tuple[int, int]]:
+    """Like :func:`connect`, but the groups of every pair of members that link, once each."""
+    trees = _trees(members, percent)
+    pending = [(trees[0], trees[-1])]
+    while pending:
+        a, b = pending.pop()
+        if not _may_link(a, b, percent):
+            continue
+        if a is b:
+            pending += combinations_with_replacement(a.children, 2)
+        elif a.children or b.children:
+            pending += product(a.children or (a,), b.children or (b,))
+        else:
+            yield a.some_group, b.some_group

@@ -66,6 +66,14 @@ def test_the_full_comparison_alone_finds_every_link(spark, monkeypatch):
     assert sorted(map(tuple, found), key=repr) == sorted(brute_force(rows), key=repr)
 
 
+def test_links_are_counted_once_each_across_buckets_and_blocks(spark):
+    rows = awkward_corpus()
+    sets = [(doc_id, set() if doc_id is None else shingles(text)) for doc_id, text in rows]
+    expected = [(i, sum(are_similar(a, b) for _, b in sets if b is not a)) for i, a in sets]
+    found = jaccard_groups(documents(spark, rows), count_links=True, block_tokens=2_000).collect()
+    assert sorted(((r.doc_id, r.n_links) for r in found), key=repr) == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_compare(spark, rows):
     assert sorted(map(tuple, jaccard_groups(documents(spark, rows)).collect())) == brute_force(rows)
@@ -86,9 +94,9 @@ def test_a_traversal_connects_what_all_pairs_connect(seed):
 
 @pytest.mark.parametrize("families", [1, 500])
 def test_a_traversal_prunes_nearly_all_pairs(monkeypatch, families):
-    compared, may_link = [], signature_trees._Traversal._may_link
+    compared, may_link = [], signature_trees._may_link
     monkeypatch.setattr(
-        signature_trees._Traversal, "_may_link", lambda *pair: compared.append(1) or may_link(*pair)
+        signature_trees, "_may_link", lambda *pair: compared.append(1) or may_link(*pair)
     )
     sets = [{*range(n % families * 50, n % families * 50 + 50), 10**6 + n} for n in range(1000)]
     assert len(connect(as_members(sets), 75)) == 1000 - families
