@@ -27,13 +27,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, proximity_graph
-from tallyhouse.llm.meetings import block_meetings
+from tallyhouse.llm.components import smallest_connected
+from tallyhouse.llm.meetings import block_meetings, deal_blocks
 from tallyhouse.llm.proximity_graph import NONE, GraphSettings
 from tallyhouse.llm.shards import matrix_of, overlapping_shards
 from tallyhouse.llm.tasks import ship_library
 from tallyhouse.llm.workspace import Stored, store
-from tallyhouse.operators.joins import fan_out, lookup, stack
-from tallyhouse.operators.traversal import connected_components
+from tallyhouse.operators.joins import fan_out, stack
 
 _ATTEMPTS = 3
 _ROWS_PER_AUDIT_STEP = 2_048
@@ -151,12 +151,13 @@ def _search(threshold: float, beam: int, meeting: pa.Table) -> pa.Table:
     return stars.filter(counts > 0)
 
 
-def _find_links(points: Stored, threshold: float, settings: IndexSettings) -> DataFrame:
+def _find_links(points: Stored, threshold: float, settings: IndexSettings) -> Stored:
     """Arcs from ``src`` to ``dst`` that connect what is linked, with shares of ``src``'s count."""
     twice_the_angle, half_the_angle = 2 * threshold**2 - 1, math.sqrt((1 + threshold) / 2)
-    placed = overlapping_shards(
+    shards = overlapping_shards(
         points.rows, points.size, settings.shard_rows, settings.overlap, twice_the_angle
     )
+    placed = shards.rows
     is_central = F.col("is_home") & (F.col("closeness") > half_the_angle + 1e-9)
     balls = (
         placed.where(is_central)
@@ -176,11 +177,10 @@ def _find_links(points: Stored, threshold: float, settings: IndexSettings) -> Da
         F.max(F.when(is_central, F.col("ball"))).over(of_vector).alias("section"),
         F.collect_list("shard").over(before).alias("lower_shards"),
     )
-    members = store(members, "members").rows
+    stored = store(members, "members")
     blocks = F.ceil(F.count("*") / settings.block_rows).alias("blocks")
-    sections = store(members.groupBy("shard", "section").agg(blocks), "sections").rows
-    members = lookup(members, sections, ["shard", "section"])
-    members = members.withColumn("block", F.pmod(F.xxhash64("shard", "vec_id"), "blocks"))
+    sections = store(stored.rows.groupBy("shard", "section").agg(blocks), "sections").rows
+    members = deal_blocks(stored.rows, sections, "shard", "vec_id")
 
     def build(block: pa.Table) -> pa.Table:
         return _build(settings.graph, block)
@@ -197,16 +197,20 @@ def _find_links(points: Stored, threshold: float, settings: IndexSettings) -> Da
         .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))))
         .toDF("vec_id", "neighbours")
     )
-    indexed = members.join(store(united, "graph").rows, "vec_id")
+    graph = store(united, "graph")
+    indexed = members.join(graph.rows, "vec_id")
     seated = block_meetings(
         indexed, sections, "shard", lambda a, b: F.coalesce(a.section != b.section, F.lit(True))
     )
     searched = (
-        fan_out(seated.withColumn("is_alone", F.col("host") == F.col("guest")), meeting_key)
+        fan_out(seated, meeting_key)
         .groupBy(*meeting_key)
         .applyInArrow(search, "src bigint, dst bigint, n_links bigint")
     )
-    return store(stack([searched, in_balls.toDF("src", "dst", "n_links")]), "links").rows
+    links = store(stack([searched, in_balls.toDF("src", "dst", "n_links")]), "links")
+    for table in (shards, stored, graph):
+        table.discard()
+    return links
 
 
 def _count_by_brute_force(
@@ -262,14 +266,15 @@ def near_duplicate_vectors(
     points = store(_unit_vectors(embeddings), "points")
     for _ in range(_ATTEMPTS):
         links = _find_links(points, threshold, settings)
-        counts = links.groupBy(F.col("src").alias("vec_id")).agg(F.sum("n_links").alias("n_links"))
+        counts = links.rows.groupBy("src").sum("n_links").toDF("vec_id", "n_links")
         recall = _audit(points.rows, counts, threshold, settings.audit_queries)
         if recall >= settings.min_recall:
             break
         settings = settings.widened()
     else:
         raise RuntimeError(f"the search found {recall:.1%} of the audited links; widen the index")
-    components = connected_components(links).select(F.col("node").alias("vec_id"), "component")
+    points.discard()
+    components = smallest_connected(links).toDF("vec_id", "component")
     own_id = F.col("vec_id").cast("bigint")
     rows = (
         embeddings.select(own_id)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flattened, lists_of, mix
-from tallyhouse.llm.workspace import store
+from tallyhouse.llm.workspace import Stored, store
 from tallyhouse.operators.joins import fan_out
 
 MAX_CHILDREN = 256
@@ -110,7 +110,7 @@ def _split_cells(
 
 def overlapping_shards(
     points: DataFrame, count: int, shard_rows: int, overlap: int, closest: float
-) -> DataFrame:
+) -> Stored:
     """Place each of ``count`` points (``vec_id``, ``vector``) in shards of about ``shard_rows``.
 
     Adds the ``shard``, the ``closeness`` to its centroid, and ``is_home`` for the nearest. Vectors
@@ -121,7 +121,11 @@ def overlapping_shards(
     placed = points.withColumns(
         {"shard": F.size("vector").cast("bigint"), "closeness": F.lit(0.0), "is_home": F.lit(True)}
     )
+    coarser = None
     for levels_left in reversed(range(levels)):
         rows_per_cell = shard_rows * shards ** (levels_left / levels)
-        placed = store(_split_cells(placed, rows_per_cell, overlap, closest), "shards").rows
-    return placed
+        finer = store(_split_cells(placed, rows_per_cell, overlap, closest), "shards")
+        if coarser:
+            coarser.discard()
+        placed, coarser = finer.rows, finer
+    return finer
