@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tallyhouse.llm import census as census_module
 from tallyhouse.llm.arrays import WHITE_SPACE, Words, folding_table
@@ -13,7 +14,9 @@ from tallyhouse.llm.workspace import store
 from tests.frames import frame
 
 
-def test_counts_ranks_and_first_places_hold_across_chunks(spark):
+@pytest.mark.parametrize("fan_out", [2, 3, 7])
+def test_counts_ranks_and_first_places_hold_across_chunks_and_relays(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(census_module, "MAX_FAN_OUT", fan_out)
     rng = random.Random(1)
     rows = [(0, 0, rng.randrange(-9, 9), n) for n in range(700)]
     rows += [(rng.randrange(40), rng.randrange(40), rng.randrange(-9, 9), n) for n in range(1400)]
