@@ -125,7 +125,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows equal in id, source and text are represented by the smallest of them.
     """
-    keyed = docs.select(_row_key().alias("row_key"), F.struct(*docs.columns).alias("row"))
+    keyed = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
     taken = plan.where("copies > 0").select("row_key", "copies")
     repeats = F.explode(F.sequence(F.lit(1), "copies"))
     repeated = one_row_per(keyed, "row_key").join(taken, "row_key").select("row", repeats)

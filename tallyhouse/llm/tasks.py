@@ -38,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def whole_text(column: str = "text") -> Column:
     """A text column in which null reads as the empty text."""
-    return F.coalesce(F.col(column), F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
