@@ -5,6 +5,8 @@ last return the columns of ``documents`` and leave out any others. Every stage r
 and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tallyhouse.llm.queries import SOURCE_WEIGHTS, packing_plan, training_labels
 from tallyhouse.llm.secret_scan import label_by_rules, learn_formats, redact_secrets
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
 from tallyhouse.llm.workspace import store
+from tallyhouse.session import build_session
 
 DOCUMENT = COLUMNS["documents"]
 
@@ -80,3 +83,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = result.rows, result
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store where each piece goes."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds the documents and labels")
+    parser.add_argument("output", help="a new folder for the packing plan")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
