@@ -246,8 +246,13 @@ def _without(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` outside ``spans``."""
     starts = F.array_prepend(spans.end, F.lit(0).cast("bigint"))
     ends = F.array_append(spans.start, F.length(data).cast("bigint"))
-    gaps = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+
+    def gaps(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda at, end: F.substring(whole, at + 1, end - at))
+
+    # As a lambda's argument the text is fetched from its row once, and not once for every gap.
+    pieces = F.transform(F.array(data), gaps)[0]
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
 def remove_repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
