@@ -21,13 +21,27 @@ def _text_unless_zero(seconds: str) -> Column:
 
 def duration_stats(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the runs, the failures, and four duration figures as seconds and as text."""
-    figures = {"total": F.sum, "mean": F.avg, "min": F.min, "max": F.max}
+    of_one_run = {
+        "run_count": F.lit(1),
+        "failed_runs": F.coalesce(has_failed().cast("int"), F.lit(0)),
+        **{f"{name}_seconds": F.col("duration_seconds") for name in ("total", "min", "max")},
+    }
+    return combined_duration_stats(runs.withColumns(of_one_run), by)
+
+
+def combined_duration_stats(stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The :func:`duration_stats` of coarser groups, from those of finer ones."""
+    figures = {
+        "total": F.sum("total_seconds"),
+        "mean": F.sum("total_seconds") / F.sum("run_count"),
+        "min": F.min("min_seconds"),
+        "max": F.max("max_seconds"),
+    }
     return (
-        runs.groupBy(*by)
+        stats.groupBy(*by)
         .agg(
-            F.count("*").alias("run_count"),
-            F.count_if(has_failed()).alias("failed_runs"),
-            *(f("duration_seconds").alias(f"{name}_seconds") for name, f in figures.items()),
+            *(sum_or_zero(name).alias(name) for name in ("run_count", "failed_runs")),
+            *(figure.alias(f"{name}_seconds") for name, figure in figures.items()),
         )
         .withColumns({f"{name}_text": _text_unless_zero(f"{name}_seconds") for name in figures})
     )

@@ -11,7 +11,6 @@ from tallyhouse.operators import job_log, run_statistics
 from tallyhouse.operators.calendars import DateRange
 from tallyhouse.operators.job_definitions import package_inventory, with_category_name
 from tallyhouse.operators.job_log import JOB_ON_SERVER, WHOLE_JOB, has_failed, job_runs
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sketches import approx_percentiles
 from tallyhouse.operators.time_intelligence import Sum, measure_pack
 from tallyhouse.sources.scratch import materialize
@@ -70,9 +69,9 @@ def package_run_stats(spark: SparkSession, source: str) -> DataFrame:
     """The executions, failures and durations of each package, whichever steps run it."""
     history, steps = load_tables(spark, source, "job_history", "job_steps")
     attempts = job_log.step_attempts(history, details=["job_id", "run_status"])
-    executions = attempts.join(package_inventory(steps), ["job_id", "step_id"])
-    package = ["package_server", "package_folder", "package_name"]
-    return run_statistics.duration_stats(executions, by=package)
+    step, package = ["job_id", "step_id"], ["package_server", "package_folder", "package_name"]
+    per_step = run_statistics.duration_stats(attempts, step).join(package_inventory(steps), step)
+    return run_statistics.combined_duration_stats(per_step, package)
 
 
 def runs_by_weekday_shift(spark: SparkSession, source: str) -> DataFrame:
@@ -124,9 +123,12 @@ def failed_run_cause(spark: SparkSession, source: str) -> DataFrame:
     )
     step_names = steps.select("job_id", "step_id", "step_name")
     causes = attempts.join(step_names, ["job_id", "step_id"], "left").select(
-        *(F.col(c).alias(f"cause_{c}") for c in ("instance_id", "step_id", "step_name", "message"))
+        F.col("instance_id").alias("entry"),
+        *(F.col(name).alias(f"cause_{name}") for name in ("step_id", "step_name", "message")),
     )
-    return lookup(explained, causes, ["cause_instance_id"])
+    # A run without a cause looks for its own id, which no attempt has, so that none share a key.
+    entry = F.coalesce("cause_instance_id", "instance_id")
+    return explained.withColumn("entry", entry).join(causes, "entry", "left").drop("entry")
 
 
 def slow_runs(spark: SparkSession, source: str, *, factor: float = 2) -> DataFrame:

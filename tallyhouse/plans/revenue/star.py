@@ -49,11 +49,11 @@ def snowflake_revenue(spark: SparkSession, source: str) -> DataFrame:
         "returned_revenue": F.sum(F.when(F.col("l_returnflag") == "R", line_price)),
     }
     order_measures = {"order_count": F.count("*"), "order_total": F.sum(money("o_totalprice"))}
+    places = with_dimensions(nations, [Link("n_regionkey", regions, "r_regionkey")])
     links = [
         Link("l_orderkey", orders, "o_orderkey"),
         Link("o_custkey", customers, "c_custkey"),
-        Link("c_nationkey", nations, "n_nationkey"),
-        Link("n_regionkey", regions, "r_regionkey"),
+        Link("c_nationkey", places, "n_nationkey"),
     ]
     attributes = {"r_name": "region_name", "n_name": "nation_name", "c_mktsegment": "segment"}
     facts = [Fact(lines, line_measures), Fact(orders, order_measures)]
