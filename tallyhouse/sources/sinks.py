@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import side_by_side
 
 BATCH = "load_batch"
-MAX_PARTITIONS = 1_000_000
+MAX_LISTED_PARTITIONS = 5_000
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -102,10 +102,13 @@ def replace_partition(
 
 
 def touched_partitions(rows: DataFrame, partition: str) -> Column:
-    """A filter on the partitions that ``rows`` fall into, which lets a scan skip all others."""
-    values = [row[0] for row in rows.select(partition).distinct().take(MAX_PARTITIONS + 1)]
-    if len(values) > MAX_PARTITIONS:
-        raise ValueError(f"{partition} has too many values to partition a table by")
+    """A filter that keeps the partitions that ``rows`` fall into, so that a scan can skip others.
+
+    Where they are too many to be worth listing, it keeps all partitions.
+    """
+    values = [row[0] for row in rows.select(partition).distinct().take(MAX_LISTED_PARTITIONS + 1)]
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return F.lit(True)
     touched = F.col(partition).isin(values)
     return touched | F.col(partition).isNull() if None in values else touched
 
