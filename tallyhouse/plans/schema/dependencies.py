@@ -57,9 +57,13 @@ def dependency_hierarchy(
     found = dependencies.hierarchy(*_nodes_and_keys(spark, source), max_depth)
     target = target or scratch_path(spark, "hierarchy")
     reports = {"databases_too_deep": found.too_deep, "tables_with_too_many_walks": found.overflowed}
-    for name, stored in publish_all(reports, target).items():
+    warnings = (
+        f"databases exceed {max_depth} levels and are left out",
+        "tables with too many walks have a null count",
+    )
+    for (name, stored), warning in zip(publish_all(reports, target).items(), warnings):
         if count := stored.count():
-            log.warning("%d %s are listed in %s/%s", count, name.replace("_", " "), target, name)
+            log.warning("%d %s: %s/%s", count, warning, target, name)
     return found.rows
 
 
