@@ -13,7 +13,7 @@ depends on nothing but the term and ``t``, so it stands for both in the signatur
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.tasks import whole_text
 
 SAMPLES = 64
@@ -39,7 +39,7 @@ def _lowest_bid(sample: int) -> Column:
     return F.expr(f"min(if({has_a_chance}, {bid}, double('inf')))")
 
 
-def _weighted_terms(texts: DataFrame) -> DataFrame:
+def _weighted_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
     """Each row's distinct terms with their counts, found inside the row and without a shuffle."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\x20\x09-\x0D]+"), 0)
     terms, ends, place = F.col("terms"), F.col("ends"), F.col("place")
@@ -54,12 +54,12 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     # Two bits fewer leave room to add a sample's number to a term without overflow.
     hashed = F.sort_array(F.transform(words, lambda word: F.shiftright(F.xxhash64(word), 2)))
     return (
-        texts.select("row", F.xxhash64("text").alias("variant"), hashed.alias("terms"))
+        texts.select(*keys, F.xxhash64("text").alias("variant"), hashed.alias("terms"))
         .withColumn("ends", F.array_compact(run_end))
-        .select("row", "variant", F.size(terms).alias("total"), runs.alias("runs"))
-        .select("row", "variant", "total", F.posexplode_outer("runs").alias("place", "run"))
+        .select(*keys, "variant", F.size(terms).alias("total"), runs.alias("runs"))
+        .select(*keys, "variant", "total", F.posexplode_outer("runs").alias("place", "run"))
         .select(
-            "row",
+            *keys,
             "variant",
             (F.coalesce(place, F.lit(0)) == 0).alias("is_first"),
             F.coalesce("run.term", F.lit(0)).alias("term"),
@@ -73,14 +73,17 @@ def fingerprint_texts(docs: DataFrame, *keys: str, samples: int = SAMPLES) -> Da
     """Return each row's ``keys`` and the ``fingerprint`` of its ``text``, in hexadecimal.
 
     Terms are the lower-cased words between ASCII white space, weighted by how often they occur.
+    Input that is partitioned by any of the keys isn't shuffled again.
+
     Equal texts have equal fingerprints. Null, empty and blank texts all share one, which agrees
     with no other; a text of any length is read whole. Rows with null or repeated keys each get
     their own result. Other columns are ignored, and no rows give no rows.
     """
-    texts = docs.select(F.struct(*keys).alias("row"), whole_text().alias("text"))
+    inner = [f"key_{number}" for number in range(len(keys))]
+    texts = docs.select(*keys, whole_text()).toDF(*inner, "text")
     bids = (
-        _weighted_terms(texts)
-        .groupBy("row", "variant")
+        _weighted_terms(texts, inner)
+        .groupBy(*inner, "variant")
         .agg(
             F.count_if("is_first").alias("copies"),
             F.array(*map(_lowest_bid, range(samples))).alias("bids"),
@@ -91,13 +94,13 @@ def fingerprint_texts(docs: DataFrame, *keys: str, samples: int = SAMPLES) -> Da
         "bids", lambda bid: F.lpad(F.hex(F.xxhash64(bid).bitwiseAND(mask)), DIGITS_PER_SAMPLE, "0")
     )
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
-    signed = bids.select("row", F.lower(F.array_join(digits, "")).alias("fingerprint"), each_copy)
-    return signed.select("row.*", "fingerprint")
+    signed = bids.select(*inner, F.lower(F.array_join(digits, "")).alias("fingerprint"), each_copy)
+    return signed.select(*inner, "fingerprint").toDF(*keys, "fingerprint")
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The share of samples on which two fingerprints agree: their estimated weighted similarity."""
-    a, b, width = as_column(first), as_column(second), DIGITS_PER_SAMPLE
-    starts = F.sequence(F.lit(1), F.length(a), F.lit(width))
-    agreeing = F.filter(starts, lambda at: F.substring(a, at, width) == F.substring(b, at, width))
-    return F.array_size(agreeing) / F.array_size(starts)
+    sample = F.lit(f".{{{DIGITS_PER_SAMPLE}}}")
+    samples = (F.regexp_extract_all(fingerprint, sample, 0) for fingerprint in (first, second))
+    agreeing = F.filter(F.zip_with(*samples, lambda a, b: a == b), lambda agrees: agrees)
+    return F.array_size(agreeing) * DIGITS_PER_SAMPLE / F.length(first)
