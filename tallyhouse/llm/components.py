@@ -1,7 +1,7 @@
 """Connected components of duplicate links, by contraction.
 
 Each node hooks onto its smallest neighbour, the resulting trees are flattened, and only the links
-between different trees go on to the next round. The trees at least halve every two rounds, and
+between different trees go on to the next step. The trees at least halve every two steps, and
 groups of duplicates, which come as stars, mostly vanish in the first.
 """
 

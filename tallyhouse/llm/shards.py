@@ -1,7 +1,7 @@
 """Overlapping cluster shards of unit vectors.
 
-Cells are split level by level, each by k-means on a bounded sample of its own, so no task or
-driver holds more than one cell's centroids. At each level a vector keeps its ``overlap`` nearest
+Cells are split level by level, each by k-means on a bounded sample of its own, so no single
+place holds more than one cell's centroids. At each level a vector keeps its ``overlap`` nearest
 cells; two near vectors are then all but sure to share one.
 """
 
