@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.automata import ALPHABET, PUNCTUATION, Automaton, infer_automaton
@@ -148,13 +148,11 @@ def learn_formats(examples: DataFrame, per_kind: int = EXAMPLES_PER_KIND) -> For
     characters that no candidate can have teach nothing and are left out.
     """
     usable = F.col("value").rlike(rf"\A[{ALPHABET}]{{1,{LONGEST_EXAMPLE}}}\z")
-    in_draw_order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
+    draw = F.xxhash64("value")
     drawn = (
-        examples.select("kind", "value")
-        .where(F.isnotnull("kind") & usable)
-        .distinct()
-        .withColumn("number", F.row_number().over(in_draw_order))
-        .where(F.col("number") <= per_kind)
+        examples.where(F.isnotnull("kind") & usable)
+        .groupBy("kind", F.pmod(draw, F.lit(per_kind)))
+        .agg(F.min_by("value", draw).alias("value"))
         .groupBy("kind")
         .agg(F.collect_list("value"))
     )
