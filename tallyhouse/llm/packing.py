@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -64,24 +64,22 @@ class BestFit:
         return chosen, self._capacity - free
 
 
-def _encoder(definition: str):
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@lru_cache(maxsize=1)
 def _id_memo(definition: str) -> WordMemo:
-    encode = _encoder(definition)
-    memo = WordMemo(encode)
-    if memo.of_texts(pa.array([_PROBE]))[0].tolist() != encode(_PROBE):
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    memo = WordMemo(partial(_encode, tokenizer))
+    if memo.of_texts(pa.array([_PROBE]))[0].tolist() != _encode(tokenizer, _PROBE):
         raise ValueError("packing needs a tokenizer that encodes each word on its own")
     return memo
 
 
-def _cut_texts(definition: Broadcast, end_id: int, capacity: int, texts: pa.Array) -> pa.Array:
-    ids, offsets = _id_memo(definition.value).of_texts(texts)
+def _cut_texts(memo: Broadcast, end_id: int, capacity: int, texts: pa.Array) -> pa.Array:
+    ids, offsets = memo.value.of_texts(texts)
     ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
     pieces = [
         [ids[at : min(at + capacity, end)].tobytes() for at in range(start, end, capacity)]
@@ -106,9 +104,8 @@ def token_pieces(
     null id. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_file, folder))
-    cut_texts = partial(_cut_texts, definition, end_id, capacity)
-    cut = map_texts(spark, "text", cut_texts, "array<binary>")
+    memo = spark.sparkContext.broadcast(_id_memo(read_tokenizer(tokenizer_file, folder)))
+    cut = map_texts(spark, "text", partial(_cut_texts, memo, end_id, capacity), "array<binary>")
     return docs.select("doc_id", F.posexplode(cut).alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -145,7 +142,7 @@ def pack_pieces(
     """Add to each piece (``doc_id``, ``piece``, ``length``) its ``sequence_id`` and ``offset``.
 
     Pieces are dealt by hash into lanes, each of which one packer streams through. They come in
-    rounds of about ``open_bins``, longest first, so that short pieces find the gaps that long ones
+    waves of about ``open_bins``, longest first, so that short pieces find the gaps that long ones
     left while these are still open. The result doesn't depend on how the input is partitioned.
 
     Repeated pieces are all placed, and ties go by ``doc_id`` and ``piece``. A piece of null or zero
@@ -155,8 +152,8 @@ def pack_pieces(
     ship_library(pieces.sparkSession)
     stored = store(pieces.drop("sequence_id", "offset"), "pieces")
     lanes = max(math.ceil(stored.size / pieces_per_lane), 1)
-    rounds = max(math.ceil(stored.size / lanes / open_bins), 1)
-    turn = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lanes * rounds))
+    waves = max(math.ceil(stored.size / lanes / open_bins), 1)
+    turn = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lanes * waves))
     dealt = stored.rows.select(
         (turn % lanes).alias("lane"), turn.alias("turn"), "length", F.struct("*").alias("row")
     )

@@ -58,5 +58,6 @@ def map_texts(
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, _slices(texts))
+            pa.default_memory_pool().release_unused()
 
     return per_text(whole_text(column))

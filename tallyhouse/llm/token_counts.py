@@ -9,7 +9,7 @@ truncation and budgets become lookups.
 
 import json
 import re
-from functools import lru_cache, partial
+from functools import partial
 from itertools import compress, pairwise
 
 import ahocorasick
@@ -32,7 +32,7 @@ class PrefixCounter:
     """Prefix counts under a byte-level BPE tokenizer, given as the text of its JSON file."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        self._definition, tokenizer = definition, Tokenizer.from_str(definition)
         self._pieces, self._model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
         self._fitting: dict[tuple[str, str], bool] = {}
         self._tokens = ahocorasick.Automaton()
@@ -43,6 +43,9 @@ class PrefixCounter:
         choices = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
         self._split_at_special_tokens = re.compile(f"({choices})").split
 
+    def __reduce__(self):
+        return type(self), (self._definition,)
+
     def _learn_fit(self, pair: tuple[str, str]) -> bool:
         if len(self._fitting) >= _REMEMBERED_PAIRS:
             self._fitting.clear()
@@ -112,13 +115,8 @@ def _require_byte_level(definition: str) -> None:
         raise ValueError("prefix counts need a byte-level BPE tokenizer without a normalizer")
 
 
-@lru_cache(maxsize=1)
-def _step_memo(definition: str) -> WordMemo:
-    return WordMemo(PrefixCounter(definition).steps)
-
-
-def _prefix_tables(definition: Broadcast, texts: pa.Array) -> pa.Array:
-    steps, offsets = _step_memo(definition.value).of_texts(texts)
+def _prefix_tables(memo: Broadcast, texts: pa.Array) -> pa.Array:
+    steps, offsets = memo.value.of_texts(texts)
     running = np.cumulative_sum(steps, dtype=np.int32, include_initial=True)
     return lists_of(running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets)), offsets)
 
@@ -133,7 +131,8 @@ def add_prefix_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None =
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_file, folder)
     _require_byte_level(definition)
-    tables = partial(_prefix_tables, spark.sparkContext.broadcast(definition))
+    memo = WordMemo(PrefixCounter(definition).steps)
+    tables = partial(_prefix_tables, spark.sparkContext.broadcast(memo))
     counted = docs.withColumn("prefix_tokens", map_texts(spark, "text", tables, "array<int>"))
     at_the_end = tokens_in_prefix("prefix_tokens", F.size("prefix_tokens"))
     return counted.withColumn("n_tokens", at_the_end)

@@ -39,7 +39,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordMemo:
-    """Remembers a list of integers per word, in Arrow arrays of at most about ``MEMO_BYTES``."""
+    """Remembers a list of integers per word, in Arrow arrays of at most about ``MEMO_BYTES``.
+
+    Broadcast it empty. A worker's copy then fills from task to task, and Spark drops it as soon as
+    that worker turns to other work.
+    """
 
     def __init__(self, compute: Callable[[str], list[int]]):
         self._compute = compute
