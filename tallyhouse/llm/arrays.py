@@ -54,14 +54,25 @@ def select_in_lists(offsets: np.ndarray, is_kept: np.ndarray) -> np.ndarray:
     return offsets_of(is_kept)[offsets]
 
 
-def distinct_in_lists(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each list's distinct values, ascending, with new offsets. Sorts ``values`` in place."""
+def sort_in_lists(values: np.ndarray, offsets: np.ndarray) -> None:
+    """Put each list in ascending order, in place."""
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:end].sort()
+
+
+def opens_run(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which values come first in their list or differ from the one before."""
     is_new = np.ones(len(values) + 1, bool)
     is_new[1:-1] = values[1:] != values[:-1]
     is_new[offsets] = True
-    return values[is_new[:-1]], select_in_lists(offsets, is_new[:-1])
+    return is_new[:-1]
+
+
+def distinct_in_lists(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each list's distinct values, ascending, with new offsets. Sorts ``values`` in place."""
+    sort_in_lists(values, offsets)
+    is_new = opens_run(values, offsets)
+    return values[is_new], select_in_lists(offsets, is_new)
 
 
 def eight_bytes_at(data: bytes) -> np.ndarray:
@@ -96,10 +107,11 @@ class Words:
         parts = mix(mix(self._first_bytes(at, np.minimum(left, 8))) + left.view(np.uint64))
         return np.add.reduceat(parts, offsets_of(lanes)[:-1])
 
-    def stem_hashes(self, width: int) -> np.ndarray:
-        """A hash of each word's first ``width`` bytes, at most seven."""
-        stems = self._first_bytes(self._starts, np.minimum(self._ends - self._starts, width))
-        return mix(stems + np.uint64(width))
+    def stems(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first ``width`` bytes, at most seven, of all longer words, with offsets."""
+        longer = np.flatnonzero(self._ends - self._starts > width)
+        stems = self._lanes[self._starts[longer]] << np.uint64(64 - 8 * width)
+        return mix(stems + np.uint64(width)), np.searchsorted(longer, self.offsets)
 
 
 def gram_hashes(words: np.ndarray, at: np.ndarray, shape: Sequence[int]) -> np.ndarray:

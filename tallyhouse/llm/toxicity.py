@@ -25,8 +25,8 @@ from tallyhouse.operators.joins import stack
 
 # The places of a feature's words: a word, two neighbours, and two that skip one or two words.
 GRAM_SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
-# A single word also counts by its first bytes, so that its inflections share what is learnt.
-STEM_BYTES = (4, 5, 6)
+# A longer word also counts by its first bytes, so that its inflections share what is learnt.
+STEM_BYTES = (4, 5, 6, 7)
 BYTES_PER_CHUNK = 1 << 20
 _WORDS = arrays.folding_table(arrays.WHITE_SPACE + string.punctuation.encode())
 _SEPARATORS_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -72,11 +72,11 @@ class ToxicityModel:
         margins = np.full(len(texts), self.bias)
         for hashes, offsets in _grams(texts):
             likely = np.flatnonzero(sieve[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)])
-            feature = np.searchsorted(self.features[:-1], hashes[likely])
-            is_known = self.features[feature] == hashes[likely]
-            text = np.searchsorted(offsets, likely[is_known], side="right") - 1
-            present = np.unique((text << 32) | feature[is_known])
-            margins += np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], len(texts))
+            present, offsets = _once_and_again(hashes[likely], np.searchsorted(likely, offsets))
+            feature = np.searchsorted(self.features[:-1], present)
+            weights = self.weights[feature] * (self.features[feature] == present)
+            text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+            margins += np.bincount(text, weights, len(texts))
         return pa.array(0.5 + 0.5 * np.tanh(margins / 2))
 
 
@@ -89,8 +89,20 @@ def _grams(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.n
         counts = np.maximum(np.diff(words.offsets) - shape[-1], 0)
         at = arrays.ranges(words.offsets[:-1], counts)
         yield arrays.gram_hashes(hashes, at, shape), arrays.offsets_of(counts)
-    for width in STEM_BYTES:
-        yield words.stem_hashes(width), words.offsets
+    yield from map(words.stems, STEM_BYTES)
+
+
+def _once_and_again(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's features: one for every distinct hash, and a second for those that come again.
+
+    That tells a passing mention from insistence, while no number of repeats outweighs the rest of
+    the text. The two differ in the lowest bit only.
+    """
+    features = hashes >> 1 << 1
+    arrays.sort_in_lists(features, offsets)
+    features |= ~arrays.opens_run(features, offsets)
+    is_new = arrays.opens_run(features, offsets)
+    return features[is_new], arrays.select_in_lists(offsets, is_new)
 
 
 class _Examples:
@@ -103,7 +115,7 @@ class _Examples:
         hashes, offsets = zip(*_grams(sample["text"]))
         owners = [np.repeat(np.arange(sample.num_rows), np.diff(each)) for each in offsets]
         by_text = np.concatenate(hashes)[np.argsort(np.concatenate(owners), kind="stable")]
-        features, self._offsets = arrays.distinct_in_lists(by_text, sum(offsets))
+        features, self._offsets = _once_and_again(by_text, sum(offsets))
         self.keys = [features]
 
     def finish(self, tally: Tally) -> pa.Table:

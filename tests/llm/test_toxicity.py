@@ -40,6 +40,21 @@ def test_a_sparse_model_learns_a_skip_gram_and_reads_whole_texts(spark, labelled
     assert all(0 <= row.score <= 1 and row.size == "clash" for row in scored)
 
 
+def test_a_stem_that_comes_again_differs_from_a_mention_and_from_the_bare_word(spark):
+    rng = random.Random(3)
+
+    def text(case):
+        """Made up for the test: only several longer forms of one word are an insult."""
+        forms = [f"grumble{prose(rng, 1)}" for _ in range(2)]
+        chosen = (forms, forms[:1], ["grumble"] * 3)[case % 3]
+        return " ".join(f"{prose(rng, 8)} {word}" for word in chosen)
+
+    docs = documents(spark, [(n, text(n)) for n in range(660)])
+    labels = [(n, int(n % 3 == 0)) for n in range(660)]
+    scored = score_toxicity(docs, train_toxicity(docs, frame(spark, LABELS, labels[:600])))
+    assert dict(rows_of(scored.where("doc_id >= 600"), "doc_id", "predicted")) == dict(labels[600:])
+
+
 def test_the_sample_keeps_to_its_bounds(labelled):
     assert _labelled_sample(*labelled, Training(documents_per_label=7)).size == 14
     by_size = _labelled_sample(*labelled, Training(bytes_per_label=1000))
@@ -71,4 +86,4 @@ def test_accuracy_on_held_out_documents(spark, large):
     labels = pq.read_table(f"{large}/labels.parquet").to_pandas()
     held_out = toxicity_scores(spark, large).where("held_out").toArrow().to_pandas().merge(labels)
     caught = held_out.groupby("toxic").predicted.mean()
-    assert caught[1] > 0.85 and caught[0] < 0.01
+    assert caught[1] > 0.9 and caught[0] < 0.01
