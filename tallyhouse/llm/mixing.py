@@ -2,12 +2,14 @@
 
 Each source is taken whole as many times as its target allows. For the fraction that is left, every
 document draws an exponential key divided by its quality. In key order that is a weighted sample
-without replacement, and its running total of words is cut off at the budget.
+without replacement, and its running total of words is cut off at the budget. The documents next in
+line then close the gap that the cut leaves.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import one_row_per
@@ -16,7 +18,7 @@ from tallyhouse.llm.workspace import store
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import number_rows, running_totals
 
-DOCUMENTS_PER_SLICE = 2_000
+NEXT_IN_LINE = 256
 LOWEST_QUALITY = 1e-3
 
 Weigher = Callable[[DataFrame], DataFrame]
@@ -65,6 +67,46 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
         level = raised
 
 
+def _key_slice(key: Column, documents: Column) -> Column:
+    """Cut a source's keys, in order, into slices of at most about the root of its ``documents``.
+
+    Quality only shifts the logarithm of a key, whose density never exceeds 1/e. The bound thus
+    holds for any spread of qualities, also where a third of the source is junk.
+    """
+    return F.floor(F.log(key) * F.sqrt(documents) / math.e)
+
+
+def _closing_the_gaps(summed: DataFrame) -> DataFrame:
+    """The ``serial`` of each document behind its source's cut that is taken as well.
+
+    That is either the one across the cut or, passing over it, those next in line that still fit:
+    whichever ends nearer to the budget. ``room`` is what the documents ahead leave of that.
+    """
+    in_line = Window.partitionBy("source").orderBy(F.desc("room"))
+    queues = (
+        summed.where("size > 0 AND size > room")
+        .withColumn("place", F.row_number().over(in_line))
+        .where(F.col("place") <= NEXT_IN_LINE)
+        .groupBy("source")
+        .agg(
+            F.max("room").alias("gap"),
+            F.sort_array(F.collect_list(F.struct("place", "size", "serial"))).alias("queue"),
+        )
+    )
+
+    def choice(gap: Column, serials: Column) -> Column:
+        return F.struct(gap.alias("gap"), serials.cast("array<bigint>").alias("serials"))
+
+    def take_if_it_fits(so_far: Column, document: Column) -> Column:
+        taken = choice(so_far.gap - document.size, F.array_append(so_far.serials, document.serial))
+        return F.when(document.size <= so_far.gap, taken).otherwise(so_far)
+
+    gap, across = F.col("gap"), F.col("queue")[0]
+    filled = F.aggregate("queue", choice(gap, F.array()), take_if_it_fits)
+    nearer = F.least(filled, choice(across.size - gap, F.array(across.serial)))
+    return queues.select(F.explode(nearer.serials).alias("serial"))
+
+
 def plan_mix(
     docs: DataFrame,
     weigh: Weigher,
@@ -78,9 +120,10 @@ def plan_mix(
 
     The targets divide ``share`` of all words by the weights that ``weigh`` adds to a table of the
     sources. None exceeds ``max_epochs`` times its source; the excess goes to the others. Documents
-    are taken whole, so a source misses its target by at most half a document. ``quality`` defaults
-    to :func:`prose_share`. Returns for each row ``doc_id``, ``source``, ``size`` in words,
-    ``source_size``, ``target``, ``copies``, ``taken`` and a ``row_key`` for :func:`apply_mix`.
+    are taken whole, so a source misses its target by at most half a document, and mostly by less
+    than a short one. ``quality`` defaults to :func:`prose_share`. Returns for each row ``doc_id``,
+    ``source``, ``size`` in words, ``source_size``, ``target``, ``copies``, ``taken`` and a
+    ``row_key`` for :func:`apply_mix`.
 
     The null source is a source like any other. A null, empty or blank text has size 0 and is never
     taken; a text of any length is counted whole. A quality that is null, not a number or below
@@ -96,26 +139,29 @@ def plan_mix(
         _row_key().alias("row_key"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    sized = store(sized, "sizes").rows
-    sources = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"),
-        F.avg("quality").alias("mean_quality"),
-        F.ceil(F.count("*") / DOCUMENTS_PER_SLICE).alias("slices"),
+    sized = store(sized, "sizes")
+    sources = sized.rows.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
     sources = _with_targets(store(weigh(sources), "sources").rows, share, max_epochs)
 
     uniform = (F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 12) + 0.5) / 2.0**52
-    keyed = lookup(sized, sources, ["source"]).withColumn("key", -F.log(uniform) / F.col("quality"))
-    # The keys' distribution function cuts even the largest source into slices of about equal size.
-    key_slice = F.floor(-F.expm1(-F.col("key") * F.col("mean_quality")) * F.col("slices"))
+    key = -F.log(uniform) / F.col("quality")
+    keyed = lookup(sized.rows, sources, ["source"]).withColumn("key", key)
     order = F.struct("key", "row_key", "serial")
-    summed = running_totals(keyed, ["source"], order, key_slice, sums=["size"])
-
+    key_slice = _key_slice(F.col("key"), F.col("documents"))
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
     epochs = F.floor(F.try_divide(target, source_size))
-    is_drawn = F.col("running_size") - size / 2 < target - epochs * source_size
+    room = target - epochs * source_size - (F.col("running_size") - size)
+    summed = running_totals(keyed, ["source"], order, key_slice, sums=["size"])
+    summed = store(summed.withColumn("room", room).drop("quality", "key"), "running-sizes").rows
+    sized.discard()
+
+    closing = _closing_the_gaps(summed).withColumn("closes_gap", F.lit(True))
+    is_drawn = F.coalesce("closes_gap", size <= F.col("room"))
     copies = F.when(size > 0, epochs + is_drawn.cast("bigint")).otherwise(0)
-    return summed.withColumns({"copies": copies, "taken": copies * size}).select(
+    decided = summed.join(closing, "serial", "left")
+    return decided.withColumns({"copies": copies, "taken": copies * size}).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies", "row_key"
     )
 

@@ -3,8 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import mixing
-from tallyhouse.llm.mixing import apply_mix, plan_mix, weights_by_name, weights_in_turn
+from tallyhouse.llm.mixing import _key_slice, apply_mix, plan_mix, weights_by_name, weights_in_turn
 from tests.comparing import rows_of
 from tests.frames import frame
 from tests.llm.corpora import with_clashing_columns
@@ -13,8 +12,7 @@ SCHEMA = "doc_id bigint, source string, text string"
 IN_TURN = weights_in_turn([5, 2, 1])
 
 
-def test_targets_are_capped_reshared_and_met_after_whole_epochs(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "DOCUMENTS_PER_SLICE", 20)
+def test_targets_are_capped_reshared_and_met_after_whole_epochs(spark):
     documents = {"B": 2, "a": 30, "é": 300, None: 68}
     sources = [source for source, count in documents.items() for _ in range(count)]
     docs = frame(spark, SCHEMA, [(n, source, "w\t" * 10) for n, source in enumerate(sources)])
@@ -38,6 +36,26 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     assert drawn.total() == 1000 and drawn[0] == pytest.approx(745, abs=45)
 
 
+def test_slices_stay_small_where_a_third_of_a_source_is_junk(spark):
+    quality = F.when(F.col("id") % 3 == 0, 0.001).otherwise(0.9)
+    keys = spark.range(90_000, numPartitions=2).select((-F.log(F.rand(1)) / quality).alias("key"))
+    slices = keys.groupBy(_key_slice(F.col("key"), F.lit(90_000))).count().collect()
+    assert max(row["count"] for row in slices) <= 300 and len(slices) < 3_000
+
+
+def test_the_gap_at_the_cut_is_closed_by_whatever_ends_nearer(spark):
+    sizes = {"skips": [30, 200, 50, 40, 0, 19, 2], "crosses": [30, 72, 50, 40]}
+    rows = [(n, name, "w " * size) for name in sizes for n, size in enumerate(sizes[name])]
+    in_order_of_ids = F.pow(1e20, 7 - F.col("doc_id"))
+    share = 200 / sum(map(sum, sizes.values()))
+    docs = frame(spark, SCHEMA, rows)
+    plan = plan_mix(docs, weights_in_turn([1]), quality=in_order_of_ids, share=share)
+    assert set(rows_of(plan.where("taken > 0"), "source", "taken")) == {
+        *(("skips", size) for size in (30, 50, 19)),
+        *(("crosses", size) for size in (30, 72)),
+    }
+
+
 def test_odd_rows(spark):
     rows = [(1, "s", None), (2, "s", " "), (3, "empty", ""), (4, "unnamed", "w " * 100_000)]
     rows += [(None, "s", "no id")] + [(5, "s", "again and again")] * 10
