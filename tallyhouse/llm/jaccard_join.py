@@ -27,8 +27,8 @@ from tallyhouse.llm import arrays
 from tallyhouse.llm.census import Tally, census
 from tallyhouse.llm.components import relabel, smallest_connected
 from tallyhouse.llm.meetings import block_meetings, deal_blocks
+from tallyhouse.llm.repeated_rows import distinct_texts, each_copy
 from tallyhouse.llm.signature_trees import Member, connect, linked_pairs, surplus
-from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.workspace import store
 from tallyhouse.operators.joins import fan_out, stack
 
@@ -39,7 +39,7 @@ DOCUMENTS_PER_BLOCK = 256
 _PAIRS_PER_BATCH = 10_000
 _WORDS = arrays.folding_table(arrays.WHITE_SPACE)
 
-_SETS = "doc_id bigint, size bigint, tokens binary"
+_SETS = "doc_id bigint, copies bigint, size bigint, tokens binary"
 _BUCKETS = f"{_SETS}, buckets array<struct<hub: bigint, reach: bigint>>"
 
 
@@ -53,7 +53,7 @@ class _ShingleSets:
     places = ()
 
     def __init__(self, shingle_words: int, percent: int, docs: pa.Table):
-        self._ids, self._percent = docs["doc_id"], percent
+        self._ids, self._copies, self._percent = docs["doc_id"], docs["copies"], percent
         words = arrays.Words(docs["text"], _WORDS)
         lengths = np.diff(words.offsets)
         starts = arrays.offsets_of(np.maximum(lengths, shingle_words))
@@ -75,15 +75,15 @@ class _ShingleSets:
         for row in np.flatnonzero(could_link & self._ids.is_valid().to_numpy()):
             own = slice(offsets[row], offsets[row + 1])
             tokens[row] = shared[own][np.argsort(counts[own], kind="stable")].tobytes()
-        columns = [self._ids, sizes, pa.array(tokens, pa.binary())]
-        return pa.table(columns, ["doc_id", "size", "tokens"])
+        columns = [self._ids, self._copies, sizes, pa.array(tokens, pa.binary())]
+        return pa.table(columns, ["doc_id", "copies", "size", "tokens"])
 
 
 class _Prefixes:
     """Adds each set's buckets: a hub, and the shingles left from the first that has this hub."""
 
     def __init__(self, percent: int, sets: pa.Table):
-        self._sets = sets.select(["doc_id", "size", "tokens"])
+        self._sets = sets.select(["doc_id", "copies", "size", "tokens"])
         tokens = [np.frombuffer(each.as_buffer(), np.uint64) for each in sets["tokens"]]
         sizes, shared = sets["size"].to_numpy(), np.array([len(each) for each in tokens])
         lengths = shared - _least_overlap(sizes, percent) + 1
@@ -207,7 +207,7 @@ def _with_link_counts(
 ) -> DataFrame:
     """Add ``n_links``. Sets of one size with the same shared shingles are compared as one."""
     kinds = bucketed.groupBy("size", "tokens").agg(
-        F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+        F.sum("copies").alias("copies"), F.first("buckets").alias("buckets")
     )
     kinds = store(kinds.withColumn("group", F.monotonically_increasing_id()), "kinds").rows
     members = kinds.select("*", F.explode("buckets.hub").alias("hub")).withColumns(
@@ -223,11 +223,15 @@ def _with_link_counts(
     seated = seated.select(*meeting, *Member._fields, "copies", "lower_hubs", "is_alone")
     found = _meet(seated, meeting, partial(_count_links, percent)).toDF("group", "links")
     copies_link = surplus(F.length("tokens") / 8, F.col("size"), percent) >= 0
-    own = kinds.where(copies_link).select("group", F.col("copies") - 1)
-    counts = found.union(own).groupBy("group").agg(F.sum("links").alias("n_links"))
-    counted = kinds.join(counts, "group").select("size", "tokens", "n_links")
+    counts = found.groupBy("group").agg(F.sum("links").alias("links"))
+    counted = kinds.join(counts, "group", "left").select(
+        "size", "tokens", "links", F.when(copies_link, F.col("copies")).alias("alike")
+    )
     candidates = sets.dropna(subset="tokens").join(counted, ["size", "tokens"], "left")
-    return stack([candidates, sets.where(F.isnull("tokens"))]).fillna(0, "n_links")
+    repeats = F.when(F.isnotnull("doc_id") & (F.col("size") > 0), F.col("copies"))
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce("alike", repeats, F.lit(1)) - 1
+    everything = stack([candidates, sets.where(F.isnull("tokens"))])
+    return everything.select(*sets.columns, n_links.alias("n_links"))
 
 
 def jaccard_groups(
@@ -253,10 +257,9 @@ def jaccard_groups(
     """
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be from 1 to 100, and a shingle needs a word")
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    chunks = (texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) / BYTES_PER_CHUNK
+    texts, shingle_sets = distinct_texts(docs), partial(_ShingleSets, shingle_words, percent)
     sets = store(
-        census(texts, chunks, partial(_ShingleSets, shingle_words, percent), _SETS),
+        census(texts.rows, texts.bytes / BYTES_PER_CHUNK, shingle_sets, _SETS),
         "shingle-sets",
         tokens=F.coalesce(F.sum(F.length("tokens") / 8), F.lit(0)),
     )
@@ -276,7 +279,7 @@ def jaccard_groups(
     if count_links:
         grouped = _with_link_counts(grouped, bucketed.rows, percent, block_tokens)
     named = grouped.withColumnsRenamed({"size": "n_shingles", "group": "component_id"})
-    result = store(named.drop("tokens"), "jaccard-groups")
+    result = store(each_copy(named.drop("tokens")), "jaccard-groups")
     sets.discard()
     bucketed.discard()
     return result.rows

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN, eight_bytes_at, offsets_of, ranges, runs_of
 from tallyhouse.llm.census import Tally, census
+from tallyhouse.llm.repeated_rows import distinct_texts
 from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.workspace import Stored, store
 from tallyhouse.operators.joins import lookup
@@ -185,6 +186,14 @@ class _RankPairs(_Regions):
         return self.rows(begins, ends - self._overhang, symbols)
 
 
+def _as_bytes(docs: DataFrame) -> DataFrame:
+    """Each row's id, its text as ``bytes``, and a ``variant`` that tells texts of one id apart."""
+    data = whole_text().cast("binary")
+    return docs.select(
+        F.col("doc_id").cast("bigint"), F.xxhash64(data).alias("variant"), data.alias("bytes")
+    )
+
+
 def _whole_regions(texts: DataFrame, min_length: int) -> DataFrame:
     """All windows of all texts, in regions of bounded length."""
     windows = F.length("bytes").cast("bigint") - (min_length - 1)
@@ -211,11 +220,11 @@ def _next_pass(regions: Stored, step: partial, chunk_bytes: int, ranked: bool =
     return following
 
 
-def _repeated_windows(texts: DataFrame, min_length: int) -> DataFrame:
+def _repeated_windows(docs: DataFrame, min_length: int) -> DataFrame:
     """Disjoint runs of ``windows`` from ``start``, which together are all that occurred before."""
     shared_anchors = partial(_SharedAnchors, min_length)
-    chunks = (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) / BYTES_PER_CHUNK
-    whole = _whole_regions(texts, min_length)
+    texts = distinct_texts(docs)
+    whole, chunks = _whole_regions(_as_bytes(texts.rows), min_length), texts.bytes / BYTES_PER_CHUNK
     regions = _store_regions(census(whole, chunks, shared_anchors, _REGIONS))
     regions = _next_pass(regions, partial(_EqualStretches, min_length), BYTES_PER_CHUNK)
     copies = store(regions.rows.where(F.isnull("symbols")), "copied-stretches")
@@ -269,19 +278,15 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
     """
     if min_length < 2:
         raise ValueError("a repeated string must have at least two bytes")
-    data = whole_text().cast("binary")
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64(data).alias("variant"), data.alias("bytes")
-    )
     covered = _span(F.col("start"), F.col("start") + F.col("windows") + (min_length - 1))
     cuts = (
-        _repeated_windows(texts, min_length)
+        _repeated_windows(docs, min_length)
         .groupBy("doc_id", "variant")
         .agg(F.sort_array(F.collect_set(covered)).alias("spans"))
         .select("doc_id", "variant", _merged(F.col("spans")).alias("removed"))
     )
     return (
-        lookup(texts, cuts, ["doc_id", "variant"])
+        lookup(_as_bytes(docs), cuts, ["doc_id", "variant"])
         .withColumn("removed", F.coalesce("removed", F.array()))
         .select(
             "doc_id",
