@@ -4,8 +4,10 @@
 2. A vector's adjacency lists from all its shards are united.
 3. In each shard, every vector searches the united graph greedily from the medoids, and the search
    widens for as long as it meets points in range. What it finds is verified in double precision.
-4. The link counts of a sample are audited against brute force over all rows. Short of the recall
-   asked for, the search is repeated with more overlap and a wider beam.
+4. The link counts of a sample are audited against brute force over all rows. Where the sample has
+   too few links to tell, *probes* are planted in the index at the link angle from its vectors, and
+   have to be found too. Short of the recall asked for, the search is repeated with more overlap and
+   a wider beam.
 
 Links are counted and reduced to stars where they are found, so no group is expanded into pairs. A
 mass of vectors within half the link angle of a centroid is a *ball*: by the triangle inequality all
@@ -13,6 +15,7 @@ of them link, so only their links to the outside are searched for.
 """
 
 import math
+import random
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -36,6 +39,8 @@ from tallyhouse.llm.workspace import Stored, store
 from tallyhouse.operators.joins import fan_out, stack
 
 _ATTEMPTS = 3
+# With this many linked vectors, a recall of 90% passes for 95% in about one audit of a hundred.
+_ENOUGH_LINKED = 200
 _ROWS_PER_AUDIT_STEP = 2_048
 
 
@@ -63,6 +68,22 @@ class NearDuplicates(NamedTuple):
     recall: float
 
 
+class _Probes(NamedTuple):
+    """Planted vectors with consecutive ids, and for each the id of the vector that it links to."""
+
+    first_id: int = 0
+    origins: np.ndarray = np.zeros(0, np.int64)
+
+    def include(self, ids: np.ndarray | Column) -> np.ndarray | Column:
+        return (ids >= self.first_id) & (ids < self.first_id + len(self.origins))
+
+    def origins_of(self, ids: np.ndarray) -> np.ndarray:
+        """The ids, with each probe's replaced by that of its origin."""
+        origins, is_probe = ids.copy(), self.include(ids)
+        origins[is_probe] = self.origins[ids[is_probe] - self.first_id]
+        return origins
+
+
 def _unit_vectors(embeddings: DataFrame) -> DataFrame:
     def scaled(by: Column) -> Column:
         return F.zip_with("vector", F.array_repeat(by, F.size("vector")), lambda x, s: x / s)
@@ -123,8 +144,11 @@ def _smallest_linked(ids: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     return ids[order[labels]]
 
 
-def _search(threshold: float, beam: int, meeting: pa.Table) -> pa.Table:
-    """The verified links of one block within itself, or those of a guest block into it."""
+def _search(threshold: float, beam: int, probes: _Probes, meeting: pa.Table) -> pa.Table:
+    """The verified links of one block within itself, or those of a guest block into it.
+
+    A probe connects nothing; it gets an arc to itself if it was linked to its origin.
+    """
     meeting = meeting.sort_by([("is_host", "descending"), ("vec_id", "ascending")])
     hosts = meeting.filter(meeting["is_host"])
     is_alone = meeting["is_alone"][0].as_py()
@@ -146,19 +170,27 @@ def _search(threshold: float, beam: int, meeting: pa.Table) -> pa.Table:
         linked &= found & ~_met_before(guests, hosts)
     guest, host = np.nonzero(linked)
     ids, guest = meeting["vec_id"].to_numpy(), guest + first_guest
-    counts = np.bincount(guest, minlength=len(ids)) + np.bincount(host, minlength=len(ids))
+    is_probe, origins = probes.include(ids), probes.origins_of(ids)
+    is_hit = (is_probe[guest] != is_probe[host]) & (origins[guest] == origins[host])
+    hits = np.where(is_probe[guest], guest, host)[is_hit]
+    is_real = ~is_probe[guest] & ~is_probe[host]
+    guest, host = guest[is_real], host[is_real]
+    counts = np.bincount(np.concatenate([guest, host, hits]), minlength=len(ids))
     stars = pa.table({"src": ids, "dst": _smallest_linked(ids, guest, host), "n_links": counts})
     return stars.filter(counts > 0)
 
 
-def _find_links(points: Stored, threshold: float, settings: IndexSettings) -> Stored:
+def _find_links(
+    points: DataFrame, size: int, probes: _Probes, threshold: float, settings: IndexSettings
+) -> Stored:
     """Arcs from ``src`` to ``dst`` that connect what is linked, with shares of ``src``'s count."""
     twice_the_angle, half_the_angle = 2 * threshold**2 - 1, math.sqrt((1 + threshold) / 2)
     shards = overlapping_shards(
-        points.rows, points.size, settings.shard_rows, settings.overlap, twice_the_angle
+        points, size, settings.shard_rows, settings.overlap, twice_the_angle
     )
     placed = shards.rows
     is_central = F.col("is_home") & (F.col("closeness") > half_the_angle + 1e-9)
+    is_central &= ~probes.include(F.col("vec_id"))
     balls = (
         placed.where(is_central)
         .groupBy("shard")
@@ -186,7 +218,7 @@ def _find_links(points: Stored, threshold: float, settings: IndexSettings) -> St
         return _build(settings.graph, block)
 
     def search(meeting: pa.Table) -> pa.Table:
-        return _search(threshold, settings.graph.beam, meeting)
+        return _search(threshold, settings.graph.beam, probes, meeting)
 
     block_key, meeting_key = ["shard", "section", "block"], ["shard", "host", "guest"]
     united = (
@@ -231,20 +263,53 @@ def _count_by_brute_force(
                     yield pa.record_batch([ids, counts], ["vec_id", "links"]).filter(counts > 0)
 
 
-def _audit(points: DataFrame, counts: DataFrame, threshold: float, queries: int) -> float:
-    """The recall of a sample's links, taken over links or over vectors, whichever is lower."""
-    sample = points.orderBy(F.xxhash64("vec_id")).limit(queries).toArrow()
+def _true_counts(points: DataFrame, sample: pa.Table, threshold: float) -> Stored:
+    """The number of ``links`` of each vector of the sample that has any."""
     shared = points.sparkSession.sparkContext.broadcast(sample)
     count_links = partial(_count_by_brute_force, shared, threshold)
-    found, true = F.coalesce("n_links", F.lit(0)), F.col("links")
-    return (
-        points.mapInArrow(count_links, "vec_id bigint, links bigint")
-        .groupBy("vec_id")
-        .agg(F.sum("links").alias("links"))
-        .join(counts, "vec_id", "left")
-        .agg(F.least(F.avg(found / true), F.sum(found) / F.sum(true), F.lit(1.0)))
-        .first()[0]
-    )
+    counted = points.mapInArrow(count_links, "vec_id bigint, links bigint")
+    return store(counted.groupBy("vec_id").agg(F.sum("links").alias("links")), "true-counts")
+
+
+def _turned(vector: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """A unit vector at that ``cosine`` from the given one; on a line there is nowhere to turn."""
+    if len(vector) == 1:
+        return vector
+    aside = rng.normal(size=len(vector))
+    aside -= (aside @ vector) * vector
+    return cosine * vector + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
+
+
+def _make_probes(
+    embeddings: DataFrame, sample: pa.Table, threshold: float
+) -> tuple[_Probes, DataFrame]:
+    """Vectors that only just link to those of the sample, under ids that no row has."""
+    origins = sample.take(np.arange(max(sample.num_rows, _ENOUGH_LINKED)) % sample.num_rows)
+    draws, own_id = random.Random("probes"), F.col("vec_id").cast("bigint")
+    while True:
+        first_id = draws.getrandbits(62)
+        if embeddings.where(own_id.between(first_id, first_id + origins.num_rows)).isEmpty():
+            break
+    rng, cosine = np.random.default_rng(first_id), min(threshold + 1e-9, 1.0)
+    vectors = [_turned(vector.values.to_numpy(), cosine, rng) for vector in origins["vector"]]
+    planted = pa.table({"vec_id": first_id + np.arange(len(vectors)), "vector": vectors})
+    probes = _Probes(first_id, origins["vec_id"].to_numpy())
+    return probes, embeddings.sparkSession.createDataFrame(planted)
+
+
+def _audit(truth: Stored, probes: _Probes, counts: DataFrame) -> float:
+    """The lowest recall: over the sample's links, over its vectors, or over the probes.
+
+    With neither links nor probes, the sample was the whole table and there is nothing to miss.
+    """
+    recalls = []
+    if truth.size:
+        found, true = F.coalesce("n_links", F.lit(0)), F.col("links")
+        audited = truth.rows.join(counts, "vec_id", "left")
+        recalls += audited.agg(F.avg(found / true), F.sum(found) / F.sum(true)).first()
+    if len(probes.origins):
+        recalls.append(counts.where(probes.include(F.col("vec_id"))).count() / len(probes.origins))
+    return min([*recalls, 1.0])
 
 
 def near_duplicate_vectors(
@@ -253,7 +318,8 @@ def near_duplicate_vectors(
     """Link rows whose ``embedding`` vectors have a cosine of ``threshold`` or more.
 
     Returns for each row ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable) and
-    ``kept`` (whether that is its own). No link is false; too low a recall raises.
+    ``kept`` (whether that is its own). No link is false; too low a recall raises. Where links are
+    rare, the recall is that of links right at the threshold, which are the hardest to find.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and so do vectors of different lengths. A row without an id links with nothing, has a null
@@ -264,16 +330,23 @@ def near_duplicate_vectors(
         raise ValueError("the threshold must lie between 0 and 1")
     ship_library(embeddings.sparkSession)
     points = store(_unit_vectors(embeddings), "points")
+    sample = points.rows.orderBy(F.xxhash64("vec_id")).limit(settings.audit_queries).toArrow()
+    truth = _true_counts(points.rows, sample, threshold)
+    probes, indexed = _Probes(), points.rows
+    if truth.size < _ENOUGH_LINKED and sample.num_rows < points.size:
+        probes, planted = _make_probes(embeddings, sample, threshold)
+        indexed = stack([indexed, planted])
     for _ in range(_ATTEMPTS):
-        links = _find_links(points, threshold, settings)
+        links = _find_links(indexed, points.size + len(probes.origins), probes, threshold, settings)
         counts = links.rows.groupBy("src").sum("n_links").toDF("vec_id", "n_links")
-        recall = _audit(points.rows, counts, threshold, settings.audit_queries)
+        recall = _audit(truth, probes, counts)
         if recall >= settings.min_recall:
             break
         settings = settings.widened()
     else:
         raise RuntimeError(f"the search found {recall:.1%} of the audited links; widen the index")
     points.discard()
+    truth.discard()
     components = smallest_connected(links).toDF("vec_id", "component")
     own_id = F.col("vec_id").cast("bigint")
     rows = (

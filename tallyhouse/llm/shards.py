@@ -2,11 +2,9 @@
 
 Cells are split level by level, each by k-means on a bounded sample of its own, so no single
 place holds more than one cell's centroids. At each level a vector keeps its ``overlap`` nearest
-cells; two near vectors are then all but sure to share one.
+cells. Every level is another chance to part two near vectors, so the overlap grows with the levels.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,6 +15,7 @@ from tallyhouse.llm.workspace import Stored, store
 from tallyhouse.operators.joins import fan_out
 
 MAX_CHILDREN = 256
+OVERLAP_PER_LEVEL = 4
 SAMPLE_PER_CHILD = 32
 ROWS_PER_ROUTING = 8_192
 _ITERATIONS = 6
@@ -51,16 +50,16 @@ def _centroids(sample: pa.Table, closest: float) -> pa.Table:
 
 
 def _route(members: pa.Table, centroids: pa.Table, overlap: int) -> pa.Table:
-    """Each member once for each of its nearest child cells."""
+    """Each member's id once for each of its nearest child cells."""
     if not members.num_rows or not centroids.num_rows:
-        return members.select(["vec_id", "vector", "shard", "closeness"])[:0]
+        return members.select(["vec_id", "shard", "closeness"])[:0]
     centres = matrix_of(centroids)
     centres = centres[np.lexsort(centres.T)]
     scores = matrix_of(members) @ centres.T
     nearest = np.argsort(-scores, axis=1, kind="stable")[:, :overlap]
     parent = members["shard"][:1].to_numpy().view(np.uint64)
     return (
-        members.select(["vec_id", "vector"])
+        members.select(["vec_id"])
         .take(np.repeat(np.arange(members.num_rows), nearest.shape[1]))
         .append_column("shard", [mix(mix(parent) + nearest.ravel().view(np.uint64)).view(np.int64)])
         .append_column("closeness", [np.take_along_axis(scores, nearest, axis=1).ravel()])
@@ -100,11 +99,12 @@ def _split_cells(
         fan_out(members, ["shard", "routing"])
         .groupBy("shard", "routing")
         .cogroup(centroids.groupBy("shard", "routing"))
-        .applyInArrow(route, "vec_id bigint, vector array<double>, shard bigint, closeness double")
+        .applyInArrow(route, "vec_id bigint, shard bigint, closeness double")
         .withColumn("preference", F.row_number().over(nearest_first))
         .where(F.col("preference") <= overlap)
         .withColumn("is_home", F.col("preference") == 1)
         .drop("preference")
+        .join(placed.where("is_home").select("vec_id", "vector").hint("merge"), "vec_id")
     )
 
 
@@ -115,9 +115,11 @@ def overlapping_shards(
 
     Adds the ``shard``, the ``closeness`` to its centroid, and ``is_home`` for the nearest. Vectors
     of different lengths never share a shard, and sibling centroids stay below ``closest``.
+    ``overlap`` holds for one level, and each further level adds ``OVERLAP_PER_LEVEL``.
     """
-    shards = max(count * overlap / shard_rows, 1)
-    levels = max(math.ceil(math.log(shards, MAX_CHILDREN)), 1)
+    levels = 1
+    while (shards := max(count * overlap / shard_rows, 1)) > MAX_CHILDREN**levels:
+        levels, overlap = levels + 1, overlap + OVERLAP_PER_LEVEL
     placed = points.withColumns(
         {"shard": F.size("vector").cast("bigint"), "closeness": F.lit(0.0), "is_home": F.lit(True)}
     )

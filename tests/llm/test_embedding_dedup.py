@@ -2,10 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import shards
 from tallyhouse.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
 from tallyhouse.llm.proximity_graph import GraphSettings, build_graph, greedy_search, robust_prune
+from tallyhouse.llm.tasks import ship_library
 from tests.comparing import rows_of
 from tests.frames import frame
 from tests.llm.corpora import components, with_clashing_columns
@@ -51,6 +53,29 @@ def test_large_groups_in_small_blocks_and_two_levels_of_shards(spark, monkeypatc
     assert [row[2:] for row in rows] == [(least, least == n) for n, least in smallest.items()]
 
 
+def test_a_second_level_of_shards_widens_the_overlap(spark, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_CHILDREN", 16)
+    ship_library(spark)
+    vectors = unit(np.random.default_rng(4).normal(size=(600, 32)))
+    points = frame(spark, "vec_id bigint, vector array<double>", list(enumerate(vectors.tolist())))
+    placed = shards.overlapping_shards(points, 600, 32, 3, 0.8).rows
+    assert rows_of(placed.groupBy("vec_id").count()) == [(n, 7) for n in range(600)]
+
+
+def test_rare_links_are_found_although_the_audited_sample_has_none(spark):
+    drawn = spark.range(2000).orderBy(F.xxhash64("id")).limit(20)
+    unaudited = np.setdiff1d(np.arange(2000), rows_of(drawn))
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(2000, 32)).astype(np.float32)
+    vectors[unaudited[:40]] = vectors[unaudited[40:80]] + 0.25 * rng.normal(size=(40, 32))
+    narrow = IndexSettings(shard_rows=256, overlap=1, audit_queries=20)
+    rows, recall, truth = search_and_truth(spark, vectors, narrow)
+    counts = np.array([row[1] for row in rows])
+    assert counts.sum() >= 0.95 * truth.sum() and recall >= 0.95
+    assert (counts <= truth.sum(axis=1)).all()
+    assert all(component == n or truth[n, component] for n, _, component, _ in rows)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable + unusable)]
