@@ -4,12 +4,14 @@
 2. A vector's adjacency lists from all its shards are united.
 3. In each shard, every vector searches the united graph greedily from the medoids, and the search
    widens for as long as it meets points in range. What it finds is verified in double precision.
-4. The link counts of a sample are audited against brute force over all rows. Where the sample has
+4. A link found in any shard joins its vectors' components. The links inside each component are then
+   counted exactly, each in the first shard that its two vectors share.
+5. The link counts of a sample are audited against brute force over all rows. Where the sample has
    too few links to tell, *probes* are planted in the index at the link angle from its vectors, and
    have to be found too. Short of the recall asked for, the search is repeated with more overlap and
    a wider beam.
 
-Links are counted and reduced to stars where they are found, so no group is expanded into pairs. A
+Links are counted and reduced to stars block by block, so no group is expanded into pairs. A
 mass of vectors within half the link angle of a centroid is a *ball*: by the triangle inequality all
 of them link, so only their links to the outside are searched for.
 """
@@ -26,11 +28,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import arrays, proximity_graph
-from tallyhouse.llm.components import smallest_connected
+from tallyhouse.llm.components import relabel, smallest_connected
 from tallyhouse.llm.meetings import block_meetings, deal_blocks
 from tallyhouse.llm.proximity_graph import NONE, GraphSettings
 from tallyhouse.llm.shards import matrix_of, overlapping_shards
@@ -144,16 +146,20 @@ def _smallest_linked(ids: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     return ids[order[labels]]
 
 
+def _sides(meeting: pa.Table) -> tuple[pa.Table, pa.Table, int]:
+    """The meeting with its hosts first, the hosts, and the row at which the guests begin."""
+    meeting = meeting.sort_by([("is_host", "descending"), ("vec_id", "ascending")])
+    hosts = meeting.filter(meeting["is_host"])
+    return meeting, hosts, 0 if meeting["is_alone"][0].as_py() else hosts.num_rows
+
+
 def _search(threshold: float, beam: int, probes: _Probes, meeting: pa.Table) -> pa.Table:
-    """The verified links of one block within itself, or those of a guest block into it.
+    """Stars of the verified links of one block within itself, or of a guest block into it.
 
     A probe connects nothing; it gets an arc to itself if it was linked to its origin.
     """
-    meeting = meeting.sort_by([("is_host", "descending"), ("vec_id", "ascending")])
-    hosts = meeting.filter(meeting["is_host"])
-    is_alone = meeting["is_alone"][0].as_py()
-    first_guest = 0 if is_alone else hosts.num_rows
-    guests = meeting[first_guest:]
+    meeting, hosts, first_guest = _sides(meeting)
+    guests, is_alone = meeting[first_guest:], meeting["is_alone"][0].as_py()
     linked = np.zeros((guests.num_rows, hosts.num_rows), bool)
     if linked.size:
         exact_queries, exact_vectors = matrix_of(guests), matrix_of(hosts)
@@ -167,7 +173,7 @@ def _search(threshold: float, beam: int, probes: _Probes, meeting: pa.Table) ->
         found = np.triu(found | found.T, 1) if is_alone else found
         rows, columns = found.any(axis=1), found.any(axis=0)
         linked[np.ix_(rows, columns)] = exact_queries[rows] @ exact_vectors[columns].T >= threshold
-        linked &= found & ~_met_before(guests, hosts)
+        linked &= found
     guest, host = np.nonzero(linked)
     ids, guest = meeting["vec_id"].to_numpy(), guest + first_guest
     is_probe, origins = probes.include(ids), probes.origins_of(ids)
@@ -175,15 +181,27 @@ def _search(threshold: float, beam: int, probes: _Probes, meeting: pa.Table) ->
     hits = np.where(is_probe[guest], guest, host)[is_hit]
     is_real = ~is_probe[guest] & ~is_probe[host]
     guest, host = guest[is_real], host[is_real]
-    counts = np.bincount(np.concatenate([guest, host, hits]), minlength=len(ids))
-    stars = pa.table({"src": ids, "dst": _smallest_linked(ids, guest, host), "n_links": counts})
-    return stars.filter(counts > 0)
+    stars = pa.table({"src": ids, "dst": _smallest_linked(ids, guest, host)})
+    return stars.filter(np.bincount(np.concatenate([guest, host, hits]), minlength=len(ids)) > 0)
+
+
+def _count(threshold: float, meeting: pa.Table) -> pa.Table:
+    """Each vector's links inside its component, among the pairs that first meet here."""
+    meeting, hosts, first_guest = _sides(meeting)
+    guests, counts = meeting[first_guest:], np.zeros(meeting.num_rows, np.int64)
+    if guests.num_rows and hosts.num_rows:
+        linked = (matrix_of(guests) @ matrix_of(hosts).T >= threshold) & ~_met_before(guests, hosts)
+        linked &= guests["component"].to_numpy()[:, None] == hosts["component"].to_numpy()
+        linked = linked if first_guest else np.triu(linked, 1)
+        counts[first_guest:] += linked.sum(axis=1)
+        counts[: hosts.num_rows] += linked.sum(axis=0)
+    return pa.table({"vec_id": meeting["vec_id"], "n_links": counts}).filter(counts > 0)
 
 
 def _find_links(
     points: DataFrame, size: int, probes: _Probes, threshold: float, settings: IndexSettings
 ) -> Stored:
-    """Arcs from ``src`` to ``dst`` that connect what is linked, with shares of ``src``'s count."""
+    """The ``component`` and ``n_links`` of each linked vector; a probe that was found has a row."""
     twice_the_angle, half_the_angle = 2 * threshold**2 - 1, math.sqrt((1 + threshold) / 2)
     shards = overlapping_shards(
         points, size, settings.shard_rows, settings.overlap, twice_the_angle
@@ -220,6 +238,15 @@ def _find_links(
     def search(meeting: pa.Table) -> pa.Table:
         return _search(threshold, settings.graph.beam, probes, meeting)
 
+    def count(meeting: pa.Table) -> pa.Table:
+        return _count(threshold, meeting)
+
+    def meetings(rows: DataFrame) -> GroupedData:
+        seated = block_meetings(
+            rows, sections, "shard", lambda a, b: F.coalesce(a.section != b.section, F.lit(True))
+        )
+        return fan_out(seated, meeting_key).groupBy(*meeting_key)
+
     block_key, meeting_key = ["shard", "section", "block"], ["shard", "host", "guest"]
     united = (
         fan_out(members, block_key)
@@ -231,16 +258,19 @@ def _find_links(
     )
     graph = store(united, "graph")
     indexed = members.join(graph.rows, "vec_id")
-    seated = block_meetings(
-        indexed, sections, "shard", lambda a, b: F.coalesce(a.section != b.section, F.lit(True))
-    )
-    searched = (
-        fan_out(seated, meeting_key)
-        .groupBy(*meeting_key)
-        .applyInArrow(search, "src bigint, dst bigint, n_links bigint")
+    searched = meetings(indexed).applyInArrow(search, "src bigint, dst bigint")
+    stars = store(stack([searched, in_balls.drop("n_links").toDF("src", "dst")]), "links")
+    linked = stars.rows.select("src", "src").toDF("vec_id", "component").distinct()
+    grouped = store(relabel(linked, "component", smallest_connected(stars)), "components")
+    regrouped = meetings(members.join(grouped.rows, "vec_id"))
+    counted = regrouped.applyInArrow(count, "vec_id bigint, n_links bigint")
+    totals = (
+        stack([grouped.rows, counted, in_balls])
+        .groupBy("vec_id")
+        .agg(F.min("component").alias("component"), F.sum("n_links").alias("n_links"))
     )
-    links = store(stack([searched, in_balls.toDF("src", "dst", "n_links")]), "links")
-    for table in (shards, stored, graph):
+    links = store(totals, "link-counts")
+    for table in (shards, stored, graph, stars, grouped):
         table.discard()
     return links
 
@@ -338,8 +368,7 @@ def near_duplicate_vectors(
         indexed = stack([indexed, planted])
     for _ in range(_ATTEMPTS):
         links = _find_links(indexed, points.size + len(probes.origins), probes, threshold, settings)
-        counts = links.rows.groupBy("src").sum("n_links").toDF("vec_id", "n_links")
-        recall = _audit(truth, probes, counts)
+        recall = _audit(truth, probes, links.rows)
         if recall >= settings.min_recall:
             break
         settings = settings.widened()
@@ -347,12 +376,10 @@ def near_duplicate_vectors(
         raise RuntimeError(f"the search found {recall:.1%} of the audited links; widen the index")
     points.discard()
     truth.discard()
-    components = smallest_connected(links).toDF("vec_id", "component")
     own_id = F.col("vec_id").cast("bigint")
     rows = (
         embeddings.select(own_id)
-        .join(counts, "vec_id", "left")
-        .join(components, "vec_id", "left")
+        .join(links.rows, "vec_id", "left")
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),

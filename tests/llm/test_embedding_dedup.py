@@ -76,6 +76,16 @@ def test_rare_links_are_found_although_the_audited_sample_has_none(spark):
     assert all(component == n or truth[n, component] for n, _, component, _ in rows)
 
 
+def test_a_link_missed_in_one_shard_is_kept_from_another_and_counted_once(spark):
+    vectors = clustered(np.random.default_rng(6), [(2, 0.1)] * 500)
+    hasty = GraphSettings(degree=6, beam=4)
+    settings = IndexSettings(shard_rows=256, block_rows=128, overlap=7, graph=hasty, min_recall=0)
+    rows, _, truth = search_and_truth(spark, vectors, settings)
+    counts = np.array([row[1] for row in rows])
+    assert counts.sum() >= 0.99 * truth.sum() and (counts <= truth.sum(axis=1)).all()
+    assert sum(not kept for *_, kept in rows) == counts.sum() / 2
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable + unusable)]
