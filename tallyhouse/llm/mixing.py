@@ -2,8 +2,8 @@
 
 Each source is taken whole as many times as its target allows. For the fraction that is left, every
 document draws an exponential key divided by its quality. In key order that is a weighted sample
-without replacement, and its running total of words is cut off at the budget. The documents next in
-line then close the gap that the cut leaves.
+without replacement, and its running total of words is cut off at the budget. The documents behind the
+cut that still fit then close the gap, in the same order.
 """
 
 import math
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import one_row_per
 from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.workspace import store
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.running import number_rows, running_totals
 
-NEXT_IN_LINE = 256
 LOWEST_QUALITY = 1e-3
 
 Weigher = Callable[[DataFrame], DataFrame]
@@ -76,35 +75,38 @@ def _key_slice(key: Column, documents: Column) -> Column:
     return F.floor(F.log(key) * F.sqrt(documents) / math.e)
 
 
-def _closing_the_gaps(summed: DataFrame) -> DataFrame:
-    """The ``serial`` of each document behind its source's cut that is taken as well.
+def _fitting_in_turn(line: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The documents of ``line`` that fit what those ahead have left of their source's ``gap``.
 
-    That is either the one across the cut or, passing over it, those next in line that still fit:
-    whichever ends nearer to the budget. ``room`` is what the documents ahead leave of that.
+    A pass sums up all that are no larger than the gap, and takes them as far as the total fits.
+    That is at least one per source, and the rest try again with the smaller gap.
     """
-    in_line = Window.partitionBy("source").orderBy(F.desc("room"))
-    queues = (
-        summed.where("size > 0 AND size > room")
-        .withColumn("place", F.row_number().over(in_line))
-        .where(F.col("place") <= NEXT_IN_LINE)
-        .groupBy("source")
-        .agg(
-            F.max("room").alias("gap"),
-            F.sort_array(F.collect_list(F.struct("place", "size", "serial"))).alias("queue"),
-        )
-    )
+    taken, left = [], F.col("gap") - F.col("running_size")
+    while True:
+        small = lookup(line, gaps, ["source"], "inner").where("size <= gap")
+        summed = running_totals(small, ["source"], -F.col("room"), F.col("slice"), sums=["size"])
+        tried = store(summed, "gap-sizes", waiting=F.count_if(left < 0))
+        taken.append(tried.rows.where(left >= 0))
+        if not tried.measures["waiting"]:
+            return stack(taken).select(*line.columns)
+        gaps = taken[-1].groupBy("source").agg(F.min(left).alias("gap"))
+        line = tried.rows.where(left < 0).select(*line.columns)
 
-    def choice(gap: Column, serials: Column) -> Column:
-        return F.struct(gap.alias("gap"), serials.cast("array<bigint>").alias("serials"))
 
-    def take_if_it_fits(so_far: Column, document: Column) -> Column:
-        taken = choice(so_far.gap - document.size, F.array_append(so_far.serials, document.serial))
-        return F.when(document.size <= so_far.gap, taken).otherwise(so_far)
+def _closing_the_gaps(summed: DataFrame) -> DataFrame:
+    """The ``serial`` of each document behind its source's cut that is taken as well.
 
-    gap, across = F.col("gap"), F.col("queue")[0]
-    filled = F.aggregate("queue", choice(gap, F.array()), take_if_it_fits)
-    nearer = F.least(filled, choice(across.size - gap, F.array(across.serial)))
-    return queues.select(F.explode(nearer.serials).alias("serial"))
+    That is either the one across the cut or, passing over it, all in line that still fit:
+    whichever ends nearer to the budget. ``room`` is what the documents ahead leave of that.
+    """
+    behind = summed.where("size > 0 AND size > room")
+    line = behind.select("source", "serial", "size", "room", "slice")
+    across = line.where("room >= 0")
+    fitting = _fitting_in_turn(line, across.select("source", F.col("room").alias("gap")))
+    filled = fitting.groupBy("source").agg(F.sum("size").alias("filled"))
+    crossing = lookup(across, filled, ["source"]).where("size - room < room - coalesce(filled, 0)")
+    filling = lookup(fitting, crossing.select("source"), ["source"], "left_anti")
+    return stack([crossing, filling]).select("serial")
 
 
 def plan_mix(
@@ -154,7 +156,8 @@ def plan_mix(
     epochs = F.floor(F.try_divide(target, source_size))
     room = target - epochs * source_size - (F.col("running_size") - size)
     summed = running_totals(keyed, ["source"], order, key_slice, sums=["size"])
-    summed = store(summed.withColumn("room", room).drop("quality", "key"), "running-sizes").rows
+    summed = summed.withColumns({"room": room, "slice": key_slice}).drop("quality", "key")
+    summed = store(summed, "running-sizes").rows
     sized.discard()
 
     closing = _closing_the_gaps(summed).withColumn("closes_gap", F.lit(True))

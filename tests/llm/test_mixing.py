@@ -56,6 +56,18 @@ def test_the_gap_at_the_cut_is_closed_by_whatever_ends_nearer(spark):
     }
 
 
+def test_a_wide_gap_is_closed_from_however_far_back(spark):
+    sizes = [10, 5000, *[2] * 400, 300, 150, 100, 30, 20, 7, 5, 3]
+    rows = [(n, name, "w " * size) for name in ("s", None) for n, size in enumerate(sizes)]
+    place = F.least("doc_id", F.lit(2)) + F.greatest(F.col("doc_id") - 401, F.lit(0))
+    in_order, share = F.pow(1e20, 11 - place), 1000.5 / sum(sizes)
+    plan = plan_mix(frame(spark, SCHEMA, rows), weights_in_turn([1]), quality=in_order, share=share)
+    taken = plan.where("taken > 0").collect()
+    for source in ("s", None):
+        found = Counter(row.taken for row in taken if row.source == source)
+        assert found == {10: 1, 2: 400, 150: 1, 30: 1, 7: 1, 3: 1}
+
+
 def test_odd_rows(spark):
     rows = [(1, "s", None), (2, "s", " "), (3, "empty", ""), (4, "unnamed", "w " * 100_000)]
     rows += [(None, "s", "no id")] + [(5, "s", "again and again")] * 10
