@@ -4,6 +4,9 @@ This is ALERGIA (Carrasco and Oncina, 1994). The strings form a prefix tree, and
 futures a Hoeffding test can't tell apart are merged. Edges here stand for *classes* of characters,
 so that random credentials share paths; each state still counts the characters themselves, which is
 how a fixed prefix stays apart from the random body behind it.
+
+The tree ends at ``TREE_DEPTH``. What a longer string has beyond that is counted in the merged states
+that it passes through, so strings of any length are learnt whole.
 """
 
 import math
@@ -12,13 +15,16 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+TREE_DEPTH = 256
 PUNCTUATION = "+/_-"
+SEPARATORS = ".="
 CHARACTER_CLASSES = (
     string.digits,
     string.ascii_lowercase[:6],
     string.ascii_lowercase[6:],
     string.ascii_uppercase[:6],
     string.ascii_uppercase[6:],
+    *SEPARATORS,
     PUNCTUATION,
 )
 ALPHABET = "".join(CHARACTER_CLASSES)
@@ -50,16 +56,24 @@ class Automaton:
 def _prefix_tree(strings: Iterable[str]) -> _State:
     root = _State()
     for text in strings:
-        state = root
-        for char in text:
+        state, head = root, (text + _END)[: TREE_DEPTH + 1]
+        for char in head[:-1]:
             state.seen[char] += 1
             if _CLASS_OF[char] not in state.successors:
                 state.successors[_CLASS_OF[char]] = _State()
             state = state.successors[_CLASS_OF[char]]
-        state.seen[_END] += 1
+        state.seen[head[-1]] += 1
     return root
 
 
+def _count_tail(state: _State, text: str) -> None:
+    """Walk ``text`` through the merged states, and count what lay beyond the prefix tree."""
+    for depth, char in enumerate(text + _END):
+        if depth > TREE_DEPTH:
+            state.seen[char] += 1
+        state = state.successors.get(_CLASS_OF[char], state)
+
+
 def _by_class(seen: Counter) -> Counter:
     totals = Counter()
     for char, count in seen.items():
@@ -109,7 +123,9 @@ def _costs(seen: Counter) -> dict[str, float]:
 def infer_automaton(strings: Iterable[str], significance: float = 0.01) -> Automaton:
     """Learn the format of strings over ``ALPHABET``; a lower ``significance`` merges more."""
     confidence = math.sqrt(math.log(2 / significance) / 2)
-    kept = {_prefix_tree(sorted(strings)): 0}
+    strings = sorted(strings)
+    root = _prefix_tree(strings)
+    kept = {root: 0}
     while frontier := [
         (parent, edge, child)
         for parent in kept
@@ -125,6 +141,8 @@ def infer_automaton(strings: Iterable[str], significance: float = 0.01) -> Autom
         else:
             parent.successors[edge] = twin
             _fold(twin, candidate)
+    for text in strings:
+        _count_tail(root, text)
     return Automaton(
         [
             {

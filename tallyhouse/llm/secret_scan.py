@@ -1,24 +1,28 @@
 """Finding credentials: fixed rules, and formats inferred from labelled credentials.
 
 The rules find what announces itself, such as a value assigned to ``password``. Automata learnt from
-labelled credentials then score every long unbroken string, and so find the same formats where
-nothing announces them.
+labelled credentials then score every string that could be such a value, and so find the same
+formats where nothing announces them. A dot or an equals sign may belong to a credential or merely
+stand beside it, so a string that holds them is scored both whole and in parts.
 """
 
 import math
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_left, insort
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.automata import ALPHABET, PUNCTUATION, Automaton, infer_automaton
+from tallyhouse.llm.automata import ALPHABET, PUNCTUATION, SEPARATORS, Automaton, infer_automaton
 from tallyhouse.llm.tasks import map_texts
 
+SHORTEST_VALUE = 8
 # The base rules by kind, in the order that breaks ties. Group 1 is the secret; beside each pattern
 # stands the least length that it must have.
 RULES = {
@@ -27,21 +31,24 @@ RULES = {
             r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
             re.IGNORECASE | re.ASCII,
         ),
-        8,
+        SHORTEST_VALUE,
     ),
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 16),
     "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
 }
 ORDINARY = "ordinary"
 EXAMPLES_PER_KIND = 500
-LONGEST_EXAMPLE = 256
 MIN_EVIDENCE_BITS = 8.0
 PLACEHOLDER = "[REDACTED]"
 
-_CANDIDATE = re.compile(f"[{re.escape(ALPHABET)}]{{16,}}")
+_CANDIDATE = re.compile(f"[{re.escape(ALPHABET)}]{{{SHORTEST_VALUE},}}")
+# What lies between dots and equals signs; group 1 leaves out any padding behind it.
+_PIECE = re.compile(r"([^.=]+)=*")
 _PLAIN_ALPHABETS = tuple(
-    frozenset(letters)
-    for letters in (string.digits, string.ascii_lowercase, string.ascii_uppercase, PUNCTUATION)
+    map(
+        frozenset,
+        (string.digits, string.ascii_lowercase, string.ascii_uppercase, PUNCTUATION, SEPARATORS),
+    )
 )
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _EXAMPLES = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
@@ -55,6 +62,9 @@ class Span(NamedTuple):
     end: int
 
 
+_Reader = Callable[[str], list[Span]]
+
+
 def rule_spans(text: str) -> list[Span]:
     """Each rule's leftmost matches that don't overlap, without those that are too short."""
     return [
@@ -76,14 +86,28 @@ def _union(spans: list[Span]) -> list[list[int]]:
     return stretches
 
 
-def _open_candidates(text: str, found: list[Span]) -> Iterator[re.Match]:
-    """The long unbroken strings that ``found`` doesn't cover already."""
-    covered = _union(found)[::-1]
-    for match in _CANDIDATE.finditer(text):
-        while covered and covered[-1][1] < match.end():
-            covered.pop()
-        if not covered or covered[-1][0] > match.start():
-            yield match
+def _is_covered(stretches: list[list[int]], start: int, end: int) -> bool:
+    """Whether one of the ordered ``stretches`` holds all from ``start`` to ``end``."""
+    after = bisect_left(stretches, [start + 1])
+    return after > 0 and stretches[after - 1][1] >= end
+
+
+def _is_touched(stretches: list[list[int]], start: int, end: int) -> bool:
+    """Whether one of the ordered ``stretches`` holds anything from ``start`` to ``end``."""
+    after = bisect_left(stretches, [end])
+    return after > 0 and stretches[after - 1][1] > start
+
+
+def _readings(candidate: str, piece_counts: frozenset[int] = frozenset()) -> list[tuple[int, int]]:
+    """Where in a candidate a credential could lie: all of it, a piece, or that many in a row."""
+    parts = {(0, len(candidate))}
+    if "." not in candidate and "=" not in candidate:
+        return [*parts]
+    pieces = list(_PIECE.finditer(candidate))
+    for count in {1, len(pieces), *piece_counts} - {0}:
+        for first, last in zip(pieces, pieces[count - 1 :]):
+            parts |= {(first.start(), last.end()), (first.start(), last.end(1))}
+    return sorted((start, end) for start, end in parts if end - start >= SHORTEST_VALUE)
 
 
 def _bits_of_noise(candidate: str) -> float:
@@ -94,41 +118,77 @@ def _bits_of_noise(candidate: str) -> float:
 
 @dataclass(frozen=True)
 class Formats:
-    """An automaton per kind of credential, and perhaps one for the corpus's ordinary strings."""
+    """An automaton per kind of credential, and perhaps one for the corpus's ordinary strings.
+
+    ``piece_counts`` says into how many pieces dots and equals signs cut the known credentials.
+    """
 
     credentials: dict[str, Automaton]
     ordinary: Automaton | None = None
     min_evidence_bits: float = MIN_EVIDENCE_BITS
+    piece_counts: frozenset[int] = frozenset()
 
-    def kind_of(self, candidate: str) -> str | None:
-        """The likeliest format, if it beats noise by the margin and is likelier than ordinary."""
-        scored = ((automaton.bits(candidate), kind) for kind, automaton in self.credentials.items())
+    def _judge(self, value: str) -> tuple[float, str | None]:
+        """The bits by which the likeliest format beats noise, and its kind if that is accepted."""
+        scored = ((automaton.bits(value), kind) for kind, automaton in self.credentials.items())
         bits, kind = min(scored, default=(math.inf, None))
-        if _bits_of_noise(candidate) - bits < self.min_evidence_bits:
-            return None
-        return None if self.ordinary and self.ordinary.bits(candidate) <= bits else kind
+        evidence = _bits_of_noise(value) - bits
+        if evidence < self.min_evidence_bits:
+            return evidence, None
+        return evidence, None if self.ordinary and self.ordinary.bits(value) <= bits else kind
 
-    def spans(self, text: str) -> list[Span]:
-        """The rules' spans and, under ``like_<kind>``, those of the formats; ordered by start."""
-        found = rule_spans(text)
+    def kind_of(self, candidate: str) -> str | None:
+        """The likeliest format, if it beats noise by the margin and is likelier than ordinary."""
+        return self._judge(candidate)[1]
+
+    def spans_within(self, candidate: str) -> list[Span]:
+        """The readings of a candidate that have a format; where they overlap, the likeliest."""
+        readings = _readings(candidate, self.piece_counts)
+        judged = [(*self._judge(candidate[start:end]), start, end) for start, end in readings]
+        chosen, covered = [], []
+        for _, kind, start, end in sorted((each for each in judged if each[1]), reverse=True):
+            if not _is_touched(covered, start, end):
+                insort(covered, [start, end])
+                chosen.append(Span(f"like_{kind}", start, end))
+        return chosen
+
+    def spans(self, text: str, within: _Reader | None = None) -> list[Span]:
+        """The rules' spans and, under ``like_<kind>``, those of the formats; ordered by start.
+
+        ``within`` may be a memo of :meth:`spans_within`, as most candidates are common words.
+        """
+        found, within = rule_spans(text), within or self.spans_within
+        covered = _union(found)
         inferred = [
-            Span(f"like_{kind}", *match.span())
-            for match in _open_candidates(text, found)
-            if (kind := self.kind_of(match[0]))
+            Span(kind, match.start() + start, match.start() + end)
+            for match in _CANDIDATE.finditer(text)
+            for kind, start, end in within(match[0])
         ]
-        return sorted(found + inferred, key=lambda span: span.start)
+        found += [span for span in inferred if not _is_covered(covered, span.start, span.end)]
+        return sorted(found, key=lambda span: span.start)
 
-    def redacted(self, text: str) -> str | None:
+    def redacted(self, text: str, within: _Reader | None = None) -> str | None:
         """The text with a placeholder for each stretch of secrets; ``None`` if it has none."""
-        cuts = [0, *(edge for stretch in _union(self.spans(text)) for edge in stretch), None]
+        stretches = _union(self.spans(text, within))
+        cuts = [0, *(edge for stretch in stretches for edge in stretch), None]
         kept = [text[start:end] for start, end in zip(cuts[::2], cuts[1::2])]
         return PLACEHOLDER.join(kept) if len(kept) > 1 else None
 
 
 def _examples_in(texts: pa.Array) -> pa.Array:
+    seen = set()
+
     def examples(text: str) -> list[tuple[str, str]]:
         found = rule_spans(text)
-        ordinary = {(ORDINARY, match[0]) for match in _open_candidates(text, found)}
+        if covered := _union(found):
+            matches = _CANDIDATE.finditer(text)
+            text_left = " ".join(m[0] for m in matches if not _is_touched(covered, *m.span()))
+        else:
+            text_left = text
+        # Only distinct values are drawn, so a common word need not be listed for every text.
+        others = set(_CANDIDATE.findall(text_left)) - seen
+        seen.update(others)
+        ordinary = {(ORDINARY, each[slice(*at)]) for each in others for at in _readings(each)}
         return [*{(kind, text[start:end]) for kind, start, end in found}, *ordinary]
 
     return pa.array(map(examples, texts.to_pylist()), _EXAMPLES)
@@ -143,11 +203,11 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
 def learn_formats(examples: DataFrame, per_kind: int = EXAMPLES_PER_KIND) -> Formats:
     """Infer an automaton for each ``kind`` from a sample of its distinct ``value`` strings.
 
-    Values of kind ``ordinary`` are counter-examples. At most ``per_kind`` values, none longer than
-    ``LONGEST_EXAMPLE``, are drawn by hash, which bounds the automata. Nulls and values with
-    characters that no candidate can have teach nothing and are left out.
+    Values of kind ``ordinary`` are counter-examples. At most ``per_kind`` values, of any length,
+    are drawn by hash, which bounds the automata. Nulls and values with characters that no candidate
+    can have teach nothing and are left out.
     """
-    usable = F.col("value").rlike(rf"\A[{ALPHABET}]{{1,{LONGEST_EXAMPLE}}}\z")
+    usable = F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]+\z")
     draw = F.xxhash64("value")
     drawn = (
         examples.where(F.isnotnull("kind") & usable)
@@ -156,9 +216,11 @@ def learn_formats(examples: DataFrame, per_kind: int = EXAMPLES_PER_KIND) -> For
         .groupBy("kind")
         .agg(F.collect_list("value"))
     )
-    automata = {kind: infer_automaton(values) for kind, values in sorted(drawn.collect())}
-    ordinary = automata.pop(ORDINARY, None)
-    return Formats(automata, ordinary)
+    values = dict(sorted(drawn.collect()))
+    ordinary = infer_automaton(values.pop(ORDINARY)) if ORDINARY in values else None
+    automata = {kind: infer_automaton(known) for kind, known in values.items()}
+    counts = frozenset(len(_PIECE.findall(value)) for known in values.values() for value in known)
+    return Formats(automata, ordinary, piece_counts=counts)
 
 
 def scan_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
@@ -172,7 +234,8 @@ def scan_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.spans, texts.to_pylist()), _SPANS)
+        within = cache(shared.value.spans_within)
+        return pa.array((shared.value.spans(text, within) for text in texts.to_pylist()), _SPANS)
 
     listed = "array<struct<kind: string, start: bigint, end: bigint>>"
     return docs.withColumn("secrets", map_texts(docs.sparkSession, "text", spans, listed))
@@ -183,7 +246,9 @@ def redact_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.redacted, texts.to_pylist()), pa.string())
+        within = cache(shared.value.spans_within)
+        results = (shared.value.redacted(text, within) for text in texts.to_pylist())
+        return pa.array(results, pa.string())
 
     changed = map_texts(docs.sparkSession, "text", redacted, "string")
     return docs.withColumn("text", F.coalesce(changed, "text"))

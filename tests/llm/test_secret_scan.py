@@ -88,6 +88,31 @@ def test_formats_learnt_from_the_corpus_are_redacted_too(spark):
     assert found[0] == f"{clean} password=[REDACTED] end"
 
 
+@pytest.mark.parametrize(
+    "layout", ["k7_{:.8}", "eyJ{:.9}.eyJ{:.12}.{:.10}", "Zq{:.12}==", "lg_{:.300}"]
+)
+def test_short_dotted_padded_and_long_formats_are_learnt_and_redacted_whole(spark, layout):
+    rng = random.Random(1)
+
+    def made_up():
+        return layout.format(*(draw(rng, UPPER, 300) for _ in range(3)))
+
+    clean = "Ordinary sentences mention www.example.org and retries=12345678 frequently."
+    rows = [(n, f"{clean} token={made_up()} end") for n in range(200)]
+    settings = ["bare {} here", "it is {}.", "session={}", "Well...{}...", "see notes.{}.txt"]
+    rows += [(-1 - n, setting.format(made_up())) for n, setting in enumerate(settings)]
+    docs = documents(spark, rows)
+    redacted = redact_secrets(docs, learn_formats(label_by_rules(docs)))
+    found = dict(rows_of(redacted, "doc_id", "text"))
+    assert [found[-1 - n] for n in range(5)] == [each.format("[REDACTED]") for each in settings]
+    assert found[0] == f"{clean} token=[REDACTED] end"
+
+
+def test_the_far_end_of_a_long_format_is_learnt_too():
+    automaton = infer_automaton(["a" * 300 + "7" * 100] * 50)
+    assert automaton.bits("a" * 300 + "7" * 100) + 100 < automaton.bits("a" * 300 + "3" * 100)
+
+
 def test_no_documents_give_no_findings(spark):
     docs = documents(spark, [])
     assert scan_secrets(docs, learn_formats(label_by_rules(docs))).collect() == []
