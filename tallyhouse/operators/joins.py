@@ -18,15 +18,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(tasks or settings.get("spark.sql.shuffle.partitions"))
+
+
 def fan_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` ahead of a step that makes far more rows, or work, than it is given.
 
     Adaptive execution would pack the small partitions into a few tasks; a set number prevents it.
     """
-    settings = rows.sparkSession.conf
-    tasks = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    tasks = tasks or settings.get("spark.sql.shuffle.partitions")
-    return rows.repartition(int(tasks), *keys) if keys else rows
+    return rows.repartition(_shuffle_tasks(rows), *keys) if keys else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -41,6 +44,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """A left :func:`lookup` that deals a hot key's rows over all tasks, by their ``spread_by``.
+
+    A row of ``table`` is copied only to the tasks that ask for it, so rare keys cost no copies.
+    ``rows`` are read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_shuffle_tasks(rows))))
+    copies = lookup(salted.select(*keys, "_salt").distinct(), table, keys, "inner")
+    return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 class Matches(NamedTuple):
     """The keys of a join that fill more than one block, and the rows that the join would make."""
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.sources.scratch import materialize
 
@@ -86,19 +87,22 @@ def totals_as_of(
     return lookup(moments, levels.select(*by, second, *figures), [*by, "second"])
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, which must leave no ties.
+def number_rows(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    keep: Sequence[ColumnOrName] = ("*",),
+) -> DataFrame:
+    """Number each group's rows from 1 in ``order``; tied rows are numbered in any order.
 
     A range partitioning slices the groups evenly, whatever the types and sizes. Its bounds come
-    from a sample, so the slices are stored before they are both counted and numbered.
+    from a sample, so the slices are stored before they are both counted and numbered. Only the
+    columns in ``keep``, which must include ``by``, are stored and returned.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumn("_serial", F.monotonically_increasing_id()),
-        "slices",
-    )
+    rows = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order).select(*keep)
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = materialize(rows.withColumns(places), "slices")
     rows_so_far = F.sum("size").over(Window.partitionBy(*by).orderBy("_slice"))
     offsets = (
         sliced.groupBy(*by, "_slice")
