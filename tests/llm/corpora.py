@@ -13,6 +13,7 @@ CLASHING_NAMES = """
     score predicted secrets size tokens group hub chunk bucket variant start windows symbols removed
     kept row row_key key copies taken target terms fingerprint piece length ids lane turn offset
     sequence_id n_tokens prefix_tokens component_id n_links vector shard draw toxic bytes original
+    depth digest origin node parent code error mentions notices n_words word copy
 """.split()
 
 # Texts made of what tokenizers treat specially: white space, contractions, marks, special tokens.
