@@ -5,8 +5,8 @@ futures a Hoeffding test can't tell apart are merged. Edges here stand for *clas
 so that random credentials share paths; each state still counts the characters themselves, which is
 how a fixed prefix stays apart from the random body behind it.
 
-The tree ends at ``TREE_DEPTH``. What a longer string has beyond that is counted in the merged states
-that it passes through, so strings of any length are learnt whole.
+The tree ends at ``TREE_DEPTH``. What a longer string has beyond that is counted in the merged
+states that it passes through, so strings of any length are learnt whole.
 """
 
 import math

@@ -11,9 +11,9 @@ COLUMNS = {
 }
 
 
-def read_corpus(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The known columns of ``<source>/<table>.parquet``; any others are left out."""
-    return spark.read.parquet(f"{source}/{table}.parquet").select(*COLUMNS[table])
+def read_corpus(spark: SparkSession, source: str, table: str, *also: str) -> DataFrame:
+    """The known columns of ``<source>/<table>.parquet`` and those in ``also``, but no others."""
+    return spark.read.parquet(f"{source}/{table}.parquet").select(*COLUMNS[table], *also)
 
 
 def one_row_per(rows: DataFrame, *keys: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each source is taken whole as many times as its target allows. For the fraction that is left, every
 document draws an exponential key divided by its quality. In key order that is a weighted sample
-without replacement, and its running total of words is cut off at the budget. The documents behind the
-cut that still fit then close the gap, in the same order.
+without replacement, and its running total of words is cut off at the budget. The documents behind
+the cut that still fit then close the gap, in the same order.
 """
 
 import math

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import read_corpus
 from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
 from tallyhouse.llm.jaccard_join import jaccard_groups
+from tallyhouse.llm.license_scan import index_licenses, scan_licenses
 from tallyhouse.llm.mixing import plan_mix, weights_in_turn
 from tallyhouse.llm.packing import pack_pieces, token_pieces
 from tallyhouse.llm.repeated_spans import remove_repeated_spans
@@ -13,6 +14,9 @@ from tallyhouse.llm.secret_scan import RULES, label_by_rules, learn_formats, sca
 from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.token_counts import add_prefix_tokens
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
+from tallyhouse.llm.vector_codes import encode_vectors, train_codebooks
+from tallyhouse.llm.workspace import store
+from tallyhouse.operators.joins import spread_lookup
 
 FOLDS = 5
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -107,3 +111,39 @@ def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
     )
+
+
+def compressed_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's four-byte code and its error, with the total error of the vector's label."""
+    vectors = read_corpus(spark, source, "embeddings", "label")
+    codebooks = train_codebooks(vectors)
+    coded = store(encode_vectors(vectors, codebooks).drop("embedding"), "codes").rows
+    per_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.entries.ravel().tolist()))
+    return spread_lookup(coded, per_label, ["label"], spread_by=["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(components), 256).alias("codebooks_sha256"),
+    )
+
+
+def license_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licences: those that it names, and those whose notice it carries."""
+    docs = read_corpus(spark, source, "documents")
+    named, noticed = F.col("mentions.label"), F.col("notices.label")
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(docs, index_licenses(docs)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, noticed)).alias("labels"),
+        F.col("license_score").alias("score"),
+    )
