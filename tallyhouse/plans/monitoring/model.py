@@ -99,15 +99,15 @@ def monitoring_model_refresh(
     """Replace every stored data set of the monitoring model, and report each job's totals.
 
     ``as_of`` is the refresh time in UTC; it decides which day is today but excludes no run. A
-    repeated dimension key stops the job before anything is replaced. ``refresh_time`` is written
-    last, so it vouches for a complete model.
+    repeated dimension key stops the job before anything is written. Readers get all the new data
+    sets together, or keep the earlier ones if the job fails.
     """
     sources = dict(zip(SCHEDULER_TABLES, load_tables(spark, source, *SCHEDULER_TABLES)))
     model = _data_sets(spark, sources, culture, as_of + timedelta(hours=offset_hours))
     require_unique({name: model[name].select(key) for name, key in DIMENSION_KEYS.items()})
 
+    one_row = spark.range(1, numPartitions=1).select()
+    model["refresh_time"] = stamp_refresh(one_row, as_of, offset_hours)
     target = target or scratch_path(spark, "monitoring")
     stored = publish_all(model, target, partition_by=FACT_PARTITIONS)
-    one_row = spark.range(1, numPartitions=1).select()
-    publish_all({"refresh_time": stamp_refresh(one_row, as_of, offset_hours)}, target)
     return stamp_refresh(_job_totals(stored), as_of, offset_hours)

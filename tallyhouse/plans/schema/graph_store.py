@@ -11,14 +11,14 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.operators.quality import require_unique
 from tallyhouse.sources.schemas import CATALOG_TABLES
 from tallyhouse.sources.scratch import materialize, scratch_path
-from tallyhouse.sources.sinks import publish, publish_all
 from tallyhouse.sources.tables import load_tables, read_table
+from tallyhouse.sources.versions import Refresh, refreshing
 
 VIEW_PREFIX = "graph_"
 
 
-def store_graph(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, DataFrame]:
-    """Replace ``<target>/nodes`` and ``<target>/edges`` from the catalog, and return both.
+def store_graph(spark: SparkSession, source: str, refresh: Refresh) -> tuple[DataFrame, DataFrame]:
+    """Write ``nodes`` and ``edges`` from the catalog as part of a refresh, and return both.
 
     The edges are built from the stored nodes, so every end of an edge is one of them.
     """
@@ -26,7 +26,7 @@ def store_graph(spark: SparkSession, source: str, target: str) -> tuple[DataFram
     node_id = graph_id("object", "object_id").alias("node_id")
     nodes = graph.object_nodes(objects).select(node_id, "*")
     require_unique({"nodes": nodes.select("object_id")})
-    nodes = publish(nodes, f"{target}/nodes")
+    nodes = refresh.write({"nodes": nodes})["nodes"]
     linked = graph.triplets(nodes, catalog.foreign_keys(fk_columns)).select(
         "constraint_id",
         "constraint_name",
@@ -37,14 +37,16 @@ def store_graph(spark: SparkSession, source: str, target: str) -> tuple[DataFram
         "referencing_object_id",
         "referencing_name",
     )
-    return nodes, publish(catalog.add_column_pairs(linked, fk_columns, columns), f"{target}/edges")
+    edges = catalog.add_column_pairs(linked, fk_columns, columns)
+    return nodes, refresh.write({"edges": edges})["edges"]
 
 
 def dependency_graph_build(
     spark: SparkSession, source: str, *, target: str | None = None
 ) -> DataFrame:
     """Build and store the graph of tables and foreign keys; returns each edge with its columns."""
-    _, edges = store_graph(spark, source, target or scratch_path(spark, "graph"))
+    with refreshing(spark, target or scratch_path(spark, "graph")) as refresh:
+        _, edges = store_graph(spark, source, refresh)
     return edges
 
 
@@ -68,26 +70,14 @@ def _reports_with_uses(reports: DataFrame, uses: DataFrame, unresolved: DataFram
     )
 
 
-def graph_extracts_publish(
-    spark: SparkSession, source: str, *, target: str | None = None
-) -> DataFrame:
-    """Extend the stored graph with reports and their uses, and publish it as flat tables.
-
-    Each table under ``target`` is also a view, with ``graph_`` before its name. Uses that name no
-    table, or several, go to ``unresolved_uses``. Returns each report with its resolved uses, or
-    with use 0 if it has none.
-    """
-    target = target or scratch_path(spark, "graph")
-    registry = read_table(spark, source, "report_registry")
-    require_unique({"reports": registry.select("report_id")})
-    nodes, edges = store_graph(spark, source, target)
+def _extracts(nodes: DataFrame, edges: DataFrame, registry: DataFrame) -> dict[str, DataFrame]:
     reports = graph.report_nodes(registry).select(
         graph_id("report", "report_id").alias("node_id"), "*"
     )
     uses = materialize(graph.report_uses(registry, nodes).drop("report_name"), "uses")
     tree = hierarchy(nodes, edges.select("referencing_object_id", "referenced_object_id"))
     kinds = ((nodes, "object_name", "type_desc"), (reports, "report_name", "report_type"))
-    extracts = {
+    return {
         "all_nodes": stack(
             rows.select("node_id", *DATABASE, name, kind).withColumnsRenamed(
                 {name: "node_name", kind: "node_type"}
@@ -116,5 +106,21 @@ def graph_extracts_publish(
             "report_id", "use_number", "table_name", "used_for", "problem"
         ),
     }
-    stored = publish_all(extracts, target, view_prefix=VIEW_PREFIX)
+
+
+def graph_extracts_publish(
+    spark: SparkSession, source: str, *, target: str | None = None
+) -> DataFrame:
+    """Extend the stored graph with reports and their uses, and publish it as flat tables.
+
+    Each table under ``target`` is also a view, with ``graph_`` before its name. Uses that name no
+    table, or several, go to ``unresolved_uses``. Returns each report with its resolved uses, or
+    with use 0 if it has none.
+    """
+    registry = read_table(spark, source, "report_registry")
+    require_unique({"reports": registry.select("report_id")})
+    with refreshing(spark, target or scratch_path(spark, "graph")) as refresh:
+        stored = refresh.write(_extracts(*store_graph(spark, source, refresh), registry))
+    for name, table in stored.items():
+        table.createOrReplaceTempView(VIEW_PREFIX + name)
     return _reports_with_uses(stored["reports"], stored["uses"], stored["unresolved_uses"])

@@ -1,6 +1,7 @@
 """Parquet tables that a job can write again after a stop without doubling or losing rows.
 
-Every writer replaces a whole table or whole partitions, and none rewrites rows that exist only in
+Whole tables are replaced as :mod:`~tallyhouse.sources.versions`, so a replace that fails leaves the
+earlier table. The other writers replace whole partitions, and none rewrites rows that exist only in
 the files being replaced. One job at a time may write to a table.
 """
 
@@ -12,31 +13,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import side_by_side
+from tallyhouse.sources.versions import Location, Model, laid_out, open_model, refreshing
 
 BATCH = "load_batch"
 MAX_LISTED_PARTITIONS = 5_000
+# The name under which a table that is published on its own lies in its model.
+_ONLY_TABLE = "table"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+def _published_as(spark: SparkSession, path: str) -> tuple[Model, str] | None:
+    """The model that holds the table at ``path``, alone or among others, and its name there."""
+    for target, _, name in ((path, "", _ONLY_TABLE), path.rstrip("/").rpartition("/")):
+        if target and name in (model := open_model(spark, target)).entries:
+            return model, name
+    return None
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table in the column order of ``schema``; empty if it hasn't been written yet."""
-    if table_exists(spark, path):
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The table at ``path``, in its latest version if it has any.
+
+    With ``schema`` it has those columns in that order, and is empty if it hasn't been written yet.
+    """
+    if published := _published_as(spark, path):
+        model, name = published
+        return model[name].select(*schema.names) if schema else model[name]
+    if schema is None:
+        return spark.read.parquet(path)
+    if Location(spark, path).exists():
         return spark.read.schema(schema).parquet(path).select(*schema.names)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
-def _laid_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Give each partition few files; unlike ``repartition``, this splits a hot one over tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def publish(
     rows: DataFrame,
     path: str,
@@ -45,12 +53,19 @@ def publish(
     partition_by: Sequence[str] = (),
     view: str | None = None,
 ) -> DataFrame:
-    """Replace the table at ``path``, or append to it, and return what is stored there.
+    """Replace the table at ``path``, or write in another of Spark's modes, and return the table.
 
-    With ``view`` the stored table can also be queried in SQL under that name.
+    A replacement is a new version, which :func:`read_stored` finds once it is complete. An append
+    adds files to the table as it stands. With ``view`` this session can query it by that name.
     """
-    _laid_out(rows, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
-    stored = read_stored(rows.sparkSession, path, rows.schema)
+    spark, published = rows.sparkSession, _published_as(rows.sparkSession, path)
+    model, name = published or (Model(spark, path), _ONLY_TABLE)
+    if mode == "overwrite":
+        stored = publish_all({name: rows}, model.target, partition_by={name: partition_by})[name]
+    else:
+        writer = laid_out(rows, partition_by).write.mode(mode).partitionBy(*partition_by)
+        writer.parquet(model.folder(name) if published else path)
+        stored = read_stored(spark, path, rows.schema)
     if view:
         stored.createOrReplaceTempView(view)
     return stored
@@ -61,26 +76,16 @@ def publish_all(
     target: str,
     *,
     partition_by: Mapping[str, Sequence[str]] | None = None,
-    view_prefix: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace ``<target>/<name>`` for each table, side by side, and return the stored tables."""
-    spark = next(iter(tables.values())).sparkSession
-
-    def write(name: str) -> DataFrame:
-        return publish(
-            tables[name],
-            f"{target}/{name}",
-            partition_by=(partition_by or {}).get(name, ()),
-            view=view_prefix and view_prefix + name,
-        )
-
-    return dict(zip(tables, side_by_side(spark, write, tables)))
+    """Replace ``<target>/<name>`` for all tables or for none, and return the stored tables."""
+    with refreshing(next(iter(tables.values())).sparkSession, target) as refresh:
+        return refresh.write(tables, partition_by)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that occur in ``rows`` and keep all others."""
     (
-        _laid_out(rows, partition_by)
+        laid_out(rows, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "DYNAMIC")
         .partitionBy(*partition_by)

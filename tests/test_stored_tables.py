@@ -18,6 +18,7 @@ from tallyhouse.plans.revenue.order_lines import UNITS
 from tallyhouse.plans.schema.catalog import schema_report_refresh
 from tallyhouse.plans.schema.dependencies import dependency_hierarchy
 from tallyhouse.plans.schema.graph_store import graph_extracts_publish
+from tallyhouse.sources.sinks import read_stored
 from tallyhouse.sources.tables import MissingColumnsError
 from tests.awkward_tables import write_tables
 from tests.comparing import assert_matches_sql, rows_of
@@ -42,7 +43,7 @@ def target(tmp_path):
 
 @pytest.fixture
 def stored(spark, target):
-    return lambda table: spark.read.parquet(f"{target}/{table}")
+    return lambda table: read_stored(spark, f"{target}/{table}")
 
 
 def test_a_refresh_replaces_the_whole_monitoring_model(spark, tiny, awkward, target, stored):
