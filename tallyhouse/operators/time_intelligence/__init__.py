@@ -20,8 +20,11 @@ from tallyhouse.operators.time_intelligence.calculations import (
 from tallyhouse.operators.time_intelligence.measures import (
     Aggregate,
     DistinctCount,
+    Maximum,
     Mean,
     Measure,
+    Minimum,
+    Percentile,
     Sum,
 )
 from tallyhouse.operators.time_intelligence.reports import (
@@ -36,8 +39,11 @@ __all__ = [
     "Aggregate",
     "Calculation",
     "DistinctCount",
+    "Maximum",
     "Mean",
     "Measure",
+    "Minimum",
+    "Percentile",
     "Sum",
     "fiscal_calculations",
     "guarded_moving_average",

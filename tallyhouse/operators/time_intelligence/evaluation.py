@@ -5,8 +5,14 @@ sum over these changes gives every cell's value. Beside each total runs a count
 contains, which tells an empty span from one that adds up to 0.
 
 Only exact numbers can be taken away again: a huge, infinite or undefined floating-point value would
-linger in the running sum. Such measures, and aggregates that aren't sums, are instead worked out in
-each cell from just what it reads, which does cost in proportion to the span.
+linger in the running sum, and a maximum can't be undone at all. For those, time is cut into blocks
+as long as the span (van Herk, 1992). A cell reads the days that have entered since its block began,
+and those of the block before that have yet to leave. The first are merged forwards and the second
+backwards, so nothing is ever subtracted.
+
+Percentiles are selected by rank, in :mod:`~tallyhouse.operators.time_intelligence.ranks`. Only an
+aggregate that can't be merged at all is worked out in each cell from the rows that it reads, which
+does cost in proportion to the span.
 
 Facts are aggregated to days before any shuffle by group, so a group never holds more rows than the
 calendar has days, however hot it is. Cells without changes are filled in last.
@@ -22,7 +28,13 @@ from tallyhouse.functions import as_column
 from tallyhouse.functions.dates import period_start
 from tallyhouse.operators.joins import fan_out, stack
 from tallyhouse.operators.time_intelligence.cells import Cells
-from tallyhouse.operators.time_intelligence.measures import Decomposable, DistinctCount, Measure
+from tallyhouse.operators.time_intelligence.measures import (
+    Decomposable,
+    DistinctCount,
+    Measure,
+    Percentile,
+)
+from tallyhouse.operators.time_intelligence.ranks import span_percentiles
 from tallyhouse.operators.time_intelligence.spans import Span
 
 CELL = "_cell"
@@ -34,6 +46,7 @@ class Track:
 
     Tracks of one measure share its ``parts``, and tracks of one span its ``since`` and ``until``.
     A track ``is_running`` if its values are a running sum of changes, which needs ``exact_parts``.
+    Any other that follows from parts goes ``in_blocks``, which begin at the cells called ``turn``.
     """
 
     def __init__(
@@ -42,37 +55,60 @@ class Track:
         self.measure = measure
         self.span = span
         self.is_running = isinstance(measure, DistinctCount) or (self.from_parts and exact_parts)
+        self.in_blocks = self.from_parts and not self.is_running
+        self.slides = self.in_blocks and span.turns_at is not None
         self.parts = (f"_part_total_{measure_number}", f"_part_count_{measure_number}")
         self.since = f"_since_{span_number}"
         self.until = f"_until_{span_number}"
+        self.turn = f"_turn_{span_number}" if self.slides else self.until
+        self.block = f"_block_{span_number}"
         self.total = f"_total_{measure_number}_{span_number}"
         self.count = f"_count_{measure_number}_{span_number}"
+        self.leaving = f"_leaving_{measure_number}_{span_number}"
 
     @property
     def from_parts(self) -> bool:
-        """Whether the value follows from the days' totals and counts; a sum of means doesn't."""
-        measure = self.measure
-        return isinstance(measure, Decomposable) and not (measure.is_mean and self.span.per_month)
+        """Whether the value follows from the days' parts; a sum of monthly means doesn't."""
+        is_sum = isinstance(self.measure, Decomposable) and not self.measure.is_mean
+        return is_sum or (self.measure.merge is not None and not self.span.per_month)
 
     @property
     def is_mean(self) -> bool:
         """Whether the value is the total over the count, and not the total itself."""
         return self.from_parts and self.measure.is_mean
 
+    def changes(self) -> dict[str, Column]:
+        """What a row's parts give to the track in the row's cell."""
+        cell, since, turn, until = map(F.col, (CELL, self.since, self.turn, self.until))
+        enters, leaves = (since < until) & (cell == since), (since < until) & (cell == until)
+        total, count = map(F.col, self.parts)
+        changes = {self.total: F.when(enters, total), self.count: F.when(enters, count)}
+        if self.is_running or self.in_blocks:
+            changes[self.count] = changes[self.count].when(leaves, -count)
+        if self.is_running:
+            changes[self.total] = changes[self.total].when(leaves, -total)
+        if self.in_blocks:
+            changes[self.block] = F.when((since < until) & (cell == turn), 1)
+        if self.slides:
+            changes[self.total] = F.when(enters & (since < turn), total)
+            changes[self.leaving] = F.when(leaves & (turn < until), total)
+        return changes
+
 
 def _one_per_span(tracks: Sequence[Track]) -> list[Track]:
     return list({track.span.name: track for track in tracks}.values())
 
 
+def _readers(track: Track, cells: Cells) -> list[Column]:
+    return [cells.anchored_from(day) for day in track.span.read_by(F.col(DAY), cells)]
+
+
 def _with_readers(rows: DataFrame, tracks: Sequence[Track], cells: Cells) -> DataFrame:
     """Add, per span, the cells that read each row's day: from ``since`` to before ``until``."""
-    return rows.withColumns(
-        {
-            name: cells.anchored_from(day)
-            for track in _one_per_span(tracks)
-            for name, day in zip((track.since, track.until), track.span.read_by(F.col(DAY), cells))
-        }
-    )
+    bounds = {t.turn: cells.anchored_from(t.span.turns_at(F.col(DAY))) for t in tracks if t.slides}
+    for track in _one_per_span(tracks):
+        bounds |= dict(zip((track.since, track.until), _readers(track, cells)))
+    return rows.withColumns(bounds)
 
 
 def _as_changes(
@@ -80,24 +116,15 @@ def _as_changes(
 ) -> DataFrame:
     """Spread each row's parts over the cells at which they enter or leave a span.
 
-    Every row also marks the first cell, so that its group's result starts there.
+    Every row also marks the first cell, so that its group's result starts there. What leaves only
+    behind the last cell matters to no track but one that slides.
     """
-    cell = F.col(CELL)
-    bounds, moves = [cells.first], {}
-    for track in _one_per_span(tracks):
-        since, until = F.col(track.since), F.col(track.until)
-        bounds += [since, until]
-        moves[track.span.name] = [(since < until) & (cell == bound) for bound in (since, until)]
-    changes = []
-    for track in tracks:
-        enters, leaves = moves[track.span.name]
-        for name, part in zip((track.total, track.count), map(F.col, track.parts)):
-            change = F.when(enters, part)
-            changes.append((change.when(leaves, -part) if track.is_running else change).alias(name))
+    bounds = dict.fromkeys(name for t in tracks for name in (t.since, t.turn, t.until))
+    changes = {name: change for track in tracks for name, change in track.changes().items()}
     return (
-        rows.withColumn(CELL, F.explode(F.array_distinct(F.array(*bounds))))
-        .where(cell < cells.end)
-        .select(*by, CELL, *changes)
+        rows.withColumn(CELL, F.explode(F.array_distinct(F.array(cells.first, *bounds))))
+        .where(F.col(CELL) < cells.end + int(any(track.slides for track in tracks)))
+        .select(*by, CELL, *(change.alias(name) for name, change in changes.items()))
     )
 
 
@@ -135,23 +162,10 @@ def _per_reader(rows: DataFrame, track: Track) -> DataFrame:
 def _changes_from_parts(
     facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
-    """Exact sums and means that share a unit: a period enters each span once and leaves it once."""
+    """Sums, means and extremes that share a unit: a period enters and leaves each span once."""
     return _as_changes(_period_parts(facts, by, tracks, cells), by, tracks, cells)
 
 
-def _values_from_parts(
-    facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
-) -> DataFrame:
-    """Floating-point sums and means over one span: each cell adds up the periods that it reads."""
-    span, parts = tracks[0], dict.fromkeys(name for track in tracks for name in track.parts)
-    values = (
-        _per_reader(_period_parts(facts, by, tracks, cells), span)
-        .groupBy(*by, span.since, span.until)
-        .agg(*(F.sum(name).alias(name) for name in parts))
-    )
-    return _as_changes(values, by, tracks, cells)
-
-
 def _changes_from_keys(
     facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
@@ -185,12 +199,10 @@ def _changes_from_keys(
 def _values_from_rows(
     facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
-    """One measure that can't be subtracted, over one span: each cell aggregates all it reads."""
+    """One measure that follows from no parts, over one span: each cell aggregates all it reads."""
     (track,) = tracks
     total, count = track.parts
     value = track.measure.aggregate()
-    if track.measure.merge:
-        facts, value = facts.groupBy(*by, DAY).agg(value.alias(total)), track.measure.merge(total)
     months = [F.trunc(DAY, "month")] if track.span.per_month else []
     values = (
         _per_reader(_with_readers(facts, tracks, cells), track)
@@ -200,40 +212,92 @@ def _values_from_rows(
     return _as_changes(values, by, tracks, cells)
 
 
-def evaluate(
-    facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells, dense: bool
+def _values_from_ranks(
+    facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
-    """One row per group and cell with each track's total and count; ``facts`` carry ``DAY``.
+    """All percentiles of one value, over all their spans, in the same passes."""
+    spans = _one_per_span(tracks)
+
+    def reader(track: Track) -> Column:
+        month = F.when(F.lit(track.span.per_month), F.trunc(DAY, "month"))
+        stream = F.struct(F.lit(spans.index(track)).alias("span"), month.alias("month"))
+        return F.struct(stream, *_readers(track, cells))
+
+    value, readers = as_column(tracks[0].measure.value), F.array(*map(reader, spans))
+    fractions = {track.parts[0]: track.measure.fraction for track in tracks}
+    stretches = span_percentiles(facts, by, DAY, value, readers, fractions)
+    values = stretches.withColumn("_at", F.explode_outer(F.sequence("_at", F.col("_next") - 1)))
+    working = {track.parts[1]: F.lit(1) for track in tracks}
+    for number, track in enumerate(spans):
+        cell = F.when(F.col("_stream.span") == number, F.col("_at"))
+        working |= {track.since: cell, track.until: cell + 1}
+    return _as_changes(values.withColumns(working), by, tracks, cells)
+
+
+def _merged_in_blocks(stretches: DataFrame, by: Sequence[str], tracks: list[Track]) -> DataFrame:
+    """Merge what has entered a cell's block so far with what will still leave in that block."""
+    merged = {}
+    for track in tracks:
+        block, merge = Window.partitionBy(*by, track.block), track.measure.merge
+        merged[track.total] = merge(track.total).over(block.orderBy(CELL))
+        if track.slides:
+            merged[track.leaving] = merge(track.leaving).over(block.orderBy(F.desc(CELL)))
+    stretches, sliding = stretches.withColumns(merged), [t for t in tracks if t.slides]
+    if not sliding:
+        return stretches
+    others = stretches.drop(*(name for t in sliding for name in (t.total, t.leaving))).columns
+    entered = F.struct(*(track.total for track in sliding))
+    to_leave = F.struct(*(F.col(track.leaving).alias(track.total) for track in sliding))
+    return (
+        stretches.select(*others, F.inline(F.array(entered, to_leave)))
+        .groupBy(*others)
+        .agg(*(track.measure.merge(track.total).alias(track.total) for track in sliding))
+    )
 
-    Unless ``dense``, cells in which every track is empty are never produced.
-    """
+
+def _all_changes(
+    facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
+) -> DataFrame:
+    """One row per group and cell in which any track changes; tracks share what passes they can."""
     unit = _coarsest_unit([track for track in tracks if track.from_parts], cells)
     passes = defaultdict(list)
     for track in tracks:
-        if track.from_parts and track.is_running:
+        if track.from_parts:
             passes[_changes_from_parts, track.measure.unit or unit].append(track)
-        elif track.from_parts:
-            passes[_values_from_parts, (track.measure.unit, track.span.name)].append(track)
         elif isinstance(track.measure, DistinctCount):
             passes[_changes_from_keys, track.measure.name].append(track)
+        elif isinstance(track.measure, Percentile):
+            passes[_values_from_ranks, str(track.measure.value)].append(track)
         else:
             passes[_values_from_rows, track.total].append(track)
     changes = stack(method(facts, by, shared, cells) for (method, _), shared in passes.items())
+    merges = {n: t.measure.merge for t in tracks if t.in_blocks for n in (t.total, t.leaving)}
+    figures = changes.drop(*by, CELL).columns
+    return changes.groupBy(*by, CELL).agg(*(merges.get(n, F.sum)(n).alias(n) for n in figures))
+
 
-    figures = [name for track in tracks for name in (track.total, track.count)]
-    running = {name for track in tracks if track.is_running for name in (track.total, track.count)}
+def evaluate(
+    facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells, dense: bool
+) -> DataFrame:
+    """One row per group and cell with each track's total and count; ``facts`` carry ``DAY``.
+
+    Unless ``dense``, cells in which every track is empty are never produced.
+    """
     in_order = Window.partitionBy(*by).orderBy(CELL)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = (
-        changes.groupBy(*by, CELL)
-        .agg(*(F.sum(name).alias(name) for name in figures))
-        .select(
-            *by,
-            CELL,
-            F.coalesce(F.lead(CELL).over(in_order), cells.end).alias("_next_change"),
-            *(F.sum(n).over(so_far).alias(n) if n in running else n for n in figures),
-        )
-    )
+    carried = {"_next_change": F.coalesce(F.lead(CELL).over(in_order), cells.end)}
+    for track in tracks:
+        if track.is_running or track.in_blocks:
+            carried[track.count] = F.sum(track.count).over(so_far)
+        if track.is_running:
+            carried[track.total] = F.sum(track.total).over(so_far)
+        if track.in_blocks:
+            carried[track.block] = F.count(track.block).over(so_far)
+        if track.slides:
+            carried[track.leaving] = F.lead(track.leaving).over(in_order)
+    stretches = _all_changes(facts, by, tracks, cells).withColumns(carried)
+    if in_blocks := [track for track in tracks if track.in_blocks]:
+        stretches = _merged_in_blocks(stretches.where(F.col(CELL) < cells.end), by, in_blocks)
     if not dense:
         stretches = stretches.where(F.greatest(F.lit(0), *(track.count for track in tracks)) > 0)
     return stretches.withColumn(CELL, F.explode(F.sequence(CELL, F.col("_next_change") - 1)))

@@ -12,29 +12,31 @@ from tallyhouse.functions import ColumnOrName
 
 @dataclass(frozen=True, eq=False)
 class Measure(ABC):
-    """A named aggregate of fact rows; :class:`Aggregate` explains ``merge``."""
+    """A named aggregate of fact rows; :class:`Aggregate` explains ``merge``.
+
+    ``unit`` is set where the length of the periods that make up a span matters.
+    """
 
     name: str
     merge = None
+    unit = None
+    is_mean = False
 
     @abstractmethod
     def aggregate(self) -> Column:
         """The measure over any group of fact rows; null if there is nothing to measure."""
 
+    def parts(self) -> tuple[Column, Column]:
+        """What one period's fact rows give to a span: a total, and a count that is 0 without it."""
+        return self.aggregate(), self.aggregate().isNotNull().cast("long")
 
-class Decomposable(Measure):
-    """A measure that follows from a total and a count, each added up over periods.
 
-    ``unit`` is set where the length of those periods matters.
-    """
+class Decomposable(Measure):
+    """A measure that follows from a total and a count, each added up over periods."""
 
-    unit: str | None = None
+    merge = staticmethod(F.sum)
     is_mean = True
 
-    @abstractmethod
-    def parts(self) -> tuple[Column, Column]:
-        """The total and the count of one period's fact rows."""
-
 
 @dataclass(frozen=True, eq=False)
 class Sum(Decomposable):
@@ -74,8 +76,7 @@ class PeriodMean(Decomposable):
         raise TypeError(f"{self.name} is a mean over periods and has no value for a set of rows")
 
     def parts(self) -> tuple[Column, Column]:
-        value = self.inner.aggregate()
-        return value, value.isNotNull().cast("long")
+        return Measure.parts(self.inner)
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,6 +90,26 @@ class DistinctCount(Measure):
         return F.when(count > 0, count)
 
 
+@dataclass(frozen=True, eq=False)
+class Percentile(Measure):
+    """An exact percentile of the non-null values; by default the median.
+
+    With ``n`` values in ascending order and numbered from 0, it lies at ``fraction * (n - 1)``,
+    interpolated linearly. No span's values are gathered in one task. Only the averages of daily or
+    monthly values gather those of a group's day or month.
+    """
+
+    value: ColumnOrName
+    fraction: float = 0.5
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.fraction <= 1:
+            raise ValueError("a percentile is a fraction from 0 to 1")
+
+    def aggregate(self) -> Column:
+        return F.percentile(self.value, self.fraction)
+
+
 @dataclass(frozen=True, eq=False)
 class Aggregate(Measure):
     """Any other numeric aggregate.
@@ -103,3 +124,25 @@ class Aggregate(Measure):
 
     def aggregate(self) -> Column:
         return self.expression
+
+
+@dataclass(frozen=True, eq=False)
+class Maximum(Measure):
+    """The largest of the non-null values."""
+
+    value: ColumnOrName
+    merge = staticmethod(F.max)
+
+    def aggregate(self) -> Column:
+        return F.max(self.value)
+
+
+@dataclass(frozen=True, eq=False)
+class Minimum(Measure):
+    """The smallest of the non-null values."""
+
+    value: ColumnOrName
+    merge = staticmethod(F.min)
+
+    def aggregate(self) -> Column:
+        return F.min(self.value)

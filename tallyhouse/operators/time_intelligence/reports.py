@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.functions.dates import period_at
 from tallyhouse.functions.numbers import ratio
+from tallyhouse.operators import bitmaps
 from tallyhouse.operators.calendars import DateRange, date_range
 from tallyhouse.operators.joins import stack
+from tallyhouse.operators.statistics import percentiles
 from tallyhouse.operators.time_intelligence import spans
 from tallyhouse.operators.time_intelligence.calculations import (
     CALCULATIONS,
@@ -20,7 +22,8 @@ from tallyhouse.operators.time_intelligence.calculations import (
 )
 from tallyhouse.operators.time_intelligence.cells import Cells, DateSelection, SelectedCells
 from tallyhouse.operators.time_intelligence.evaluation import CELL, DAY, evaluate
-from tallyhouse.operators.time_intelligence.measures import Measure, Sum
+from tallyhouse.operators.time_intelligence.measures import DistinctCount, Measure, Percentile, Sum
+from tallyhouse.sources.scratch import materialize
 
 Calculations = Sequence[str] | Mapping[str, Calculation]
 
@@ -122,6 +125,22 @@ def measure_by_role(
     )
 
 
+def _daily_keys(fact: DataFrame, date_col: str, key: ColumnOrName, by: Sequence[str]) -> DataFrame:
+    """Each group's distinct ``_key`` values per day, stored now; integers as bitmaps."""
+    if bitmaps.fits_bitmap(fact, key):
+        daily = bitmaps.daily_bitmaps(fact, date_col, {"key": key}, by)
+        return bitmaps.members(materialize(daily, "daily-keys"), "_key")
+    daily = fact.select(*by, F.col(date_col).cast("date"), as_column(key).alias("_key"))
+    return materialize(daily.distinct(), "daily-keys")
+
+
+def _overall(fact: DataFrame, measure: Measure, by: Sequence[str]) -> DataFrame:
+    if not isinstance(measure, Percentile):
+        return fact.groupBy(*by).agg(measure.aggregate().alias(measure.name))
+    values = fact.select(*by, as_column(measure.value).alias("_value"))
+    return percentiles(values, "_value", {measure.name: measure.fraction}, by).drop("value_count")
+
+
 def hierarchy_totals(
     fact: DataFrame,
     date_col: str,
@@ -133,8 +152,12 @@ def hierarchy_totals(
     """A measure at each ``period_level`` and in total, against the prior period of that level.
 
     Adds ``<measure>_pp``, ``_pop`` and ``_pop_ratio``. The total has no prior period, so it is its
-    own growth. For a sum, all levels share one daily aggregate.
+    own growth. For a sum, all levels share one daily aggregate. For a distinct count, the fact is
+    scanned once, now, and all levels read the stored keys of its days.
     """
+    if isinstance(measure, DistinctCount):
+        fact = _daily_keys(fact, date_col, measure.key, by)
+        measure = DistinctCount(measure.name, "_key")
     calendar = date_range(fact, date_col)
     calculations = ["value", "pp", "pop", "pop_ratio"]
     periods = [
@@ -143,10 +166,9 @@ def hierarchy_totals(
         .select(F.lit(level).alias("period_level"), "*")
         for level in levels
     ]
-    total = fact.groupBy(F.lit("total").alias("period_level"), *by).agg(
-        measure.aggregate().alias(measure.name), measure.aggregate().alias(f"{measure.name}_pop")
-    )
-    return stack([*periods, total])
+    as_one = fact.withColumn("period_level", F.lit("total"))
+    total = _overall(as_one, measure, ["period_level", *by])
+    return stack([*periods, total.withColumn(f"{measure.name}_pop", F.col(measure.name))])
 
 
 def guarded_moving_average(

@@ -10,7 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import MONTHS_IN, fiscal_year_start, next_period_start, period_index
+from tallyhouse.functions.dates import (
+    MONTHS_IN,
+    fiscal_year_start,
+    next_period_start,
+    period_at,
+    period_index,
+)
 from tallyhouse.operators.time_intelligence.cells import Cells
 
 Anchors = tuple[Column, Column]
@@ -24,12 +30,23 @@ class Span:
     *since* means never and a null *until* for ever. If ``per_month``, the measure is evaluated for
     each month of the span and the results are added, even where they are counts of distinct keys.
     ``keeps_months_whole`` promises that cells made of whole months read all days of a month alike.
+
+    In most spans, days that are read together also leave together. One that *slides* instead needs
+    ``turns_at``. It cuts time into blocks, such that a day's readers are the rest of one block and
+    the start of the next, and maps the day to the first anchor of that next block.
     """
 
     name: str
     read_by: Callable[[Column, Cells], Anchors]
     per_month: bool = False
     keeps_months_whole: bool = False
+    turns_at: Callable[[Column], Column] | None = None
+
+
+def _next_block(day: Column, length: int, unit: str) -> Column:
+    """The first day of the next block, where a block has ``length`` days or months."""
+    index = period_index(day, unit)
+    return period_at(index - F.pmod(index, F.lit(length)) + length, unit)
 
 
 def _cell_of(day: Column, cells: Cells, condition: Column) -> Anchors:
@@ -91,12 +108,17 @@ def last_days(days: int, days_back: int = 0) -> Span:
     return Span(
         f"last_days({days}, {days_back})",
         lambda day, _: (F.date_add(day, days_back), F.date_add(day, days_back + days)),
+        turns_at=lambda day: _next_block(F.date_add(day, days_back), days, "day"),
     )
 
 
 def trailing_months(months: int) -> Span:
     """The days after the matching day some months back, through the anchor."""
-    return Span(f"trailing_months({months})", lambda day, _: (day, F.add_months(day, months)))
+    return Span(
+        f"trailing_months({months})",
+        lambda day, _: (day, F.add_months(day, months)),
+        turns_at=lambda day: _next_block(day, months, "month"),
+    )
 
 
 def whole_months(months: int) -> Span:
@@ -106,7 +128,12 @@ def whole_months(months: int) -> Span:
         month = F.trunc(day, "month")
         return month, F.add_months(month, months)
 
-    return Span(f"whole_months({months})", read_by, keeps_months_whole=True)
+    return Span(
+        f"whole_months({months})",
+        read_by,
+        keeps_months_whole=True,
+        turns_at=lambda day: _next_block(day, months, "month"),
+    )
 
 
 def previous_year(start_month: int = 1) -> Span:
@@ -137,4 +164,5 @@ def months_earlier(span: Span, months: int) -> Span:
         since, until = span.read_by(day, cells)
         return F.add_months(since, months), F.add_months(until, months)
 
-    return Span(f"months_earlier({span.name}, {months})", read_by)
+    turns_at = span.turns_at and (lambda day: F.add_months(span.turns_at(day), months))
+    return Span(f"months_earlier({span.name}, {months})", read_by, turns_at=turns_at)

@@ -1,10 +1,17 @@
-"""Moving totals and averages of revenue, and moving customer counts."""
+"""Moving totals, averages, percentiles and extremes of revenue, and moving customer counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import approx_trailing_distinct
-from tallyhouse.operators.time_intelligence import guarded_moving_average
+from tallyhouse.operators.time_intelligence import (
+    Maximum,
+    Minimum,
+    Percentile,
+    Sum,
+    guarded_moving_average,
+    measure_pack,
+)
 from tallyhouse.plans.revenue.order_lines import by_order_date, without_measure_name
 from tallyhouse.sources.tables import read_table
 
@@ -77,3 +84,44 @@ def approx_trailing_customers(spark: SparkSession, source: str) -> DataFrame:
     spans = {"customers_30": 30, "customers_365": 365, "customers_ytd": None}
     lines = read_table(spark, source, "order_facts")
     return approx_trailing_distinct(lines, "order_date", "customer_key", spans, ["territory"])
+
+
+def moving_amount_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    """Each channel's exact median and 90th percentile of line amounts over four spans, every day.
+
+    The spans are the month and the year to date, the last 365 days and all history.
+    """
+    measures = [Percentile("median", "amount"), Percentile("p90", "amount", 0.9)]
+    calculations = ["mtd", "ytd", "mat", "cumulative"]
+    return by_order_date(
+        spark, source, calculations, grain="day", by=["channel"], measures=measures
+    )
+
+
+def moving_price_extremes(spark: SparkSession, source: str) -> DataFrame:
+    """Each supplier's highest, lowest and total price over 365 days and all history, per ship day.
+
+    Prices are floating-point numbers, and those that aren't finite are skipped. A huge one leaves
+    no trace in the spans that don't hold it.
+    """
+    price = F.col("l_extendedprice")
+    lines = read_table(spark, source, "lineitem").select(
+        F.col("l_suppkey").alias("supplier_key"),
+        "l_shipdate",
+        F.when(F.abs(price) < float("inf"), price).alias("price"),
+    )
+    figures = [Maximum("high", "price"), Minimum("low", "price"), Sum("total", "price")]
+    spans = ["mat", "cumulative"]
+    pack = measure_pack(
+        lines,
+        "l_shipdate",
+        [*figures, Sum("lines", F.lit(1))],
+        ["value", *spans],
+        grain="day",
+        by=["supplier_key"],
+    )
+    return pack.where(F.isnotnull("lines")).select(
+        "supplier_key",
+        F.col("period_start").alias("ship_day"),
+        *(f"{figure.name}_{span}" for span in spans for figure in figures),
+    )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, spread_join
+from tallyhouse.operators.time_intelligence import DistinctCount, hierarchy_totals
 from tallyhouse.plans.directory import PLANS
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.tables import read_table
@@ -29,6 +30,7 @@ def final_plan(result):
         "to_date_growth",
         "distinct_customers_to_date",
         "moving_average_months",
+        "moving_price_extremes",
         "revenue_by_date_role",
     ],
 )
@@ -107,3 +109,11 @@ def test_an_extract_is_parsed_once(spark, tiny, tmp_path, plans_run):
     write_csv(read_table(spark, tiny, "job_history"), f"{tmp_path}/files")
     PLANS["ingest_history_extract"](spark, f"{tmp_path}/files", target=str(tmp_path)).collect()
     assert len(re.findall("Relation .* csv", "\n".join(plans_run))) == 1
+
+
+@pytest.mark.parametrize("key", ["customer_key", "territory"])
+def test_one_scan_serves_distinct_counts_at_every_level(spark, tiny, plans_run, key):
+    lines = read_table(spark, tiny, "order_facts")
+    totals = hierarchy_totals(lines, "order_date", DistinctCount("keys", key)).collect()
+    assert len(re.findall("Relation .*loaded_at", "\n".join(plans_run))) == 1
+    assert max(row["keys"] or 0 for row in totals) == lines.agg(F.count_distinct(key)).first()[0]

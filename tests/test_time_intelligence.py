@@ -3,6 +3,7 @@ from collections import defaultdict
 from datetime import date
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,9 @@ from tallyhouse.operators.time_intelligence import (
     CALCULATIONS,
     Aggregate,
     DistinctCount,
+    Maximum,
     Mean,
+    Percentile,
     Sum,
     hierarchy_totals,
     measure_by_role,
@@ -43,6 +46,11 @@ MEASURES = {
     "mean": (lambda: Mean("m", "amount"), python_aggregate("amount", fmean)),
     "max": (lambda: Aggregate("m", F.max("amount")), python_aggregate("amount", max)),
     "min": (lambda: Aggregate("m", F.min("amount"), F.min), python_aggregate("amount", min)),
+    "highest": (lambda: Maximum("m", "amount"), python_aggregate("amount", max)),
+    "p30": (
+        lambda: Percentile("m", "amount", 0.3),
+        python_aggregate("amount", lambda values: float(np.quantile(np.float64(values), 0.3))),
+    ),
     "distinct": (
         lambda: DistinctCount("m", "customer_key"),
         python_aggregate("customer_key", lambda keys: len(set(keys))),
@@ -93,6 +101,8 @@ def assert_cells(report, expected):
         ("float sum", "month", "ragged"),
         ("max", "month", "all"),
         ("min", "quarter", "ragged"),
+        ("highest", "day", "ragged"),
+        ("p30", "week", "ragged"),
     ],
 )
 def test_all_calculations_match_brute_force(spark, awkward, awkward_rows, kind, grain, selection):
@@ -216,3 +226,23 @@ def test_a_week_across_new_year_looks_back_from_its_first_day(spark):
     pack = measure_pack(facts, "day", [Sum("x", "x")], ["previous_year"], grain="week")
     last_weeks = rows_of(pack, "period_start", "x_previous_year")[-2:]
     assert last_weeks == [(date(2023, 12, 31), 22), (date(2024, 1, 7), 23)]
+
+
+def test_a_percentile_up_the_hierarchy(one_a_day):
+    middle_day = Percentile("n", F.dayofyear("day"))
+    totals = hierarchy_totals(one_a_day, "day", middle_day, levels=["year"])
+    assert [n for _, n in rows_of(totals, "period_start", "n")] == [183, 183, 183, 183.5]
+
+
+def test_all_history_of_a_century_of_days_is_not_quadratic(spark):
+    """Copying each day to all cells that read it would make 800 million rows per measure."""
+    values = np.random.default_rng(0).permutation(40_000) + 0.5
+    days = days_from(date(1950, 1, 1), date(2070, 1, 1))
+    facts = frame(spark, "day date, x double", zip(days, values.tolist()))
+    measures = [Sum("sum", "x"), Maximum("max", "x"), Percentile("median", "x")]
+    pack = measure_pack(facts, "day", measures, ["cumulative", "mat"], grain="day")
+    found = pack.toArrow().sort_by("period_start").to_pydict()
+    for name, aggregate in (("sum", np.sum), ("max", np.max), ("median", np.median)):
+        for end in range(1, len(values), 91):
+            assert found[f"{name}_cumulative"][end - 1] == aggregate(values[:end])
+            assert found[f"{name}_mat"][end - 1] == aggregate(values[max(end - 365, 0) : end])
