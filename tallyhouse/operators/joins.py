@@ -1,11 +1,12 @@
 """Joins and unions that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse.sources.scratch import Counted, materialize_counting
 
@@ -57,6 +58,16 @@ def spread_lookup(
     return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
+def bounds_of(column: str) -> dict[str, Column]:
+    """A column's ``lowest`` and ``highest`` value as text, which also holds dates after 9999."""
+    return {"lowest": F.min(column).cast("string"), "highest": F.max(column).cast("string")}
+
+
+def within_bounds(column: str, bounds: Mapping[str, str], kind: DataType) -> Column:
+    """A filter on fetched :func:`bounds_of` one side of a join, for the other side's scan."""
+    return F.col(column).between(*(F.lit(bounds[end]).cast(kind) for end in ("lowest", "highest")))
+
+
 class Matches(NamedTuple):
     """The keys of a join that fill more than one block, and the rows that the join would make."""
 

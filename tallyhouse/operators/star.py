@@ -42,8 +42,14 @@ def star_query(
     by: Sequence[str] = (),
     where: Column | None = None,
 ) -> DataFrame:
-    """Any aggregates of one fact by attributes; ``where`` may filter on any linked table."""
-    rows = with_dimensions(fact, links)
+    """Any aggregates of one fact by attributes; ``where`` may filter on any linked table.
+
+    The links are plain equi-joins. Spark thus applies a filter to its dimension before the join,
+    and reads only the matching partitions of a fact that is partitioned by that key.
+    """
+    rows = fact
+    for key, dimension, dimension_key in links:
+        rows = rows.join(dimension.withColumnRenamed(dimension_key, key), key, "left")
     if where is not None:
         rows = rows.where(where)
     return rows.groupBy(*by).agg(*(value.alias(name) for name, value in measures.items()))
