@@ -10,6 +10,7 @@ from tallyhouse.operators.catalog import DATABASE
 from tallyhouse.operators.graph import fk_edges, triplets
 from tallyhouse.operators.joins import lookup, stack
 from tallyhouse.operators.running import number_rows
+from tallyhouse.operators.seeded_search import add_previous_node, nearest_seeds
 from tallyhouse.sources.scratch import materialize
 
 MAX_HIERARCHY_DEPTH = 500
@@ -77,7 +78,8 @@ def upstream(nodes: DataFrame, keys: DataFrame, seeds: DataFrame | None = None)
     if seeds is None:
         distances = traversal.shortest_distances(arcs)
     else:
-        distances = traversal.distances_from(arcs, seeds.select("object_id"))
+        routes = nearest_seeds(arcs, seeds.selectExpr("object_id AS origin", "object_id AS node"))
+        distances = routes.where("depth > 0").withColumnsRenamed({"origin": "src", "node": "dst"})
     names = nodes.select("object_id", "object_name")
     return (
         distances.withColumnsRenamed({"src": "object_id", "dst": "ancestor_id"})
@@ -87,6 +89,21 @@ def upstream(nodes: DataFrame, keys: DataFrame, seeds: DataFrame | None = None)
     )
 
 
+def lineage(nodes: DataFrame, keys: DataFrame, seeds: DataFrame, set_id: str) -> DataFrame:
+    """Each set of chosen tables with all that it depends on, its own tables included.
+
+    ``seeds`` pairs the integer ``set_id`` with an ``object_id``; one that is no node is ignored.
+    ``depth`` is the fewest keys from any table of the set, and ``seed_id`` the smallest of the
+    nearest. ``child_id`` is the smallest table of one less depth that references this one, so
+    following it leads back to the set. It is null for the set's own tables.
+    """
+    arcs = materialize(_upward_arcs(nodes, keys), "arcs")
+    routes = nearest_seeds(arcs, seeds.select(set_id, "object_id").toDF("origin", "node"))
+    named = {"origin": set_id, "node": "object_id", "seed": "seed_id", "via": "child_id"}
+    found = add_previous_node(routes, arcs).withColumnsRenamed(named)
+    return found.join(nodes.select("object_id", "object_name"), "object_id")
+
+
 def cycle_groups(nodes: DataFrame, keys: DataFrame) -> DataFrame:
     """The nodes that reference each other in a circle, with ``cycle_id`` and ``cycle_size``."""
     members = traversal.strong_components(_upward_arcs(nodes, keys))

@@ -27,7 +27,8 @@ PAIRS_PER_PASS = 1_000_000
 TRIM_WHILE_SHARE_LEFT = 0.75
 
 
-def _simple(arcs: DataFrame) -> DataFrame:
+def simple_arcs(arcs: DataFrame) -> DataFrame:
+    """The arcs without repeats and self-references."""
     return arcs.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
@@ -35,7 +36,8 @@ def _ends(arcs: DataFrame) -> DataFrame:
     return arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
-def _budget(rows: int) -> float:
+def pair_budget(rows: int) -> float:
+    """How many pairs it is worth making from that many rows in order to save passes."""
     return PAIRS_PER_PASS + PAIRS_PER_ROW * rows
 
 
@@ -74,7 +76,7 @@ def _affordable_step(frontier: DataFrame, known: GrowingTable, reach: int) -> in
         .groupBy("depth")
         .agg(F.sum(F.col("count").cast("double") * F.col("arriving")))
     )
-    budget = _budget(known.size)
+    budget = pair_budget(known.size)
     for depth, pairs in sorted(pairs_per_depth.collect()):
         budget -= pairs
         if budget < 0:
@@ -99,53 +101,45 @@ def shortest_distances(arcs: DataFrame) -> DataFrame:
     return known.rows
 
 
-def distances_from(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """:func:`shortest_distances` from just the nodes in ``seeds``, a frame of one column.
-
-    This goes hop by hop, since longer steps would need the distances from all other nodes too.
-    """
-    hops, reach = materialize(_simple(arcs), "hops"), 1
-    first_hops = hops.join(seeds.toDF("src"), "src", "left_semi").withColumn("depth", F.lit(1))
-    known = GrowingTable(first_hops, "distances")
-    frontier = _add_shortest(known, first_hops, reach)
-    while frontier.size:
-        reach += 1
-        onward = spread_join(*_end_to_start(frontier.rows, hops)).withColumn("depth", F.lit(reach))
-        frontier = _add_shortest(known, onward, reach)
-    return known.rows
-
-
-def _store_bitmaps(bitmaps: DataFrame) -> Counted:
-    """Merge and store the bitmaps of each node and block; the size is the number of set bits."""
-    merged = bitmaps.groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
-    stored, seen = materialize_measuring(merged, "bitmaps", bits=F.sum(F.bit_count("bits")))
-    return Counted(stored, seen["bits"])
+def _add_new_bits(known: GrowingTable, bitmaps: DataFrame) -> Counted:
+    """Store and return just those bits of each node and block that weren't known."""
+    offered, old = F.bit_or("bits"), F.coalesce(F.bit_or("known_bits"), F.lit(0))
+    merged = (
+        stack([bitmaps, known.rows.withColumnRenamed("bits", "known_bits")])
+        .groupBy("node", "block")
+        .agg(offered.bitwiseAND(F.bitwise_not(old)).alias("bits"))
+    )
+    added, seen = known.add(merged.where("bits != 0"))
+    return Counted(added, seen["size"])
 
 
 def gather_bitmaps(arcs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Give each ``node`` the OR of its own ``bits`` and those of all nodes that reach it.
 
     A set is a 64-bit word per ``block``, so it takes up to 64 times fewer rows than its pairs. Each
-    pass hands the sets on along *jumps* of a fixed number of hops, which doubles while that is
-    affordable. Once a pass sets no new bit, no later one could.
+    pass hands bits on along *jumps* of a fixed number of hops, which doubles while that is
+    affordable. A bit is stored once, and takes jumps of one length once. A hub's words and jumps
+    are spread over tasks. Once a pass sets no new bit, no later one could.
     """
-    sets, jumps = _store_bitmaps(bitmaps), materialize_counting(_simple(arcs), "jumps")
-    budget, doubles = _budget(jumps.size), True
+    own = bitmaps.select("node", "block", "bits")
+    known, jumps = GrowingTable(own, "bitmaps"), materialize_counting(simple_arcs(arcs), "jumps")
+    waiting, budget, doubles = _add_new_bits(known, own).rows, pair_budget(jumps.size), True
 
     def hand_on() -> Counted:
-        handed = jumps.rows.join(sets.rows.withColumnRenamed("node", "src"), "src")
-        return _store_bitmaps(sets.rows.union(handed.select("dst", "block", "bits")))
+        handed = spread_join(jumps.rows, waiting.withColumnRenamed("node", "src"), ["src"])
+        return _add_new_bits(known, handed.select(F.col("dst").alias("node"), "block", "bits"))
 
     def double() -> Counted | None:
         twice = _chained_within(budget, jumps.rows, jumps.rows) if doubles else None
-        return None if twice is None else materialize_counting(_simple(twice), "jumps")
+        return None if twice is None else materialize_counting(simple_arcs(twice), "jumps")
 
     while jumps.size:
-        grown, longer = side_by_side(arcs.sparkSession, lambda job: job(), [hand_on, double])
-        if grown.size == sets.size:
+        new, longer = side_by_side(arcs.sparkSession, lambda job: job(), [hand_on, double])
+        if not new.size:
             break
-        sets, jumps, doubles = grown, longer or jumps, longer is not None
-    return sets.rows
+        jumps, doubles = longer or jumps, longer is not None
+        waiting = known.rows if doubles else new.rows
+    return known.rows.groupBy("node", "block").agg(F.bit_or("bits").alias("bits"))
 
 
 def count_total(counts: str) -> Column:
@@ -185,7 +179,7 @@ def walk_totals(arcs: DataFrame, max_hops: int | None = None) -> DataFrame:
     totals = _ends(arcs).toDF("dst").withColumns({"walks": F.lit(1), "longest": F.lit(0)})
     start = stack([jumps, totals]).withColumn("newest", F.col("walks"))
     rows, size = materialize_counting(start, "walks")
-    budget, longest = _budget(size), F.col("longest")
+    budget, longest = pair_budget(size), F.col("longest")
     lengths, stride, doubles = 1, 1, True
     while True:
         totals = rows.where(F.isnull("src"))
@@ -276,7 +270,7 @@ def _named_after_smallest(members: DataFrame) -> DataFrame:
 
 def connected_components(arcs: DataFrame) -> DataFrame:
     """``component`` and ``component_size`` of each ``node`` linked to another, in any direction."""
-    labels = _lowest_keys(materialize(_simple(arcs), "links"), directed=False)
+    labels = _lowest_keys(materialize(simple_arcs(arcs), "links"), directed=False)
     return _named_after_smallest(labels.select("node", F.col("ahead").alias("label")))
 
 
@@ -300,7 +294,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     are equal, their component is found. Arcs between nodes that disagree lie on no cycle, and
     without them the rest falls apart into pieces that are treated alike.
     """
-    remaining = _trimmed(_simple(arcs))
+    remaining = _trimmed(simple_arcs(arcs))
     found = [remaining.rows.limit(0).select("src", "dst").toDF("node", "label")]
     settled = F.col("ahead") == F.col("behind")
     while remaining.size:

@@ -4,11 +4,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import dependencies, graph
 from tallyhouse.operators.catalog import DATABASE, foreign_keys
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize, scratch_path
-from tallyhouse.sources.sinks import publish_all
+from tallyhouse.sources.sinks import publish_all, read_stored
 from tallyhouse.sources.tables import load_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -79,6 +81,26 @@ def upstream_tables(
     return dependencies.upstream(nodes, keys, seeds)
 
 
+def report_upstream_lineage(
+    spark: SparkSession, source: str, *, seeds: str | DataFrame | None = None
+) -> DataFrame:
+    """Everything that each report's tables depend on through any keys, with distance and route.
+
+    ``seeds`` is a table, or its path, of any other sets of tables to start from: a ``report_id``
+    and ``report_name`` for the set, and the ``object_id`` of one of its tables.
+    """
+    nodes, keys = _nodes_and_keys(spark, source)
+    if seeds is None:
+        seeds = materialize(_usage(spark, source, nodes), "usage")
+    elif isinstance(seeds, str):
+        seeds = read_stored(spark, seeds)
+    names = seeds.groupBy("report_id").agg(F.min("report_name").alias("report_name"))
+    found = lookup(dependencies.lineage(nodes, keys, seeds, "report_id"), names, ["report_id"])
+    return found.select(
+        "report_id", "object_id", "report_name", "object_name", "depth", "seed_id", "child_id"
+    )
+
+
 def report_impact(spark: SparkSession, source: str) -> DataFrame:
     """The reports that each parent table reaches through one child table."""
     nodes, keys = _nodes_and_keys(spark, source)

@@ -93,12 +93,6 @@ class TestRandomGraphs:
         assert rows_of(traversal.walk_totals(arcs_frame(spark, arcs))) == walk_totals(arcs)
 
 
-def test_distances_from_seeds_survive_a_cycle(spark):
-    arcs = arcs_frame(spark, [(1, 2), (2, 3), (3, 1), (1, 3), (3, 4), (7, 1)])
-    found = traversal.distances_from(arcs, frame(spark, "seed bigint", [1, 4, 99]))
-    assert rows_of(found) == [(1, 2, 1), (1, 3, 1), (1, 4, 2)]
-
-
 @pytest.mark.parametrize("pairs_per_row", [0, 3, 100])
 def test_walks_are_the_same_wherever_jumps_stop_doubling(spark, monkeypatch, pairs_per_row):
     monkeypatch.setattr(traversal, "PAIRS_PER_PASS", 0)
