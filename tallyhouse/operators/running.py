@@ -113,6 +113,17 @@ def number_rows(
     return lookup(sliced, offsets, [*by, "_slice"]).select(*rows.columns, number)
 
 
+def running_in_order(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """:func:`running_totals` in any ``order``, however its values are spread; ties go one by one.
+
+    A group of ``n`` rows is cut into ``sqrt(n)`` slices, none longer than twice that.
+    """
+    numbered, place = number_rows(rows, by, order, "_place"), F.col("_place")
+    return running_totals(numbered, by, place, F.floor(F.sqrt(place)), sums).drop("_place")
+
+
 def range_maxima(ranges: DataFrame, points: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add to each distinct range the ``highest`` ``value`` among its group's points in it.
 
