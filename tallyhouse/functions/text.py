@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName, as_column
 
 
-def label_for(code: ColumnOrName, labels: Mapping[int, str]) -> Column:
+def label_for(code: ColumnOrName, labels: Mapping[int, str | int]) -> Column:
     """The label of a numeric code; null for a code that has none."""
     return F.try_element_at(F.map_from_arrays(F.lit([*labels]), F.lit([*labels.values()])), code)
 

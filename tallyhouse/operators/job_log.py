@@ -148,6 +148,12 @@ def job_runs(history: DataFrame, details: Sequence[str] = RUN_DETAILS) -> DataFr
     return log_entries(history.where(F.col("step_id") == WHOLE_JOB), details)
 
 
+def run_starts(history: DataFrame) -> DataFrame:
+    """Each ``run_day`` and ``start_second`` at which a job began, whatever its duration."""
+    decoded = _decoded(history.where(F.col("step_id") == WHOLE_JOB), "job_id")
+    return decoded.drop("duration_seconds").dropna().distinct()
+
+
 def step_attempts(history: DataFrame, details: Sequence[str] = RUN_DETAILS) -> DataFrame:
     """The attempts at steps, each retry on its own, with their ``step_id``."""
     return log_entries(history.where(F.col("step_id") > WHOLE_JOB), [*details, "step_id"])
