@@ -3,13 +3,17 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import bounds_of, lookup, within_bounds
 
-# Part of the tables' layout: it can't change once a table has been written.
+# Part of the tables' layout: these can't change once a table has been written.
 DELTAS_PER_MERGE = 8
+HASH_PARTS = 4_096
+
+SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
+PART = "key_part"
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -34,33 +38,49 @@ class DeltaTable:
     """The rows of all batches so far, combined by ``merge``.
 
     ``merge`` must give the same whether it sees all rows at once or the results of earlier merges.
-    Files are sorted by ``key``, so a lookup skips those outside its range of the first key column,
-    which must not be null.
+    Files are sorted by ``key``, so a lookup skips what is outside its range of the first key
+    column, which must not be null. That suits keys that begin with a date. Where a batch's keys lie
+    all over the range, make the table ``hashed``. It is then sorted by a hash of the key, in
+    ``HASH_PARTS`` parts, and a lookup reads only the files and pages of the parts that it touches.
     """
 
     path: str
     key: Sequence[str]
     merge: Merge = lambda rows: rows
+    hashed: bool = False
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        part = F.pmod(F.hash(*self.key), F.lit(HASH_PARTS))
+        return rows.withColumn(PART, part) if self.hashed else rows
 
-    def _read(self, like: DataFrame, folders: set[str]) -> DataFrame:
-        if not folders:
-            return like.limit(0)
+    def _read(self, like: DataFrame, folders: set[str], where: Column) -> DataFrame:
         paths = (f"{self.path}/{folder}" for folder in sorted(folders))
-        return like.sparkSession.read.schema(like.schema).parquet(*paths)
+        reader = like.sparkSession.read.schema(self._laid_out(like).schema)
+        return reader.parquet(*paths).where(where).drop(PART)
+
+    def _could_match(self, rows: DataFrame) -> Column:
+        if self.hashed:
+            parts = self._laid_out(rows).select(PART).distinct().collect()
+            return F.expr(f"{PART} IN ({', '.join(str(part) for (part,) in parts) or 'NULL'})")
+        first = self.key[0]
+        bounds = rows.agg(*(bound.alias(end) for end, bound in bounds_of(first).items())).first()
+        return within_bounds(first, bounds, rows.schema[first].dataType)
 
     def matching(self, rows: DataFrame, batch: int) -> DataFrame:
         """What earlier batches stored under the keys of ``rows``: in its columns, unmerged."""
-        stored = self._read(rows, live_folders(batch))
-        if batch:
-            lowest, highest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-            stored = stored.where(F.col(self.key[0]).between(lowest, highest))
+        if not batch:
+            return rows.limit(0)
+        stored = self._read(rows, live_folders(batch), self._could_match(rows))
         return lookup(stored, rows.select(*self.key).distinct(), self.key, "left_semi")
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of ``batch``, which every batch must do, even if it has none."""
         before, after = live_folders(batch), live_folders(batch + 1)
-        (folder,) = after - before
-        if absorbed := before - after:
-            rows = self.merge(rows.unionByName(self._read(rows, absorbed)))
-            rows = rows.repartitionByRange(*self.key, F.xxhash64(*rows.columns))
-        rows.sortWithinPartitions(*self.key).write.parquet(f"{self.path}/{folder}", "overwrite")
+        (folder,), absorbed = after - before, before - after
+        if absorbed:
+            rows = self.merge(rows.unionByName(self._read(rows, absorbed, F.lit(True))))
+        rows, order = self._laid_out(rows), [PART, *self.key] if self.hashed else self.key
+        if absorbed:
+            rows = rows.repartitionByRange(*order, F.xxhash64(*rows.columns))
+        writer = rows.sortWithinPartitions(*order).write.options(**SMALL_PAGES)
+        writer.parquet(f"{self.path}/{folder}", "overwrite")

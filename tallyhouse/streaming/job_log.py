@@ -89,8 +89,9 @@ def _still_relevant(runs: DataFrame) -> DataFrame:
 class LatestJobState(FileStreamJob):
     """Each job's last outcome on a server, and its current streak of failures.
 
-    Only a job's last success and the failures after it can still matter, so ``recent_runs`` keeps
-    only those. A batch reads them for the jobs that it has runs of, and upserts just those jobs.
+    Only a job's last success and the failures after it can still matter, so ``relevant_runs`` keeps
+    only those, laid out by a hash of the job. A batch reads the parts with the jobs that it has
+    runs of, and upserts just those jobs.
     """
 
     source_table = "job_history"
@@ -102,7 +103,8 @@ class LatestJobState(FileStreamJob):
     """
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        recent = DeltaTable(f"{self.target}/recent_runs", JOB_ON_SERVER, _still_relevant)
+        path = f"{self.target}/relevant_runs"
+        recent = DeltaTable(path, JOB_ON_SERVER, _still_relevant, hashed=True)
         with cached(_still_relevant(job_runs(rows).drop("run_day", "ended_at"))) as arrived:
             recent.add(arrived, batch)
             relevant = _still_relevant(arrived.unionByName(recent.matching(arrived, batch)))

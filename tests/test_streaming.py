@@ -16,7 +16,8 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import DailyJobClash, HourlyRunHealth, LatestJobState, RevenueToDate
 from tallyhouse.streaming.deltas import DeltaTable, live_folders
 from tests.comparing import rows_of
-from tests.frames import frame
+from tests.frames import frame, source_rows
+from tests.scans import WITHOUT_ADAPTIVE_EXECUTION, rows_scanned
 
 
 def grouped(rows, key):
@@ -161,3 +162,23 @@ def test_deltas_keep_every_row_through_merges_and_reused_folders(spark, tmp_path
     found = table.matching(frame(spark, "key int, batch int", [(0, None)]), 11)
     assert rows_of(found, "batch") == [(n,) for n in range(0, 11, 2)]
     assert len(list(tmp_path.glob("level=*/slot=*"))) == 4
+
+
+def test_two_keys_far_apart_read_little_of_a_hashed_table(spark, tmp_path, configure):
+    configure(WITHOUT_ADAPTIVE_EXECUTION)
+    table = DeltaTable(str(tmp_path), ["server", "job"], hashed=True)
+    state = spark.range(400_000, numPartitions=2).selectExpr("id % 1000 AS server", "id AS job")
+    table.add(state, 0)
+    found = table.matching(state.where("job IN (0, 399999)"), 1)
+    assert rows_scanned(found, "job") <= 16_000
+    assert rows_of(found) == [(0, 0), (999, 399_999)]
+
+
+def test_a_run_may_end_after_the_last_day_of_9999(spark, tmp_path):
+    stream = DailyJobClash(spark, str(tmp_path / "inbox"), str(tmp_path / "target"))
+    columns = "instance_id server_name job_id step_id run_date run_time run_duration"
+    for batch in (0, 1):
+        entry = (batch, "server", "job", 0, 9999_12_31, 23_59_50, 30)
+        stream.apply_batch(source_rows(spark, "job_history", columns, [entry]), batch)
+    peaks = stream.result().selectExpr("year(clash_date)", "peak_running", "busy_seconds")
+    assert rows_of(peaks) == [(9999, 2, 10), (10_000, 2, 21)]
