@@ -130,7 +130,9 @@ def forecast_daily(
 
     ``daily`` has a ``value`` per group and ``calendar_date``. Trend, season and weekday are learnt
     from all groups together, where there is least noise; each group scales that pattern to its own
-    recent level. One and the same model serves a history of any length, and no day is clipped.
+    recent level. One and the same model serves a history of any length. A day whose total over all
+    groups is negative counts as 0 for the pattern, which can't go below that, and in full for the
+    levels.
     """
     day, value = F.col(CALENDAR_DATE), F.col("value").cast("double")
     first = date_literal(horizon.first)
