@@ -108,10 +108,10 @@ class Words:
         return np.add.reduceat(parts, offsets_of(lanes)[:-1])
 
     def stems(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the first ``width`` bytes, at most seven, of all longer words, with offsets."""
+        """Hashes of the first ``width`` bytes, at most seven, of all longer words, with places."""
         longer = np.flatnonzero(self._ends - self._starts > width)
         stems = self._lanes[self._starts[longer]] << np.uint64(64 - 8 * width)
-        return mix(stems + np.uint64(width)), np.searchsorted(longer, self.offsets)
+        return mix(stems + np.uint64(width)), longer
 
 
 def gram_hashes(words: np.ndarray, at: np.ndarray, shape: Sequence[int]) -> np.ndarray:

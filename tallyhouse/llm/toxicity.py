@@ -3,6 +3,9 @@
 The learner is that of McMahan and others (2013). Each feature has a learning rate of its own, and
 the L1 penalty leaves most weights at exactly zero. The model is therefore a short list of 64-bit
 hashes, which is broadcast, and in which no harmless word collides with a harmful one.
+
+Enough harmless text would outweigh any passage. So a text is scored whole and in overlapping
+windows, and gets the highest of these scores.
 """
 
 import math
@@ -27,6 +30,7 @@ from tallyhouse.operators.joins import stack
 GRAM_SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
 # A longer word also counts by its first bytes, so that its inflections share what is learnt.
 STEM_BYTES = (4, 5, 6, 7)
+WINDOW_WORDS = 128
 BYTES_PER_CHUNK = 1 << 20
 _WORDS = arrays.folding_table(arrays.WHITE_SPACE + string.punctuation.encode())
 _SEPARATORS_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -65,30 +69,54 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The probability of label 1 for each text."""
-        sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[self.features >> (64 - _SIEVE_BITS)] = True
-        margins = np.full(len(texts), self.bias)
-        for hashes, offsets in _grams(texts):
+    def _hits(self, words: arrays.Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ``known`` hashes occur among the words, and which of them it is."""
+        sieve, places, found = np.zeros(1 << _SIEVE_BITS, bool), [], []
+        sieve[known >> (63 - _SIEVE_BITS)] = True
+        for hashes, at in _grams(words):
             likely = np.flatnonzero(sieve[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)])
-            present, offsets = _once_and_again(hashes[likely], np.searchsorted(likely, offsets))
-            feature = np.searchsorted(self.features[:-1], present)
-            weights = self.weights[feature] * (self.features[feature] == present)
-            text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-            margins += np.bincount(text, weights, len(texts))
-        return pa.array(0.5 + 0.5 * np.tanh(margins / 2))
+            which = np.searchsorted(known[:-1], hashes[likely] >> 1)
+            is_known = known[which] == hashes[likely] >> 1
+            places.append(at[likely[is_known]])
+            found.append(which[is_known])
+        return np.concatenate(places), np.concatenate(found)
+
+    def score(self, texts: pa.Array, window_words: int = WINDOW_WORDS) -> pa.Array:
+        """The highest probability of label 1 for each text or any of its windows."""
+        known, number = np.unique(self.features >> 1, return_inverse=True)
+        once, again = by_repeat = np.zeros((2, len(known)))
+        by_repeat[self.features & 1, number] = self.weights
+        words = _words_of(texts)
+        places, found = self._hits(words, known)
+        text = np.searchsorted(words.offsets, places, side="right") - 1
+
+        def margins(part: np.ndarray, parts: int) -> np.ndarray:
+            pairs, counts = np.unique(part * len(known) + found, return_counts=True)
+            part, which = np.divmod(pairs, len(known))
+            return self.bias + np.bincount(part, once[which] + again[which] * (counts > 1), parts)
+
+        highest, lengths = margins(text, len(texts)), np.diff(words.offsets)
+        for shift in (np.zeros_like(lengths), (lengths > window_words) * (window_words // 2)):
+            firsts = arrays.offsets_of(np.maximum(-(-(lengths + shift) // window_words), 1))
+            window = firsts[text] + (places - words.offsets[text] + shift[text]) // window_words
+            in_windows = np.maximum.reduceat(margins(window, firsts[-1]), firsts[:-1])
+            highest = np.maximum(highest, in_windows)
+        return pa.array(0.5 + 0.5 * np.tanh(highest / 2))
+
+
+def _words_of(texts: pa.Array | pa.ChunkedArray) -> arrays.Words:
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATORS_BEYOND_ASCII, " ")
+    return arrays.Words(plain, _WORDS)
 
 
-def _grams(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the hashes of all its occurrences and the offsets of the texts."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATORS_BEYOND_ASCII, " ")
-    words = arrays.Words(plain, _WORDS)
+def _grams(words: arrays.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, the hashes of all its occurrences and the words that start them."""
     hashes = words.hashes()
     for shape in GRAM_SHAPES:
         counts = np.maximum(np.diff(words.offsets) - shape[-1], 0)
         at = arrays.ranges(words.offsets[:-1], counts)
-        yield arrays.gram_hashes(hashes, at, shape), arrays.offsets_of(counts)
+        # Shapes may differ in just the lowest bit of a hash, which is needed to mark repeats.
+        yield arrays.gram_hashes(hashes, at, shape) * arrays.GOLDEN, at
     yield from map(words.stems, STEM_BYTES)
 
 
@@ -112,7 +140,9 @@ class _Examples:
 
     def __init__(self, min_documents: int, sample: pa.Table):
         self._labels, self._min_documents = sample.select(["draw", "toxic"]), min_documents
-        hashes, offsets = zip(*_grams(sample["text"]))
+        words = _words_of(sample["text"])
+        kinds = ((hashes, np.searchsorted(at, words.offsets)) for hashes, at in _grams(words))
+        hashes, offsets = zip(*kinds)
         owners = [np.repeat(np.arange(sample.num_rows), np.diff(each)) for each in offsets]
         by_text = np.concatenate(hashes)[np.argsort(np.concatenate(owners), kind="stable")]
         features, self._offsets = _once_and_again(by_text, sum(offsets))
@@ -191,7 +221,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     bytes_before = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw")) - F.col("bytes")
     drawn = lowest_draws.withColumn("fits", bytes_before < training.bytes_per_label).where("fits")
     sample = texts.join(F.broadcast(drawn), ["doc_id", "draw"]).select("draw", "toxic", "text")
-    return store(sample.distinct(), "sample", bytes=F.sum(F.octet_length("text")))
+    stored = store(sample.distinct(), "sample", bytes=F.sum(F.octet_length("text")))
+    labelled.discard()
+    return stored
 
 
 def train_toxicity(
@@ -222,7 +254,9 @@ def train_toxicity(
     return ToxicityModel(features[order], np.array(list(weights.values()))[order], bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, window_words: int = WINDOW_WORDS
+) -> DataFrame:
     """Add each ``text``'s ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5 on.
 
     A null or empty text gets the score of the intercept, and a text of any length is read whole.
@@ -231,5 +265,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    score = map_texts(spark, "text", lambda texts: shared.value.score(texts), "double")
+    score = map_texts(spark, "text", lambda each: shared.value.score(each, window_words), "double")
     return docs.withColumn("score", score).withColumn("predicted", F.expr("int(score >= 0.5)"))

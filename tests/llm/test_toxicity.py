@@ -1,12 +1,16 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm.corpus import read_corpus
-from tallyhouse.llm.queries import toxicity_scores, training_labels
+from tallyhouse.llm.queries import is_held_out, toxicity_scores, training_labels
 from tallyhouse.llm.toxicity import Ftrl, Training, _labelled_sample, score_toxicity, train_toxicity
 from tests.comparing import rows_of
 from tests.frames import frame
@@ -87,3 +91,77 @@ def test_accuracy_on_held_out_documents(spark, large):
     held_out = toxicity_scores(spark, large).where("held_out").toArrow().to_pandas().merge(labels)
     caught = held_out.groupby("toxic").predicted.mean()
     assert caught[1] > 0.9 and caught[0] < 0.01
+
+
+def test_a_caught_document_stays_caught_among_fifty_clean_ones(spark, large):
+    docs, labels = read_corpus(spark, large, "documents"), read_corpus(spark, large, "labels")
+    model = train_toxicity(docs, training_labels(spark, large))
+    held_out = rows_of(docs.join(labels, "doc_id").where(is_held_out()), "toxic", "text")
+    clean, toxic = ([text for label, text in held_out if label == wanted] for wanted in (0, 1))
+    rng = random.Random(0)
+
+    def caught(texts):
+        scores = model.score(pa.array(texts)).to_pylist()
+        return [text for text, score in zip(texts, scores) if score >= 0.5]
+
+    def buried(text):
+        return " ".join([*rng.sample(clean, 25), text, *rng.sample(clean, 25)])
+
+    clean = sorted(set(clean) - set(caught(clean)))
+    assert len(caught([*map(buried, caught(toxic))])) >= 0.9 * len(caught(toxic))
+    assert len(caught([buried("") for _ in range(50)])) <= 10
+
+
+def plain_features(words):
+    grams = Counter(
+        (shape, *(words[n + place] for place in shape))
+        for shape in ((0,), (0, 1), (0, 2), (0, 3))
+        for n in range(len(words) - shape[-1])
+    )
+    grams.update(w.encode()[:n] for w in words for n in (4, 5, 6, 7) if len(w.encode()) > n)
+    return {(gram, repeat) for gram, count in grams.items() for repeat in range(min(count, 2))}
+
+
+def plain_weights(examples, training=Training()):
+    """FTRL-proximal with a dictionary entry per feature."""
+    holders = [Counter(f for held, label in examples if label == n for f in held) for n in (0, 1)]
+    shares = [(sum(label == n for _, label in examples) + 1) / (len(examples) + 2) for n in (0, 1)]
+    values, z, squares = {"bias": 3.0}, defaultdict(float), defaultdict(float)
+    for feature, count in (holders[0] + holders[1]).items():
+        clean, toxic = (holders[n][feature] / shares[n] + training.prior_documents for n in (0, 1))
+        if count >= training.min_documents:
+            values[feature] = (math.log(toxic / clean) / 2) ** 2
+
+    def weight(feature, epoch):
+        inertia = (training.beta + squares[feature] ** 0.5) / training.alpha + training.l2
+        return -math.copysign(max(abs(z[feature]) - epoch * training.l1, 0), z[feature]) / inertia
+
+    for epoch in range(1, training.epochs + 1):
+        for held, label in examples:
+            weights = {each: weight(each, epoch) for each in ("bias", *held) if each in values}
+            error = 1 / (1 + math.exp(-sum(w * values[f] for f, w in weights.items()))) - label
+            for feature, old in weights.items():
+                gradient, before = error * values[feature], squares[feature] ** 0.5
+                squares[feature] += gradient**2
+                z[feature] += gradient - (squares[feature] ** 0.5 - before) / training.alpha * old
+    return {feature: weight(feature, training.epochs) * value for feature, value in values.items()}
+
+
+def test_training_and_scoring_match_plain_python(spark, labelled):
+    def words_of(text):
+        return re.findall(r"\w+", text.lower())
+
+    sample = rows_of(_labelled_sample(*labelled, Training()).rows)
+    weights = plain_weights([(plain_features(words_of(text)), label) for _, label, text in sample])
+
+    def score(words):
+        starts = range(-64, len(words), 64) if len(words) > 128 else []
+        parts = [words, *(words[max(start, 0) : start + 128] for start in starts)]
+        margin = max(sum(weights.get(f, 0) for f in plain_features(part)) for part in parts)
+        return 1 / (1 + math.exp(-margin - weights["bias"]))
+
+    rng = random.Random(5)
+    texts = ["".join(made_up_text(rng, rng.random() < 0.1) for _ in range(n)) for n in range(20)]
+    scored = score_toxicity(documents(spark, enumerate(texts)), train_toxicity(*labelled))
+    found = [score for _, score in rows_of(scored, "doc_id", "score")]
+    assert found == pytest.approx([score(words_of(text)) for text in texts])
