@@ -4,9 +4,6 @@ This is ALERGIA (Carrasco and Oncina, 1994). The strings form a prefix tree, and
 futures a Hoeffding test can't tell apart are merged. Edges here stand for *classes* of characters,
 so that random credentials share paths; each state still counts the characters themselves, which is
 how a fixed prefix stays apart from the random body behind it.
-
-The tree ends at ``TREE_DEPTH``. What a longer string has beyond that is counted in the merged
-states that it passes through, so strings of any length are learnt whole.
 """
 
 import math
@@ -15,7 +12,6 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-TREE_DEPTH = 256
 PUNCTUATION = "+/_-"
 SEPARATORS = ".="
 CHARACTER_CLASSES = (
@@ -56,24 +52,16 @@ class Automaton:
 def _prefix_tree(strings: Iterable[str]) -> _State:
     root = _State()
     for text in strings:
-        state, head = root, (text + _END)[: TREE_DEPTH + 1]
-        for char in head[:-1]:
+        state = root
+        for char in text:
             state.seen[char] += 1
             if _CLASS_OF[char] not in state.successors:
                 state.successors[_CLASS_OF[char]] = _State()
             state = state.successors[_CLASS_OF[char]]
-        state.seen[head[-1]] += 1
+        state.seen[_END] += 1
     return root
 
 
-def _count_tail(state: _State, text: str) -> None:
-    """Walk ``text`` through the merged states, and count what lay beyond the prefix tree."""
-    for depth, char in enumerate(text + _END):
-        if depth > TREE_DEPTH:
-            state.seen[char] += 1
-        state = state.successors.get(_CLASS_OF[char], state)
-
-
 def _by_class(seen: Counter) -> Counter:
     totals = Counter()
     for char, count in seen.items():
@@ -81,20 +69,28 @@ def _by_class(seen: Counter) -> Counter:
     return totals
 
 
-def _are_compatible(kept: _State, candidate: _State, confidence: float) -> bool:
-    """Whether all frequencies agree within the Hoeffding bound, here and in all states ahead."""
-    pending = [(kept, candidate)]
+def _are_compatible(kept: _State, candidate: _State, confidence: float, apart: set) -> bool:
+    """Whether all frequencies agree within the Hoeffding bound, here and in all states ahead.
+
+    The pairs that lead to a disagreement are added to ``apart``, so no long path is walked twice.
+    """
+    pending, path = [(0, kept, candidate)], []
     while pending:
-        a, b = pending.pop()
+        depth, a, b = pending.pop()
+        path[depth:] = [(a, b)]
         total_a, total_b = a.seen.total(), b.seen.total()
         tolerance = confidence * (total_a**-0.5 + total_b**-0.5)
         if tolerance >= 1:
             continue
-        for in_a, in_b in ((a.seen, b.seen), (_by_class(a.seen), _by_class(b.seen))):
-            if any(abs(in_a[k] / total_a - in_b[k] / total_b) > tolerance for k in {*in_a, *in_b}):
-                return False
-        shared_edges = a.successors.keys() & b.successors.keys()
-        pending += [(a.successors[edge], b.successors[edge]) for edge in shared_edges]
+        if (a, b) in apart or any(
+            abs(in_a[key] / total_a - in_b[key] / total_b) > tolerance
+            for in_a, in_b in ((a.seen, b.seen), (_by_class(a.seen), _by_class(b.seen)))
+            for key in {*in_a, *in_b}
+        ):
+            apart.update(path)
+            return False
+        shared_edges = sorted(a.successors.keys() & b.successors.keys())
+        pending += [(depth + 1, a.successors[edge], b.successors[edge]) for edge in shared_edges]
     return True
 
 
@@ -123,9 +119,7 @@ def _costs(seen: Counter) -> dict[str, float]:
 def infer_automaton(strings: Iterable[str], significance: float = 0.01) -> Automaton:
     """Learn the format of strings over ``ALPHABET``; a lower ``significance`` merges more."""
     confidence = math.sqrt(math.log(2 / significance) / 2)
-    strings = sorted(strings)
-    root = _prefix_tree(strings)
-    kept = {root: 0}
+    kept, apart = {_prefix_tree(sorted(strings)): 0}, set()
     while frontier := [
         (parent, edge, child)
         for parent in kept
@@ -135,14 +129,12 @@ def infer_automaton(strings: Iterable[str], significance: float = 0.01) -> Autom
         parent, edge, candidate = max(frontier, key=lambda entry: entry[2].seen.total())
         # A thin branch is compatible with anything, and most likely goes on as its parent does.
         choices = (parent, *sorted(kept, key=lambda state: -state.seen.total()))
-        twin = next((s for s in choices if _are_compatible(s, candidate, confidence)), None)
+        twin = next((s for s in choices if _are_compatible(s, candidate, confidence, apart)), None)
         if twin is None:
             kept[candidate] = len(kept)
         else:
             parent.successors[edge] = twin
             _fold(twin, candidate)
-    for text in strings:
-        _count_tail(root, text)
     return Automaton(
         [
             {

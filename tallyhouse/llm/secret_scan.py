@@ -10,7 +10,7 @@ import math
 import re
 import string
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -38,6 +38,7 @@ RULES = {
 }
 ORDINARY = "ordinary"
 EXAMPLES_PER_KIND = 500
+LONGEST_EXAMPLE = 1_024
 MIN_EVIDENCE_BITS = 8.0
 PLACEHOLDER = "[REDACTED]"
 
@@ -200,14 +201,19 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     return docs.select(F.inline(map_texts(docs.sparkSession, "text", _examples_in, listed)))
 
 
-def learn_formats(examples: DataFrame, per_kind: int = EXAMPLES_PER_KIND) -> Formats:
+def learn_formats(
+    examples: DataFrame, per_kind: int = EXAMPLES_PER_KIND, longest: int = LONGEST_EXAMPLE
+) -> Formats:
     """Infer an automaton for each ``kind`` from a sample of its distinct ``value`` strings.
 
-    Values of kind ``ordinary`` are counter-examples. At most ``per_kind`` values, of any length,
-    are drawn by hash, which bounds the automata. Nulls and values with characters that no candidate
-    can have teach nothing and are left out.
+    At most ``per_kind`` values of at most ``longest`` characters are drawn by hash, and each is
+    learnt whole. That bounds what is collected; candidates of any length are scored. Nulls and
+    values with characters that no candidate can have teach nothing and are left out.
+
+    Values of kind ``ordinary`` are counter-examples, except those that have a credential's format.
+    These are more likely credentials that nothing announced, and would come to excuse their like.
     """
-    usable = F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]+\z")
+    usable = F.col("value").rlike(rf"\A[{re.escape(ALPHABET)}]+\z") & (F.length("value") <= longest)
     draw = F.xxhash64("value")
     drawn = (
         examples.where(F.isnotnull("kind") & usable)
@@ -217,8 +223,10 @@ def learn_formats(examples: DataFrame, per_kind: int = EXAMPLES_PER_KIND) -> For
         .agg(F.collect_list("value"))
     )
     values = dict(sorted(drawn.collect()))
-    ordinary = infer_automaton(values.pop(ORDINARY)) if ORDINARY in values else None
+    others = values.pop(ORDINARY, [])
     automata = {kind: infer_automaton(known) for kind, known in values.items()}
+    harmless = [value for value in others if Formats(automata).kind_of(value) is None]
+    ordinary = infer_automaton(harmless) if harmless else None
     counts = frozenset(len(_PIECE.findall(value)) for known in values.values() for value in known)
     return Formats(automata, ordinary, piece_counts=counts)
 
@@ -242,7 +250,12 @@ def scan_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
-    """Replace what :func:`scan_secrets` finds with a placeholder; other texts and nulls stay."""
+    """Replace what :func:`scan_secrets` finds in each ``text`` with a placeholder.
+
+    Secrets that touch or overlap share one. Null, empty and clean texts stay as they are, and a
+    text of any length is read whole. Rows are redacted one by one, repeated or not. Other columns
+    stay as they are, whatever their names, and no rows give no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 
     def redacted(texts: pa.Array) -> pa.Array:

@@ -127,3 +127,16 @@ def test_the_report_on_a_sample_corpus(spark, ordinary):
         assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert set(spans) <= set(found[doc_id].spans.split(","))
     assert sum("like_" in row.spans for row in found.values()) <= 0.005 * len(found)
+
+
+@pytest.mark.parametrize(("bare_keys", "other_texts"), [(30_000, 300), (300, 0)])
+def test_a_flood_of_bare_keys_is_not_learnt_as_ordinary(spark, bare_keys, other_texts):
+    rng, alphabet = random.Random(7), string.ascii_letters + string.digits
+    keys = ["vnd_" + draw(rng, alphabet, 28) for _ in range(100 + bare_keys)]
+    texts = [f"somebody mentioned {key}" for key in keys[100:]]
+    texts += [f"token={key}" for key in keys[:100]] + [prose(rng, 200) for _ in range(other_texts)]
+    docs = documents(spark, enumerate(texts))
+    scanned = rows_of(scan_secrets(docs, learn_formats(label_by_rules(docs))), "doc_id", "secrets")
+    learnt = {(n, *span) for n, spans in scanned for span in spans if span.kind not in RULES}
+    assert learnt <= {(n, "like_assign", 19, 51) for n in range(bare_keys)}
+    assert len(learnt) >= 0.95 * bare_keys
