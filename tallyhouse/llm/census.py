@@ -5,10 +5,9 @@ sends them to *buckets* by hash, packed in one block per bucket. A bucket sorts
 replies to each chunk with every key's count, rank and earliest place. The chunk then finishes its
 rows with those answers.
 
-Nothing sends more than ``MAX_FAN_OUT`` blocks. Where there are more buckets, keys pass through
-relays, which merge them again. Blocks thus stay large on a corpus of any size, and even a key in
-every document reaches a task at most that many times. No step depends on the order in which rows
-arrive, so a task that is run again gives the same blocks.
+There are as many buckets as chunks, and the plan is the same two shuffles at every size. A key
+reaches its bucket at most once per chunk, however often it occurs. No step depends on the order in
+which rows arrive, so a task that is run again gives the same blocks.
 """
 
 import math
@@ -24,8 +23,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import mix, offsets_of
 from tallyhouse.llm.tasks import ship_library
 
-MAX_FAN_OUT = 2_048
-
 # A reply keeps the sender and the receiver of the block that it answers.
 _QUESTIONS = "sender int, receiver int, entries int, keys binary, figures binary"
 _REPLIES = "sender int, receiver int, entries int, figures binary"
@@ -113,28 +110,20 @@ def _unpack(blocks: pa.Table, column: str) -> np.ndarray:
     return np.stack(list(joined.transpose(1, 0, 2)), axis=2).view(np.int64)[..., 0]
 
 
-class _Network:
-    """Chunks, relays and buckets share their numbers; each hop sets one digit to the bucket's."""
-
-    def __init__(self, chunks: int):
-        self.hops = max(math.ceil(math.log(chunks, MAX_FAN_OUT)), 1)
-        self._base = math.ceil(chunks ** (1 / self.hops))
-
-    def send(self, keys: np.ndarray, figures: np.ndarray, sender: int, hop: int) -> pa.Table:
-        """Merge equal keys, and pack them in a block for each receiver of the given hop, from 1."""
-        classes, digit = _Classes(keys), self._base ** (self.hops - hop)
-        buckets = (classes.hashes >> 32) * self._base**self.hops >> 32
-        receivers = buckets // digit * digit + sender % digit
-        receivers, entries = np.unique(receivers, return_counts=True)
-        return pa.table(
-            {
-                "sender": np.full(len(entries), sender, np.int32),
-                "receiver": receivers.astype(np.int32),
-                "entries": entries.astype(np.int32),
-                "keys": _pack(keys.take(classes.examples, axis=1), entries),
-                "figures": _pack(classes.merge(figures), entries),
-            }
-        )
+def _ask(chunk: Chunk, sender: int, buckets: int) -> pa.Table:
+    """Merge a chunk's equal keys, and pack them in a block for each bucket."""
+    keys = _matrix(chunk.keys)
+    classes, figures = _Classes(keys), _matrix([np.ones(keys.shape[1], np.int64), *chunk.places])
+    receivers, entries = np.unique((classes.hashes >> 32) * buckets >> 32, return_counts=True)
+    return pa.table(
+        {
+            "sender": np.full(len(entries), sender, np.int32),
+            "receiver": receivers.astype(np.int32),
+            "entries": entries.astype(np.int32),
+            "keys": _pack(keys.take(classes.examples, axis=1), entries),
+            "figures": _pack(classes.merge(figures), entries),
+        }
+    )
 
 
 def _reply(questions: pa.Table, figures: np.ndarray) -> pa.Table:
@@ -155,10 +144,6 @@ def _replied_to(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
     return _Classes(keys).spread(_unpack(replies.sort_by("receiver"), "figures"))
 
 
-def _pass_back(questions: pa.Table, replies: pa.Table) -> pa.Table:
-    return _reply(questions, _replied_to(_unpack(questions, "keys"), replies))
-
-
 def _finish(chunk: Chunk, replies: pa.Table) -> pa.Table:
     no_figures = np.zeros((2 + len(chunk.places), 0), np.int64)
     figures = _replied_to(_matrix(chunk.keys), replies) if replies.num_rows else no_figures
@@ -181,34 +166,21 @@ def census(
     spark = rows.sparkSession
     ship_library(spark)
     chunks = max(math.ceil(chunks_needed), 1)
-    network = _Network(chunks)
     tasks = min(2 * chunks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def grouped(frame: DataFrame, key: str) -> GroupedData:
         return frame.repartition(tasks, key).toDF(*frame.columns).groupBy(key)
 
     def ask(table: pa.Table) -> pa.Table:
-        chunk = open_chunk(table)
-        figures = _matrix([np.ones(len(chunk.keys[0]), np.int64), *chunk.places])
-        return network.send(_matrix(chunk.keys), figures, table["chunk"][0].as_py(), hop=1)
-
-    def replies_to(questions: DataFrame, hop: int) -> GroupedData:
-        def answer(blocks: pa.Table) -> pa.Table:
-            return _answer(blocks, ranked)
-
-        def pass_on(blocks: pa.Table) -> pa.Table:
-            relay = blocks["receiver"][0].as_py()
-            return network.send(_unpack(blocks, "keys"), _unpack(blocks, "figures"), relay, hop + 1)
+        return _ask(open_chunk(table), table["chunk"][0].as_py(), buckets=chunks)
 
-        if hop == network.hops:
-            return grouped(grouped(questions, "receiver").applyInArrow(answer, _REPLIES), "sender")
-        onward = grouped(questions, "receiver").applyInArrow(pass_on, _QUESTIONS)
-        answered = grouped(questions, "receiver").cogroup(replies_to(onward, hop + 1))
-        return grouped(answered.applyInArrow(_pass_back, _REPLIES), "sender")
+    def answer(blocks: pa.Table) -> pa.Table:
+        return _answer(blocks, ranked)
 
     def finish(table: pa.Table, replies: pa.Table) -> pa.Table:
         return _finish(open_chunk(table), replies)
 
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(chunks)).cast("int"))
-    replies = replies_to(grouped(dealt, "chunk").applyInArrow(ask, _QUESTIONS), hop=1)
+    questions = grouped(dealt, "chunk").applyInArrow(ask, _QUESTIONS)
+    replies = grouped(grouped(questions, "receiver").applyInArrow(answer, _REPLIES), "sender")
     return grouped(dealt, "chunk").cogroup(replies).applyInArrow(finish, schema)
