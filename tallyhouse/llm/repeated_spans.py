@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import GOLDEN, eight_bytes_at, offsets_of, ranges, runs_of
 from tallyhouse.llm.census import Tally, census
 from tallyhouse.llm.repeated_rows import distinct_texts
+from tallyhouse.llm.suffix_ranks import repeats_among_all_positions
 from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.workspace import Stored, store
 from tallyhouse.operators.joins import lookup
@@ -220,11 +221,13 @@ def _next_pass(regions: Stored, step: partial, chunk_bytes: int, ranked: bool =
     return following
 
 
-def _repeated_windows(docs: DataFrame, min_length: int) -> DataFrame:
+def _repeated_windows(docs: DataFrame, min_length: int, rank_everything: bool) -> DataFrame:
     """Disjoint runs of ``windows`` from ``start``, which together are all that occurred before."""
     shared_anchors = partial(_SharedAnchors, min_length)
     texts = distinct_texts(docs)
     whole, chunks = _whole_regions(_as_bytes(texts.rows), min_length), texts.bytes / BYTES_PER_CHUNK
+    if rank_everything:
+        return repeats_among_all_positions(whole, _doubling_widths(min_length))
     regions = _store_regions(census(whole, chunks, shared_anchors, _REGIONS))
     regions = _next_pass(regions, partial(_EqualStretches, min_length), BYTES_PER_CHUNK)
     copies = store(regions.rows.where(F.isnull("symbols")), "copied-stretches")
@@ -264,7 +267,9 @@ def _without(data: Column, spans: Column) -> Column:
     return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
 
-def remove_repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
+def remove_repeated_spans(
+    docs: DataFrame, min_length: int = 100, *, rank_everything: bool = False
+) -> DataFrame:
     """Cut every byte covered by a string of ``min_length`` bytes that also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or in the same one at a smaller offset. Strings never
@@ -272,6 +277,9 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
     maximal ``removed`` spans (``start``, exclusive ``end``) and the ``kept`` bytes. A cut can fall
     inside a character, so ``kept`` is binary.
 
+    ``rank_everything`` does without anchors and digests, and has Spark sort a row for every
+    position, by :mod:`tallyhouse.llm.suffix_ranks`. The result is the same, at many times the cost.
+
     A null text is empty, and a text of any length is read whole. A null id comes after all others.
     Rows with one id tie at equal offsets, where neither is earlier: a repeated row gets the result
     of its twin. Other columns are ignored, and no rows give no rows.
@@ -280,7 +288,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 100) -> DataFrame:
         raise ValueError("a repeated string must have at least two bytes")
     covered = _span(F.col("start"), F.col("start") + F.col("windows") + (min_length - 1))
     cuts = (
-        _repeated_windows(docs, min_length)
+        _repeated_windows(docs, min_length, rank_everything)
         .groupBy("doc_id", "variant")
         .agg(F.sort_array(F.collect_set(covered)).alias("spans"))
         .select("doc_id", "variant", _merged(F.col("spans")).alias("removed"))

@@ -29,8 +29,8 @@ def brute_force(rows, length):
         yield doc_id, len(data), spans, bytes(byte for byte, gone in zip(data, cut) if not gone)
 
 
-def assert_matches_brute_force(spark, rows, length):
-    found = remove_repeated_spans(documents(spark, rows), length).collect()
+def assert_matches_brute_force(spark, rows, length, **options):
+    found = remove_repeated_spans(documents(spark, rows), length, **options).collect()
     found = [(r.doc_id, r.n_bytes, list(map(tuple, r.removed)), bytes(r.kept)) for r in found]
     assert sorted(found, key=repr) == sorted(brute_force(rows, length), key=repr)
 
@@ -71,3 +71,12 @@ def test_the_report_on_a_sample_corpus(spark, tiny):
         for doc_id, size, spans, kept in brute_force(list(zip(table["doc_id"], table["text"])), 100)
     ]
     assert rows_of(repeated_passages(spark, tiny)) == sorted(expected)
+
+
+def test_ranking_every_position_cuts_the_same(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "WINDOWS_PER_REGION", 150)
+    rng = random.Random(4)
+    base = prose(rng, 200)
+    rows = [(n, edited(rng, base, n % 5)) for n in range(12)]
+    rows += [(None, base), (20, None), (21, "a" * 500), (22, "b" * 100), *rows[:2]]
+    assert_matches_brute_force(spark, rows, 100, rank_everything=True)
