@@ -2,8 +2,8 @@
 
 Each source is taken whole as many times as its target allows. For the fraction that is left, every
 document draws an exponential key divided by its quality. In key order that is a weighted sample
-without replacement, and its running total of words is cut off at the budget. The documents behind
-the cut that still fit then close the gap, in the same order.
+without replacement, and its running total of words is cut off at the budget. The one document
+across the cut gives just the words that are still needed.
 """
 
 import math
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import one_row_per
 from tallyhouse.llm.tasks import whole_text
 from tallyhouse.llm.workspace import store
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.operators.joins import lookup, spread_lookup
 from tallyhouse.operators.running import number_rows, running_totals
 
 LOWEST_QUALITY = 1e-3
+SLICES_PER_SECTION = 64
+_WORD = r"[^\x20\x09-\x0D]+"
 
 Weigher = Callable[[DataFrame], DataFrame]
 
@@ -75,38 +77,21 @@ def _key_slice(key: Column, documents: Column) -> Column:
     return F.floor(F.log(key) * F.sqrt(documents) / math.e)
 
 
-def _fitting_in_turn(line: DataFrame, gaps: DataFrame) -> DataFrame:
-    """The documents of ``line`` that fit what those ahead have left of their source's ``gap``.
+def _with_words_ahead(keyed: DataFrame) -> DataFrame:
+    """Add the words ``ahead`` of each document in its source's order of keys.
 
-    A pass sums up all that are no larger than the gap, and takes them as far as the total fits.
-    That is at least one per source, and the rest try again with the smaller gap.
+    They are summed within slices, the slices within sections, and only the sections per source.
     """
-    taken, left = [], F.col("gap") - F.col("running_size")
-    while True:
-        small = lookup(line, gaps, ["source"], "inner").where("size <= gap")
-        summed = running_totals(small, ["source"], -F.col("room"), F.col("slice"), sums=["size"])
-        tried = store(summed, "gap-sizes", waiting=F.count_if(left < 0))
-        taken.append(tried.rows.where(left >= 0))
-        if not tried.measures["waiting"]:
-            return stack(taken).select(*line.columns)
-        gaps = taken[-1].groupBy("source").agg(F.min(left).alias("gap"))
-        line = tried.rows.where(left < 0).select(*line.columns)
-
-
-def _closing_the_gaps(summed: DataFrame) -> DataFrame:
-    """The ``serial`` of each document behind its source's cut that is taken as well.
-
-    That is either the one across the cut or, passing over it, all in line that still fit:
-    whichever ends nearer to the budget. ``room`` is what the documents ahead leave of that.
-    """
-    behind = summed.where("size > 0 AND size > room")
-    line = behind.select("source", "serial", "size", "room", "slice")
-    across = line.where("room >= 0")
-    fitting = _fitting_in_turn(line, across.select("source", F.col("room").alias("gap")))
-    filled = fitting.groupBy("source").agg(F.sum("size").alias("filled"))
-    crossing = lookup(across, filled, ["source"]).where("size - room < room - coalesce(filled, 0)")
-    filling = lookup(fitting, crossing.select("source"), ["source"], "left_anti")
-    return stack([crossing, filling]).select("serial")
+    place, size = F.col("slice"), F.col("size")
+    sliced = keyed.withColumn("slice", _key_slice(F.col("key"), F.col("documents")))
+    slices = sliced.groupBy("source", place).agg(F.sum(size).alias("size"))
+    section = F.floor(place / SLICES_PER_SECTION)
+    summed = running_totals(slices, ["source"], place, section, sums=["size"])
+    offsets = summed.select("source", place, (F.col("running_size") - size).alias("ahead"))
+    in_order = Window.partitionBy("source", place).orderBy("key", "row_key", "serial")
+    inside = sliced.withColumn("ahead_in_slice", F.sum(size).over(in_order) - size)
+    placed = lookup(inside, offsets, ["source", "slice"])
+    return placed.withColumn("ahead", F.col("ahead") + F.col("ahead_in_slice"))
 
 
 def plan_mix(
@@ -114,6 +99,7 @@ def plan_mix(
     weigh: Weigher,
     *,
     quality: Column | None = None,
+    lowest_quality: float = LOWEST_QUALITY,
     share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
@@ -121,23 +107,24 @@ def plan_mix(
     """Decide how often each document is taken, so that each ``source`` comes near its target.
 
     The targets divide ``share`` of all words by the weights that ``weigh`` adds to a table of the
-    sources. None exceeds ``max_epochs`` times its source; the excess goes to the others. Documents
-    are taken whole, so a source misses its target by at most half a document, and mostly by less
-    than a short one. ``quality`` defaults to :func:`prose_share`. Returns for each row ``doc_id``,
-    ``source``, ``size`` in words, ``source_size``, ``target``, ``copies``, ``taken`` and a
-    ``row_key`` for :func:`apply_mix`.
+    sources. None exceeds ``max_epochs`` times its source; the excess goes to the others. A source
+    meets its target to half a word. ``quality`` defaults to :func:`prose_share`. Returns for each
+    row ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, its whole
+    ``copies``, all words ``taken`` and a ``row_key`` for :func:`apply_mix`.
 
     The null source is a source like any other. A null, empty or blank text has size 0 and is never
     taken; a text of any length is counted whole. A quality that is null, not a number or below
-    ``LOWEST_QUALITY`` counts as that. Null ids and repeated rows are documents too; equal rows tie
+    ``lowest_quality`` counts as that. Null ids and repeated rows are documents too; equal rows tie
     and are taken one after the other. Other columns are ignored, and no rows give no rows.
     """
+    if not lowest_quality > 0:
+        raise ValueError("the lowest quality must be positive")
     quality = (prose_share() if quality is None else quality).cast("double")
     sized = docs.select(
         "doc_id",
         "source",
-        F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint").alias("size"),
-        F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LOWEST_QUALITY)).alias("quality"),
+        F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint").alias("size"),
+        F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(lowest_quality)).alias("quality"),
         _row_key().alias("row_key"),
         F.monotonically_increasing_id().alias("serial"),
     )
@@ -149,33 +136,39 @@ def plan_mix(
 
     uniform = (F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 12) + 0.5) / 2.0**52
     key = -F.log(uniform) / F.col("quality")
-    keyed = lookup(sized.rows, sources, ["source"]).withColumn("key", key)
-    order = F.struct("key", "row_key", "serial")
-    key_slice = _key_slice(F.col("key"), F.col("documents"))
-    size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
-    epochs = F.floor(F.try_divide(target, source_size))
-    room = target - epochs * source_size - (F.col("running_size") - size)
-    summed = running_totals(keyed, ["source"], order, key_slice, sums=["size"])
-    summed = summed.withColumns({"room": room, "slice": key_slice}).drop("quality", "key")
-    summed = store(summed, "running-sizes").rows
+    described = spread_lookup(sized.rows, sources, ["source"], spread_by=["serial"])
+    keyed = store(described.withColumn("key", key), "keys")
     sized.discard()
 
-    closing = _closing_the_gaps(summed).withColumn("closes_gap", F.lit(True))
-    is_drawn = F.coalesce("closes_gap", size <= F.col("room"))
-    copies = F.when(size > 0, epochs + is_drawn.cast("bigint")).otherwise(0)
-    decided = summed.join(closing, "serial", "left")
-    return decided.withColumns({"copies": copies, "taken": copies * size}).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "copies", "row_key"
+    size, budget = F.col("size"), F.round("target").cast("bigint")
+    epochs, rest = F.floor(budget / F.col("source_size")), budget % F.col("source_size")
+    drawn = F.least(size, F.greatest(rest - F.col("ahead"), F.lit(0)))
+    return (
+        _with_words_ahead(keyed.rows)
+        .withColumn("taken", F.when(size > 0, epochs * size + drawn).otherwise(0))
+        .withColumn("copies", F.expr("if(size > 0, taken div size, 0)"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "row_key")
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as their ``plan`` from :func:`plan_mix` takes it.
 
-    Rows equal in id, source and text are represented by the smallest of them.
+    At most one row per source is a partial copy, whose ``text`` ends behind the last word taken.
+    Rows with a null, empty or blank text go, and a text of any length is copied whole. Rows equal
+    in id, source and text are represented by the smallest of them. Other columns stay as they are,
+    nulls included, whatever their names. No rows give no rows.
     """
     keyed = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
-    taken = plan.where("copies > 0").select("row_key", "copies")
-    repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    repeated = one_row_per(keyed, "row_key").join(taken, "row_key").select("row", repeats)
-    return repeated.select("row.*")
+    taken = plan.where("taken > 0").select("row_key", "size", "taken")
+    left, text = F.col("words_left"), F.col("row.text").cast("string")
+    words = F.regexp_extract_all(text, F.lit(rf"\G[\x20\x09-\x0D]*+{_WORD}"), 0)
+    opening = F.array_join(F.slice(words, 1, left.cast("int")), "")
+    return (
+        one_row_per(keyed, "row_key")
+        .join(taken, "row_key")
+        .withColumn("words_left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
+        .withColumn("text", F.when(left < F.col("size"), opening).otherwise(text))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
+    )

@@ -1,9 +1,12 @@
+import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import _key_slice, apply_mix, plan_mix, weights_by_name, weights_in_turn
+from tallyhouse.llm.queries import source_mix
 from tests.comparing import rows_of
 from tests.frames import frame
 from tests.llm.corpora import with_clashing_columns
@@ -43,29 +46,35 @@ def test_slices_stay_small_where_a_third_of_a_source_is_junk(spark):
     assert max(row["count"] for row in slices) <= 300 and len(slices) < 3_000
 
 
-def test_the_gap_at_the_cut_is_closed_by_whatever_ends_nearer(spark):
-    sizes = {"skips": [30, 200, 50, 40, 0, 19, 2], "crosses": [30, 72, 50, 40]}
-    rows = [(n, name, "w " * size) for name in sizes for n, size in enumerate(sizes[name])]
-    in_order_of_ids = F.pow(1e20, 7 - F.col("doc_id"))
-    share = 200 / sum(map(sum, sizes.values()))
-    docs = frame(spark, SCHEMA, rows)
-    plan = plan_mix(docs, weights_in_turn([1]), quality=in_order_of_ids, share=share)
-    assert set(rows_of(plan.where("taken > 0"), "source", "taken")) == {
-        *(("skips", size) for size in (30, 50, 19)),
-        *(("crosses", size) for size in (30, 72)),
-    }
-
-
-def test_a_wide_gap_is_closed_from_however_far_back(spark):
-    sizes = [10, 5000, *[2] * 400, 300, 150, 100, 30, 20, 7, 5, 3]
-    rows = [(n, name, "w " * size) for name in ("s", None) for n, size in enumerate(sizes)]
-    place = F.least("doc_id", F.lit(2)) + F.greatest(F.col("doc_id") - 401, F.lit(0))
-    in_order, share = F.pow(1e20, 11 - place), 1000.5 / sum(sizes)
-    plan = plan_mix(frame(spark, SCHEMA, rows), weights_in_turn([1]), quality=in_order, share=share)
-    taken = plan.where("taken > 0").collect()
-    for source in ("s", None):
-        found = Counter(row.taken for row in taken if row.source == source)
-        assert found == {10: 1, 2: 400, 150: 1, 30: 1, 7: 1, 3: 1}
+def test_the_plan_matches_sorting_each_source_by_its_keys(spark):
+    rng = random.Random(9)
+    rows = [(n, rng.choice(["a", "b", "b", None]), "w " * rng.randrange(40)) for n in range(6_000)]
+    plan = plan_mix(frame(spark, SCHEMA, rows), IN_TURN, quality=F.col("doc_id") % 7 + 1)
+    found = plan.withColumn("hash", F.xxhash64("row_key", F.lit(0))).collect()
+
+    def key(row):
+        return -math.log(((row.hash % 2**64 >> 12) + 0.5) / 2**52) / (row.doc_id % 7 + 1)
+
+    for source, weight in {"a": 5, "b": 2, None: 1}.items():
+        own = sorted((row for row in found if row.source == source), key=key)
+        target = int(sum(row.size for row in found) * weight / 8 + 0.5)
+        epochs, left = divmod(target, sum(row.size for row in own))
+        for row in own:
+            assert row.taken == epochs * row.size + min(row.size, left)
+            left -= min(row.size, left)
+
+
+def test_a_source_of_one_long_document_meets_its_target(spark):
+    long_text = "".join(f"\n w{n}" for n in range(30_000))
+    docs = frame(spark, SCHEMA, [(1, "book", long_text), (2, "web", "x " * 15_000)])
+    mixed = rows_of(apply_mix(docs, plan_mix(docs, weights_by_name({"book": 1, "web": 3}))))
+    assert [len(text.split()) for *_, text in mixed] == [11_250, 3_750, 15_000, 15_000]
+    assert long_text.startswith(mixed[0][2] + "\n")
+
+
+def test_each_source_of_the_sample_corpus_meets_its_target(spark, tiny):
+    sources = source_mix(spark, tiny).groupBy("source", "target").sum("taken").collect()
+    assert sources and all(abs(taken - target) <= 0.5 for _, target, taken in sources)
 
 
 def test_odd_rows(spark):
