@@ -7,13 +7,14 @@ and gives no rows for no rows.
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import COLUMNS, one_row_per, read_corpus
 from tallyhouse.llm.jaccard_join import jaccard_groups
 from tallyhouse.llm.mixing import apply_mix, plan_mix, weights_in_turn
-from tallyhouse.llm.queries import SOURCE_WEIGHTS, packing_plan, training_labels
+from tallyhouse.llm.packing import training_sequences
+from tallyhouse.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS, training_labels
 from tallyhouse.llm.secret_scan import label_by_rules, learn_formats, redact_secrets
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
 from tallyhouse.llm.workspace import store
@@ -43,26 +44,34 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets with a placeholder and recount ``n_chars``; other rows stay as they are."""
+    """Replace secrets with a placeholder, and recount the ``n_chars`` of those texts.
+
+    No row goes. Null, empty and clean texts stay as they are, and repeated rows are treated alike.
+    """
     originals = docs.select(*DOCUMENT, F.col("text").alias("original"))
     redacted = redact_secrets(originals, learn_formats(label_by_rules(docs)))
-    has_changed = F.col("text") != F.col("original")
+    return _recounted(redacted, F.col("text") != F.col("original"))
+
+
+def _recounted(docs: DataFrame, has_changed: Column) -> DataFrame:
     n_chars = F.when(has_changed, F.length("text")).otherwise(F.col("n_chars"))
-    return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT)
+    return docs.withColumn("n_chars", n_chars).select(*DOCUMENT)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document up to three rows, so that the sources weigh 5, 2 and 1 in turn.
 
-    The null source is a source, repeated rows are documents, and rows without words go.
+    One row per source may be cut short to meet its target. The null source is a source, repeated
+    rows are documents, and rows without words go.
     """
-    docs = docs.select(*DOCUMENT)
-    return apply_mix(docs, plan_mix(docs, weights_in_turn(SOURCE_WEIGHTS)))
+    docs = docs.select(*DOCUMENT, F.octet_length("text").alias("whole_bytes"))
+    mixed = apply_mix(docs, plan_mix(docs, weights_in_turn(SOURCE_WEIGHTS)))
+    return _recounted(mixed, F.octet_length("text") < F.col("whole_bytes"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeats and null ids included, in sequences; a null text is one token."""
-    return packing_plan(docs)
+    """Turn every row, repeats and null ids included, into sequences; a null text is one token."""
+    return training_sequences(docs, PACKING_TOKENIZER)
 
 
 STAGES = [
@@ -86,10 +95,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line, and store where each piece goes."""
+    """Run the pipeline from the command line, and store the training sequences."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="the folder that holds the documents and labels")
-    parser.add_argument("output", help="a new folder for the packing plan")
+    parser.add_argument("output", help="a new folder for the training sequences")
     arguments = parser.parse_args()
     run(build_session(), arguments.source).write.parquet(arguments.output)
 

@@ -17,6 +17,7 @@ from tallyhouse.llm.tasks import map_texts, ship_library
 from tallyhouse.llm.vocabularies import WordMemo, read_tokenizer
 from tallyhouse.llm.workspace import store
 from tallyhouse.operators.joins import fan_out
+from tallyhouse.operators.running import number_rows
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
@@ -165,16 +166,43 @@ def pack_pieces(
     return placed.select("row.*", "sequence_id", "offset")
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``ids`` in order, and the ``offsets`` of its pieces."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+def assemble_sequences(packed: DataFrame, **listed: str) -> DataFrame:
+    """One row per ``sequence_id`` with its ``ids`` in order, and the ``offsets`` of its pieces.
+
+    ``listed`` names further lists, each of one column of the pieces. Pieces without a sequence are
+    left out, and no rows give no rows.
+    """
+    lists = {"offsets": "offset", **listed}
+    parts = F.sort_array(F.collect_list(F.struct(*lists.values(), "ids")))
     return (
-        packed.dropna(subset="sequence_id")
+        fan_out(packed.dropna(subset="sequence_id"), ["sequence_id"])
         .groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
             F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
-            F.col("parts.offset").alias("offsets"),
+            *(F.col("parts")[column].alias(name) for name, column in lists.items()),
         )
     )
+
+
+def training_sequences(
+    docs: DataFrame, tokenizer_file: str, folder: str | None = None
+) -> DataFrame:
+    """Encode, pack and assemble ``docs``: one row per sequence, with its ``ids`` ready to train on.
+
+    The lists ``offsets``, ``doc_ids``, ``copies`` and ``pieces`` tell where each piece begins and
+    whence it comes. Rows with one id, or with none, are numbered from 1 as its copies. Only lengths
+    go through the packer. Texts and odd rows fare as in :func:`token_pieces`.
+    """
+    # A document's pieces follow each other, so all of them get the number of its first.
+    document = F.monotonically_increasing_id() - F.col("piece")
+    encoded = token_pieces(docs, tokenizer_file, folder).withColumn("document", document)
+    pieces = store(encoded, "encoded-pieces")
+    documents = pieces.rows.where("piece = 0").select("doc_id", "document")
+    copies = number_rows(documents, ["doc_id"], ["document"], "copy").drop("doc_id")
+    places = pack_pieces(pieces.rows.drop("ids").join(copies, "document"))
+    ids = pieces.rows.select("document", "piece", "ids")
+    placed = store(places.join(ids, ["document", "piece"]), "placed-pieces")
+    pieces.discard()
+    return assemble_sequences(placed.rows, doc_ids="doc_id", copies="copy", pieces="piece")

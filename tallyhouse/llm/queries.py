@@ -86,15 +86,10 @@ def near_duplicate_texts(spark: SparkSession, source: str) -> DataFrame:
     return jaccard_groups(read_corpus(spark, source, "documents"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Each piece of ``docs`` with its place in sequences of 2,048 tokens and a checksum."""
-    pieces = token_pieces(docs, PACKING_TOKENIZER)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
-    return packing_plan(read_corpus(spark, source, "documents"))
+    """Each piece of a document with its place in sequences of 2,048 tokens and a checksum."""
+    pieces = token_pieces(read_corpus(spark, source, "documents"), PACKING_TOKENIZER)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """The insult and the credential in this corpus are made up for the tests."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyhouse.llm.queries import PACKING_TOKENIZER
+from tallyhouse.llm.vocabularies import read_tokenizer
 from tallyhouse.llm.workspace import store
 from tests.frames import frame
 from tests.llm.corpora import edited, prose, with_clashing_columns
@@ -58,12 +62,27 @@ def test_only_secrets_are_changed(results):
 
 
 def test_the_mix_repeats_the_small_sources(results):
-    assert set(results[3]) <= set(results[2])
+    whole, cut = {row.doc_id: row.text for row in results[2]}, set(results[3]) - set(results[2])
+    assert len({row.source for row in cut}) == len(cut)
+    assert all(whole[row.doc_id][: row.n_chars] == row.text for row in cut)
     assert {ids(results[3])[n] for n in (1, 3, 300, None)} == {3}
 
 
-def test_every_mixed_row_is_packed(results):
-    assert ids(row for row in results[4] if row.piece == 0) == ids(results[3])
+def test_the_sequences_hold_the_tokens_of_every_mixed_row_and_no_others(results):
+    pieces, unpacked = [], defaultdict(tuple)
+    for row in results[4]:
+        tokens = np.frombuffer(row.ids, "<u4")
+        assert len(tokens) <= 2048
+        pieces += zip(row.pieces, row.doc_ids, row.copies, np.split(tokens, row.offsets[1:]))
+    for _, doc_id, copy, tokens in sorted(pieces, key=lambda piece: piece[0]):
+        unpacked[doc_id, copy] += tuple(tokens.tolist())
+    tokenizer = Tokenizer.from_str(read_tokenizer(PACKING_TOKENIZER, None))
+    assert Counter((doc_id, tokens) for (doc_id, _), tokens in unpacked.items()) == Counter(
+        (row.doc_id, (*tokenizer.encode(row.text, add_special_tokens=False).ids, 0))
+        for row in results[3]
+    )
+    decoded = "".join(map(tokenizer.id_to_token, unpacked[300, 3][:-1])).replace("</w>", " ")
+    assert decoded == "my password =[ redacted ] here "
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
