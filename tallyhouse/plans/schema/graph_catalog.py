@@ -22,7 +22,7 @@ BUCKET_KEYS = {
 }
 
 
-def graph_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+def _graph_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The graph's ``nodes`` and ``edges``, and the ``reports`` with their resolved ``uses``."""
     tables = load_tables(spark, source, "catalog_objects", "fk_columns", "report_registry")
     objects, fk_columns, registry = tables
@@ -39,12 +39,12 @@ def graph_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 def register_graph(
     spark: SparkSession, source: str, schema: str, location: str, buckets: int = BUCKETS
 ) -> None:
-    """Rebuild the :func:`graph_tables` as bucketed tables of ``schema``, stored at ``location``.
+    """Rebuild nodes, edges, reports and uses as bucketed tables of ``schema`` at ``location``.
 
     The first run begins by creating them empty, each with a view ``<table>_view``, so that readers
     can be set up while the rows are still being built.
     """
-    named, tables = NamedSchema(spark, schema, location), graph_tables(spark, source)
+    named, tables = NamedSchema(spark, schema, location), _graph_tables(spark, source)
     layout = {name: Buckets(key, buckets) for name, key in BUCKET_KEYS.items()}
     if not named.attach().views:
         named.replace({name: rows.limit(0) for name, rows in tables.items()}, layout)

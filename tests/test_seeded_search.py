@@ -61,4 +61,3 @@ def test_a_chain_of_a_thousand_takes_under_a_hundred_passes(spark, monkeypatch):
     arcs, seeds = [*pairwise(range(1_000))], [(1, 0), (2, 3), (2, 600)]
     assert found_routes(spark, arcs, seeds) == plain_routes(arcs, seeds)
     assert len(passes) < 100
-    print("PASSES", len(passes))
