@@ -13,6 +13,9 @@ among its substrings of a fixed length, and neighbouring windows with the same a
 
 * a stretch whose anchor no other stretch has is unique from the start, and
 * of equal stretches only the earliest needs ranks, as the others repeat it throughout.
+
+Stretches are compared by 128-bit digests, and in a corpus with many copies that settles most
+repeats. The doubling settles the rest: those at the edges of passages and between edits.
 """
 
 from functools import partial
