@@ -6,6 +6,7 @@ from tallyhouse.operators import calendars
 from tallyhouse.operators.calendars import CALENDAR_DATE, DateRange
 from tallyhouse.plans.calendars.dimensions import calendar_local_names
 from tallyhouse.plans.directory import PLANS
+from tallyhouse.sources.sinks import read_stored
 from tests.comparing import rows_of
 from tests.frames import frame
 
@@ -89,7 +90,7 @@ def test_names_follow_the_culture(spark, tiny):
 def test_the_full_calendar_holds_all_other_calendars_and_is_replaced(spark, tiny, tmp_path):
     for today in (date(2024, 3, 1), date(2010, 5, 5)):
         PLANS["full_calendar_publish"](spark, tiny, target=str(tmp_path), today=today)
-    stored = spark.read.parquet(f"{tmp_path}/full_calendar")
+    stored = read_stored(spark, f"{tmp_path}/full_calendar")
     for name in ("warehouse_calendar_publish", "calendar_dst_utc_bounds", "calendar_dimension"):
         assert set(PLANS[name](spark, tiny).columns) <= set(stored.columns)
     assert stored.count() == (date(2020, 1, 1) - date(2007, 1, 1)).days

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.operators import dependencies, graph
 from tallyhouse.plans.schema.dependencies import dependency_hierarchy, upstream_tables
 from tallyhouse.sources import scratch
+from tallyhouse.sources.sinks import read_stored
 from tests.awkward_tables import write_tables
 from tests.comparing import rows_of
 from tests.frames import frame
@@ -73,7 +74,7 @@ def test_counts_beyond_a_bigint_are_stored_and_reported(spark, tmp_path, caplog)
     source = write_tables(tmp_path / "source", extracts)
     rows = dependency_hierarchy(spark, source, target=str(tmp_path))
     assert rows.count() == 65 + 64
-    listed = spark.read.parquet(f"{tmp_path}/tables_with_too_many_walks")
+    listed = read_stored(spark, f"{tmp_path}/tables_with_too_many_walks")
     assert rows_of(listed) == [(63, "t63"), (64, "t64")]
     assert rows_of(rows.where("walks IS NULL"), "object_id", "object_name") == rows_of(listed)
     assert "2 tables with too many walks" in caplog.text
