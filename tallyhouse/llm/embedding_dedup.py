@@ -1,112 +1,93 @@
 """Near-duplicate embeddings, found in a robust-pruned flat graph.
 
-1. Vectors are placed in overlapping cluster shards, and each block of a shard builds a graph.
-2. A vector's adjacency lists from all its shards are united.
-3. In each shard, every vector searches the united graph greedily from the medoids, and the search
+1. Equal vectors become one point, which stands for all its copies.
+2. Points are placed in overlapping cluster shards, and each block of a shard builds a graph.
+3. A point's adjacency lists from all its shards are united.
+4. In each shard, every point searches the united graph greedily from the medoids, and the search
    widens for as long as it meets points in range. What it finds is verified in double precision.
-4. A link found in any shard joins its vectors' components. The links inside each component are then
-   counted exactly, each in the first shard that its two vectors share.
-5. The link counts of a sample are audited against brute force over all rows. Where the sample has
-   too few links to tell, *probes* are planted in the index at the link angle from its vectors, and
-   have to be found too. Short of the recall asked for, the search is repeated with more overlap and
-   a wider beam.
-
-Links are counted and reduced to stars block by block, so no group is expanded into pairs. A
-mass of vectors within half the link angle of a centroid is a *ball*: by the triangle inequality all
-of them link, so only their links to the outside are searched for.
+   The verified links give both the components and the link counts.
+5. The counts of every hundredth id are audited against brute force over all rows. As links may be
+   rare, a *probe* at the link angle from each of these vectors has to find it too. Short of the
+   recall asked for, the search is repeated with more overlap and a wider beam.
+
+Links are counted and reduced to stars block by block, so no group is expanded into pairs. The
+points within half the link angle of a coarse centroid, however few or many, are a *ball*: by the
+triangle inequality all of them link, so they search only for their links to the outside.
 """
 
-import math
-import random
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm import arrays, proximity_graph
 from tallyhouse.llm.components import relabel, smallest_connected
 from tallyhouse.llm.meetings import block_meetings, deal_blocks
 from tallyhouse.llm.proximity_graph import NONE, GraphSettings
-from tallyhouse.llm.shards import matrix_of, overlapping_shards
+from tallyhouse.llm.recall_audit import link_recall, probes_around, true_link_counts
+from tallyhouse.llm.shards import learn_shards, place_in_shards, unit_matrix
 from tallyhouse.llm.tasks import ship_library
 from tallyhouse.llm.workspace import Stored, store
-from tallyhouse.operators.joins import fan_out, stack
+from tallyhouse.operators.joins import fan_out, spread_lookup, stack
 
 _ATTEMPTS = 3
-# With this many linked vectors, a recall of 90% passes for 95% in about one audit of a hundred.
-_ENOUGH_LINKED = 200
-_ROWS_PER_AUDIT_STEP = 2_048
+# A point, its star's centre, and its links in a shard: all, and those that no lower shard holds.
+_FINDINGS = pa.schema(
+    dict.fromkeys(["src", "dst", "shard", "n_found", "n_first", "probe_hits"], pa.int64())
+)
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The shape of the index. ``audit_queries`` bounds the only rows that are broadcast."""
+    """The shape of the index, at any size. The ids divisible by ``audit_every`` are audited."""
 
     shard_rows: int = 1_024
     block_rows: int = 2_048
-    overlap: int = 3
+    overlap: int = 5
     graph: GraphSettings = GraphSettings()
-    audit_queries: int = 2_000
+    audit_every: int = 100
     min_recall: float = 0.95
 
     def widened(self) -> "IndexSettings":
         """Settings that search about three times as hard."""
         graph = replace(self.graph, beam=2 * self.graph.beam)
-        return replace(self, overlap=self.overlap + 2, graph=graph)
+        return replace(self, overlap=self.overlap + 3, graph=graph)
 
 
 class NearDuplicates(NamedTuple):
-    """One row per vector, and the share of the audited links that the search found."""
+    """One row per vector, and the shares of the audited links and of the probes that were found.
 
-    rows: DataFrame
-    recall: float
-
-
-class _Probes(NamedTuple):
-    """Planted vectors with consecutive ids, and for each the id of the vector that it links to."""
-
-    first_id: int = 0
-    origins: np.ndarray = np.zeros(0, np.int64)
-
-    def include(self, ids: np.ndarray | Column) -> np.ndarray | Column:
-        return (ids >= self.first_id) & (ids < self.first_id + len(self.origins))
-
-    def origins_of(self, ids: np.ndarray) -> np.ndarray:
-        """The ids, with each probe's replaced by that of its origin."""
-        origins, is_probe = ids.copy(), self.include(ids)
-        origins[is_probe] = self.origins[ids[is_probe] - self.first_id]
-        return origins
+    A share is None where there was nothing to find.
+    """
 
+    rows: DataFrame
+    recall: float | None
+    probe_recall: float | None
 
-def _unit_vectors(embeddings: DataFrame) -> DataFrame:
-    def scaled(by: Column) -> Column:
-        return F.zip_with("vector", F.array_repeat(by, F.size("vector")), lambda x, s: x / s)
 
-    largest = F.array_max(F.transform("vector", lambda x: F.abs(x)))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    is_usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & (largest > 0)
+def _usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """Each id's ``vector`` with a 128-bit ``digest``. Floats stay floats, for small shuffles."""
+    is_float = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
+    is_finite = F.forall("vector", lambda x: F.abs(x) < np.inf)
     return (
-        embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
-        .toDF("vec_id", "vector")
-        .where(F.isnotnull("vec_id") & is_usable)
+        embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
+        .where(F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda x: x != 0))
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
-        .withColumn("vector", scaled(largest))
-        .withColumn("vector", scaled(norm))
+        .withColumn("digest", F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in (1, 2))))
     )
 
 
 def _build(settings: GraphSettings, block: pa.Table) -> pa.Table:
     block = block.sort_by("vec_id")
-    graph = proximity_graph.build_graph(matrix_of(block).astype(np.float32), settings)
+    graph = proximity_graph.build_graph(unit_matrix(block).astype(np.float32), settings)
     neighbours = block["vec_id"].to_numpy()[graph[graph != NONE]]
     lists = arrays.lists_of(neighbours, arrays.offsets_of((graph != NONE).sum(axis=1)))
     return block.select(["vec_id"]).append_column("neighbours", lists)
@@ -120,17 +101,15 @@ def _graph_among(hosts: pa.Table) -> np.ndarray:
     return proximity_graph.padded(owners.to_numpy(), targets.drop_null().to_numpy(), hosts.num_rows)
 
 
-def _met_before(guests: pa.Table, hosts: pa.Table) -> np.ndarray:
-    """Which pairs also share a shard with a lower id, where they are counted."""
-    lists = []
-    for side, nothing in ((guests, -1), (hosts, -2)):
-        shards, offsets = arrays.flattened(side["lower_shards"])
-        owners = np.repeat(np.arange(side.num_rows), np.diff(offsets))
-        columns = proximity_graph.padded(owners, shards, side.num_rows).T
-        lists.append(np.where(columns == NONE, nothing, columns))
-    met = np.zeros((guests.num_rows, hosts.num_rows), bool)
-    for of_guests, of_hosts in product(*lists):
-        met |= of_guests[:, None] == of_hosts
+def _met_before(meeting: pa.Table, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Which pairs of rows also share a shard with a lower id."""
+    shards = arrays.flattened(meeting["shards"])[0].reshape(meeting.num_rows, -1).T
+    here, met = meeting["shard"][0].as_py(), np.zeros(len(first), bool)
+    undecided = np.arange(len(first))
+    for of_first, of_second in product(shards[(shards < here).any(axis=1)], repeat=2):
+        shard = of_first[first[undecided]]
+        met[undecided] = (shard < here) & (shard == of_second[second[undecided]])
+        undecided = undecided[~met[undecided]]
     return met
 
 
@@ -146,200 +125,143 @@ def _smallest_linked(ids: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     return ids[order[labels]]
 
 
-def _sides(meeting: pa.Table) -> tuple[pa.Table, pa.Table, int]:
-    """The meeting with its hosts first, the hosts, and the row at which the guests begin."""
+def _reached(
+    hosts: pa.Table, guests: pa.Table, threshold: float, beam: int, are_hosts: bool = False
+) -> np.ndarray:
+    """Which hosts each guest's search reaches."""
+    queries, vectors = (unit_matrix(side).astype(np.float32) for side in (guests, hosts))
+    graph = _graph_among(hosts)
+    starts = proximity_graph.greedy_search(vectors, graph, queries, beam)
+    if are_hosts:
+        starts = np.column_stack([starts, np.arange(len(vectors))])
+    # The search passes through points somewhat out of range, which may lead to some within it.
+    found = proximity_graph.expand_range(vectors, graph, queries, starts, 2 * threshold - 1.001)
+    return np.triu(found | found.T, 1) if are_hosts else found
+
+
+def _verified(hosts: pa.Table, guests: pa.Table, found: np.ndarray, threshold: float) -> np.ndarray:
+    """Those of the found pairs that are in range in double precision."""
+    rows, columns, in_range = found.any(axis=1), found.any(axis=0), np.zeros_like(found)
+    cosines = unit_matrix(guests)[rows] @ unit_matrix(hosts)[columns].T
+    in_range[np.ix_(rows, columns)] = cosines >= threshold
+    return found & in_range
+
+
+def _search(threshold: float, beam: int, meeting: pa.Table) -> pa.Table:
+    """The verified links within a block, or from a guest block into it, as ``_FINDINGS``."""
+    probes = meeting.filter(meeting["is_probe"])
+    meeting = meeting.filter(pc.is_null(meeting["is_probe"]))
     meeting = meeting.sort_by([("is_host", "descending"), ("vec_id", "ascending")])
     hosts = meeting.filter(meeting["is_host"])
-    return meeting, hosts, 0 if meeting["is_alone"][0].as_py() else hosts.num_rows
-
-
-def _search(threshold: float, beam: int, probes: _Probes, meeting: pa.Table) -> pa.Table:
-    """Stars of the verified links of one block within itself, or of a guest block into it.
-
-    A probe connects nothing; it gets an arc to itself if it was linked to its origin.
-    """
-    meeting, hosts, first_guest = _sides(meeting)
-    guests, is_alone = meeting[first_guest:], meeting["is_alone"][0].as_py()
-    linked = np.zeros((guests.num_rows, hosts.num_rows), bool)
-    if linked.size:
-        exact_queries, exact_vectors = matrix_of(guests), matrix_of(hosts)
-        queries, vectors = exact_queries.astype(np.float32), exact_vectors.astype(np.float32)
-        graph = _graph_among(hosts)
-        starts = proximity_graph.greedy_search(vectors, graph, queries, beam)
-        if is_alone:
-            starts = np.column_stack([starts, np.arange(len(vectors))])
-        # The search passes through points somewhat out of range, which may lead to some within it.
-        found = proximity_graph.expand_range(vectors, graph, queries, starts, 2 * threshold - 1.001)
-        found = np.triu(found | found.T, 1) if is_alone else found
-        rows, columns = found.any(axis=1), found.any(axis=0)
-        linked[np.ix_(rows, columns)] = exact_queries[rows] @ exact_vectors[columns].T >= threshold
-        linked &= found
-    guest, host = np.nonzero(linked)
-    ids, guest = meeting["vec_id"].to_numpy(), guest + first_guest
-    is_probe, origins = probes.include(ids), probes.origins_of(ids)
-    is_hit = (is_probe[guest] != is_probe[host]) & (origins[guest] == origins[host])
-    hits = np.where(is_probe[guest], guest, host)[is_hit]
-    is_real = ~is_probe[guest] & ~is_probe[host]
-    guest, host = guest[is_real], host[is_real]
-    stars = pa.table({"src": ids, "dst": _smallest_linked(ids, guest, host)})
-    return stars.filter(np.bincount(np.concatenate([guest, host, hits]), minlength=len(ids)) > 0)
-
-
-def _count(threshold: float, meeting: pa.Table) -> pa.Table:
-    """Each vector's links inside its component, among the pairs that first meet here."""
-    meeting, hosts, first_guest = _sides(meeting)
-    guests, counts = meeting[first_guest:], np.zeros(meeting.num_rows, np.int64)
-    if guests.num_rows and hosts.num_rows:
-        linked = (matrix_of(guests) @ matrix_of(hosts).T >= threshold) & ~_met_before(guests, hosts)
-        linked &= guests["component"].to_numpy()[:, None] == hosts["component"].to_numpy()
-        linked = linked if first_guest else np.triu(linked, 1)
-        counts[first_guest:] += linked.sum(axis=1)
-        counts[: hosts.num_rows] += linked.sum(axis=0)
-    return pa.table({"vec_id": meeting["vec_id"], "n_links": counts}).filter(counts > 0)
-
-
-def _find_links(
-    points: DataFrame, size: int, probes: _Probes, threshold: float, settings: IndexSettings
-) -> Stored:
-    """The ``component`` and ``n_links`` of each linked vector; a probe that was found has a row."""
-    twice_the_angle, half_the_angle = 2 * threshold**2 - 1, math.sqrt((1 + threshold) / 2)
-    shards = overlapping_shards(
-        points, size, settings.shard_rows, settings.overlap, twice_the_angle
-    )
-    placed = shards.rows
-    is_central = F.col("is_home") & (F.col("closeness") > half_the_angle + 1e-9)
-    is_central &= ~probes.include(F.col("vec_id"))
-    balls = (
-        placed.where(is_central)
-        .groupBy("shard")
-        .agg(F.min("vec_id").alias("ball"), (F.count("*") - 1).alias("n_links"))
-        .where(F.col("n_links") >= settings.block_rows)
-    )
-    balls = store(balls, "balls").rows
-    in_balls = placed.where(is_central).join(balls, "shard").select("vec_id", "ball", "n_links")
-
-    of_vector = Window.partitionBy("vec_id")
-    before = of_vector.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    members = placed.join(balls, "shard", "left").select(
-        "vec_id",
-        "vector",
-        "shard",
-        F.max(F.when(is_central, F.col("ball"))).over(of_vector).alias("section"),
-        F.collect_list("shard").over(before).alias("lower_shards"),
-    )
-    stored = store(members, "members")
-    blocks = F.ceil(F.count("*") / settings.block_rows).alias("blocks")
-    sections = store(stored.rows.groupBy("shard", "section").agg(blocks), "sections").rows
-    members = deal_blocks(stored.rows, sections, "shard", "vec_id")
+    is_alone = pc.any(meeting["is_alone"]).as_py()
+    guests = hosts if is_alone else meeting[hosts.num_rows :]
+    if not hosts.num_rows or not guests.num_rows:
+        return _FINDINGS.empty_table()
+    found = _reached(hosts, guests, threshold, beam, is_alone)
+    guest, host = np.nonzero(_verified(hosts, guests, found, threshold))
+    guest += meeting.num_rows - guests.num_rows
+    ids, copies = meeting["vec_id"].to_numpy(), meeting["copies"].to_numpy()
+
+    def links_among(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        both_ways = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+        return both_ways.astype(np.int64)
+
+    is_first = ~_met_before(meeting, guest, host)
+    n_found, n_first = links_among(guest, host), links_among(guest[is_first], host[is_first])
+    hits = np.zeros(len(ids), np.int64)
+    probes = probes.filter(pc.is_in(probes["vec_id"], hosts["vec_id"].combine_chunks()))
+    if probes.num_rows:
+        origins = np.searchsorted(ids[: hosts.num_rows], probes["vec_id"].to_numpy())
+        hits[origins] = _reached(hosts, probes, threshold, beam)[np.arange(len(origins)), origins]
+    findings = [ids, _smallest_linked(ids, guest, host), meeting["shard"], n_found, n_first, hits]
+    return pa.table(findings, schema=_FINDINGS).filter(n_found + hits > 0)
+
+
+def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
+    """Each point's ``neighbours`` in the graphs of all its blocks."""
 
     def build(block: pa.Table) -> pa.Table:
-        return _build(settings.graph, block)
-
-    def search(meeting: pa.Table) -> pa.Table:
-        return _search(threshold, settings.graph.beam, probes, meeting)
-
-    def count(meeting: pa.Table) -> pa.Table:
-        return _count(threshold, meeting)
-
-    def meetings(rows: DataFrame) -> GroupedData:
-        seated = block_meetings(
-            rows, sections, "shard", lambda a, b: F.coalesce(a.section != b.section, F.lit(True))
-        )
-        return fan_out(seated, meeting_key).groupBy(*meeting_key)
+        return _build(settings, block)
 
-    block_key, meeting_key = ["shard", "section", "block"], ["shard", "host", "guest"]
-    united = (
-        fan_out(members, block_key)
-        .groupBy(*block_key)
+    return (
+        fan_out(members.select("shard", "block", "vec_id", "vector"), ["shard", "block"])
+        .groupBy("shard", "block")
         .applyInArrow(build, "vec_id bigint, neighbours array<bigint>")
         .groupBy("vec_id")
         .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbours")))))
         .toDF("vec_id", "neighbours")
     )
-    graph = store(united, "graph")
-    indexed = members.join(graph.rows, "vec_id")
-    searched = meetings(indexed).applyInArrow(search, "src bigint, dst bigint")
-    stars = store(stack([searched, in_balls.drop("n_links").toDF("src", "dst")]), "links")
-    linked = stars.rows.select("src", "src").toDF("vec_id", "component").distinct()
-    grouped = store(relabel(linked, "component", smallest_connected(stars)), "components")
-    regrouped = meetings(members.join(grouped.rows, "vec_id"))
-    counted = regrouped.applyInArrow(count, "vec_id bigint, n_links bigint")
-    totals = (
-        stack([grouped.rows, counted, in_balls])
-        .groupBy("vec_id")
-        .agg(F.min("component").alias("component"), F.sum("n_links").alias("n_links"))
+
+
+def _links_in_balls(placed: DataFrame) -> DataFrame:
+    """A star for each ball, with every member's number of links in it."""
+    members = placed.where(F.isnotnull("ball")).select("ball", "vec_id", "copies")
+    balls = members.groupBy("ball").agg(F.min("vec_id").alias("dst"), F.sum("copies").alias("all"))
+    # There are no more balls than coarse centroids, which their sample bounds.
+    return members.join(F.broadcast(balls), "ball").select(
+        F.col("vec_id").alias("src"), "dst", (F.col("all") - F.col("copies")).alias("n_in_ball")
     )
-    links = store(totals, "link-counts")
-    for table in (shards, stored, graph, stars, grouped):
-        table.discard()
-    return links
-
-
-def _count_by_brute_force(
-    queries: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-        lengths = pc.list_value_length(rows["vector"])
-        return ((n, rows.filter(pc.equal(lengths, n))) for n in pc.unique(lengths).to_pylist())
-
-    asked = dict(by_length(queries.value))
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_PER_AUDIT_STEP):
-            for length, rows in by_length(pa.table(batch.slice(start, _ROWS_PER_AUDIT_STEP))):
-                if length in asked:
-                    ids = asked[length]["vec_id"].to_numpy()
-                    is_linked = matrix_of(asked[length]) @ matrix_of(rows).T >= threshold
-                    counts = (is_linked & (ids[:, None] != rows["vec_id"].to_numpy())).sum(axis=1)
-                    yield pa.record_batch([ids, counts], ["vec_id", "links"]).filter(counts > 0)
-
-
-def _true_counts(points: DataFrame, sample: pa.Table, threshold: float) -> Stored:
-    """The number of ``links`` of each vector of the sample that has any."""
-    shared = points.sparkSession.sparkContext.broadcast(sample)
-    count_links = partial(_count_by_brute_force, shared, threshold)
-    counted = points.mapInArrow(count_links, "vec_id bigint, links bigint")
-    return store(counted.groupBy("vec_id").agg(F.sum("links").alias("links")), "true-counts")
-
-
-def _turned(vector: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
-    """A unit vector at that ``cosine`` from the given one; on a line there is nowhere to turn."""
-    if len(vector) == 1:
-        return vector
-    aside = rng.normal(size=len(vector))
-    aside -= (aside @ vector) * vector
-    return cosine * vector + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
-
-
-def _make_probes(
-    embeddings: DataFrame, sample: pa.Table, threshold: float
-) -> tuple[_Probes, DataFrame]:
-    """Vectors that only just link to those of the sample, under ids that no row has."""
-    origins = sample.take(np.arange(max(sample.num_rows, _ENOUGH_LINKED)) % sample.num_rows)
-    draws, own_id = random.Random("probes"), F.col("vec_id").cast("bigint")
-    while True:
-        first_id = draws.getrandbits(62)
-        if embeddings.where(own_id.between(first_id, first_id + origins.num_rows)).isEmpty():
-            break
-    rng, cosine = np.random.default_rng(first_id), min(threshold + 1e-9, 1.0)
-    vectors = [_turned(vector.values.to_numpy(), cosine, rng) for vector in origins["vector"]]
-    planted = pa.table({"vec_id": first_id + np.arange(len(vectors)), "vector": vectors})
-    probes = _Probes(first_id, origins["vec_id"].to_numpy())
-    return probes, embeddings.sparkSession.createDataFrame(planted)
 
 
-def _audit(truth: Stored, probes: _Probes, counts: DataFrame) -> float:
-    """The lowest recall: over the sample's links, over its vectors, or over the probes.
+def _link_totals(findings: DataFrame) -> DataFrame:
+    """Each point's ``n_links`` and ``probe_hits``.
 
-    With neither links nor probes, the sample was the whole table and there is nothing to miss.
+    A link counts in the lowest shard that its points share. Where the search missed some there, one
+    shard alone may have found more, and then that number stands. Neither counts a link twice.
     """
-    recalls = []
-    if truth.size:
-        found, true = F.coalesce("n_links", F.lit(0)), F.col("links")
-        audited = truth.rows.join(counts, "vec_id", "left")
-        recalls += audited.agg(F.avg(found / true), F.sum(found) / F.sum(true)).first()
-    if len(probes.origins):
-        recalls.append(counts.where(probes.include(F.col("vec_id"))).count() / len(probes.origins))
-    return min([*recalls, 1.0])
+    figures = ["n_found", "n_first", "n_in_ball", "probe_hits"]
+    n_links = F.greatest(F.sum("n_first"), F.max("n_found")) + F.sum("n_in_ball")
+    return (
+        findings.groupBy(F.col("src").alias("vec_id"), "shard")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+        .groupBy("vec_id")
+        .agg(n_links.alias("n_links"), F.sum("probe_hits").alias("probe_hits"))
+    )
+
+
+def _find_links(
+    points: Stored, threshold: float, settings: IndexSettings
+) -> tuple[Stored, float | None]:
+    """The ``component`` and ``n_links`` of each linked point, and the recall of the probes."""
+    n_shards = points.size * settings.overlap / settings.shard_rows
+    codebooks = learn_shards(points.rows, points.size, n_shards, threshold)
+    is_probed = F.col("is_audited") & F.isnull("ball")
+    placed = place_in_shards(points.rows.drop("digest"), codebooks, settings.overlap)
+    placed = store(placed, "shards", probes=F.count_if(is_probed))
+    probes = probes_around(placed.rows.where(is_probed), threshold)
+    probes = place_in_shards(probes, codebooks, settings.overlap)
+
+    def per_shard(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", F.explode("shards")).withColumnRenamed("ball", "section")
+
+    blocks = F.ceil(F.count("*") / settings.block_rows).alias("blocks")
+    sections = store(per_shard(placed.rows).groupBy("shard", "section").agg(blocks), "sections")
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return deal_blocks(per_shard(rows), sections.rows, "shard", "vec_id")
+
+    def search(meeting: pa.Table) -> pa.Table:
+        return _search(threshold, settings.graph.beam, meeting)
+
+    outside_balls = in_blocks(placed.rows.where(F.isnull("ball")))
+    graph = store(_united_graph(outside_balls, settings.graph), "graph")
+    indexed = placed.rows.join(graph.rows.hint("merge"), "vec_id", "left")
+    # A probe carries the id of its origin, so it is dealt to the block that would hold it.
+    members = in_blocks(stack([indexed, probes.withColumn("is_probe", F.lit(True))]))
+    seated = block_meetings(
+        members, sections.rows, "shard", lambda a, b: a.section.isNull() | b.section.isNull()
+    ).where(F.isnull("is_probe") | F.col("is_alone"))
+    meeting = ["shard", "host", "guest"]
+    searched = fan_out(seated, meeting).groupBy(*meeting)
+    searched = searched.applyInArrow(search, from_arrow_schema(_FINDINGS))
+    findings = store(stack([searched, _links_in_balls(placed.rows)]), "links")
+    totals = _link_totals(findings.rows).withColumn("component", F.col("vec_id"))
+    grouped = relabel(totals, "component", smallest_connected(findings))
+    links = store(grouped, "link-counts", probes=F.count_if(F.col("probe_hits") > 0))
+    for table in (placed, sections, graph, findings):
+        table.discard()
+    sent = placed.measures["probes"]
+    return links, links.measures["probes"] / sent if sent else None
 
 
 def near_duplicate_vectors(
@@ -348,8 +270,7 @@ def near_duplicate_vectors(
     """Link rows whose ``embedding`` vectors have a cosine of ``threshold`` or more.
 
     Returns for each row ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable) and
-    ``kept`` (whether that is its own). No link is false; too low a recall raises. Where links are
-    rare, the recall is that of links right at the threshold, which are the hardest to find.
+    ``kept`` (whether that is its own). No link is false; too low a recall raises.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and so do vectors of different lengths. A row without an id links with nothing, has a null
@@ -359,27 +280,42 @@ def near_duplicate_vectors(
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     ship_library(embeddings.sparkSession)
-    points = store(_unit_vectors(embeddings), "points")
-    sample = points.rows.orderBy(F.xxhash64("vec_id")).limit(settings.audit_queries).toArrow()
-    truth = _true_counts(points.rows, sample, threshold)
-    probes, indexed = _Probes(), points.rows
-    if truth.size < _ENOUGH_LINKED and sample.num_rows < points.size:
-        probes, planted = _make_probes(embeddings, sample, threshold)
-        indexed = stack([indexed, planted])
+    vectors = store(_usable_vectors(embeddings), "vectors")
+    distinct = vectors.rows.groupBy("digest").agg(
+        F.min("vec_id").alias("vec_id"),
+        F.first("vector").alias("vector"),
+        F.count("*").alias("copies"),
+        F.bool_or(F.col("vec_id") % settings.audit_every == 0).alias("is_audited"),
+    )
+    points = store(distinct, "points", audited=F.count_if("is_audited"))
+    queries, n_queries = points.rows.where("is_audited"), points.measures["audited"]
+    truth = true_link_counts(queries, n_queries, points.rows, points.size, threshold)
+    truth = store(truth, "true-counts")
     for _ in range(_ATTEMPTS):
-        links = _find_links(indexed, points.size + len(probes.origins), probes, threshold, settings)
-        recall = _audit(truth, probes, links.rows)
-        if recall >= settings.min_recall:
+        links, probe_recall = _find_links(points, threshold, settings)
+        recall = link_recall(truth.rows, links.rows)
+        lowest = min((share for share in (recall, probe_recall) if share is not None), default=1)
+        if lowest >= settings.min_recall:
             break
+        links.discard()
         settings = settings.widened()
     else:
-        raise RuntimeError(f"the search found {recall:.1%} of the audited links; widen the index")
-    points.discard()
-    truth.discard()
+        raise RuntimeError(f"the search reached a recall of {lowest:.1%}; widen the index")
+
+    of_points = points.rows.join(links.rows, "vec_id", "left").select(
+        "digest",
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component"),
+    )
+    ids, linked = vectors.rows.select("vec_id", "digest"), of_points.where("n_links > 0")
+    of_vectors = spread_lookup(ids, linked, ["digest"], spread_by=["vec_id"])
+    of_vectors = store(of_vectors.drop("digest"), "vector-groups")
+    for table in (vectors, points, truth, links):
+        table.discard()
     own_id = F.col("vec_id").cast("bigint")
     rows = (
         embeddings.select(own_id)
-        .join(links.rows, "vec_id", "left")
+        .join(of_vectors.rows, "vec_id", "left")
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -387,4 +323,4 @@ def near_duplicate_vectors(
             F.coalesce(F.col("component") == own_id, F.lit(True)).alias("kept"),
         )
     )
-    return NearDuplicates(rows, recall)
+    return NearDuplicates(rows, recall, probe_recall)

@@ -65,7 +65,8 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each vector's links and group at a cosine of 0.95, with the audited recall of the search."""
     found = near_duplicate_vectors(read_corpus(spark, source, "embeddings"))
-    return found.rows.withColumn("audited_recall", F.lit(found.recall))
+    recalls = {"audited_recall": found.recall, "probe_recall": found.probe_recall}
+    return found.rows.withColumns({name: F.lit(x).cast("double") for name, x in recalls.items()})
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:

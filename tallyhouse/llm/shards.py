@@ -1,133 +1,160 @@
-"""Overlapping cluster shards of unit vectors.
+"""Overlapping cluster shards of vectors, each named by a pair of centroids.
 
-Cells are split level by level, each by k-means on a bounded sample of its own, so no single
-place holds more than one cell's centroids. At each level a vector keeps its ``overlap`` nearest
-cells. Every level is another chance to part two near vectors, so the overlap grows with the levels.
+A *coarse* centroid gives a vector's rough direction, and a *fine* one the direction of what is left
+beside it. Two codebooks of ``k`` centroids thus make ``k * k`` shards, and a vector joins the
+``overlap`` that suit it best. The codebooks are fitted by k-means on at most ``MAX_SAMPLE`` vectors
+and broadcast, so placing the vectors takes one scan and no shuffle, whatever their number.
+
+``MAX_CENTROIDS`` allows 16 million shards; on a table that would fill more, the shards grow.
 """
 
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import flattened, lists_of, mix
-from tallyhouse.llm.workspace import Stored, store
-from tallyhouse.operators.joins import fan_out
+from tallyhouse.llm.arrays import flattened, lists_of
 
-MAX_CHILDREN = 256
-OVERLAP_PER_LEVEL = 4
-SAMPLE_PER_CHILD = 32
-ROWS_PER_ROUTING = 8_192
+MAX_CENTROIDS = 4_096
+MAX_SAMPLE = 65_536
+SAMPLE_PER_CENTROID = 256
 _ITERATIONS = 6
+_ROWS_PER_STEP = 256
+
+
+def unit_matrix(rows: pa.Table) -> np.ndarray:
+    """The ``vector`` column, all of one length and none zero, as unit rows of doubles."""
+    matrix = flattened(rows["vector"])[0].reshape(rows.num_rows, -1).astype(np.float64)
+    # A power of two scales without rounding, and keeps the squares in range.
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a list column."""
+    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    """Each length of ``vector`` with the rows that have it."""
+    lengths = pc.list_value_length(rows["vector"])
+    return ((n, rows.filter(pc.equal(lengths, n))) for n in pc.unique(lengths).to_pylist())
+
+
+def in_steps[Rows: (pa.Table, np.ndarray)](rows: Rows) -> Iterator[Rows]:
+    """A few rows at a time, so that their products with many others stay small."""
+    return (rows[start : start + _ROWS_PER_STEP] for start in range(0, len(rows), _ROWS_PER_STEP))
 
 
-def matrix_of(rows: pa.Table) -> np.ndarray:
-    """The ``vector`` column, all of one length, as a matrix."""
-    return flattened(rows["vector"])[0].reshape(rows.num_rows, -1)
+def _spread(centroids: np.ndarray) -> float:
+    return math.sqrt(centroids.var(axis=0).sum()) or 1.0
+
+
+@dataclass(frozen=True)
+class Codebooks:
+    """The unit centroids for vectors of one length.
+
+    The vectors whose cosine with a coarse centroid is above ``ball_cosine`` are its *ball*.
+    """
+
+    coarse: np.ndarray
+    fine: np.ndarray
+    ball_cosine: float = math.inf
+
+    @cached_property
+    def _between(self) -> np.ndarray:
+        return self.coarse.astype(np.float32) @ self.fine.astype(np.float32).T
+
+    def place(self, vectors: np.ndarray, overlap: int) -> tuple[np.ndarray, pa.Array]:
+        """Each unit vector's shards, in ascending order, and its ball, if it lies in one."""
+        along = vectors @ self.coarse.T
+        nearest = np.argsort(-along, axis=1, kind="stable")[:, :overlap]
+        along = np.take_along_axis(along, nearest, axis=1)[:, :, None]
+        aside = (vectors @ self.fine.T)[:, None] - along * self._between[nearest]
+        scores = along / _spread(self.coarse) + aside / _spread(self.fine)
+        scores = scores.reshape(len(vectors), -1)
+        best = np.argpartition(-scores, min(overlap, scores.shape[1]) - 1, axis=1)[:, :overlap]
+        cells = vectors.shape[1] * MAX_CENTROIDS + nearest
+        choice, fine = np.divmod(best, len(self.fine))
+        shards = np.take_along_axis(cells, choice, axis=1) * MAX_CENTROIDS + fine
+        return np.sort(shards), pa.array(cells[:, 0], mask=along[:, 0, 0] <= self.ball_cosine)
 
 
 def _apart(points: np.ndarray, closest: float, limit: int) -> np.ndarray:
     """The first ``limit`` points that are less similar than ``closest`` to all taken before."""
-    taken = [0]
-    for index in range(1, len(points)):
-        if len(taken) == limit:
+    taken, count = points[:limit].copy(), 1
+    for point in points[1:]:
+        if count == limit:
             break
-        if (points[taken] @ points[index]).max() < closest:
-            taken.append(index)
-    return points[taken]
+        if (taken[:count] @ point).max() < closest:
+            taken[count], count = point, count + 1
+    return taken[:count]
 
 
-def _centroids(sample: pa.Table, closest: float) -> pa.Table:
+def _centroids(points: np.ndarray, wanted: float, closest: float) -> np.ndarray:
     """Spherical k-means. Centroids stay apart, so that they don't split a mass of near copies."""
-    points, children = matrix_of(sample.sort_by("draw")), sample["children"][0].as_py()
-    centres = _apart(points, closest, children)
+    limit = min(math.ceil(wanted), MAX_CENTROIDS)
+    centres = _apart(points, closest, limit)
     for _ in range(_ITERATIONS):
         sums = centres * 1e-6
-        np.add.at(sums, np.argmax(points @ centres.T, axis=1), points)
-        centres = _apart(sums / np.linalg.norm(sums, axis=1, keepdims=True), closest, children)
-    vectors = lists_of(centres.ravel(), np.arange(len(centres) + 1) * centres.shape[1])
-    return sample.select(["shard", "routings"])[: len(centres)].append_column("vector", vectors)
-
-
-def _route(members: pa.Table, centroids: pa.Table, overlap: int) -> pa.Table:
-    """Each member's id once for each of its nearest child cells."""
-    if not members.num_rows or not centroids.num_rows:
-        return members.select(["vec_id", "shard", "closeness"])[:0]
-    centres = matrix_of(centroids)
-    centres = centres[np.lexsort(centres.T)]
-    scores = matrix_of(members) @ centres.T
-    nearest = np.argsort(-scores, axis=1, kind="stable")[:, :overlap]
-    parent = members["shard"][:1].to_numpy().view(np.uint64)
-    return (
-        members.select(["vec_id"])
-        .take(np.repeat(np.arange(members.num_rows), nearest.shape[1]))
-        .append_column("shard", [mix(mix(parent) + nearest.ravel().view(np.uint64)).view(np.int64)])
-        .append_column("closeness", [np.take_along_axis(scores, nearest, axis=1).ravel()])
-    )
-
-
-def _split_cells(
-    placed: DataFrame, rows_per_cell: float, overlap: int, closest: float
-) -> DataFrame:
-    at_home = F.count_if("is_home")
-    children = F.least(F.ceil(at_home * overlap / rows_per_cell), F.lit(MAX_CHILDREN))
-    rows_per_draw = F.try_divide(at_home, children * SAMPLE_PER_CHILD)
-    cells = placed.groupBy("shard").agg(
-        children.alias("children"),
-        F.greatest(F.floor(rows_per_draw), F.lit(1)).alias("every"),
-        F.min(F.when(F.col("is_home"), F.col("vec_id"))).alias("first_id"),
-        F.ceil(F.count("*") / ROWS_PER_ROUTING).alias("routings"),
-    )
-    members = placed.join(store(cells, "cells").rows, "shard")
-    members = members.withColumn("draw", F.xxhash64("vec_id", "shard"))
-    is_drawn = (F.pmod("draw", "every") == 0) | (F.col("vec_id") == F.col("first_id"))
-
-    def fit(sample: pa.Table) -> pa.Table:
-        return _centroids(sample, closest)
-
-    def route(rows: pa.Table, centres: pa.Table) -> pa.Table:
-        return _route(rows, centres, overlap)
-
-    fitted = members.where(F.col("is_home") & is_drawn).groupBy("shard")
-    fitted = fitted.applyInArrow(fit, "shard bigint, routings bigint, vector array<double>")
-    centroids = store(fitted, "centroids").rows
-    every_routing = F.explode(F.sequence(F.lit(0), F.col("routings") - 1))
-    centroids = centroids.withColumn("routing", every_routing)
-    members = members.withColumn("routing", F.pmod("draw", "routings"))
-    nearest_first = Window.partitionBy("vec_id").orderBy(F.desc("closeness"), "shard")
-    return (
-        fan_out(members, ["shard", "routing"])
-        .groupBy("shard", "routing")
-        .cogroup(centroids.groupBy("shard", "routing"))
-        .applyInArrow(route, "vec_id bigint, shard bigint, closeness double")
-        .withColumn("preference", F.row_number().over(nearest_first))
-        .where(F.col("preference") <= overlap)
-        .withColumn("is_home", F.col("preference") == 1)
-        .drop("preference")
-        .join(placed.where("is_home").select("vec_id", "vector").hint("merge"), "vec_id")
-    )
-
-
-def overlapping_shards(
-    points: DataFrame, count: int, shard_rows: int, overlap: int, closest: float
-) -> Stored:
-    """Place each of ``count`` points (``vec_id``, ``vector``) in shards of about ``shard_rows``.
-
-    Adds the ``shard``, the ``closeness`` to its centroid, and ``is_home`` for the nearest. Vectors
-    of different lengths never share a shard, and sibling centroids stay below ``closest``.
-    ``overlap`` holds for one level, and each further level adds ``OVERLAP_PER_LEVEL``.
+        for some in in_steps(points):
+            np.add.at(sums, np.argmax(some @ centres.T, axis=1), some)
+        centres = _apart(sums / np.linalg.norm(sums, axis=1, keepdims=True), closest, limit)
+    return centres
+
+
+def fit_codebooks(sample: np.ndarray, shards: float, threshold: float) -> Codebooks:
+    """Codebooks that cut the space of a sample of unit vectors into about so many shards.
+
+    A ball's radius is half the angle at which vectors link, and coarse centroids are more than
+    twice that angle apart. So vectors of one ball always link, and those of two balls never.
+    """
+    closest, ball_cosine = 2 * threshold**2 - 1, math.sqrt((1 + threshold) / 2) + 1e-9
+    coarse = _centroids(sample, math.sqrt(shards), closest)
+    homes = coarse[np.concatenate([(some @ coarse.T).argmax(axis=1) for some in in_steps(sample)])]
+    along = np.einsum("ij,ij->i", sample, homes)
+    rest = (sample - along[:, None] * homes)[np.abs(along) < threshold]
+    if not len(rest):
+        return Codebooks(coarse, coarse[:1], ball_cosine)
+    rest /= np.linalg.norm(rest, axis=1, keepdims=True)
+    return Codebooks(coarse, _centroids(rest, shards / len(coarse), closest), ball_cosine)
+
+
+def learn_shards(
+    points: DataFrame, count: int, shards: float, threshold: float
+) -> dict[int, Codebooks]:
+    """Codebooks by length of ``vector``, from a sample of ``count`` points drawn by ``vec_id``."""
+    size = min(SAMPLE_PER_CENTROID * (math.isqrt(int(shards)) + 1), MAX_SAMPLE)
+    draw = F.xxhash64("vec_id")
+    thinned = points.where(F.pmod(draw, F.lit(max(count // (2 * size), 1))) == 0)
+    sample = thinned.orderBy(draw).limit(size).select("vector").toArrow()
+    return {
+        length: fit_codebooks(unit_matrix(rows), shards * len(rows) / len(sample), threshold)
+        for length, rows in by_length(sample)
+    }
+
+
+def place_in_shards(points: DataFrame, codebooks: dict[int, Codebooks], overlap: int) -> DataFrame:
+    """Add each ``vector``'s ``shards``, in ascending order, and its ``ball`` or null.
+
+    Vectors of different lengths never share a shard. A length so rare that it has no codebooks has
+    one shard for all its vectors.
     """
-    levels = 1
-    while (shards := max(count * overlap / shard_rows, 1)) > MAX_CHILDREN**levels:
-        levels, overlap = levels + 1, overlap + OVERLAP_PER_LEVEL
-    placed = points.withColumns(
-        {"shard": F.size("vector").cast("bigint"), "closeness": F.lit(0.0), "is_home": F.lit(True)}
-    )
-    coarser = None
-    for levels_left in reversed(range(levels)):
-        rows_per_cell = shard_rows * shards ** (levels_left / levels)
-        finer = store(_split_cells(placed, rows_per_cell, overlap, closest), "shards")
-        if coarser:
-            coarser.discard()
-        placed, coarser = finer.rows, finer
-    return finer
+    shared = points.sparkSession.sparkContext.broadcast(codebooks)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, rows in by_length(pa.table(batch)):
+                books = shared.value.get(length) or Codebooks(np.eye(1, length), np.eye(1, length))
+                for some in in_steps(rows):
+                    shards, balls = books.place(unit_matrix(some), overlap)
+                    placed = some.append_column("shards", row_lists(shards))
+                    yield from placed.append_column("ball", balls).to_batches()
+
+    return points.mapInArrow(place, f"{points.schema.toDDL()}, shards array<bigint>, ball bigint")

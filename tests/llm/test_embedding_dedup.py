@@ -1,10 +1,11 @@
 import math
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from tallyhouse.llm import shards
+from tallyhouse.llm import embedding_dedup, recall_audit, shards
 from tallyhouse.llm.embedding_dedup import IndexSettings, near_duplicate_vectors
 from tallyhouse.llm.proximity_graph import GraphSettings, build_graph, greedy_search, robust_prune
 from tallyhouse.llm.tasks import ship_library
@@ -30,20 +31,19 @@ def search_and_truth(spark, vectors, settings):
     found = near_duplicate_vectors(table, 0.95, settings)
     exact = unit(vectors.astype(float))
     truth = (exact @ exact.T >= 0.95) & ~np.eye(len(exact), dtype=bool)
-    return rows_of(found.rows), found.recall, truth
+    return rows_of(found.rows), found, truth
 
 
 def test_links_near_the_threshold_are_nearly_all_found_and_none_is_false(spark):
     groups = [(1, 0)] * 1500 + [(2, 0.21)] * 400 + [(60, 0.22)] * 5
     vectors = clustered(np.random.default_rng(1), groups)
-    rows, recall, truth = search_and_truth(spark, vectors, IndexSettings(audit_queries=5_000))
+    rows, found, truth = search_and_truth(spark, vectors, IndexSettings(audit_every=1))
     counts = np.array([row[1] for row in rows])
     assert (counts <= truth.sum(axis=1)).all()
-    assert 0.98 <= recall <= counts.sum() / truth.sum()
+    assert 0.98 <= found.recall <= counts.sum() / truth.sum()
 
 
-def test_large_groups_in_small_blocks_and_two_levels_of_shards(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_CHILDREN", 8)
+def test_large_groups_in_small_blocks(spark):
     groups = [(1, 0)] * 600 + [(2, 0.05)] * 50 + [(500, 0.13), (200, 0), (40, 0)]
     vectors = clustered(np.random.default_rng(2), groups)
     rows, _, truth = search_and_truth(spark, vectors, IndexSettings(shard_rows=128, block_rows=128))
@@ -53,25 +53,62 @@ def test_large_groups_in_small_blocks_and_two_levels_of_shards(spark, monkeypatc
     assert [row[2:] for row in rows] == [(least, least == n) for n, least in smallest.items()]
 
 
-def test_a_second_level_of_shards_widens_the_overlap(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_CHILDREN", 16)
+@pytest.mark.parametrize("n_shards", [16, 400, 450, 10_000])
+def test_close_pairs_share_a_shard_however_many_shards_there_are(n_shards):
+    rng, overlap = np.random.default_rng(4), IndexSettings().overlap
+    vectors, aside = unit(rng.normal(size=(8_000, 64))), rng.normal(size=(8_000, 64))
+    aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    partners = 0.955 * vectors + math.sqrt(1 - 0.955**2) * aside
+    codebooks = shards.fit_codebooks(unit(rng.normal(size=(8_000, 64))), n_shards, 0.95)
+    own, others = (codebooks.place(side, overlap)[0] for side in (vectors, partners))
+    assert own.shape == (8_000, overlap) and (np.diff(own) > 0).all()
+    assert (own[:, :, None] == others[:, None, :]).any(axis=(1, 2)).mean() >= 0.95
+
+
+def test_a_mass_of_near_copies_is_a_ball_and_keeps_its_links_to_the_outside(spark):
+    rng = np.random.default_rng(7)
+    noise = np.repeat([0.02, 0.25, 50], [600, 60, 900])[:, None]
+    vectors = (rng.normal(size=32) + noise * rng.normal(size=(len(noise), 32))).astype(np.float32)
+    vectors = np.vstack([vectors, vectors[590:610]])
+    exact = unit(vectors.astype(float))
+    balls = shards.fit_codebooks(exact, 30, 0.95).place(exact, 5)[1].to_pylist()
+    assert len(set(balls[:600]) - {None}) == 1 and None in balls[600:660]
+    rows, _, truth = search_and_truth(spark, vectors, IndexSettings(shard_rows=256, block_rows=256))
+    assert [row[1] for row in rows] == truth.sum(axis=1).tolist()
+
+
+def test_link_counts_hold_only_what_the_search_reaches():
+    block = {"vec_id": [1, 2, 3], "vector": [[math.cos(a), math.sin(a)] for a in (0, 0.1, 0.2)]}
+    block |= {"copies": [1, 1, 5], "shard": [7] * 3, "shards": [[4, 7], [4, 7], [5, 7]]}
+    block |= {"is_host": [True] * 3, "is_alone": [True] * 3, "is_probe": pa.nulls(3, pa.bool_())}
+    all_but_the_outer_pair = np.eye(3, k=1, dtype=bool)
+    with mock.patch.object(embedding_dedup, "_reached", return_value=all_but_the_outer_pair):
+        found = embedding_dedup._search(0.95, 4, pa.table(block)).to_pydict()
+    assert (found["dst"], found["n_found"], found["n_first"]) == ([1, 1, 1], [1, 6, 1], [0, 5, 1])
+
+
+def test_the_audit_counts_every_query_against_all_rows_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recall_audit, "ROWS_PER_BLOCK", 16)
     ship_library(spark)
-    vectors = unit(np.random.default_rng(4).normal(size=(600, 32)))
-    points = frame(spark, "vec_id bigint, vector array<double>", list(enumerate(vectors.tolist())))
-    placed = shards.overlapping_shards(points, 600, 32, 3, 0.8).rows
-    assert rows_of(placed.groupBy("vec_id").count()) == [(n, 7) for n in range(600)]
+    vectors = clustered(np.random.default_rng(8), [(10, 0.22)] * 20)
+    rows = [(n, vector, 1 + n % 3) for n, vector in enumerate(vectors.tolist())]
+    points = frame(spark, "vec_id bigint, vector array<float>, copies bigint", rows)
+    counted = recall_audit.true_link_counts(points.where("vec_id % 5 = 0"), 40, points, 200, 0.95)
+    exact = unit(vectors.astype(float))
+    links = ((exact @ exact.T >= 0.95) & ~np.eye(200, dtype=bool)) @ (1 + np.arange(200) % 3)
+    assert rows_of(counted) == [(n, links[n]) for n in range(0, 200, 5) if links[n]]
 
 
-def test_rare_links_are_found_although_the_audited_sample_has_none(spark):
-    drawn = spark.range(2000).orderBy(F.xxhash64("id")).limit(20)
-    unaudited = np.setdiff1d(np.arange(2000), rows_of(drawn))
+def test_rare_links_are_found_although_the_audited_vectors_have_none(spark):
+    unaudited = np.flatnonzero(np.arange(2000) % 100)
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(2000, 32)).astype(np.float32)
     vectors[unaudited[:40]] = vectors[unaudited[40:80]] + 0.25 * rng.normal(size=(40, 32))
-    narrow = IndexSettings(shard_rows=256, overlap=1, audit_queries=20)
-    rows, recall, truth = search_and_truth(spark, vectors, narrow)
+    narrow = IndexSettings(shard_rows=256, overlap=1)
+    rows, found, truth = search_and_truth(spark, vectors, narrow)
     counts = np.array([row[1] for row in rows])
-    assert counts.sum() >= 0.95 * truth.sum() and recall >= 0.95
+    assert counts.sum() >= 0.95 * truth.sum() and found.probe_recall >= 0.95
+    assert found.recall is None
     assert (counts <= truth.sum(axis=1)).all()
     assert all(component == n or truth[n, component] for n, _, component, _ in rows)
 
@@ -91,6 +128,9 @@ def test_odd_rows(spark):
     rows = [*enumerate(unusable + unusable)]
     rows += [(20, [1.0, 0.0]), (21, [3e38, 1e36]), (22, [1e-40, 0.0])]
     rows += [(22, [1e-40, 0.0]), (23, [0.0, 1.0]), (24, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
+    # The first two have a cosine of exactly 19 / 20; the third falls just short of it.
+    rows += [(30, [1.0, 0.0, 0.0, 0.0, 0.0]), (31, [19.0, 5.0, 3.0, 2.0, 1.0])]
+    rows += [(32, [19.0, -5.0, -3.0, -2.0, -1.000001])]
     found = rows_of(near_duplicate_vectors(with_clashing_columns(frame(spark, SCHEMA, rows))).rows)
     assert found == [
         (None, 0, None, True),
@@ -100,6 +140,9 @@ def test_odd_rows(spark):
         *[(22, 2, 20, False)] * 2,
         (23, 0, 23, True),
         (24, 0, 24, True),
+        (30, 1, 30, True),
+        (31, 1, 30, False),
+        (32, 0, 32, True),
     ]
 
 
