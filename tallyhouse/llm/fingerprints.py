@@ -10,6 +10,8 @@ generalised Jaccard similarity: the sum of the smaller weights over the sum of t
 depends on nothing but the term and ``t``, so it stands for both in the signature.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,28 +20,47 @@ from tallyhouse.llm.tasks import whole_text
 
 SAMPLES = 64
 DIGITS_PER_SAMPLE = 8
-# The winning a is exponential with the total weight as its rate, so it lies above this many times
-# its mean once in 10**13 samples, far less often than two signature values collide by chance.
-_HOPELESS_BID = 30
+# A term is passed over only if it loses by more than rounding could explain.
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 def _uniform(bits: str, lowest: int, width: int) -> str:
     return f"(((shiftrightunsigned({bits}, {lowest}) & {2**width - 1}) + 0.5D) * {2.0**-width}D)"
 
 
-def _lowest_bid(sample: int) -> Column:
-    """The winning ``ln(a)``. As ``a >= c * exp(-r) / S``, most terms lose without a logarithm."""
-    bits = f"xxhash64(term + {2 * sample}L)"
+class _Bid(NamedTuple):
+    """SQL for a term's ``ln(a)``, and for a lower bound of ``a * S`` that takes no logarithm."""
+
+    exact: str
+    at_least: str
+
+
+def _bid(term: str, log_weight: str, sample: int | str) -> _Bid:
+    bits = f"xxhash64({term} + 2L * {sample})"
     exp_minus_r = f"({_uniform(bits, 0, 20)} * {_uniform(bits, 20, 20)})"
     exp_minus_c = f"({_uniform(bits, 40, 12)} * {_uniform(bits, 52, 12)})"
-    r, b = f"(-ln({exp_minus_r}))", _uniform(f"xxhash64(term + {2 * sample + 1}L)", 0, 30)
-    t = f"if(log_weight = 0, 0L, floor(log_weight / {r} + {b}))"
-    has_a_chance = f"{exp_minus_r} * (1 - {exp_minus_c}) < hopeless"
-    bid = f"ln(-ln({exp_minus_c})) - {r} * ({t} - {b} + 1)"
-    return F.expr(f"min(if({has_a_chance}, {bid}, double('inf')))")
+    r, b = f"(-ln({exp_minus_r}))", _uniform(f"xxhash64({term} + (2L * {sample} + 1))", 0, 30)
+    t = f"if({log_weight} = 0, 0L, floor({log_weight} / {r} + {b}))"
+    return _Bid(
+        exact=f"ln(-ln({exp_minus_c})) - {r} * ({t} - {b} + 1)",
+        at_least=f"{exp_minus_r} * (1 - {exp_minus_c})",
+    )
+
 
+def _opening_bids(samples: int) -> Column:
+    """The ``a`` that a text's ``heaviest`` term bids in each sample; no winner lies above it."""
+    bid = _bid("heaviest.term", "ln(heaviest.weight)", "sample")
+    return F.expr(f"transform(sequence(0, {samples - 1}), sample -> exp({bid.exact}))")
 
-def _weighted_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
+
+def _lowest_bid(sample: int) -> Column:
+    """The winning ``ln(a)``. Most terms provably lose to the opening bid without a logarithm."""
+    bid = _bid("term", "log_weight", sample)
+    has_a_chance = f"{bid.at_least} <= weight * get(opening_bids, {sample})"
+    return F.expr(f"min(if({has_a_chance}, {bid.exact}, double('inf')))")
+
+
+def _weighted_terms(texts: DataFrame, keys: list[str], samples: int) -> DataFrame:
     """Each row's distinct terms with their counts, found inside the row and without a shuffle."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\x20\x09-\x0D]+"), 0)
     terms, ends, place = F.col("terms"), F.col("ends"), F.col("place")
@@ -47,8 +68,8 @@ def _weighted_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
     runs = F.transform(
         ends,
         lambda end, i: F.struct(
-            F.get(terms, end - 1).alias("term"),
             (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).alias("weight"),
+            F.get(terms, end - 1).alias("term"),
         ),
     )
     # Two bits fewer leave room to add a sample's number to a term without overflow.
@@ -56,15 +77,19 @@ def _weighted_terms(texts: DataFrame, keys: list[str]) -> DataFrame:
     return (
         texts.select(*keys, F.xxhash64("text").alias("variant"), hashed.alias("terms"))
         .withColumn("ends", F.array_compact(run_end))
-        .select(*keys, "variant", F.size(terms).alias("total"), runs.alias("runs"))
-        .select(*keys, "variant", "total", F.posexplode_outer("runs").alias("place", "run"))
+        .select(*keys, "variant", runs.alias("runs"))
+        # As a generator's column, the heaviest term is found once and not again for each sample.
+        .withColumn("heaviest", F.explode_outer(F.array(F.array_max("runs"))))
+        .withColumn("opening_bids", _opening_bids(samples))
+        .select(*keys, "variant", "opening_bids", F.posexplode_outer("runs").alias("place", "run"))
         .select(
             *keys,
             "variant",
             (F.coalesce(place, F.lit(0)) == 0).alias("is_first"),
             F.coalesce("run.term", F.lit(0)).alias("term"),
             F.log("run.weight").alias("log_weight"),
-            F.try_divide(F.col("run.weight") * float(_HOPELESS_BID), "total").alias("hopeless"),
+            (F.col("run.weight") * _ROUNDING_MARGIN).alias("weight"),
+            "opening_bids",
         )
     )
 
@@ -82,7 +107,7 @@ def fingerprint_texts(docs: DataFrame, *keys: str, samples: int = SAMPLES) -> Da
     inner = [f"key_{number}" for number in range(len(keys))]
     texts = docs.select(*keys, whole_text()).toDF(*inner, "text")
     bids = (
-        _weighted_terms(texts, inner)
+        _weighted_terms(texts, inner, samples)
         .groupBy(*inner, "variant")
         .agg(
             F.count_if("is_first").alias("copies"),

@@ -1,8 +1,10 @@
+import math
 import random
 from collections import Counter
 from statistics import fmean
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import fingerprints
 from tallyhouse.llm.fingerprints import fingerprint_texts, likeness
@@ -36,10 +38,39 @@ def test_skipping_hopeless_bids_changes_no_fingerprint(spark, monkeypatch):
     rng = random.Random(1)
     docs = documents(spark, [(n, prose(rng, 1 + 50 * n)) for n in range(60)])
     usual = rows_of(fingerprint_texts(docs, "doc_id", samples=16))
-    monkeypatch.setattr(fingerprints, "_HOPELESS_BID", 10**12)
+    monkeypatch.setattr(fingerprints, "_ROUNDING_MARGIN", math.inf)
     assert rows_of(fingerprint_texts(docs, "doc_id", samples=16)) == usual
 
 
+def plain_sample(text, sample):
+    """The winning term and step, from the bids of all terms."""
+
+    def uniform(bits, lowest, width):
+        return ((bits >> lowest) % 2**width + 0.5) / 2**width
+
+    bids = []
+    for word, weight in Counter(text.lower().split()).items():
+        term = ((xxh64_intdigest(word.encode(), 42) + 2**63) % 2**64 - 2**63) >> 2
+        seeds = ((term + 2 * sample + n).to_bytes(8, "little", signed=True) for n in (0, 1))
+        first, second = (xxh64_intdigest(seed, 42) for seed in seeds)
+        r = -math.log(uniform(first, 0, 20) * uniform(first, 20, 20))
+        c = -math.log(uniform(first, 40, 12) * uniform(first, 52, 12))
+        b = uniform(second, 0, 30)
+        t = math.floor(math.log(weight) / r + b)
+        bids.append((c / math.exp(r * (t - b + 1)), word, t))
+    return min(bids)[1:]
+
+
+def test_texts_agree_on_just_the_samples_on_which_a_plain_sampler_does(spark):
+    rng, words = random.Random(2), [f"w{n}" for n in range(40)]
+    texts = [" ".join(rng.choices(words, range(1, 41), k=1 + n * n)) for n in range(30)]
+    found = rows_of(fingerprint_texts(documents(spark, [*enumerate(texts)]), "doc_id", samples=16))
+    for sample in range(16):
+        digits = [fingerprint[8 * sample :][:8] for _, fingerprint in found]
+        winners = [plain_sample(text, sample) for text in texts]
+        assert [*map(digits.index, digits)] == [*map(winners.index, winners)]
+
+
 def test_odd_rows(spark):
     long_text = prose(random.Random(1), 100_000)
     texts = [None, "", " \n", "b A a", "a\tb a", long_text, long_text + " tail" * 100_000]
