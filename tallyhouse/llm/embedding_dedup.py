@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -193,6 +193,10 @@ def _united_graph(members: DataFrame, settings: GraphSettings) -> DataFrame:
     )
 
 
+def _are_not_both_balls(first: Column, second: Column) -> Column:
+    return first.section.isNull() | second.section.isNull()
+
+
 def _links_in_balls(placed: DataFrame) -> DataFrame:
     """A star for each ball, with every member's number of links in it."""
     members = placed.where(F.isnotnull("ball")).select("ball", "vec_id", "copies")
@@ -238,21 +242,25 @@ def _find_links(
     sections = store(per_shard(placed.rows).groupBy("shard", "section").agg(blocks), "sections")
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        return deal_blocks(per_shard(rows), sections.rows, "shard", "vec_id")
+        return deal_blocks(per_shard(rows).drop("shards"), sections.rows, "shard", "vec_id")
+
+    def in_meetings(rows: DataFrame) -> DataFrame:
+        return block_meetings(in_blocks(rows), sections.rows, "shard", _are_not_both_balls)
 
     def search(meeting: pa.Table) -> pa.Table:
         return _search(threshold, settings.graph.beam, meeting)
 
-    outside_balls = in_blocks(placed.rows.where(F.isnull("ball")))
+    # Blocks and meetings are settled on ids alone; the vectors join them for the last shuffle.
+    ids = placed.rows.select("vec_id", "shards", "ball")
+    vectors = placed.rows.select("vec_id", "vector", "copies", "shards").hint("merge")
+    outside_balls = in_blocks(ids.where(F.isnull("ball"))).join(vectors, "vec_id")
     graph = store(_united_graph(outside_balls, settings.graph), "graph")
-    indexed = placed.rows.join(graph.rows.hint("merge"), "vec_id", "left")
+    members = in_meetings(ids).join(vectors, "vec_id")
+    members = members.join(graph.rows.hint("merge"), "vec_id", "left")
     # A probe carries the id of its origin, so it is dealt to the block that would hold it.
-    members = in_blocks(stack([indexed, probes.withColumn("is_probe", F.lit(True))]))
-    seated = block_meetings(
-        members, sections.rows, "shard", lambda a, b: a.section.isNull() | b.section.isNull()
-    ).where(F.isnull("is_probe") | F.col("is_alone"))
+    probes = in_meetings(probes).where("is_alone").withColumn("is_probe", F.lit(True))
     meeting = ["shard", "host", "guest"]
-    searched = fan_out(seated, meeting).groupBy(*meeting)
+    searched = fan_out(stack([members, probes]), meeting).groupBy(*meeting)
     searched = searched.applyInArrow(search, from_arrow_schema(_FINDINGS))
     findings = store(stack([searched, _links_in_balls(placed.rows)]), "links")
     totals = _link_totals(findings.rows).withColumn("component", F.col("vec_id"))
