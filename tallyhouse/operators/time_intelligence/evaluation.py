@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import as_column
 from tallyhouse.functions.dates import period_start
-from tallyhouse.operators.joins import fan_out, stack
+from tallyhouse.operators.joins import fan_out, lookup, stack
+from tallyhouse.operators.statistics import percentiles
 from tallyhouse.operators.time_intelligence.cells import Cells
 from tallyhouse.operators.time_intelligence.measures import (
     Decomposable,
     DistinctCount,
     Measure,
     Percentile,
+    PeriodMean,
 )
 from tallyhouse.operators.time_intelligence.ranks import span_percentiles
 from tallyhouse.operators.time_intelligence.spans import Span
@@ -166,6 +168,22 @@ def _changes_from_parts(
     return _as_changes(_period_parts(facts, by, tracks, cells), by, tracks, cells)
 
 
+def _changes_from_period_ranks(
+    facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
+) -> DataFrame:
+    """Means of one value's percentiles per day or month; no task gathers a period's values."""
+    mean, keys = tracks[0].measure, [*by, "_period"]
+    values = facts.withColumns(
+        {"_period": period_start(DAY, mean.unit), "_value": as_column(mean.inner.value)}
+    )
+    fractions = {track.parts[0]: track.measure.inner.fraction for track in tracks}
+    counts = {track.parts[1]: F.isnotnull(track.parts[0]).cast("long") for track in tracks}
+    first_days = values.groupBy(*keys).agg(F.min(DAY).alias(DAY))
+    periods = lookup(first_days, percentiles(values, "_value", fractions, keys), keys)
+    periods = _with_readers(fan_out(periods.withColumns(counts), by), tracks, cells)
+    return _as_changes(periods, by, tracks, cells)
+
+
 def _changes_from_keys(
     facts: DataFrame, by: Sequence[str], tracks: Sequence[Track], cells: Cells
 ) -> DataFrame:
@@ -262,7 +280,9 @@ def _all_changes(
     unit = _coarsest_unit([track for track in tracks if track.from_parts], cells)
     passes = defaultdict(list)
     for track in tracks:
-        if track.from_parts:
+        if isinstance(mean := track.measure, PeriodMean) and isinstance(mean.inner, Percentile):
+            passes[_changes_from_period_ranks, (mean.unit, str(mean.inner.value))].append(track)
+        elif track.from_parts:
             passes[_changes_from_parts, track.measure.unit or unit].append(track)
         elif isinstance(track.measure, DistinctCount):
             passes[_changes_from_keys, track.measure.name].append(track)

@@ -95,8 +95,7 @@ class Percentile(Measure):
     """An exact percentile of the non-null values; by default the median.
 
     With ``n`` values in ascending order and numbered from 0, it lies at ``fraction * (n - 1)``,
-    interpolated linearly. No span's values are gathered in one task. Only the averages of daily or
-    monthly values gather those of a group's day or month.
+    interpolated linearly. No task gathers the values of a span, a month or a day.
     """
 
     value: ColumnOrName

@@ -21,7 +21,11 @@ from tallyhouse.operators.time_intelligence import (
     measure_pack,
     spans,
 )
-from tallyhouse.operators.time_intelligence.calculations import over
+from tallyhouse.operators.time_intelligence.calculations import (
+    average_of_days,
+    average_of_months,
+    over,
+)
 from tallyhouse.plans.revenue.periods import revenue_measure_template
 from tallyhouse.sources.tables import read_table
 from tests.brute_force_time import calculate_cell, days_from, grouped
@@ -246,3 +250,12 @@ def test_all_history_of_a_century_of_days_is_not_quadratic(spark):
         for end in range(1, len(values), 91):
             assert found[f"{name}_cumulative"][end - 1] == aggregate(values[:end])
             assert found[f"{name}_mat"][end - 1] == aggregate(values[max(end - 365, 0) : end])
+
+
+def test_averages_of_daily_and_monthly_medians_gather_no_period(spark):
+    amounts = {date(2020, 1, 30): [1, 2, 9], date(2020, 1, 31): [4, 8], date(2020, 2, 1): [None, 7]}
+    lines = frame(spark, "day date, x int", [(day, x) for day in amounts for x in amounts[day]])
+    averages = {"daily": average_of_days(30), "monthly": average_of_months(3)}
+    pack = measure_pack(lines, "day", [Percentile("median", "x")], averages, grain="month")
+    assert by_period(pack) == {"2020-01-01": (4.0, 4.0), "2020-02-01": (5.0, 5.5)}
+    assert "percentile(" not in pack._jdf.queryExecution().optimizedPlan().toString()
