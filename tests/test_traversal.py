@@ -6,8 +6,10 @@ from functools import cache
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import traversal
+from tallyhouse.operators.joins import spread_join
 from tests.comparing import rows_of
 from tests.frames import frame
 
@@ -141,3 +143,20 @@ class TestLongChains:
         there_and_back = pairwise([*range(self.LENGTH), *reversed(range(self.LENGTH))])
         found = traversal.strong_components(arcs_frame(spark, there_and_back))
         assert rows_of(found) == [(n, 0, self.LENGTH) for n in range(self.LENGTH)]
+
+
+def test_the_words_of_a_hub_are_handed_on_by_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    loads = []
+
+    def measured_join(left, right, keys, **options):
+        joined = spread_join(left, right, keys, rows_per_block=32, **options)
+        if "bits" in joined.columns:
+            loads.extend(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(traversal, "spread_join", measured_join)
+    words = frame(spark, "node bigint, block bigint, bits bigint", [(0, n, 1) for n in range(300)])
+    spokes = arcs_frame(spark, [(0, n) for n in range(1, 301)])
+    assert traversal.gather_bitmaps(spokes, words).count() == 301 * 300
+    assert sum(loads) == 300 * 300 and max(loads) < sum(loads) / 4
