@@ -134,7 +134,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     Comparing the digests with those of the source proves that formatting lost nothing. Rows go by
     ``turn``, nulls last, and ties by their turns; rows without an id form one conversation. A
     digest is sequential by nature, so a conversation streams through one task, but is never held
-    whole.
+    whole. A null text adds nothing, and a repeated row counts each time. Other columns are ignored,
+    and no rows give no rows.
     """
     ship_library(formatted.sparkSession)
     return (

@@ -5,6 +5,7 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat_layouts import LAYOUTS, Layout, Slot, Turn, add_canonical_turns
 from tallyhouse.llm.chat_template import (
@@ -77,7 +78,9 @@ def test_digests_of_odd_conversations(spark):
         for conv_id in (None, 1)
         for turn, role, text in reversed(in_order)
     ]
-    formatted = format_chats(add_canonical_turns(frame(spark, RECORDS, [*rows, (1, 9, None)])))
+    chats = add_canonical_turns(frame(spark, RECORDS, [*rows, (1, 9, None)]))
+    clashing = dict.fromkeys(["formatted", "loss_spans", "n_turns", "loss_chars"], F.lit("clash"))
+    formatted = format_chats(with_clashing_columns(chats).withColumns(clashing))
     turns = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in in_order)
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (turns, "aa" + long_text)]
     expected = (7, digests[0], len(long_text) + 2, digests[1])

@@ -13,6 +13,7 @@ from tallyhouse.llm.vocabularies import read_tokenizer
 from tallyhouse.llm.workspace import store
 from tests.frames import frame
 from tests.llm.corpora import edited, prose, with_clashing_columns
+from tests.lost_output import losing_shuffle_output
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 TOXIC = set(range(0, 100, 4))
@@ -27,14 +28,18 @@ def write_source(spark, folder, texts):
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
-    """The rows after each stage, every one of which is given clashing columns."""
+def source(spark, tmp_path_factory):
     rng = random.Random(1)
     original = prose(rng, 20_000)
     texts = [(n, prose(rng, 40) + " zorkblat" * (n in TOXIC)) for n in range(100)]
     texts += [(200, original), (201, original), (202, edited(rng, original, 9)), texts[1]]
     texts += [(300, "my password=notarealone1 here"), (301, None), (302, ""), (None, "no id")]
-    source = write_source(spark, tmp_path_factory.mktemp("corpus"), texts)
+    return write_source(spark, tmp_path_factory.mktemp("corpus"), texts)
+
+
+@pytest.fixture(scope="module")
+def results(spark, source):
+    """The rows after each stage, every one of which is given clashing columns."""
     docs, found = spark.read.parquet(f"{source}/documents.parquet"), []
     for name, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, with_clashing_columns(docs), source), name).rows
@@ -85,5 +90,12 @@ def test_the_sequences_hold_the_tokens_of_every_mixed_row_and_no_others(results)
     assert decoded == "my password =[ redacted ] here "
 
 
+def test_a_run_that_keeps_losing_shuffle_output_writes_the_same_sequences(spark, source, results):
+    with losing_shuffle_output(spark) as lost:
+        sequences = corpus_pipeline.run(spark, source).collect()
+    assert len(lost) >= 5
+    assert sorted(row.ids for row in sequences) == sorted(row.ids for row in results[4])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [])).collect() == []
