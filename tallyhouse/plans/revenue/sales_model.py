@@ -1,6 +1,6 @@
 """A stored model of order lines, their calendar and their revenue, which always agree."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +12,19 @@ from tallyhouse.operators.joins import stack
 from tallyhouse.sources.arrivals import arrived_between
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.versions import open_model, refreshing
+from tallyhouse.sources.versions import following, open_model, refreshing
+
+CUTOFFS = (datetime(2022, 1, 1), datetime(2024, 3, 1), datetime(2024, 3, 20))
 
 
 def _month(date_col: str) -> Column:
     return F.trunc(date_col, "month").alias("month_start")
 
 
+def _monthly_revenue(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("channel", _month("order_date")).agg(F.sum("amount").alias("revenue"))
+
+
 def stored_months(spark: SparkSession, target: str) -> DataFrame:
     """Each month's lines, days and revenue as a reader finds them, each from its own table."""
     model = open_model(spark, target)
@@ -55,13 +61,61 @@ def sales_model_refresh(
     or a row breaks its table's entry in ``rules``, this raises and readers keep the earlier model.
     """
     target = target or scratch_path(spark, "sales-model")
-    loaded, revenue = read_table(spark, source, "order_facts"), F.sum("amount").alias("revenue")
-    with refreshing(spark, target, attempt=attempt) as refresh:
+    loaded = read_table(spark, source, "order_facts")
+    with refreshing(spark, target, attempt=attempt, cutoff=cutoff and str(cutoff)) as refresh:
 
         def write(name: str, rows: DataFrame) -> DataFrame:
             return refresh.write({name: rows}, rules=rules)[name]
 
         lines = write("lines", loaded.where(arrived_between("loaded_at", None, cutoff)))
         write("calendar", add_date_parts(calendar_for(lines, "order_date")))
-        write("revenue", lines.groupBy("channel", _month("order_date")).agg(revenue))
+        write("revenue", _monthly_revenue(lines))
+    return stored_months(spark, target)
+
+
+def extend_sales_model(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    cutoff: datetime,
+    rules: Mapping[str, Column] | None = None,
+) -> None:
+    """Bring the stored model up to ``cutoff`` without reading or rewriting the lines that it has.
+
+    The new lines, the totals and the cutoff are published in one step, so each line counts once
+    however often this is stopped and run again. A model that already reaches the cutoff is left
+    alone, and one that has recorded none is rebuilt.
+    """
+    earlier = open_model(spark, target)
+    if not earlier.notes.get("cutoff"):
+        sales_model_refresh(spark, source, target=target, cutoff=cutoff, rules=rules)
+        return
+    since, attempt = datetime.fromisoformat(earlier.notes["cutoff"]), earlier.notes["attempt"] + 1
+    if cutoff <= since:
+        return
+    is_new = arrived_between("loaded_at", since, cutoff)
+    arrived = read_table(spark, source, "order_facts").where(is_new)
+    with following(earlier, attempt=attempt, cutoff=str(cutoff)) as refresh:
+        lines = refresh.append({"lines": arrived}, rules)["lines"]
+        days = lines.select("order_date").union(earlier["calendar"].select(CALENDAR_DATE))
+        months = stack([earlier["revenue"], _monthly_revenue(lines)])
+        revenue = months.groupBy("channel", "month_start").agg(F.sum("revenue").alias("revenue"))
+        calendar = add_date_parts(calendar_for(days, "order_date"))
+        refresh.write({"calendar": calendar, "revenue": revenue}, rules=rules)
+
+
+def sales_model_incremental_load(
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    cutoffs: Sequence[datetime] = CUTOFFS,
+) -> DataFrame:
+    """Extend the stored sales model by the lines loaded up to each cutoff, and report its months.
+
+    A late line counts in the month of its order date. ``published_by`` counts the loads so far.
+    """
+    target = target or scratch_path(spark, "sales-model")
+    for cutoff in cutoffs:
+        extend_sales_model(spark, source, target, cutoff)
     return stored_months(spark, target)

@@ -1,8 +1,8 @@
 """Parquet tables that a job can write again after a stop without doubling or losing rows.
 
 Whole tables are replaced as :mod:`~tallyhouse.sources.versions`, so a replace that fails leaves the
-earlier table. The other writers replace whole partitions, and none rewrites rows that exist only in
-the files being replaced. One job at a time may write to a table.
+earlier table. The other writers replace whole partitions of plain tables, and none rewrites rows
+that exist only in the files being replaced. One job at a time may write to a table.
 """
 
 import re
@@ -55,16 +55,21 @@ def publish(
 ) -> DataFrame:
     """Replace the table at ``path``, or write in another of Spark's modes, and return the table.
 
-    A replacement is a new version, which :func:`read_stored` finds once it is complete. An append
-    adds files to the table as it stands. With ``view`` this session can query it by that name.
+    A replacement is a new version, which :func:`read_stored` finds once it is complete. So is an
+    append to a table that has versions, and it keeps that table's partitioning. To a plain table an
+    append just adds files. With ``view`` this session can query the table by that name.
     """
     spark, published = rows.sparkSession, _published_as(rows.sparkSession, path)
     model, name = published or (Model(spark, path), _ONLY_TABLE)
     if mode == "overwrite":
         stored = publish_all({name: rows}, model.target, partition_by={name: partition_by})[name]
+    elif mode == "append" and published:
+        with refreshing(spark, model.target) as refresh:
+            refresh.append({name: rows})
+        stored = refresh.model[name]
     else:
         writer = laid_out(rows, partition_by).write.mode(mode).partitionBy(*partition_by)
-        writer.parquet(model.folder(name) if published else path)
+        writer.parquet(model.folders(name)[0] if published else path)
         stored = read_stored(spark, path, rows.schema)
     if view:
         stored.createOrReplaceTempView(view)
@@ -82,8 +87,14 @@ def publish_all(
         return refresh.write(tables, partition_by)
 
 
+def _require_plain(spark: SparkSession, path: str) -> None:
+    if _published_as(spark, path):
+        raise ValueError(f"{path} has versions, and its readers wouldn't see a replaced partition")
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that occur in ``rows`` and keep all others."""
+    _require_plain(rows.sparkSession, path)
     (
         laid_out(rows, partition_by)
         .write.mode("overwrite")
@@ -102,6 +113,7 @@ def replace_partition(
     rows: DataFrame, path: str, partition: Mapping[str, int | date | str]
 ) -> None:
     """Replace one named partition, also when no row is left for it."""
+    _require_plain(rows.sparkSession, path)
     folders = "/".join(f"{name}={_folder_text(value)}" for name, value in partition.items())
     rows.drop(*partition).write.mode("overwrite").parquet(f"{path}/{folders}")
 

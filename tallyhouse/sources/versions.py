@@ -1,8 +1,8 @@
-"""Replacing the tables of a stored model all at once, or not at all.
+"""Changing the tables of a stored model all at once, or not at all.
 
-A refresh writes Parquet into a new folder ``<target>/versions/<name>``, which no reader knows of.
+A refresh writes Parquet into a new folder ``<target>/_versions/<name>``, which no reader knows of.
 Its last act is to rename one small marker into ``<target>/_commits``, and that marker says in which
-folder each table lies. Readers follow the highest marker. A refresh that fails or is killed thus
+folders each table lies. Readers follow the highest marker. A refresh that fails or is killed thus
 leaves them the whole earlier model, and leaves nothing that is in the way of the next one.
 
 No file is ever changed or removed, so a report that is running goes on reading the version that it
@@ -13,7 +13,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import side_by_side
 
 _MARKER = re.compile(r"(\d+)\.json")
+# Spark skips names with a leading underscore, so a plain table at the target stays readable.
+_VERSIONS = "_versions"
 
 
 class ConcurrentRefreshError(RuntimeError):
@@ -63,8 +65,8 @@ class Location:
 class Model:
     """One published version of a target's tables; version 0 is the empty one before the first.
 
-    ``entries`` hold each table's folder, schema and layout, and ``views`` the SQL of the views that
-    belong to the model. ``notes`` are what the refresh recorded about itself.
+    ``entries`` hold each table's folders, schema and layout, and ``views`` the SQL of the views
+    that belong to the model. ``notes`` are what the refresh recorded about itself.
     """
 
     spark: SparkSession
@@ -74,9 +76,16 @@ class Model:
     views: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def folders(self, name: str) -> list[str]:
+        """Where the table lies as plain Parquet: its last whole write, and each append since."""
+        return [f"{self.target}/{folder}" for folder in _folders_of(self.entries[name])]
+
     def folder(self, name: str) -> str:
-        """Where the table lies as plain Parquet, for tools that know nothing of versions."""
-        return f"{self.target}/{self.entries[name]['folder']}"
+        """The table's only folder, for tools that take just one."""
+        whole, *appended = self.folders(name)
+        if appended:
+            raise ValueError(f"{name} has been appended to; compact it to get a single folder")
+        return whole
 
     def schema(self, name: str) -> StructType:
         """The table's columns."""
@@ -84,7 +93,13 @@ class Model:
 
     def __getitem__(self, name: str) -> DataFrame:
         schema = self.schema(name)
-        return self.spark.read.schema(schema).parquet(self.folder(name)).select(*schema.names)
+        # Without this option Spark takes partitions under several roots for several tables.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*self.folders(name)).select(*schema.names)
+
+
+def _folders_of(entry: Mapping[str, Any]) -> list[str]:
+    return [entry["folder"], *entry.get("appended", ())]
 
 
 def _marker(spark: SparkSession, target: str, version: int) -> Location:
@@ -110,13 +125,17 @@ def laid_out(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
 class Refresh:
     """The next version of a model, while it is being written; see :func:`refreshing`."""
 
     def __init__(self, base: Model, notes: Mapping[str, Any]):
         carried = dict(base.entries), dict(base.views), dict(notes)
         self.model = Model(base.spark, base.target, base.version + 1, *carried)
-        self._folder = f"versions/{self.model.version:08}-{uuid.uuid4().hex[:12]}"
+        self._folder = f"{_VERSIONS}/{self.model.version:08}-{uuid.uuid4().hex[:12]}"
 
     def add(
         self, name: str, schema: StructType, save: Callable[[str], None], **layout: Any
@@ -145,22 +164,48 @@ class Refresh:
                 complaint = f"a row of {name} breaks the table's rule"
                 rows = rows.where(F.assert_true(rules[name], complaint).isNull())
             writer = laid_out(rows, partitions).write.partitionBy(*partitions)
-            return self.add(name, rows.schema, writer.parquet)
+            return self.add(name, rows.schema, writer.parquet, partition_by=list(partitions))
 
         return dict(zip(tables, side_by_side(self.model.spark, write_table, tables)))
 
+    def append(
+        self, tables: Mapping[str, DataFrame], rules: Mapping[str, Column] | None = None
+    ) -> dict[str, DataFrame]:
+        """Add rows to tables of the earlier version, and return just those rows as stored.
 
-@contextmanager
-def refreshing(spark: SparkSession, target: str, **notes: Any) -> Iterator[Refresh]:
+        Their old rows are neither read nor moved. The new ones must have the same columns and
+        types, in any order, and are partitioned like the old. ``rules`` check the new rows only.
+        """
+        model = self.model
+        for name, rows in tables.items():
+            if "partition_by" not in model.entries.get(name, ()):
+                raise ValueError(f"{name} is new or has buckets, so it can only be written whole")
+            if _types(rows.schema) != (stored := _types(model.schema(name))):
+                raise ValueError(f"{name} has the columns {stored}, not {_types(rows.schema)}")
+        before = {name: model.entries[name] for name in tables}
+        added = self.write(tables, {name: before[name]["partition_by"] for name in tables}, rules)
+        for name, entry in before.items():
+            appended = [*entry.get("appended", ()), model.entries[name]["folder"]]
+            model.entries[name] = entry | {"appended": appended}
+        return added
+
+
+def refreshing(spark: SparkSession, target: str, **notes: Any) -> AbstractContextManager[Refresh]:
     """Publish all that the block writes as one version, with ``notes``, unless the block raises.
 
     Tables that it doesn't write stay as they are. A refresh that another one has overtaken raises.
     Where a rename can overwrite, as on local disks and object stores, two that end in the very same
     moment can miss each other; readers then see the whole of one of them.
     """
-    refresh = Refresh(open_model(spark, target), notes)
+    return following(open_model(spark, target), **notes)
+
+
+@contextmanager
+def following(earlier: Model, /, **notes: Any) -> Iterator[Refresh]:
+    """Like :func:`refreshing`, for work that builds on ``earlier``: no version may come between."""
+    refresh = Refresh(earlier, notes)
     yield refresh
-    model = refresh.model
+    spark, target, model = earlier.spark, earlier.target, refresh.model
     record = json.dumps({"entries": model.entries, "views": model.views, "notes": model.notes})
     if not _marker(spark, target, model.version).create(record.encode()):
         raise ConcurrentRefreshError(f"another job published version {model.version} of {target}")
@@ -177,6 +222,18 @@ def restore_version(spark: SparkSession, target: str, version: int) -> Model:
     return model
 
 
+def compact(spark: SparkSession, target: str) -> Model:
+    """Rewrite each table that has been appended to into one folder, as a version of equal rows."""
+    model = open_model(spark, target)
+    scattered = [name for name, entry in model.entries.items() if entry.get("appended")]
+    if not scattered:
+        return model
+    with following(model, **model.notes) as refresh:
+        partition_by = {name: model.entries[name]["partition_by"] for name in scattered}
+        refresh.write({name: model[name] for name in scattered}, partition_by)
+    return refresh.model
+
+
 def unused_folders(spark: SparkSession, target: str, keep: int = 2) -> list[str]:
     """The folders that none of the last ``keep`` versions reads, those of failed refreshes too.
 
@@ -186,9 +243,9 @@ def unused_folders(spark: SparkSession, target: str, keep: int = 2) -> list[str]
         raise ValueError("the latest version must be kept")
     kept = published_versions(spark, target)[-keep:]
     entries = (entry for n in kept for entry in open_model(spark, target, n).entries.values())
-    in_use = {entry["folder"].split("/")[1] for entry in entries}
+    in_use = {folder.split("/")[1] for entry in entries for folder in _folders_of(entry)}
     return [
-        f"{target}/versions/{name}"
-        for name in sorted(Location(spark, f"{target}/versions").names())
+        f"{target}/{_VERSIONS}/{name}"
+        for name in sorted(Location(spark, f"{target}/{_VERSIONS}").names())
         if name not in in_use and int(name.split("-")[0]) <= max(kept, default=0)
     ]

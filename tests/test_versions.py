@@ -9,8 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.revenue.sales_model import sales_model_refresh, stored_months
-from tallyhouse.sources import versions
+from tallyhouse.plans.revenue.sales_model import (
+    extend_sales_model,
+    sales_model_refresh,
+    stored_months,
+)
+from tallyhouse.sources import sinks, versions
 from tallyhouse.sources.sinks import publish, publish_all, read_stored
 from tallyhouse.sources.versions import open_model, refreshing
 from tests.awkward_tables import write_tables
@@ -70,6 +74,15 @@ def test_an_overtaken_refresh_changes_nothing(spark, target):
     assert sizes(open_model(spark, target)) == {"a": 2}
 
 
+def test_work_built_on_an_outdated_version_is_refused(spark, target):
+    seen = open_model(spark, target)
+    with refreshing(spark, target, by="another job"):
+        pass
+    with pytest.raises(versions.ConcurrentRefreshError), versions.following(seen, by="this job"):
+        pass
+    assert open_model(spark, target).notes == {"by": "another job"}
+
+
 def test_restoring_a_version_and_listing_what_is_unused(spark, target):
     publish_all({"a": spark.range(1)}, target)
     publish_all({"a": spark.range(2), "b": spark.range(3)}, target)
@@ -82,6 +95,62 @@ def test_restoring_a_version_and_listing_what_is_unused(spark, target):
         assert versions.unused_folders(spark, target, keep=1) == [wrong]
 
 
+def numbers(spark, *bounds):
+    return spark.range(*bounds, numPartitions=1).selectExpr("id % 2 AS odd", "id")
+
+
+def test_an_append_is_a_version_that_can_be_undone_and_compacted(spark, target):
+    publish(numbers(spark, 2), target, partition_by=["odd"])
+    whole = publish(numbers(spark, 2, 4).select("id", "odd"), target, mode="append")
+    assert rows_of(whole) == [(0, 0), (0, 2), (1, 1), (1, 3)]
+    assert rows_of(open_model(spark, target, 1)["table"]) == [(0, 0), (1, 1)]
+    assert versions.unused_folders(spark, target, keep=1) == []
+
+    scattered = [str(Path(each).parent) for each in open_model(spark, target).folders("table")]
+    compacted = versions.compact(spark, target)
+    assert rows_of(spark.read.parquet(f"{compacted.folder('table')}/odd=1")) == [(1,), (3,)]
+    assert versions.unused_folders(spark, target, keep=1) == scattered
+    assert versions.compact(spark, target).version == compacted.version == 3
+    assert sizes(versions.restore_version(spark, target, 1)) == {"table": 2}
+
+
+def test_appended_rows_appear_together_with_their_totals_or_not_at_all(spark, target):
+    def load(rows):
+        with refreshing(spark, target) as refresh:
+            refresh.append({"lines": rows})
+            total = refresh.model["lines"].agg(F.sum("id").alias("total"))
+            refresh.write({"total": total}, rules={"total": F.col("total") < 100})
+
+    publish_all({"lines": numbers(spark, 0)}, target, partition_by={"lines": ["odd"]})
+    with pytest.raises(PySparkException, match="a row of total breaks"):
+        load(numbers(spark, 100, 102))
+    load(numbers(spark, 3, 5))
+    model = open_model(spark, target)
+    assert (rows_of(model["lines"]), rows_of(model["total"])) == ([(0, 4), (1, 3)], [(7,)])
+
+
+def test_writes_that_would_spoil_or_miss_a_published_table_raise(spark, target):
+    rows = publish(numbers(spark, 2), target, partition_by=["odd"])
+    for unlike in (rows.drop("id"), rows.withColumn("id", F.lit("text"))):
+        with pytest.raises(ValueError, match="has the columns"):
+            publish(unlike, target, mode="append")
+    with pytest.raises(ValueError, match="has versions"):
+        sinks.replace_partitions(rows, target, ["odd"])
+    with pytest.raises(ValueError, match="has versions"):
+        sinks.replace_partition(rows, target, {"odd": 1})
+    with pytest.raises(PySparkException, match="already exists"):
+        publish(rows, target, mode="errorifexists")
+    assert versions.published_versions(spark, target) == [1]
+
+
+def test_a_plain_table_outlives_a_first_replace_that_is_killed(spark, target, monkeypatch):
+    publish(numbers(spark, 2), target, mode="append", partition_by=["odd"])
+    monkeypatch.setattr(versions.Location, "create", lambda *_: sys.exit())
+    with pytest.raises(SystemExit):
+        publish(numbers(spark, 9), target, partition_by=["odd"])
+    assert rows_of(read_stored(spark, target)) == [(0, 0), (1, 1)]
+
+
 def test_the_sales_model_outlives_a_broken_rule(spark, tmp_path, target):
     lines = [
         {"order_date": day, "channel": channel, "amount": amount, "loaded_at": datetime(year, 6, 1)}
@@ -104,3 +173,27 @@ def test_the_sales_model_outlives_a_broken_rule(spark, tmp_path, target):
     ]
     mended = sales_model_refresh(spark, source, target=target, attempt=3)
     assert rows_of(mended)[-1] == (date(2022, 3, 1), 3, 2, 9, -4)
+
+
+def test_extending_the_sales_model_counts_each_line_once(spark, tmp_path, target):
+    def source(name, *lines):
+        rows = [dict(zip(("order_date", "amount", "loaded_at"), line)) for line in lines]
+        return write_tables(tmp_path / name, {"order_facts": rows})
+
+    first_cut, second_cut = datetime(2022, 2, 1), datetime(2022, 4, 1)
+    old = source("old", (date(2022, 1, 30), Decimal(5), datetime(2022, 1, 31)))
+    # The earlier line is gone from the source by then, and one for January comes late.
+    new = source(
+        "new",
+        (date(2022, 1, 31), Decimal(-7), first_cut),
+        (date(2022, 2, 2), None, datetime(2022, 2, 3)),
+        (date(2022, 3, 31), Decimal(9), second_cut),
+    )
+    extend_sales_model(spark, old, target, first_cut)
+    with pytest.raises(PySparkException, match="a row of revenue breaks"):
+        extend_sales_model(spark, new, target, second_cut, {"revenue": F.lit(False)})
+    for cutoff in (second_cut, second_cut, first_cut):
+        extend_sales_model(spark, new, target, cutoff)
+    expected = [(date(2022, 1, 1), 2, 2, 2, -2), (date(2022, 2, 1), 2, 1, 2, None)]
+    assert rows_of(stored_months(spark, target)) == expected
+    assert versions.compact(spark, target).notes["cutoff"] == str(second_cut)
