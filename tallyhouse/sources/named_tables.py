@@ -13,15 +13,25 @@ import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.versions import Model, Refresh, laid_out, open_model, refreshing
+from tallyhouse.sources.versions import (
+    Model,
+    Refresh,
+    laid_out,
+    open_model,
+    refreshing,
+    restore_version,
+)
 
 _LAYOUT_PROPERTY = "tallyhouse.layout"
+_VIEW = "view"
+_NAME_READ = re.compile(r"\{schema\}\.(`[^`]+`|\w+)")
 
 
 class Buckets(NamedTuple):
@@ -39,6 +49,45 @@ def _text(value: str) -> str:
     return "'" + re.sub(r"(['\\])", r"\\\1", value) + "'"
 
 
+def _key(name: str) -> str:
+    return name.strip("`").lower()
+
+
+def _marked(layout: str) -> str:
+    return f"TBLPROPERTIES ({_text(_LAYOUT_PROPERTY)} = {_text(layout)})"
+
+
+def _names(model: Model) -> set[str]:
+    return {*model.entries, *model.views}
+
+
+def _outline(model: Model) -> tuple[dict, dict]:
+    """All that decides whether the model's views are valid."""
+    return {name: model.schema(name) for name in model.entries}, dict(model.views)
+
+
+def _columns(model: Model, name: str) -> str:
+    return model.schema(name).toNullable().toDDL()
+
+
+def _layout(model: Model, name: str) -> str:
+    layout = f"({_columns(model, name)}) USING parquet"
+    if buckets := model.entries[name].get("buckets"):
+        key, count = _quoted(buckets[0]), buckets[1]
+        layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS"
+    return layout
+
+
+def _in_reading_order(views: Mapping[str, str]) -> dict[str, str]:
+    """The views, each after those that it reads. Views that read each other in a circle raise."""
+    names = {_key(name): name for name in views}
+    reads = {
+        name: [names[key] for key in map(_key, _NAME_READ.findall(query)) if key in names]
+        for name, query in views.items()
+    }
+    return {name: views[name] for name in TopologicalSorter(reads).static_order()}
+
+
 @dataclass(frozen=True)
 class NamedSchema:
     """The catalog's schema ``name``, whose tables are stored under ``location``."""
@@ -50,6 +99,9 @@ class NamedSchema:
     def _qualified(self, table: str) -> str:
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
+    def _draft(self) -> str:
+        return self._qualified(f"draft_{uuid.uuid4().hex}")
+
     def _create_schema(self) -> None:
         place = _text(self.location)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} LOCATION {place}")
@@ -58,7 +110,7 @@ class NamedSchema:
         """Spark writes buckets only for a table, so an external one is made and then forgotten."""
         dealt = rows.withColumn("_bucket", F.pmod(F.hash(by.key), F.lit(by.count)))
         writer = laid_out(dealt, ["_bucket"]).drop("_bucket").write.format("parquet")
-        draft = self._qualified(f"draft_{uuid.uuid4().hex}")
+        draft = self._draft()
 
         def save(folder: str) -> None:
             writer.bucketBy(by.count, by.key).sortBy(by.key).saveAsTable(draft, path=folder)
@@ -67,53 +119,80 @@ class NamedSchema:
         refresh.add(name, rows.schema, save, buckets=by)
 
     def _registered_layout(self, name: str) -> str | None:
-        """How the catalog knows the table, if it does. One that was made elsewhere raises."""
+        """How the catalog knows the name, if it does. One that was made elsewhere raises."""
         table = self._qualified(name)
         if not self.spark.catalog.tableExists(table):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
         if _LAYOUT_PROPERTY not in properties:
-            raise ValueError(f"{table} already exists and is no table of a stored model")
+            raise ValueError(f"{table} already exists and is no part of a stored model")
         return properties[_LAYOUT_PROPERTY]
 
-    def _point_at(self, model: Model, name: str) -> None:
-        """Make the named table read its folder in ``model``; only catalog entries are touched."""
-        table, folder = self._qualified(name), _text(model.folder(name))
-        layout = f"({model.schema(name).toNullable().toDDL()}) USING parquet"
-        if buckets := model.entries[name].get("buckets"):
-            key, count = _quoted(buckets[0]), buckets[1]
-            layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS"
-        registered = self._registered_layout(name)
+    def _point_at(self, name: str, layout: str, folder: str) -> None:
+        """Make the named table read ``folder``; only catalog entries are touched."""
+        table, registered = self._qualified(name), self._registered_layout(name)
         if registered == layout:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
             return
         if registered:
             self.spark.sql(f"DROP TABLE {table}")
-        marked = f"TBLPROPERTIES ({_text(_LAYOUT_PROPERTY)} = {_text(layout)})"
-        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {folder} {marked}")
-
-    def _create_views(self, views: Mapping[str, str], statement: str) -> None:
-        for name, query in views.items():
-            query = query.replace("{schema}", _quoted(self.name))
-            self.spark.sql(f"{statement} {self._qualified(name)} AS {query}")
+        self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {_text(folder)} {_marked(layout)}")
+
+    def _create_view(self, view: str, query: str) -> None:
+        query = query.replace("{schema}", _quoted(self.name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} {_marked(_VIEW)} AS {query}")
+
+    def _try_views(self, model: Model) -> None:
+        """Raise unless every view can be made over the model's tables; no reader is affected.
+
+        Each is created under a draft name, over stand-ins with the columns of the new tables.
+        """
+        own, draft = {name.lower() for name in _names(model)}, self._draft()
+        stand_ins = {
+            name: f"SELECT t.* FROM (SELECT CAST(NULL AS STRUCT<{_columns(model, name)}>) AS t)"
+            for name in model.entries
+        }
+        for name, query in _in_reading_order(model.views).items():
+            query = _NAME_READ.sub(lambda read: read[1] if _key(read[1]) in own else read[0], query)
+            known = ", ".join(f"{_quoted(each)} AS ({sql}\n)" for each, sql in stand_ins.items())
+            self._create_view(draft, f"WITH {known} ({query}\n)" if known else query)
+            self.spark.sql(f"DROP VIEW {draft}")
+            stand_ins[name] = query
 
     def attach(self) -> Model:
-        """Give the latest stored tables and views their names, without reading or writing a row."""
+        """Give the latest stored tables and views their names, without reading or writing a row.
+
+        A catalog table is a single folder, so one that was appended to must be compacted first.
+        """
         model = open_model(self.spark, self.location)
+        folders = {name: model.folder(name) for name in model.entries}
         self._create_schema()
-        for name in model.entries:
-            self._point_at(model, name)
-        self._create_views(model.views, "CREATE VIEW IF NOT EXISTS")
+        for name, folder in folders.items():
+            self._point_at(name, _layout(model, name), folder)
+        for name, query in _in_reading_order(model.views).items():
+            self._registered_layout(name)
+            self._create_view(self._qualified(name), query)
         return model
 
     def replace(
-        self, tables: Mapping[str, DataFrame], buckets: Mapping[str, Buckets] | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        buckets: Mapping[str, Buckets] | None = None,
+        views: Mapping[str, str] | None = None,
     ) -> Model:
-        """Replace the rows of the tables, or create them; the views then show the new rows."""
+        """Create or replace the tables and ``views`` as one version; all views show the new rows.
+
+        A change of columns that would break a view raises and publishes nothing. Give that view's
+        new SQL in the same call.
+        """
         self._create_schema()
-        for name in tables:
+        for name in (*tables, *(views or ())):
             self._registered_layout(name)
         with refreshing(self.spark, self.location) as refresh:
+            model, before = refresh.model, _outline(refresh.model)
+            model.views.update(views or {})
+            if twice := {*map(_key, (*model.entries, *tables))} & {*map(_key, model.views)}:
+                raise ValueError(f"{sorted(twice)} can't be both tables and views")
 
             def write(name: str) -> None:
                 if name in (buckets or {}):
@@ -122,10 +201,23 @@ class NamedSchema:
                     refresh.write({name: tables[name]})
 
             side_by_side(self.spark, write, tables)
+            if _outline(model) != before:
+                self._try_views(model)
         return self.attach()
 
     def define_views(self, views: Mapping[str, str]) -> None:
-        """Create or replace lasting views; in their SQL, ``{schema}`` stands for this schema."""
-        with refreshing(self.spark, self.location) as refresh:
-            self._create_views(views, "CREATE OR REPLACE VIEW")
-            refresh.model.views.update(views)
+        """Create or replace all the lasting views or none; ``{schema}`` stands for this schema.
+
+        Views may read each other, and be given in any order.
+        """
+        self.replace({}, views=views)
+
+    def restore(self, version: int) -> Model:
+        """Bring back the rows and views of an earlier version. Names that it didn't have go."""
+        undone = open_model(self.spark, self.location)
+        restored = restore_version(self.spark, self.location, version)
+        for name in _names(undone) - _names(restored):
+            if layout := self._registered_layout(name):
+                kind = "VIEW" if layout == _VIEW else "TABLE"
+                self.spark.sql(f"DROP {kind} {self._qualified(name)}")
+        return self.attach()

@@ -7,6 +7,8 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.plans.schema.graph_catalog import diagram_links, register_graph
 from tallyhouse.sources.named_tables import Buckets, NamedSchema
+from tallyhouse.sources.sinks import publish, publish_all
+from tallyhouse.sources.versions import compact, published_versions
 from tests.awkward_tables import write_tables
 from tests.comparing import rows_of
 
@@ -65,6 +67,60 @@ def test_a_table_may_change_its_columns_but_a_foreign_one_is_left_alone(spark, s
     assert schema.attach().entries.keys() == {"own"}
 
 
+def names_in(schema):
+    listed = schema.spark.sql(f"SHOW TABLES IN {schema.name}").collect()
+    return {row.tableName for row in listed if not row.isTemporary}
+
+
+def test_views_are_defined_all_together_or_not_at_all(spark, schema):
+    schema.replace({"numbers": spark.range(2)}, views={"shown": "SELECT id FROM {schema}.numbers"})
+    spark.sql(f"CREATE VIEW {schema.name}.theirs AS SELECT 1 AS one")
+    for wrong in (
+        {"unknown": "SELECT missing FROM {schema}.numbers"},
+        {"unnamed": "SELECT count(*) FROM {schema}.numbers"},
+        {"circle": "SELECT * FROM {schema}.circle"},
+        {"numbers": "SELECT 1 AS id"},
+        {"theirs": "SELECT 2 AS two"},
+    ):
+        with pytest.raises((PySparkException, ValueError)):
+            schema.define_views({"shown": "SELECT -1 AS id", **wrong})
+    assert published_versions(spark, schema.location) == [1]
+    assert names_in(schema) == {"numbers", "shown", "theirs"}
+    assert rows_of(seen_elsewhere(schema, "shown")) == [(0,), (1,)]
+
+
+def test_columns_change_with_their_views_and_a_restore_undoes_both(spark, schema):
+    first = {"shown": "SELECT numbers.id FROM {schema}.numbers -- every row"}
+    schema.replace({"numbers": spark.range(2)}, views=first)
+    renamed = {"numbers": spark.range(5, 7).toDF("n")}
+    with pytest.raises(PySparkException, match="UNRESOLVED_COLUMN"):
+        schema.replace(renamed)
+    later = {
+        "top": "WITH seen AS (SELECT * FROM {schema}.`Shown`) SELECT max(id) AS id FROM seen",
+        "shown": "SELECT n AS id FROM {schema}.numbers",
+    }
+    assert schema.replace(renamed | {"more": spark.range(1)}, views=later).version == 2
+    assert rows_of(seen_elsewhere(schema, "top")) == [(6,)]
+    schema.restore(1)
+    assert names_in(schema) == {"numbers", "shown"}
+    assert rows_of(seen_elsewhere(schema, "shown")) == [(0,), (1,)]
+    schema.restore(2)
+    assert rows_of(seen_elsewhere(schema, "more")) == [(0,)]
+
+
+def test_a_partitioned_table_with_appends_gets_a_name_once_it_is_compacted(spark, schema):
+    rows = spark.range(2).selectExpr("id % 2 AS odd", "id + 10 AS id")
+    publish_all({"numbers": rows}, schema.location, partition_by={"numbers": ["odd"]})
+    publish(rows.where("odd = 1"), f"{schema.location}/numbers", mode="append")
+    with pytest.raises(ValueError, match="compact it"):
+        schema.attach()
+    compact(spark, schema.location)
+    schema.replace({"dealt": rows}, {"dealt": Buckets("id", 2)})
+    assert rows_of(seen_elsewhere(schema, "numbers"), "odd", "id") == [(0, 10), (1, 11), (1, 11)]
+    with pytest.raises(ValueError, match="has buckets"):
+        publish(rows, f"{schema.location}/dealt", mode="append")
+
+
 def test_the_diagram_weighs_parallel_keys_and_repeated_uses(spark, schema, tmp_path, tiny):
     home = {"server_name": "s", "database_name": "d"}
     objects = [(1, "Item", "USER_TABLE"), (2, "Sale", "VIEW"), (3, "Load", "PROCEDURE")]
