@@ -13,7 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.gnat import Gnat
@@ -131,6 +131,26 @@ def train_codebooks(
     return codebooks
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Store the codebooks as a Parquet row per entry, so that later jobs can encode and decode.
+
+    Other codebooks would change what every stored code means, so ``path`` must be new.
+    """
+    entries = codebooks.entries
+    rows = [(*at, codebooks.scale, entries[at].tolist()) for at in np.ndindex(entries.shape[:2])]
+    schema = "part int, entry int, scale bigint, components array<bigint>"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that :func:`save_codebooks` stored. Empty ones still encode nothing."""
+    rows = sorted(spark.read.parquet(path).select("part", "entry", "scale", "components").collect())
+    if not rows:
+        return Codebooks(np.zeros((0, 0, 0), np.int64))
+    entries, last = np.array([row.components for row in rows], np.int64), rows[-1]
+    return Codebooks(entries.reshape(last.part + 1, last.entry + 1, -1), last.scale)
+
+
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Add the ``code`` of each ``embedding``, a byte per part, and its squared ``error``.
 

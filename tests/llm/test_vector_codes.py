@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import gnat
+from tallyhouse.llm import gnat, vector_codes
 from tallyhouse.llm.queries import compressed_vectors
 from tallyhouse.llm.vector_codes import decode_vectors, encode_vectors, train_codebooks
 from tests.comparing import rows_of
@@ -67,6 +67,13 @@ def test_the_tree_finds_the_lowest_of_the_nearest_entries(degree, width, spread)
     assert np.array_equal([found.entry, found.squared], exhaustive(points[:256], points))
 
 
+@pytest.mark.parametrize("centre", [math.isqrt(2**51) - 4, math.isqrt(2**51), 2**27, 2**29])
+def test_ties_far_from_the_origin_stay_exact_where_doubles_run_out(centre):
+    points = centre + np.random.default_rng(0).integers(-3, 4, (1_000, 4))
+    found = gnat.Gnat(points[:256]).nearest(points)
+    assert np.array_equal([found.entry, found.squared], exhaustive(points[:256], points))
+
+
 def test_the_tree_rules_out_most_entries_of_clustered_data():
     rng = np.random.default_rng(0)
     centres = rng.integers(-1000, 1000, (16, 16))
@@ -102,6 +109,20 @@ def test_codes_decode_and_unfit_vectors_stay_without_one(spark):
     assert rows_of(found, "vec_id", "decoded", "error") == expected
 
 
+def test_stored_codebooks_serve_a_later_job(spark, tmp_path):
+    def stored(name, entries):
+        path = str(tmp_path / name)
+        vector_codes.save_codebooks(spark, vector_codes.Codebooks(entries, scale=2), path)
+        return vector_codes.load_codebooks(spark, path)
+
+    later = frame(spark, EMBEDDINGS, [(1, [2.0, 2.5, 3.0, 4.0], 0)])
+    codebooks = stored("two parts", np.arange(12).reshape(2, 3, 2))
+    found = decode_vectors(encode_vectors(later, codebooks), codebooks)
+    assert rows_of(found, "code", "error", "decoded") == [(b"\2\0", 1, [2.0, 2.5, 3.0, 3.5])]
+    empty = stored("empty", np.zeros((4, 0, 0), np.int64))
+    assert rows_of(encode_vectors(later, empty), "code") == [(None,)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)]])
 def test_no_vectors_give_no_codes(spark, tmp_path, rows):
     frame(spark, EMBEDDINGS, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
