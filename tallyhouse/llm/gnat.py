@@ -40,16 +40,25 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 class Search:
     """Queries with the best ``entry`` of each so far, and its ``squared`` distance."""
 
-    def __init__(self, queries: np.ndarray):
-        self.queries, self.distances_computed = queries, 0
+    def __init__(self, queries: np.ndarray, points: np.ndarray):
+        self._query_lengths, self._point_lengths = map(_squared_lengths, (queries, points))
+        # No part of a dot product exceeds the larger squared length. Below 2**53 doubles hold
+        # such integers exactly, and they multiply several times faster.
+        largest = max(self._query_lengths.max(initial=0), self._point_lengths.max())
+        exact_type = np.float64 if largest < 2**53 else np.int64
+        self._queries, self._points = queries.astype(exact_type), points.astype(exact_type)
         self.entry, self.squared = np.full(len(queries), _FAR), np.full(len(queries), _FAR)
-
-    def compare(self, asking: np.ndarray, entries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Offer ascending ``entries`` to some queries, and return all their squared distances."""
-        squares = _squared_distances(self.queries[asking], points)
-        least, entry = squares.min(axis=1), entries[squares.argmin(axis=1)]
-        best = self.squared[asking]
-        wins = (least < best) | ((least == best) & (entry < self.entry[asking]))
+        self.distances_computed = 0
+
+    def compare(self, asking: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Offer ascending ``entries`` to some queries; returns a row of squares per entry."""
+        products = self._points[entries] @ self._queries.take(asking, axis=0).T
+        squares = self._point_lengths[entries, None] + self._query_lengths[asking]
+        squares -= 2 * products.astype(np.int64)
+        least = squares.min(axis=0)
+        rivals = np.flatnonzero(least <= self.squared[asking])
+        asking, least, entry = asking[rivals], least[rivals], entries[squares[:, rivals].argmin(0)]
+        wins = (least < self.squared[asking]) | (entry < self.entry[asking])
         self.entry[asking[wins]], self.squared[asking[wins]] = entry[wins], least[wins]
         self.distances_computed += squares.size
         return squares
@@ -61,7 +70,6 @@ class _Node:
         while len(splits) < min(degree, len(members)):
             splits.append(members[squares[np.ix_(splits, members)].min(axis=0).argmax()])
         self.splits = np.sort(splits)
-        self.points = points[self.splits]
         rest = np.setdiff1d(members, self.splits)
         to_rest = squares[np.ix_(self.splits, rest)]
         owner = to_rest.argmin(axis=0)
@@ -72,13 +80,13 @@ class _Node:
 
     def visit(self, search: Search, asking: np.ndarray) -> None:
         """Each query tries the child of its nearest split point first, to rule out more others."""
-        squares = search.compare(asking, self.splits, self.points)
+        squares = search.compare(asking, self.splits)
         if not self.children:
             return
-        at_least, home = root_below(squares), squares.argmin(axis=1)
+        at_least, home = root_below(squares), squares.argmin(axis=0)
         at_most = at_least + (at_least * at_least < squares)
         bounds = [
-            np.maximum(at_least - farthest, nearest - at_most).max(axis=1)
+            np.maximum(at_least - farthest[:, None], nearest[:, None] - at_most).max(axis=0)
             for nearest, farthest in zip(self.nearest, self.farthest)
         ]
         for is_first_try in (True, False):
@@ -95,10 +103,11 @@ class Gnat:
     def __init__(self, entries: np.ndarray, degree: int = DEGREE):
         # Of equal entries only the first can ever win.
         distinct = np.sort(np.unique(entries, axis=0, return_index=True)[1])
+        self._entries = entries
         self._root = _Node(distinct, entries, _squared_distances(entries, entries), degree)
 
     def nearest(self, queries: np.ndarray) -> Search:
         """Each query's nearest entry; of equally near ones, that with the lowest index."""
-        search = Search(queries)
+        search = Search(queries, self._entries)
         self._root.visit(search, np.arange(len(queries)))
         return search
