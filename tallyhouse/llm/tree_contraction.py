@@ -79,7 +79,7 @@ def subtree_totals(forest: DataFrame, columns: Sequence[str]) -> Stored:
 
     ``forest`` has one row per ``node``, with its ``parent`` (null for a root), its number of
     ``children`` and whole numbers in ``columns``, of which null counts as 0. It is read several
-    times, so it should be a stored table. No rows give no rows.
+    times, so it should be a stored table. No rows give no rows. Parents that form a circle raise.
     """
     amounts = range(len(columns))
     start = nodes = forest.select(
@@ -93,7 +93,11 @@ def subtree_totals(forest: DataFrame, columns: Sequence[str]) -> Stored:
     while not passes or passes[-1].measures["parents"]:
         raked = _rake(nodes, amounts).withColumn("is_spliced", _is_spliced(len(passes)))
         counts = {"parents": F.count_if(F.col("children") > 0), "spliced": F.count_if("is_spliced")}
-        passes.append(store(raked, "contracted", **counts))
+        # Compressing shrinks a circle until one node is its own parent.
+        circles = F.count_if(F.col("node") == F.col("parent"))
+        passes.append(store(raked, "contracted", circles=circles, **counts))
+        if passes[-1].measures["circles"]:
+            raise ValueError("a node is its own ancestor, so this is no forest")
         nodes = _compress(passes[-1].rows, amounts)
 
     totals, expansions = _leaves(start, amounts).limit(0), []

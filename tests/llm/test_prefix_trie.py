@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import prefix_trie as trie
@@ -70,3 +71,10 @@ def test_a_deep_forest_contracts_in_few_passes(spark, monkeypatch):
     monkeypatch.setattr(tree_contraction, "_rake", lambda *args: passes.append(1) or rake(*args))
     assert rows_of(tree_contraction.subtree_totals(forest, ["amount"]).rows) == [*expected.items()]
     assert len(passes) < 20
+
+
+def test_parents_in_a_circle_raise(spark):
+    rows = [(1, 2, 2, 1), (2, 3, 1, 1), (3, 1, 1, 1), (4, 1, 0, 1), (5, None, 0, 1)]
+    forest = frame(spark, "node bigint, parent bigint, children bigint, amount bigint", rows)
+    with pytest.raises(ValueError, match="its own ancestor"):
+        tree_contraction.subtree_totals(forest, ["amount"])
