@@ -26,6 +26,7 @@ from tallyhouse.llm.tasks import map_texts
 MIN_SCORE = 0.7
 MENTION_SCORE = 0.5
 MAX_SHIFT = 8
+STARTS_PER_BATCH = 1024
 
 # Words are made of digits, letters and all that isn't ASCII. A to Z are lower-cased.
 _FOLDING = bytes(b if b > 127 or bytes([b]).isalnum() else ord(" ") for b in range(256)).lower()
@@ -82,10 +83,10 @@ class _Postings:
             starts = starts[_any_between(self.of(word), starts + position, starts + position)]
         return starts
 
-    def between(self, start: int, end: int) -> dict[int, int]:
-        """The known words from ``start`` to before ``end``, by place."""
-        inside = slice(*np.searchsorted(self.places, [start, end]))
-        return dict(zip(self.places[inside].tolist(), self.words[inside].tolist()))
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The word at each of the places, or -1 where none of the vocabulary stands."""
+        nearest = np.searchsorted(self.places[:-1], places)
+        return np.where(self.places[nearest] == places, self.words[nearest], -1)
 
     def per_text(self, matches: list[_Match]) -> pa.Array:
         """Each text's matches in order, with places that count from its own first word."""
@@ -134,30 +135,38 @@ class _Notice:
                 starts = starts[_any_between(postings.of_phrase(phrase), *near)]
         return starts
 
-    def _aligned(self, postings: _Postings, start: int) -> _Match:
-        """The heaviest sequence of the template's words that the text has in order, near ``start``.
+    def _aligned(self, postings: _Postings, starts: np.ndarray) -> Iterator[_Match]:
+        """Near each start, the heaviest sequence of the template's words that a text has in order.
 
-        ``best`` holds, per shift, the weight, first place and negated last place of such a
-        sequence.
+        ``best`` holds such a sequence per start and shift, as a complex number: NumPy orders those
+        by the real part, here the weight, and then by the imaginary part. That one packs the first
+        and last place, so that a later first and then an earlier last place win a tie.
         """
-        low, shifts = start - self._max_shift, range(2 * self._max_shift + 1)
-        word_at = postings.between(low, low + len(shifts) + len(self.words))
-        nothing = (0.0, 0, 0)
-        best = [nothing] * len(shifts)
-        for place, (word, weight) in enumerate(zip(self.words, self._weights), start=low):
-            before, best, leader = [*best, nothing], [], nothing
-            for shift in shifts:
-                leader = max(leader, before[shift], before[shift + 1])
-                if word_at.get(at := place + shift) == word:
-                    total, first, _ = before[shift]
-                    leader = max(leader, (total + weight, first if total else at, -at))
-                best.append(leader)
-        total, first, negated_last = best[-1]
-        return _Match(self.label, first, 1 - negated_last, round(total / self.weight, 9))
+        shifts = np.arange(2 * self._max_shift + 1)
+        lows, span = starts - self._max_shift, len(shifts) + len(self.words)
+        word_at = postings.at(lows[:, None] + np.arange(span))
+        best = np.zeros((len(starts), len(shifts) + 1), complex)
+        for position, (word, weight) in enumerate(zip(self.words, self._weights)):
+            options = np.maximum(best[:, :-1], best[:, 1:])
+            hits = np.nonzero(word_at[:, position + shifts] == word)
+            before, at = best[hits], position + hits[1]
+            first = np.where(before.real > 0, before.imag // span, at)
+            extended = before.real + weight + 1j * (first * span + span - 1 - at)
+            options[hits] = np.maximum(options[hits], extended)
+            np.maximum.accumulate(options, axis=1, out=best[:, :-1])
+        for low, found in zip(lows.tolist(), best[:, -2].tolist()):
+            first, behind = divmod(int(found.imag), span)
+            score = round(found.real / self.weight, 9)
+            yield _Match(self.label, low + first, low + span - behind, score)
 
     def matches(self, postings: _Postings) -> Iterator[_Match]:
-        """The template's alignment at each likely start; some overlap or score too low."""
-        return (self._aligned(postings, start) for start in self._likely_starts(postings).tolist())
+        """The template's alignment at each likely start; some overlap or score too low.
+
+        Many starts are aligned at once, since in source code nearly every file has a notice.
+        """
+        starts = self._likely_starts(postings)
+        for batch in range(0, len(starts), STARTS_PER_BATCH):
+            yield from self._aligned(postings, starts[batch : batch + STARTS_PER_BATCH])
 
 
 class LicenseIndex:

@@ -4,9 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import license_scan
 from tallyhouse.llm.license_scan import index_licenses, scan_licenses
 from tallyhouse.llm.license_texts import NAMES, TEMPLATES, Template
 from tallyhouse.llm.queries import license_findings
@@ -118,3 +121,33 @@ def test_scores_match_an_alignment_of_the_whole_text(spark):
 def test_an_empty_key_phrase_is_refused(spark):
     with pytest.raises(ValueError, match="empty"):
         index_licenses(documents(spark, []), [Template("made-up", "some [...] words")])
+
+
+def heaviest_common_sequence(template, words, weights):
+    best = Counter()
+    for (i, wanted), (j, word) in product(enumerate(template), enumerate(words)):
+        taken = best[i - 1, j - 1] + weights[wanted] * (wanted == word)
+        best[i, j] = max(best[i - 1, j], best[i, j - 1], taken)
+    return max(best.values())
+
+
+def test_many_damaged_notices_are_aligned_like_each_one_alone(monkeypatch):
+    monkeypatch.setattr(license_scan, "STARTS_PER_BATCH", 50)
+    rng, weights = random.Random(0), {f"w{n}": 1.0 + n % 4 for n in range(20)}
+    template = rng.choices([*weights], k=30)
+
+    def damaged():
+        words = template.copy()
+        for at in rng.sample(range(25), 4):
+            words[at : at + 3] = rng.choices([*weights, "other"], k=rng.randint(2, 4))
+        return words
+
+    texts, whole = [template, *(damaged() for _ in range(300))], sum(map(weights.get, template))
+    by_bytes = {word.encode(): weight for word, weight in weights.items()}
+    index = license_scan.LicenseIndex([Template("own", " ".join(template))], {}, by_bytes, 0.7, 8)
+    found = index.scan(pa.array(map(" ".join, texts))).field("notices").to_pylist()
+    shares = [round(heaviest_common_sequence(template, text, weights) / whole, 9) for text in texts]
+    expected = [[share] if share >= 0.7 else [] for share in shares]
+    assert [[notice["score"] for notice in own] for own in found] == expected
+    assert 50 < sum(map(len, expected)) < 250
+    assert found[0] == [{"label": "own", "start": 0, "end": 30, "score": 1.0}]
