@@ -66,10 +66,13 @@ class Span(NamedTuple):
 _Reader = Callable[[str], list[Span]]
 
 
-def rule_spans(text: str) -> list[Span]:
-    """Each rule's leftmost matches that don't overlap, without those that are too short."""
+def rule_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """Each rule's leftmost matches that don't overlap, without those that are too short.
+
+    A span is the secret itself; with ``whole_matches`` it begins at the word that announces it.
+    """
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, shortest) in RULES.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
@@ -153,12 +156,14 @@ class Formats:
                 chosen.append(Span(f"like_{kind}", start, end))
         return chosen
 
-    def spans(self, text: str, within: _Reader | None = None) -> list[Span]:
+    def spans(
+        self, text: str, within: _Reader | None = None, whole_matches: bool = False
+    ) -> list[Span]:
         """The rules' spans and, under ``like_<kind>``, those of the formats; ordered by start.
 
         ``within`` may be a memo of :meth:`spans_within`, as most candidates are common words.
         """
-        found, within = rule_spans(text), within or self.spans_within
+        found, within = rule_spans(text, whole_matches), within or self.spans_within
         covered = _union(found)
         inferred = [
             Span(kind, match.start() + start, match.start() + end)
@@ -231,19 +236,21 @@ def learn_formats(
     return Formats(automata, ordinary, piece_counts=counts)
 
 
-def scan_secrets(docs: DataFrame, formats: Formats) -> DataFrame:
+def scan_secrets(docs: DataFrame, formats: Formats, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each secret in ``text``.
 
     Spans are in code points, ordered by start and then as ``RULES`` lists the kinds, inferred ones
-    last. An assignment's span is its value. A null or empty text has none, and a text of any length
-    is read whole. Rows are scanned one by one, repeated or not. Other columns stay as they are,
-    nulls included, but for one named ``secrets``. No rows give no rows.
+    last. An assignment's span is its value, or with ``whole_matches`` all from its keyword through
+    its value. A null or empty text has none, and a text of any length is read whole. Rows are
+    scanned one by one, repeated or not. Other columns stay as they are, nulls included, but for one
+    named ``secrets``. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 
     def spans(texts: pa.Array) -> pa.Array:
         within = cache(shared.value.spans_within)
-        return pa.array((shared.value.spans(text, within) for text in texts.to_pylist()), _SPANS)
+        found = (shared.value.spans(text, within, whole_matches) for text in texts.to_pylist())
+        return pa.array(found, _SPANS)
 
     listed = "array<struct<kind: string, start: bigint, end: bigint>>"
     return docs.withColumn("secrets", map_texts(docs.sparkSession, "text", spans, listed))

@@ -29,7 +29,7 @@ def draw(rng, alphabet, length):
     return "".join(rng.choices(alphabet, k=length))
 
 
-def plain_rules(text):
+def plain_rules(text, whole_matches=False):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [
         ("assign", assign, 2, 8),
@@ -37,7 +37,7 @@ def plain_rules(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -118,11 +118,27 @@ def test_no_documents_give_no_findings(spark):
     assert scan_secrets(docs, learn_formats(label_by_rules(docs))).collect() == []
 
 
+def test_the_report_places_an_assignment_from_its_keyword_on(spark, tmp_path):
+    expected = {
+        "🙂 API_key = '" + "f" * 32 + "'": (1, 0, 1, "assign:2:45,hex:13:45"),
+        "token:AKIA" + "Z" * 12: (1, 1, 0, "assign:0:22,access:6:22"),
+        "0" * 31 + "apikey=stuvwxyz": (1, 0, 1, "hex:0:32,assign:31:46"),
+        "password = 1234567": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    frame(spark, columns, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(secret_findings(spark, str(tmp_path)).drop("spans")) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest())
+        for doc_id, (*counts, spans) in enumerate(expected.values())
+    ]
+
+
 def test_the_report_on_a_sample_corpus(spark, ordinary):
     table = pq.read_table(f"{ordinary}/documents.parquet").to_pydict()
     found = {row.doc_id: row for row in secret_findings(spark, ordinary).collect()}
     for doc_id, text in zip(table["doc_id"], table["text"]):
-        spans = [":".join(map(str, span)) for span in plain_rules(text)]
+        spans = [":".join(map(str, span)) for span in plain_rules(text, whole_matches=True)]
         counts = [sum(span.startswith(kind) for span in spans) for kind in RULES]
         assert found[doc_id][1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert set(spans) <= set(found[doc_id].spans.split(","))
