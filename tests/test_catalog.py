@@ -1,10 +1,13 @@
 """Catalog reports against results worked out by hand. All rows are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog, catalog_history
-from tallyhouse.plans.schema.history import catalog_change_log
-from tests.comparing import rows_of
+from tallyhouse.plans.equivalents import equivalent_sql
+from tallyhouse.plans.schema.history import catalog_change_log, storage_growth
+from tests.comparing import assert_matches_sql, rows_of
 from tests.frames import source_rows
 
 
@@ -65,6 +68,23 @@ def test_growth_compares_a_month_end_with_the_month_end_before(spark):
     ]
 
 
+def test_a_long_history_with_gaps_is_compared_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.joins.ROWS_PER_TASK", 400)
+    rows = [
+        (table, datetime(2023, 1, 1) + timedelta(n), [(1, 1, n * n % 97)], "USER_TABLE", False)
+        for table in range(30)
+        for n in range(800)
+        if (n + table) % 7
+    ]
+    columns = "object_id snapshot_at partition_list type_desc is_system"
+    snapshots = source_rows(spark, "catalog_snapshots", columns, rows)
+    snapshots.write.parquet(f"{tmp_path}/catalog_snapshots.parquet")
+    found = storage_growth(spark, str(tmp_path))
+    assert_matches_sql(found, equivalent_sql(storage_growth), tmp_path)
+    per_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 15 and max(size for _, size in per_task) < len(rows) / 8
+
+
 def test_changes_between_snapshots(spark):
     snapshots = history(spark)
     found = catalog_history.table_changes(snapshots, catalog_history.snapshot_pairs(snapshots))
