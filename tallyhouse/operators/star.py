@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, stack
+from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.operators.joins import fan_out, lookup, stack
 
 
 class Link(NamedTuple):
@@ -91,15 +92,30 @@ def distinct_attributes(
     """Per group, count the dimension rows that its facts reach, as ``members``.
 
     ``attributes`` names further counts: of an attribute's distinct values among those rows, null
-    being one of them.
+    being one of them. The facts are counted when this is called, and the groups' values are dealt
+    over as many tasks as their number needs, so that no task holds more of them as they grow.
     """
-    reached = (
-        fact.select(*by, F.col(link.key).alias(link.dimension_key))
-        .distinct()
-        .join(link.dimension, link.dimension_key)
+    columns = [*attributes.values()] or [link.dimension_key]
+    size, attribute = fact.count() * len(columns), F.col("_attribute")
+
+    def only(number: int) -> Column:
+        """One attribute's value; each has a field of its own, since their types may differ."""
+        fields = (
+            F.when(F.lit(n == number), F.col(column)).alias(f"_value_{n}")
+            for n, column in enumerate(columns)
+        )
+        return F.struct(F.lit(number).alias("_attribute"), *fields)
+
+    keys = fact.select(*by, F.col(link.key).alias(link.dimension_key)).distinct()
+    reached = fan_out(keys, [link.dimension_key], size).join(link.dimension, link.dimension_key)
+    values = reached.select(*by, F.inline(F.array(*map(only, range(len(columns))))))
+    return (
+        fan_out(values, values.columns, size)
+        .groupBy(*values.columns)
+        .agg(F.count("*").alias("_members"))
+        .groupBy(*by)
+        .agg(
+            sum_or_zero(F.when(attribute == 0, F.col("_members"))).alias("members"),
+            *(F.count_if(attribute == n).alias(name) for n, name in enumerate(attributes)),
+        )
     )
-    counts = [
-        (F.count_distinct(column) + F.bool_or(F.isnull(column)).cast("long")).alias(name)
-        for name, column in attributes.items()
-    ]
-    return reached.groupBy(*by).agg(F.count("*").alias("members"), *counts)

@@ -1,7 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.star import Fact, Link, snowflake_totals, star_query
+from tallyhouse.operators.star import Fact, Link, distinct_attributes, snowflake_totals, star_query
 from tests.comparing import rows_of
 from tests.frames import frame
 
@@ -33,3 +35,17 @@ def test_facts_of_different_grain_do_not_multiply(spark, sales, links):
     facts = [Fact(sales, {"sold": F.sum("amount")}), Fact(budgets, {"planned": F.sum("amount")})]
     totals = snowflake_totals(facts, links, ["land"])
     assert rows_of(totals) == [(None, 13, None), ("north", 40, 110), ("south", None, 70)]
+
+
+def test_distinct_values_are_dealt_over_more_tasks_as_the_facts_grow(spark, monkeypatch, capsys):
+    monkeypatch.setattr("tallyhouse.operators.joins.ROWS_PER_TASK", 100)
+    items = spark.range(300).selectExpr("id", "nullif(id % 7, 0) AS size", "string(id % 4) AS hue")
+    link, attributes = Link("item", items, "id"), {"sizes": "size", "hues": "hue"}
+    for lines, tasks in ((1_000, "20"), (2_000, "40")):
+        sold = spark.range(lines).selectExpr("nullif(id % 2, 0) AS shop", "id % 400 AS item")
+        found = distinct_attributes(sold, link, attributes, by=["shop"])
+        found.explain()
+        plan = capsys.readouterr().out
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [tasks, tasks]
+        assert rows_of(found) == [(None, 150, 7, 2), (1, 150, 7, 2)]
+    assert rows_of(distinct_attributes(sold, link, {})) == [(300,)]
