@@ -17,9 +17,9 @@ from tallyhouse.functions import clock
 from tallyhouse.functions.clock import SECONDS_PER_DAY, SHIFTS, Shift
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.numbers import quotient, ratio
-from tallyhouse.operators.joins import fan_out, lookup, spread_join
+from tallyhouse.operators.joins import fan_out, in_ranges, lookup, spread_join
 from tallyhouse.operators.running import SECONDS_PER_BUCKET, range_maxima, running_totals
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_counting
 
 PAIRING_SLOT_SECONDS = 300
 
@@ -67,28 +67,37 @@ def load_changes(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _by_day(changes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return fan_out(changes, [*by, "clash_date"])
+
+
 def _sweep(changes: DataFrame, by: Sequence[str], *carried: str) -> DataFrame:
     through_day = Window.partitionBy(*by, "clash_date").orderBy("second")
-    return (
-        fan_out(changes, [*by, "clash_date"])
-        .select(
-            *by,
-            "clash_date",
-            F.col("second").alias("from_second"),
-            F.lead("second").over(through_day).alias("until_second"),
-            F.sum("step").over(through_day).alias("running"),
-            *carried,
-        )
-        .where(F.col("running") > 0)
-    )
+    return changes.select(
+        *by,
+        "clash_date",
+        F.col("second").alias("from_second"),
+        F.lead("second").over(through_day).alias("until_second"),
+        F.sum("step").over(through_day).alias("running"),
+        *carried,
+    ).where(F.col("running") > 0)
 
 
-def load_segments(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+def load_segments(pieces: DataFrame, by: Sequence[str], small_groups: bool = False) -> DataFrame:
     """The stretches in which a group has the same runs ``running``; idle ones have no row.
 
-    ``starting`` counts the runs that begin in the stretch's first second.
+    ``starting`` counts the runs that begin in the stretch's first second. In ``small_groups``, such
+    as single jobs, changes seldom share a second, so adding them up first would save nothing. The
+    pieces are then stored now and shuffled just once, and the segments come in the groups' order.
     """
-    return _sweep(load_changes(pieces, by), by, "starting")
+    if small_groups:
+        day = [*by, "clash_date"]
+        needed = pieces.select(*day, "from_second", "until_second", "is_start")
+        stored = materialize_counting(needed, "pieces")
+        changes = load_changes(in_ranges(stored.rows, day, stored.size), by)
+    else:
+        changes = _by_day(load_changes(pieces, by), by)
+    return _sweep(changes, by, "starting")
 
 
 def load_per_second(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -133,7 +142,7 @@ def daily_peaks(changes: DataFrame, by: Sequence[str]) -> DataFrame:
     highest_then_earliest = F.col("running") * SECONDS_PER_DAY - F.col("from_second")
     peak_second = F.max_by("from_second", highest_then_earliest)
     return (
-        _sweep(changes, by)
+        _sweep(_by_day(changes, by), by)
         .groupBy(*by, "clash_date")
         .agg(
             F.max("running").alias("peak_running"),
@@ -150,7 +159,7 @@ def clashing_pairs(pieces: DataFrame, by: Sequence[str], job: str = "job_id") ->
     with a weight. A segment then meets only those that began in a short slot which it touches,
     so the work follows the overlaps that exist and not the square of the group's size.
     """
-    segments = materialize(load_segments(pieces, [*by, job]), "segments")
+    segments = materialize(load_segments(pieces, [*by, job], small_groups=True), "segments")
     place = [*by, "clash_date"]
     fields = F.struct(job, "from_second", "until_second", "running", "starting")
     slots = _slots_touched(PAIRING_SLOT_SECONDS)
@@ -158,6 +167,7 @@ def clashing_pairs(pieces: DataFrame, by: Sequence[str], job: str = "job_id") ->
         segments.select(*place, F.explode(slots).alias("slot"), fields.alias("early")),
         segments.select(*place, slots[0].alias("slot"), fields.alias("late")),
         [*place, "slot"],
+        size=segments.count(),
     )
 
     early, late = F.col("early"), F.col("late")

@@ -5,8 +5,10 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators import concurrency, job_log
 from tallyhouse.plans.monitoring.ingest import ingest_history_extract
 from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.scratch import materialize
 from tests.comparing import rows_of
 from tests.frames import source_rows
 
@@ -40,3 +42,16 @@ def test_a_compressed_extract_is_ingested_in_small_tasks(spark, tmp_path, monkey
     found = ingest_history_extract(spark, f"{tmp_path}/files", target=f"{tmp_path}/tables")
     assert rows_of(found, "instance_id", "copies") == [(n, 2) for n in range(ENTRIES)]
     assert_small_files_by_job(found)
+
+
+def test_runs_are_shuffled_once_before_they_are_paired(monkeypatch, capsys, log):
+    def explained(rows, purpose):
+        rows.explain()
+        return materialize(rows, purpose)
+
+    runs = materialize(job_log.job_runs(log), "runs")
+    monkeypatch.setattr(concurrency, "materialize", explained)
+    pairs = concurrency.clashing_pairs(concurrency.day_pieces(runs), ["server_name"])
+    assert capsys.readouterr().out.count("Exchange") == 1
+    one_pair = pairs.where("job_id_a = 'job 1' AND job_id_b = 'job 3'")
+    assert rows_of(one_pair, "clash_count", "shared_seconds") == [(30, 120)]
