@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import add_seconds, clock_text
 from tallyhouse.functions.packed import packed_date, packed_duration, packed_time
+from tallyhouse.operators.joins import in_ranges
 from tallyhouse.sources.constants import constant_table
 from tallyhouse.sources.scratch import materialize
 
@@ -124,8 +125,12 @@ class SplitLog(NamedTuple):
 
 
 def split_log(history: DataFrame) -> SplitLog:
-    """Read, decode and deduplicate the log once, now, for a job that needs all of its parts."""
-    details = [*RUN_DETAILS, "step_id"]
+    """Decode, deduplicate and store the log, now, for a job that needs all of its parts.
+
+    The log is counted and sampled first, to store it in small ranges of jobs. A job's long id and
+    server then take little room, in the files and in every shuffle that follows.
+    """
+    details, order = [*RUN_DETAILS, "step_id"], ("job_id", "step_id", "instance_id")
     entries = _decoded(history, "*").select(
         "instance_id",
         *details,
@@ -134,7 +139,8 @@ def split_log(history: DataFrame) -> SplitLog:
         "duration_seconds",
         F.when(~_is_valid(), F.struct(*history.columns)).alias("rejected"),
     )
-    entries = materialize(entries.distinct(), "log-entries")
+    once_each = in_ranges(entries, order, history.count()).distinct()
+    entries = materialize(once_each.sortWithinPartitions(*order), "log-entries")
     valid = entries.where(_is_valid())
     return SplitLog(
         _timed(valid.where(F.col("step_id") == WHOLE_JOB), RUN_DETAILS),

@@ -55,3 +55,9 @@ def test_runs_are_shuffled_once_before_they_are_paired(monkeypatch, capsys, log)
     assert capsys.readouterr().out.count("Exchange") == 1
     one_pair = pairs.where("job_id_a = 'job 1' AND job_id_b = 'job 3'")
     assert rows_of(one_pair, "clash_count", "shared_seconds") == [(30, 120)]
+
+
+def test_a_split_log_is_stored_in_small_ranges_of_jobs(log):
+    runs = job_log.split_log(log).runs
+    assert rows_of(runs) == rows_of(job_log.job_runs(log))
+    assert_small_files_by_job(runs)
