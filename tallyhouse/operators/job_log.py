@@ -107,13 +107,15 @@ def _timed(entries: DataFrame, details: Sequence[str]) -> DataFrame:
     )
 
 
-def log_entries(history: DataFrame, details: Sequence[str]) -> DataFrame:
+def log_entries(history: DataFrame, details: Sequence[str], keep_copies: bool = False) -> DataFrame:
     """The valid entries, once each: ``instance_id``, ``details``, day, start, end and seconds.
 
     Copies are equal in every column, so they collapse before the shuffle and filters on the details
-    still reach the scan. Name only the ``details`` you need: each one is shuffled.
+    still reach the scan. Name only the ``details`` you need: each one is shuffled. A caller that
+    drops most entries can ``keep_copies``, which takes no shuffle, and remove them from the rest.
     """
-    return _timed(_decoded(history, "instance_id", *details).where(_is_valid()).distinct(), details)
+    valid = _decoded(history, "instance_id", *details).where(_is_valid())
+    return _timed(valid if keep_copies else valid.distinct(), details)
 
 
 class SplitLog(NamedTuple):
@@ -149,9 +151,11 @@ def split_log(history: DataFrame) -> SplitLog:
     )
 
 
-def job_runs(history: DataFrame, details: Sequence[str] = RUN_DETAILS) -> DataFrame:
+def job_runs(
+    history: DataFrame, details: Sequence[str] = RUN_DETAILS, keep_copies: bool = False
+) -> DataFrame:
     """The runs of whole jobs, those of deleted jobs included."""
-    return log_entries(history.where(F.col("step_id") == WHOLE_JOB), details)
+    return log_entries(history.where(F.col("step_id") == WHOLE_JOB), details, keep_copies)
 
 
 def run_starts(history: DataFrame) -> DataFrame:

@@ -173,16 +173,24 @@ def hourly_health(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _place_in_time() -> Column:
+    """A run's start and id as one exact number: Spark sorts all rows to find the largest struct."""
+    beyond_any_id = F.lit(str(10**19)).cast("decimal(20, 0)")
+    run = F.coalesce(F.col("instance_id").cast("decimal(20, 0)"), -beyond_any_id)
+    return (wall_seconds("started_at") * 2).cast("decimal(15, 0)") * beyond_any_id + run
+
+
 def since_last_success(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's last successful run and all later ones; every run if none has succeeded.
 
     Runs are ordered by start, then by id. No run that turns up later can make an earlier one than
     these matter to the group's state again.
     """
-    place = F.struct("started_at", "instance_id")
+    place = _place_in_time()
     successes = runs.where(~has_failed()).groupBy(*by).agg(F.max(place).alias("_last_success"))
     is_superseded = F.coalesce(place < F.col("_last_success"), F.lit(False))
-    return lookup(runs, successes, by).where(~is_superseded).drop("_last_success")
+    compared = lookup(runs, successes.hint("shuffle_hash"), by)
+    return compared.where(~is_superseded).drop("_last_success")
 
 
 def latest_state(recent_runs: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -105,7 +105,8 @@ class LatestJobState(FileStreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         path = f"{self.target}/relevant_runs"
         recent = DeltaTable(path, JOB_ON_SERVER, _still_relevant, hashed=True)
-        with cached(_still_relevant(job_runs(rows).drop("run_day", "ended_at"))) as arrived:
+        runs = job_runs(rows, keep_copies=True).drop("run_day", "ended_at")
+        with cached(_still_relevant(runs)) as arrived:
             recent.add(arrived, batch)
             relevant = _still_relevant(arrived.unionByName(recent.matching(arrived, batch)))
             self.upsert(run_statistics.latest_state(relevant, JOB_ON_SERVER), batch)

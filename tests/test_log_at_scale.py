@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.operators import concurrency, job_log
+from tallyhouse.operators import concurrency, job_log, run_statistics
 from tallyhouse.plans.monitoring.ingest import ingest_history_extract
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.scratch import materialize
@@ -61,3 +61,16 @@ def test_a_split_log_is_stored_in_small_ranges_of_jobs(log):
     runs = job_log.split_log(log).runs
     assert rows_of(runs) == rows_of(job_log.job_runs(log))
     assert_small_files_by_job(runs)
+
+
+def test_the_last_success_is_found_without_sorting_whatever_the_ids(spark, capsys):
+    low, high = -(2**63), 2**63 - 1
+    entries = [("a", high, 1, 1), ("a", low, 2, 1), ("a", low + 1, 2, 0), ("a", None, 2, 0)]
+    entries += [("b", high - 2, 1, 0), ("b", high - 1, 1, 1), ("b", high, 1, 0), ("c", 0, 1, 0)]
+    columns = "job_id instance_id run_time run_status run_date run_duration step_id"
+    log = source_rows(spark, "job_history", columns, [(*e, 9999_12_31, 0, 0) for e in entries])
+    found = run_statistics.since_last_success(job_log.job_runs(log, keep_copies=True), ["job_id"])
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
+    kept = [("a", low), ("a", low + 1), ("b", high - 1), ("b", high), ("c", 0)]
+    assert rows_of(found, "job_id", "instance_id") == kept
